@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from brickyield.functions.numbers import capped
 from brickyield.models.linear import LinearModel
-from brickyield.models.solvers import lasso, least_squares
+from brickyield.models.solvers import denoised, lasso, least_squares
 from brickyield.operators.cleaning import apply_caps
 from brickyield.settings import GROUP_MEANS, ModelSpec
 
-CONSTANT_BELOW = 1e-6
+# The relative rounding error to expect in a sum of products.
+SUM_PRECISION = 1e-14
 _ONE = "_one"
 
 
@@ -118,13 +120,12 @@ class Moments:
         """The means of the features, then of the label."""
         return self.sums[0, 1:] / self.rows
 
-    @property
+    @cached_property
     def covariance(self) -> np.ndarray:
         """The population covariances, exactly 0 for constant variables."""
         mean_products = self.sums[1:, 1:] / self.rows
         covariance = mean_products - np.outer(self.means, self.means)
-        varies = np.diag(covariance) > CONSTANT_BELOW**2 * np.diag(mean_products)
-        return np.where(np.outer(varies, varies), covariance, 0.0)
+        return denoised(covariance, SUM_PRECISION * np.diag(mean_products))
 
     def fit(self, alpha: float | None = None) -> LinearModel:
         """Minimise half the mean squared error plus ``alpha`` times the absolute weights."""

@@ -10,9 +10,28 @@ import numpy as np
 
 # Directions with less than this share of the largest variance are collinear.
 COLLINEAR_BELOW = 1e-10
+# A variable is constant unless its variance is this many times its rounding error.
+CLEAR_OF_NOISE = 100
 # The Lasso is solved when no gradient is off by more than this share of the largest.
 GRADIENT_TOLERANCE = 1e-11
 MAX_SWEEPS = 10_000
+# Keeps a Newton step finite along a collinear direction.
+DAMPING = 1e-12
+
+
+def denoised(covariance: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The covariance without the variables and directions that vary by rounding errors alone.
+
+    ``errors`` bounds the error of each variance. Left in, such directions can have a negative
+    variance, along which no loss has a minimum.
+    """
+    varies = np.diag(covariance) > CLEAR_OF_NOISE * errors
+    covariance = np.where(np.outer(varies, varies), covariance, 0.0)
+    scale = _inverse_deviations(covariance)
+    variances, directions = np.linalg.eigh(covariance * np.outer(scale, scale))
+    is_noise = variances < (errors * scale**2) @ directions**2 + COLLINEAR_BELOW
+    noise = np.sqrt(np.diag(covariance))[:, None] * directions[:, is_noise]
+    return covariance - noise * variances[is_noise] @ noise.T
 
 
 def whitening(gram: np.ndarray) -> np.ndarray:
@@ -35,7 +54,7 @@ def least_squares(gram: np.ndarray, cross: np.ndarray) -> np.ndarray:
 def lasso(gram: np.ndarray, cross: np.ndarray, alpha: float) -> np.ndarray:
     """The Lasso with its penalty on the unscaled weights, checked by its optimality conditions.
 
-    Coordinate descent finds the features in use, and a Newton step on those finishes the job even
+    Coordinate descent finds the features in use, and Newton steps on those finish the job even
     when they are nearly collinear, as the group means are.
     """
     scale = _inverse_deviations(gram)
@@ -45,7 +64,7 @@ def lasso(gram: np.ndarray, cross: np.ndarray, alpha: float) -> np.ndarray:
         for j in np.flatnonzero(scale):
             pull = cross[j] - gram[j] @ weights + weights[j]
             weights[j] = np.sign(pull) * max(abs(pull) - penalty[j], 0.0)
-        weights = _newton_step(gram, cross - penalty * np.sign(weights), weights)
+        weights = _settle(gram, cross - penalty * np.sign(weights), weights)
 
         pull = cross - gram @ weights
         excess = np.where(weights == 0, abs(pull) - penalty, abs(pull - penalty * np.sign(weights)))
@@ -54,15 +73,18 @@ def lasso(gram: np.ndarray, cross: np.ndarray, alpha: float) -> np.ndarray:
     raise ArithmeticError("The Lasso did not converge")
 
 
-def _newton_step(gram: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Move the non-zero weights towards their joint optimum, until one of them reaches zero."""
-    used = np.flatnonzero(weights)
-    damped = gram[np.ix_(used, used)] + COLLINEAR_BELOW * np.eye(len(used))
-    step = np.zeros(len(weights))
-    step[used] = np.linalg.solve(damped, (target - gram @ weights)[used])
-    to_zero = np.divide(-weights, step, out=np.full(len(step), np.inf), where=weights * step < 0)
-    length = min(to_zero.min(), 1.0)
-    return np.where(to_zero <= length, 0.0, weights + length * step)
+def _settle(gram: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Move the non-zero weights to their joint optimum, dropping each that reaches zero first."""
+    while True:
+        used = np.flatnonzero(weights)
+        damped = gram[np.ix_(used, used)] + DAMPING * np.eye(len(used))
+        step = np.zeros(len(weights))
+        step[used] = np.linalg.solve(damped, (target - gram @ weights)[used])
+        shrinks = weights * step < 0
+        to_zero = np.divide(-weights, step, out=np.full(len(step), np.inf), where=shrinks)
+        if to_zero.min() > 1:
+            return weights + step
+        weights = np.where(to_zero == to_zero.min(), 0.0, weights + to_zero.min() * step)
 
 
 def _inverse_deviations(gram: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -13,16 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The streams remember every id that they have seen, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A job runs more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
 
 
-def build_session(app_name: str = "brickyield", local_cores: int | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "brickyield",
+    local_cores: int | None = None,
+    settings: Mapping[str, Any] | None = None,
+) -> SparkSession:
     """A session for running jobs. Without ``local_cores``, spark-submit decides where it runs."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
     if local_cores is not None:
         builder = (
             builder.master(f"local[{local_cores}]")
@@ -30,7 +40,7 @@ def build_session(app_name: str = "brickyield", local_cores: int | None = None)
             .config("spark.ui.enabled", False)
             .config("spark.ui.showConsoleProgress", False)
         )
-    return builder.getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
