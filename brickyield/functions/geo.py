@@ -7,7 +7,9 @@ special cases at the poles or at the date line.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,22 +25,66 @@ def valid_coordinates(
     return F.coalesce((F.abs(latitude) <= 90) & (F.abs(longitude) <= 180), F.lit(False))
 
 
-def cartesian(
+def position_of(
     latitude: Column | str = "latitude", longitude: Column | str = "longitude"
-) -> dict[str, Column]:
-    """The position of valid coordinates, as the columns ``x``, ``y`` and ``z``."""
+) -> Column:
+    """The position of valid coordinates: a struct of ``x``, ``y`` and ``z``."""
     north, east = F.radians(latitude), F.radians(longitude)
     from_axis = F.cos(north) * EARTH_RADIUS_M
-    return {
-        "x": from_axis * F.cos(east),
-        "y": from_axis * F.sin(east),
-        "z": F.sin(north) * EARTH_RADIUS_M,
-    }
+    return F.struct(
+        (from_axis * F.cos(east)).alias("x"),
+        (from_axis * F.sin(east)).alias("y"),
+        (F.sin(north) * EARTH_RADIUS_M).alias("z"),
+    )
+
+
+def cube_of(position: str, side: float) -> Column:
+    """The grid cube that holds a position, as a position in whole numbers of cubes."""
+    return F.struct(*(F.floor(F.col(position)[axis] / side).alias(axis) for axis in AXES))
+
+
+def cubes_around(position: str, side: float) -> Column:
+    """The eight cubes that together hold everything within half a side of a position."""
+    lowest = [f"floor({position}.{axis} / {float(side)!r}D - 0.5D)" for axis in AXES]
+    cubes = [
+        ", ".join(f"{low} + {step} AS {axis}" for low, step, axis in zip(lowest, steps, AXES))
+        for steps in itertools.product((0, 1), repeat=len(AXES))
+    ]
+    return F.array(*(F.expr(f"struct({cube})") for cube in cubes))
+
+
+def bounding_box(position: str) -> Column:
+    """Aggregates positions to the ``low`` and ``high`` corner of the smallest box around them."""
+    low, high = (
+        F.struct(*(extreme(F.col(position)[axis]).alias(axis) for axis in AXES))
+        for extreme in (F.min, F.max)
+    )
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def chord_between(a: str, b: str) -> Column:
+    """The straight-line distance between two positions."""
+    return _length(f"{a}.{axis} - {b}.{axis}" for axis in AXES)
+
+
+def chord_between_boxes(a: str, b: str) -> Column:
+    """The least straight-line distance between two boxes."""
+    return _length(
+        f"greatest({a}.low.{axis} - {b}.high.{axis}, {b}.low.{axis} - {a}.high.{axis}, 0)"
+        for axis in AXES
+    )
+
+
+def chords_to_box(at: str, box: str) -> tuple[Column, Column]:
+    """The least and the greatest straight-line distance from a position to a box."""
+    beyond = [f"{box}.low.{axis} - {at}.{axis}, {at}.{axis} - {box}.high.{axis}" for axis in AXES]
+    near = _length(f"greatest({both_sides}, 0)" for both_sides in beyond)
+    far = _length(f"least({both_sides})" for both_sides in beyond)
+    return near, far
 
 
-def cube_of(side_m: float) -> Column:
-    """The grid cube, as three whole numbers, that holds the position in ``x``, ``y`` and ``z``."""
-    return F.struct(*(F.floor(F.col(axis) / side_m).alias(axis) for axis in AXES))
+def _length(components: Iterable[str]) -> Column:
+    return F.expr(f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})")
 
 
 def chord_of(distance_m: float) -> float:
@@ -52,7 +98,7 @@ def distance_of(chord_m: Column) -> Column:
 
 
 def degrees_minutes_seconds(latitude: Column, longitude: Column) -> Column:
-    """Coordinates as text, such as ``12 2m 36.2s S, 53 25m 21.6s W``; null unless they are valid."""
+    """Coordinates as text, such as ``12 2m 36.2s S, 53 25m 21.6s W``; null if invalid."""
 
     def spelled(angle: Column, positive: str, negative: str) -> Column:
         tenths = F.round(F.abs(angle) * 36_000).cast("long")

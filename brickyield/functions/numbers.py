@@ -54,3 +54,9 @@ def summable_parts(number: Column) -> tuple[Column, Column]:
     """
     exact = number.try_cast("decimal(27,12)")
     return F.coalesce(exact, F.lit(0)), F.coalesce(F.when(exact.isNull(), number), F.lit(0.0))
+
+
+def exact_mean(number: Column) -> Column:
+    """Aggregates to a mean that the order of the rows cannot change, so equal means stay equal."""
+    exact, outsize = (F.avg(F.when(number.isNotNull(), part)) for part in summable_parts(number))
+    return exact.cast("double") + outsize

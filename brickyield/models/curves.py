@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.models.moments import moments_of
@@ -53,8 +53,8 @@ def price_fits_by_group(listings: DataFrame, group: str) -> DataFrame:
         .agg(
             F.count("*").alias("listings"),
             *(F.avg(name).alias(name) for name in ("value", "garages", "useful_area")),
-            F.var_pop("garages").alias("garages_garages"),
-            F.var_pop("useful_area").alias("area_area"),
+            _variance("garages").alias("garages_garages"),
+            _variance("useful_area").alias("area_area"),
             F.covar_pop("garages", "useful_area").alias("garages_area"),
             F.covar_pop("garages", "value").alias("garages_value"),
             F.covar_pop("useful_area", "value").alias("area_value"),
@@ -62,7 +62,8 @@ def price_fits_by_group(listings: DataFrame, group: str) -> DataFrame:
     )
     variances = F.expr("garages_garages * area_area")
     determinant = variances - F.expr("garages_area * garages_area")
-    divisor = F.when(determinant > COLLINEAR_WITHIN * variances, determinant)
+    is_unique = (F.col("listings") >= 3) & (determinant > COLLINEAR_WITHIN * variances)
+    divisor = F.when(is_unique, determinant)
     per_garage = F.expr("area_area * garages_value - garages_area * area_value") / divisor
     per_metre = F.expr("garages_garages * area_value - garages_area * garages_value") / divisor
     intercept = F.col("value") - per_garage * F.col("garages") - per_metre * F.col("useful_area")
@@ -73,3 +74,8 @@ def price_fits_by_group(listings: DataFrame, group: str) -> DataFrame:
         per_garage.alias("garages_coefficient"),
         per_metre.alias("area_coefficient"),
     )
+
+
+def _variance(name: str) -> Column:
+    """Exactly 0 for a constant, which merging partial results does not otherwise guarantee."""
+    return F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0)

@@ -16,6 +16,8 @@ from brickyield.sources.schemas import SCHEMAS
 from brickyield.sources.tables import require_columns
 
 INTERCEPT = "intercept"
+# Every feature is a column, so a longer table is not a model.
+MAX_COEFFICIENTS = 1_000
 
 _INVERSE_LINKS = {
     "identity": lambda score: score,
@@ -79,7 +81,8 @@ def model_from_table(
 ) -> LinearModel:
     """The named model of a ``coefficient_table``. Without an intercept row, the intercept is 0."""
     rows = coefficients.where(F.col("model_name") == name).select("feature", "coefficient")
-    weights = dict(sorted(rows.collect()))
-    if not weights:
-        raise ValueError(f"The table of saved models has no model named {name!r}")
+    found = rows.limit(MAX_COEFFICIENTS + 1).collect()
+    if not 0 < len(found) <= MAX_COEFFICIENTS:
+        raise ValueError(f"The saved model {name!r} must have 1 to {MAX_COEFFICIENTS} coefficients")
+    weights = dict(sorted(found))
     return LinearModel(weights.pop(INTERCEPT, 0.0), weights, caps or {}, link)

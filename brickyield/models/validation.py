@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ from brickyield.functions.errors import (
 )
 from brickyield.models.linear import LinearModel, Predictor
 from brickyield.models.moments import Moments, group_features, pool_by, sum_products, training_rows
-from brickyield.models.valuation import training_tallies
-from brickyield.operators.cleaning import apply_caps
+from brickyield.models.valuation import BOTH_MODELS, training_tallies
+from brickyield.operators.cleaning import apply_caps, stack_tables
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.neighborhoods import add_tallies, with_group_means
 from brickyield.operators.ordering import Order, number_rows
-from brickyield.session import small_table
+from brickyield.session import concurrently, small_table
 from brickyield.settings import GROUP_MEANS, PRICE_CAPS, RARE_THRESHOLD, ROW_KEY, Caps, ModelSpec
 from brickyield.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ SHUFFLED_FOLDS = 4
 def with_contiguous_folds(
     rows: DataFrame, order: Order, folds: int = CONTIGUOUS_FOLDS, name: str = "fold"
 ) -> DataFrame:
-    """Cut the ordered rows into consecutive runs of even size; the first runs take the remainder."""
+    """Cut the ordered rows into consecutive runs of even size; the first take the remainder."""
     numbered, size = number_rows(rows, order, name)
     each, remainder = divmod(size, folds)
     starts = [fold * each + min(fold, remainder) for fold in range(1, folds)]
@@ -195,12 +195,11 @@ class FeatureValidation:
 
     def errors(self, spec: ModelSpec) -> DataFrame:
         """Each row's held-out prediction and error, and its error under the first fold's fit."""
-        models = [fold.fit(alpha=0) for fold in pool_by(self.lookups, spec, "fold", self.folds)]
+        moments = pool_by(self.lookups, spec.on_all_listings(), "fold", self.folds)
+        models = [fold.fit(alpha=0) for fold in moments]
         scored = self.rows.withColumn("predicted", prediction_by_fold(models))
-        first_fit = prediction_by_fold(models[:1] * self.folds)
-        return _with_errors(scored, spec.label).withColumn(
-            "first_fit_error", relative_error(spec.label, first_fit)
-        )
+        scored = _with_errors(models[0].predict(scored, "first_fit"), spec.label)
+        return scored.withColumn("first_fit_error", relative_error(spec.label, F.col("first_fit")))
 
     def errors_of(self, model: Predictor, label: str) -> DataFrame:
         """Each row's prediction and error under a supplied model, which is never refitted."""
@@ -217,3 +216,24 @@ def mean_error_by_fold(errors: DataFrame) -> DataFrame:
     return errors.groupBy("fold").agg(
         F.count("error").alias("scored"), F.avg("error").alias("mean_error")
     )
+
+
+def feature_set_errors(
+    listings: DataFrame,
+    specs: Sequence[ModelSpec] = BOTH_MODELS,
+    caps: Caps = PRICE_CAPS,
+    seed: int = 0,
+) -> DataFrame:
+    """The mean errors of several feature sets on the same shuffled folds, by ``model_name``."""
+    validation = FeatureValidation.prepare(listings, specs, caps, seed=seed)
+    errors = {spec.name: mean_error_by_fold(validation.errors(spec)) for spec in specs}
+    return stack_tables("model_name", errors)
+
+
+def cross_validation_scores(
+    featured: DataFrame, specs: Sequence[ModelSpec] = BOTH_MODELS
+) -> DataFrame:
+    """The scores of several models on their consecutive folds, by ``model_name``."""
+    steps = [partial(CrossValidation.prepare, featured, spec) for spec in specs]
+    validations = concurrently(featured.sparkSession, *steps)
+    return stack_tables("model_name", {each.spec.name: each.scores() for each in validations})

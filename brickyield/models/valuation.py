@@ -6,17 +6,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyield.models.linear import LinearModel, coefficient_table, model_from_table
 from brickyield.models.moments import Moments, pool, sum_products
-from brickyield.operators.cleaning import apply_caps
+from brickyield.operators.cleaning import apply_caps, stack_tables
 from brickyield.operators.neighborhoods import NeighborhoodLookup, tally_sums, with_group_means
 from brickyield.session import concurrently
 from brickyield.settings import PRICE_CAPS, PRICE_MODEL, RARE_THRESHOLD, TIME_MODEL, Caps, ModelSpec
 from brickyield.sources.outputs import Version
 from brickyield.sources.scratch import materialize
+from brickyield.sources.tables import require_columns
 
 BOTH_MODELS = (PRICE_MODEL, TIME_MODEL)
 
@@ -79,6 +80,27 @@ class Valuation:
         time_model = self.models[TIME_MODEL.name]
         return time_model.predict(self.with_price(featured), "predicted_days", at_that_price)
 
+    def contributions(
+        self, listings: DataFrame, specs: Sequence[ModelSpec] = BOTH_MODELS
+    ) -> DataFrame:
+        """Per model and feature: its mean, the size of coefficient times mean, and its share."""
+        featured = self.lookup.transform(listings)
+
+        def feature_means(spec: ModelSpec) -> DataFrame:
+            features = list(self.models[spec.name].weights)
+            require_columns(featured, features, f"The input of the {spec.name} model")
+            rows = featured.where(F.col("sold") == 1) if spec.sold_only else featured
+            means = apply_caps(rows, spec.caps).agg(*(F.avg(name).alias(name) for name in features))
+            return means.unpivot([], features, "feature", "feature_mean")
+
+        means = stack_tables("model_name", {spec.name: feature_means(spec) for spec in specs})
+        weights = coefficient_table(listings.sparkSession, self.models)
+        magnitude = F.abs(F.col("coefficient") * F.col("feature_mean"))
+        share = F.try_divide(magnitude, F.sum(magnitude).over(Window.partitionBy("model_name")))
+        return means.join(weights, ["model_name", "feature"]).select(
+            *means.columns, magnitude.alias("magnitude"), share.alias("share")
+        )
+
     def save(self, version: Version) -> DataFrame:
         """Store the models with their caps and the lookup; return the stored coefficients."""
         self.lookup.save(version)

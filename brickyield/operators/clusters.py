@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyield.functions.geo import AXES, cartesian, chord_of, cube_of, valid_coordinates
+from brickyield.functions import geo
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.kernels import local_components
-from brickyield.operators.nearest import SAME_SITE_M, SITES_PER_CELL, nearby_sites, site_position
+from brickyield.operators.nearest import CUTS_PER_AXIS, SAME_SITE_M
 from brickyield.sources.scratch import materialize
 
-# Links are batched by cubes of this many link lengths, so that most clusters fall in one batch.
-REGION_IN_LINKS = 100
+# Linked blocks lie at most two blocks apart along each axis, which is half a cube of this many.
+DISTRICT_BLOCKS = 4
+# Links are batched by cubes of this many blocks, so that most clusters fall into one batch.
+REGION_BLOCKS = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,45 +49,77 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def cluster_places(
-    places: DataFrame, link_m: float, key: str = "place_id", *, sites_per_cell: int = SITES_PER_CELL
-) -> DataFrame:
+def cluster_places(places: DataFrame, link_m: float, key: str = "place_id") -> DataFrame:
     """Give each place with valid coordinates the lowest key and the size of its cluster.
 
-    Places at most ``link_m`` apart are linked. All places in a cube with that diagonal are linked
-    without being compared, so the graph joins such blocks, each to a bounded number of others.
+    Places at most ``link_m`` apart are linked. All places in a *block*, a cube with that diagonal,
+    are linked without being compared. The graph joins blocks, each to a bounded number of others.
     """
-    block_side = chord_of(link_m) / math.sqrt(3)
-    positioned = places.where(valid_coordinates()).withColumns(cartesian())
-    in_blocks = positioned.select(key, *AXES, cube_of(block_side).alias("_block"))
-    blocks = materialize(
-        in_blocks.groupBy("_block").agg(F.min(key).alias("node"), F.count("*").alias("_size")),
-        "blocks",
+    reach = geo.chord_of(link_m)
+    side = reach / math.sqrt(3)
+    members = places.where(geo.valid_coordinates()).select(key, geo.position_of().alias("site"))
+    members = members.withColumn("cube", geo.cube_of("site", side))
+    blocks = members.groupBy("cube").agg(
+        F.min(key).alias("node"), F.count("*").alias("size"), *_extent()
     )
-    members = join_lookup(in_blocks, blocks, ["_block"], spread_by=[key], weight="_size")
-    members = materialize(members.select(key, "node", *AXES), "members")
+    blocks = materialize(blocks, "blocks")
 
-    links = _links_between_blocks(members, link_m, sites_per_cell)
-    labelled = blocks.join(connected_components(links), "node", "left").select(
-        "node", "_size", F.coalesce("component", "node").alias("cluster_id")
+    components = connected_components(_links(blocks, members.drop(key).distinct(), side, reach))
+    labelled = blocks.join(components, "node", "left").select(
+        "cube", "size", F.coalesce("component", "node").alias("cluster_id")
     )
     labelled = materialize(labelled, "clusters")
-    sizes = labelled.groupBy("cluster_id").agg(F.sum("_size").alias("cluster_size"))
-    clustered = join_lookup(members, labelled, ["node"], spread_by=[key], weight="_size")
+    sizes = labelled.groupBy("cluster_id").agg(F.sum("size").alias("cluster_size"))
+    clustered = join_lookup(members, labelled, ["cube"], spread_by=[key], weight="size")
     sized = join_lookup(clustered, sizes, ["cluster_id"], spread_by=[key], weight="cluster_size")
     return sized.select(key, "cluster_id", "cluster_size")
 
 
-def _links_between_blocks(members: DataFrame, link_m: float, sites_per_cell: int) -> DataFrame:
-    """Two blocks are linked if a site of one has its nearest site of the other within reach."""
-    sites = members.groupBy("node", cube_of(SAME_SITE_M)).agg(*site_position())
-    region = cube_of(link_m * REGION_IN_LINKS).alias("region")
-    pairs = nearby_sites(
-        sites.select(F.col("node").alias("left"), region, *AXES),
-        sites.select(F.col("node").alias("right"), *AXES),
-        link_m,
-        per=["right"],
-        sites_per_cell=sites_per_cell,
-    )
-    links = pairs.where(F.col("left") < F.col("right"))
-    return links.groupBy("left", "right").agg(F.min("region").alias("region"))
+def _extent() -> list[Column]:
+    """Aggregates the members of a cube to their box, and to one of them as their ``witness``."""
+    return [geo.bounding_box("site").alias("box"), F.min("site").alias("witness")]
+
+
+def _links(blocks: DataFrame, members: DataFrame, side: float, reach: float) -> DataFrame:
+    """The pairs of blocks that have members within reach of each other.
+
+    Two cubes are linked if their witnesses are within reach, and apart if their boxes are not.
+    Cubes that this leaves in doubt are cut up and their parts compared in the same way, for as long
+    as no other parts have linked their blocks. The members themselves are never paired.
+    """
+    pairs, links = _neighbouring_blocks(blocks), []
+    while True:
+        close = pairs.where(geo.chord_between_boxes("a.box", "b.box") <= reach).select(
+            *("left", "right", "region"),
+            F.array("a.cube", "b.cube").alias("cubes"),
+            (geo.chord_between("a.witness", "b.witness") <= reach + SAME_SITE_M).alias("linked"),
+        )
+        close = materialize(close, "pairs")
+        links.append(close.where("linked").select("left", "right", "region"))
+        in_doubt = close.join(links[-1], ["left", "right"], "left_anti")
+        if in_doubt.isEmpty():
+            return reduce(DataFrame.unionByName, links).distinct()
+
+        side /= CUTS_PER_AXIS
+        wanted = in_doubt.select(F.explode("cubes").alias("cube")).distinct()
+        inside = join_lookup(members, wanted, ["cube"], "left_semi", spread_by=["site"])
+        cut = inside.withColumns({"whole": F.col("cube"), "cube": geo.cube_of("site", side)})
+        members = materialize(cut, "members")
+        parts = members.groupBy("whole", "cube").agg(*_extent())
+        pairs = in_doubt
+        for place, end in enumerate("ab"):
+            is_its_part = F.col("cubes")[place] == F.col(end)["whole"]
+            pairs = pairs.join(parts.select(F.struct("*").alias(end)), is_its_part)
+
+
+def _neighbouring_blocks(blocks: DataFrame) -> DataFrame:
+    around = F.explode(geo.cubes_around("cube", DISTRICT_BLOCKS))
+    seeking = blocks.select(F.struct("*").alias("a"), around.alias("district"))
+    own = geo.cube_of("cube", DISTRICT_BLOCKS)
+    sought = blocks.select(F.struct("*").alias("b"), own.alias("district"))
+    link = {
+        "left": F.col("a.node"),
+        "right": F.col("b.node"),
+        "region": geo.cube_of("a.cube", REGION_BLOCKS),
+    }
+    return seeking.join(sought, "district").where("a.node < b.node").withColumns(link)

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickyield.functions.numbers import exact_mean
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.ordering import with_shared_rank
 from brickyield.settings import RARE_LABEL, RARE_SHARE
@@ -55,7 +56,7 @@ def neighborhood_prices(listings: DataFrame, appraisals: DataFrame) -> DataFrame
     """Per neighborhood, its located listings and their mean appraised price per square metre."""
     priced = with_price_per_m2(listings.dropna(subset="neighborhood"), appraisals)
     summary = priced.groupBy("neighborhood").agg(
-        F.count("*").alias("listings"), F.avg("price_per_m2").alias("mean_price_per_m2")
+        F.count("*").alias("listings"), exact_mean(F.col("price_per_m2")).alias("mean_price_per_m2")
     )
     return materialize(summary, "prices")
 

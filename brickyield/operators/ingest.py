@@ -22,7 +22,8 @@ from brickyield.functions.csv_fields import (
 )
 from brickyield.functions.geo import valid_coordinates
 from brickyield.operators.joins import join_lookup
-from brickyield.sources.schemas import ADVERT
+from brickyield.operators.ordering import number_rows
+from brickyield.sources.schemas import ADVERT, SCHEMAS
 from brickyield.sources.scratch import materialize
 
 OK = "ok"
@@ -39,6 +40,16 @@ ADDRESS_FIELDS = (
 )
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give the rows of ``read_text_lines`` a ``line_id``, and a ``line_no`` from 1 in each file."""
+    numbered = number_rows(text, ["file_name", "place"], "line_id").rows
+    files = numbered.groupBy("file_name").agg(
+        F.min("line_id").alias("first_id"), F.count("*").alias("lines")
+    )
+    placed = join_lookup(numbered, files, ["file_name"], spread_by=["line_id"], weight="lines")
+    return placed.selectExpr("line_id", "file_name", "line_id - first_id + 1 AS line_no", "line")
+
+
 def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """Type the lines of listing and target files, binding fields by each file's own header.
 
@@ -90,6 +101,12 @@ def parse_address_lines(lines: DataFrame) -> DataFrame:
     return _blank_bad_lines(typed, {"status": status}, data)
 
 
+def good_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """The good lines in the layout of an input table, with the line's id as the row's."""
+    key, *data = SCHEMAS[table].names
+    return parsed.where(F.col("status") == OK).select(F.col("line_id").alias(key), *data)
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """The lines that could not be loaded, with where they stand and why they failed."""
     rejected = parsed.where(F.col("status") != OK)
@@ -104,7 +121,8 @@ def _records(lines: DataFrame) -> DataFrame:
 def _header_layouts(lines: DataFrame) -> DataFrame:
     """Per file, its number of fields and the place of each known column; -1 if it is absent."""
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name")
-    names = headers.agg(F.transform(split_fields(F.min_by("line", "line_id")), _bare).alias("names"))
+    fields = split_fields(F.min_by("line", "line_id"))
+    names = headers.agg(F.transform(fields, _bare).alias("names"))
     places = [(F.array_position("names", name) - 1).alias(f"{name}_at") for name in ADVERT.names]
     layouts = names.select("file_name", F.array_size("names").alias("width"), *places)
     return materialize(layouts, "headers")

@@ -1,4 +1,4 @@
-"""The two NumPy steps that run inside tasks, each on an input of bounded size."""
+"""The NumPy steps that run inside tasks, each on an input of bounded size."""
 
 from __future__ import annotations
 
@@ -15,6 +15,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 
+def drop_local_repeats(key: str, batches: Batches) -> Batches:
+    """Keep one row per key within each batch."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
 def local_components(batches: Batches) -> Batches:
     """For each batch of edges, map its nodes to the lowest node that they reach within it."""
     for edges in batches:
@@ -40,12 +46,17 @@ def search_branches(moves_per_task: int, states_per_task: int, batches: Batches)
             offered = branch.pop("moves")
             untried = [move for move in offered if _turn(move) > _turn(branch)]
             states = _advance(branch, untried, states_per_task)
-            if len(offered) < moves_per_task and _turn(branch) >= _turn(offered[-1]):
-                states = []
-            share = states_per_task if len(states) <= states_per_task else -(-states_per_task // 2)
-            for start in range(0, max(len(states), 1), share):
-                part = {**branch, "states": states[start : start + share]}
-                yield pa.RecordBatch.from_pylist([part], layout)
+            has_tried_all = len(offered) < moves_per_task and _turn(branch) >= _turn(offered[-1])
+            for part in [[]] if has_tried_all else _split(states, states_per_task):
+                yield pa.RecordBatch.from_pylist([{**branch, "states": part}], layout)
+
+
+def _split(states: list[dict], states_per_task: int) -> list[list[dict]]:
+    """The states as they are, or if they are too many, in parts that have room to double."""
+    if len(states) <= states_per_task:
+        return [states]
+    share = max(states_per_task // 2, 1)
+    return [states[start : start + share] for start in range(0, len(states), share)]
 
 
 def _turn(record: dict) -> tuple[float, int]:

@@ -23,7 +23,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyield.functions.numbers import cents
+from brickyield.functions.numbers import CENTS_TYPE, cents
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.kernels import search_branches
 from brickyield.operators.ordering import top_per_group, with_running_totals
@@ -69,8 +69,7 @@ class Selection:
 
     def summary_of(self, budgets: Sequence[Decimal | float]) -> DataFrame:
         """The summary with a row for each of the budgets, even if no item was eligible."""
-        amounts = small_table(self.summary.sparkSession, zip(map(str, budgets)), "budget string")
-        asked = amounts.select((cents(F.col("budget")) / 100).alias("budget"))
+        asked = small_table(self.summary.sparkSession, zip(map(float, budgets)), "budget double")
         return asked.join(self.summary, "budget", "left").fillna(OPTIMAL).fillna(0)
 
 
@@ -89,10 +88,12 @@ def best_subset(
     Each combination of ``by`` and budget is solved on its own. Items are eligible if their gain
     is positive and their cost is not negative.
     """
+    # Wide decimals are slow to sort, so the key has the budget as a double and prices have 64 bits.
     eligible = items.where((F.col(gain) > 0) & (F.col(cost) >= 0)).select(
-        F.struct(*by, cents(F.lit(budget)).alias("budget")).alias("problem"),
+        F.struct(*by, F.lit(budget).cast("double").alias("budget")).alias("problem"),
         F.struct(*key, cost, gain).alias("item"),
-        cents(F.col(cost)).alias("price"),
+        cents(F.lit(budget)).alias("funds"),
+        cents(F.col(cost)).try_cast("long").alias("price"),
         F.col(gain).cast("double").alias("gain"),
     )
     ranked = _rank_by_density(eligible)
@@ -100,10 +101,8 @@ def best_subset(
     ranked = join_lookup(ranked, greedy, ["problem"], spread_by=["position"], weight="eligible")
     best, untried = _search(greedy, _moves(ranked), search)
     chosen = materialize(_apply_flips(ranked, best), "chosen")
-
-    groups = [*(f"problem.{name}" for name in by), (F.col("problem.budget") / 100).alias("budget")]
-    summary = _summarize(greedy, chosen, untried, search).select(*groups, "*").drop("problem")
-    return Selection(key, chosen.select(*groups, "item.*"), summary)
+    summary = _summarize(greedy, chosen, untried, search)
+    return Selection(key, chosen.select("problem.*", "item.*"), summary)
 
 
 def _rank_by_density(eligible: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ def _rank_by_density(eligible: DataFrame) -> DataFrame:
     items of equal density are mixed, so that the search meets a variety of costs early.
     """
     price = F.col("price")
-    is_affordable = price <= F.col("problem.budget")
+    is_affordable = price <= F.col("funds")
     density = F.coalesce(F.try_divide("gain", price), F.lit(float("inf")))
     priced = eligible.withColumns(
         {
@@ -122,14 +121,16 @@ def _rank_by_density(eligible: DataFrame) -> DataFrame:
         }
     )
     order = [F.desc_nulls_last("density"), F.xxhash64(price), price, "gain", "item"]
-    return with_running_totals(priced, order, {"spent": price, "position": F.lit(1)}, ["problem"])
+    totals = {"spent": price.cast(CENTS_TYPE), "position": F.lit(1)}
+    return with_running_totals(priced, order, totals, ["problem"])
 
 
 def _greedy_selections(ranked: DataFrame, tolerance: float) -> DataFrame:
     """Per problem, the run of best buys that fits and the terms of the bound on any selection."""
-    budget = F.col("problem.budget")
+    budget = F.col("funds")
     fits = F.isnotnull("density") & (F.col("spent") <= budget)
     runs = ranked.groupBy("problem").agg(
+        F.max(budget).alias("funds"),
         F.count("*").alias("eligible"),
         F.count("density").alias("affordable"),
         F.count_if(fits).alias("taken"),
@@ -175,7 +176,7 @@ def _moves(ranked: DataFrame) -> DataFrame:
             'loss', IF(loss > gain * 1e-14, loss * copies, 0D),
             'place', abs(4 * (start - taken) - 1)
         ) AS turn""",
-        "sign * copies * bigint(price) AS cents",
+        "sign * copies * price AS cents",
         "sign * copies * gain AS gain",
         "array(start, start + copies - 1) AS span",
     )
@@ -195,21 +196,22 @@ def _search(greedy: DataFrame, moves: DataFrame, search: Search) -> tuple[DataFr
     )
     layout = branches.schema.toNullable()
     advance = partial(search_branches, search.moves_per_task, search.states_per_task)
-    best = branches.select("problem", "best")
+    best, open_branches = branches.select("problem", "best"), greedy.count()
 
     for _ in itertools.islice(itertools.count(), search.max_passes):
-        moves = materialize(moves, "moves")
         work = branches.join(_next_moves(moves, search.moves_per_task), "problem")
-        spread = work.repartition(shuffle_partitions(work.sparkSession), "problem", "states")
+        tasks = max(min(open_branches, shuffle_partitions(work.sparkSession)), 1)
+        spread = work.repartition(tasks, "problem", "states")
         searched = materialize(spread.mapInArrow(advance, layout), "branches")
 
         found = best.unionByName(searched.select("problem", "best"))
-        best = materialize(found.groupBy("problem").agg(F.max("best").alias("best")), "best")
+        best = found.groupBy("problem").agg(F.max("best").alias("best"))
         alive = searched.where("size(states) > 0")
-        if alive.isEmpty():
+        if (open_branches := alive.count()) == 0:
             return best, moves.limit(0)
+        best = materialize(best, "best")
         branches = alive.drop("best").join(best, "problem")
-        moves = _moves_left(moves, branches)
+        moves = materialize(_moves_left(moves, branches), "moves")
     return best, moves
 
 
@@ -243,7 +245,7 @@ def _summarize(
     totals = chosen.groupBy("problem").agg(
         F.sum("gain").alias("best_total"),
         F.count("*").alias("units"),
-        (F.sum("price") / 100).cast("double").alias("spend"),
+        (F.sum(F.col("price").cast(CENTS_TYPE)) / 100).cast("double").alias("spend"),
     )
     unproven = untried.select("problem", F.lit(FEASIBLE).alias("status")).distinct()
     proven = OPTIMAL if search.tolerance <= EXACT else WITHIN_TOLERANCE
@@ -252,7 +254,7 @@ def _summarize(
         .join(totals, "problem", "left")
         .fillna({"status": proven, "best_total": 0, "units": 0, "spend": 0})
         .select(
-            *("problem", "status", "eligible", "affordable", "best_total"),
+            *("problem.*", "status", "eligible", "affordable", "best_total"),
             F.expr("greatest(greedy_total + rate * slack, best_total) AS upper_bound"),
             *("units", "spend"),
         )

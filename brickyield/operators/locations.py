@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.functions import addresses as parts
@@ -19,6 +19,8 @@ from brickyield.operators.joins import join_lookup
 from brickyield.settings import COORDINATES
 
 LOCATION_FIELDS = ("postcode", "neighborhood", "street")
+# Adverts give their coordinates with this many digits after the point.
+COORDINATE_DECIMALS = 6
 
 
 def with_address_parts(addresses: DataFrame, trim: bool = True) -> DataFrame:
@@ -54,6 +56,31 @@ def without_address(units: DataFrame, book: DataFrame) -> DataFrame:
     return join_lookup(units, book.select(*COORDINATES).distinct(), COORDINATES, "left_anti")
 
 
+def repair_slips(unmatched: DataFrame, book: DataFrame) -> DataFrame:
+    """The units that land exactly on an address once a ``slip`` in their coordinates is undone.
+
+    The pair was either ``swapped``, or one or both numbers ``lost_decimal_point``. A unit with
+    several such readings takes the address with the lowest id.
+    """
+
+    def reading(slip: str, latitude: Column, longitude: Column) -> Column:
+        named = zip((F.lit(slip), latitude, longitude), ("slip", *COORDINATES), strict=True)
+        return F.struct(*(column.alias(name) for column, name in named))
+
+    north, east = map(F.col, COORDINATES)
+    scale = 10**COORDINATE_DECIMALS
+    readings = F.array(
+        reading("swapped", east, north),
+        reading("lost_decimal_point", north / scale, east),
+        reading("lost_decimal_point", north, east / scale),
+        reading("lost_decimal_point", north / scale, east / scale),
+    )
+    guesses = unmatched.dropna(subset=COORDINATES).select("unit_id", F.inline(readings))
+    repair = F.min(F.struct("place_id", "slip", *COORDINATES, "neighborhood")).alias("repair")
+    found = join_lookup(guesses, first_addresses(book), COORDINATES)
+    return found.groupBy("unit_id").agg(repair).select("unit_id", "repair.*")
+
+
 def first_addresses(book: DataFrame) -> DataFrame:
     """One row per coordinate pair: its lowest ``place_id`` and that address's neighborhood."""
     return (

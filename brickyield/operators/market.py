@@ -32,7 +32,7 @@ PROFILE_SPREADS = ("value", "days")
 
 
 def price_by_area(listings: DataFrame, width: int = 50) -> DataFrame:
-    """Mean and deviation of price per area bin, 0 if undefined, and its listings of known status."""
+    """Mean and deviation of price per area bin, 0 if undefined, and listings of known status."""
     return (
         listings.dropna(subset="useful_area")
         .groupBy(fixed_width_bin("useful_area", width).alias("area_bin"))
@@ -125,8 +125,10 @@ def survival_by_price(listings: DataFrame, width: int = COARSE_PRICE_BIN) -> Dat
     # The product is a sum of logarithms. Only a bin's last factor can be zero.
     some_remain = sales < at_risk
     log_factor = F.when(some_remain, F.log1p(-sales / at_risk)).otherwise(0.0)
-    steps = with_running_totals(exposed.where(sales > 0), [days], {"log": log_factor}, ["price_bin"])
-    unsold_share = F.when(some_remain, F.exp("log")).otherwise(0.0)
+    steps = with_running_totals(
+        exposed.where(sales > 0), [days], {"log_share": log_factor}, ["price_bin"]
+    )
+    unsold_share = F.when(some_remain, F.exp("log_share")).otherwise(0.0)
     return steps.select("price_bin", days, at_risk, sales, unsold_share.alias("unsold_share"))
 
 

@@ -1,27 +1,19 @@
-"""Exact nearest-neighbour search on the globe, as equi-joins on grid cells.
+"""Exact nearest-neighbour search on the globe, as equi-joins on grid cubes.
 
-*Spots* are the coordinates searched from and *sites* the coordinates that can be found. Each spot
-probes the at most eight cubes that its search radius touches, and is paired only with the sites
-of cubes that hold few of them. A crowded cube is cut into smaller ones, and a spot follows only
-those that can still hold one of its nearest sites. So no cube, however dense, yields all its pairs.
+*Spots* are the positions searched from and *sites* the positions that can be found. Each spot
+probes the eight cubes around it, and is paired only with the sites of cubes that hold few of them.
+A crowded cube is cut into smaller ones, and a spot follows only those that can still hold one of
+its nearest sites. So no cube, however dense, yields all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyield.functions.geo import (
-    AXES,
-    cartesian,
-    chord_of,
-    cube_of,
-    distance_of,
-    valid_coordinates,
-)
+from brickyield.functions import geo
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.ordering import top_per_group
 from brickyield.session import shuffle_partitions
@@ -33,7 +25,7 @@ TIE_M = 1e-6
 # Positions in one cube of this side are one site, such as a pole under different longitudes.
 SAME_SITE_M = 1e-8
 # A cube with more sites than this is cut up, into this many parts along each axis.
-SITES_PER_CELL = 256
+SITES_PER_CUBE = 200
 CUTS_PER_AXIS = 4
 
 
@@ -44,7 +36,7 @@ def nearest(
     radius_m: float,
     count: int = 1,
     *,
-    sites_per_cell: int = SITES_PER_CELL,
+    sites_per_cube: int = SITES_PER_CUBE,
 ) -> DataFrame:
     """The ``count`` nearest places within the radius of each distinct valid origin.
 
@@ -52,39 +44,25 @@ def nearest(
     the place's other columns and ``distance_m``; join it back to the origins on the coordinates.
     """
     details = [name for name in places.columns if name not in COORDINATES]
-    positioned = places.where(valid_coordinates()).withColumns(cartesian())
-    in_sites = positioned.withColumn("_site", cube_of(SAME_SITE_M))
+    positioned = places.where(geo.valid_coordinates()).withColumn("site", geo.position_of())
+    in_sites = positioned.withColumn("_cube", geo.cube_of("site", SAME_SITE_M))
     sites = (
-        top_per_group(in_sites, ["_site"], [place_key], count, "_rank")
-        .groupBy("_site")
-        .agg(*site_position(), F.collect_list(F.struct(*details)).alias("_places"))
-        .drop("_site")
+        top_per_group(in_sites, ["_cube"], [place_key], count, "_rank")
+        .groupBy("_cube")
+        .agg(F.min("site").alias("site"), F.collect_list(F.struct(*details)).alias("_places"))
+        .drop("_cube")
     )
-    spots = origins.select(*COORDINATES).where(valid_coordinates()).distinct()
-    pairs = nearby_sites(
-        spots.withColumns(cartesian()), sites, radius_m, count, sites_per_cell=sites_per_cell
+    # Spots are small but fan out, so they are spread by their number and not by their bytes.
+    spots = (
+        origins.select(*COORDINATES)
+        .where(geo.valid_coordinates())
+        .distinct()
+        .withColumn("spot", geo.position_of())
+        .repartition(shuffle_partitions(origins.sparkSession), *COORDINATES)
     )
-
-    distance, per_spot = F.col("distance_m"), Window.partitionBy("spot")
-    # A rough cut that Spark applies before the shuffle. The extra step keeps every possible tie.
-    step = F.dense_rank().over(per_spot.orderBy(F.floor(distance / (2 * TIE_M))))
-    shortlist = (
-        pairs.withColumn("_step", step)
-        .where(F.col("_step") <= count + 1)
-        .select("spot", *COORDINATES, F.inline("_places"), distance)
-    )
-    all_by_distance = per_spot.orderBy(distance).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    edged = shortlist.withColumn("_edge", F.nth_value(distance, count).over(all_by_distance))
-    levelled = F.when(F.abs(distance - F.col("_edge")) <= TIE_M, F.col("_edge")).otherwise(distance)
-    found = top_per_group(edged, ["spot"], [levelled, place_key], count, "_rank")
-    return materialize(found.select(*COORDINATES, *details, distance), "nearest")
-
-
-def site_position() -> list[Column]:
-    """Aggregates the rows of one site to its ``x``, ``y`` and ``z``."""
-    return [F.min(axis).alias(axis) for axis in AXES]
+    pairs = nearby_sites(spots, sites, radius_m, count, sites_per_cube)
+    found = _first_places(pairs, place_key, count)
+    return materialize(found.select(*COORDINATES, *details, "distance_m"), "nearest")
 
 
 def nearby_sites(
@@ -92,85 +70,86 @@ def nearby_sites(
     sites: DataFrame,
     radius_m: float,
     count: int = 1,
-    *,
-    per: Sequence[str] = (),
-    sites_per_cell: int = SITES_PER_CELL,
+    sites_per_cube: int = SITES_PER_CUBE,
 ) -> DataFrame:
     """Pairs within the radius that include each spot's ``count`` nearest sites, and their ties.
 
-    Both tables give distinct positions as ``x``, ``y`` and ``z``. With ``per``, the nearest sites
-    are sought separately for every value of those site columns. The result has the other columns
-    of both tables, the spot's position as ``spot``, and ``distance_m``.
+    The tables have their distinct positions in ``spot`` and in ``site``. The result has the columns
+    of both, and ``distance_m``.
     """
-    reach = chord_of(radius_m) + 2 * TIE_M
+    reach = geo.chord_of(radius_m) + 2 * TIE_M
     side = 2 * reach
-    probes = _first_probes(spots, reach, side)
-    sites = materialize(sites.withColumn("_cell", F.xxhash64(cube_of(side))), "sites")
+    around = spots.withColumn("_cube", F.explode(geo.cubes_around("spot", side)))
+    probes = around.withColumns({"_cube": F.xxhash64("_cube"), "_reach": F.lit(reach)})
+    sites = materialize(sites.withColumn("_cube", _cube_key(side)), "sites")
     pairs = []
     while side > SAME_SITE_M:
-        sizes = sites.groupBy("_cell").count()
-        crowded = materialize(sizes.where(F.col("count") > sites_per_cell), "crowded")
+        crowded = sites.groupBy("_cube").count().where(F.col("count") > sites_per_cube)
         if crowded.isEmpty():
             break
+        crowded = materialize(crowded, "crowded")
         sparse, dense = (
-            join_lookup(sites, crowded, ["_cell"], how, spread_by=AXES, weight="count")
+            join_lookup(sites, crowded, ["_cube"], how, spread_by=["site"], weight="count")
             for how in ("left_anti", "left_semi")
         )
         pairs.append(_pair_up(probes, sparse))
         side /= CUTS_PER_AXIS
-        cut = materialize(dense.withColumn("_part", F.xxhash64(cube_of(side), *per)), "sites")
-        probes = materialize(_follow_parts(probes, cut, count, per), "probes")
-        sites = cut.drop("_cell").withColumnRenamed("_part", "_cell")
+        cut = materialize(dense.withColumn("_part", _cube_key(side)), "sites")
+        probes = materialize(_follow_parts(probes, cut, count), "probes")
+        sites = cut.drop("_cube").withColumnRenamed("_part", "_cube")
     pairs.append(_pair_up(probes, sites))
     return reduce(DataFrame.unionByName, pairs).where(F.col("distance_m") <= radius_m + TIE_M)
 
 
-def _length(along_axis: str) -> Column:
-    """The length of a vector, given the SQL for its component with ``{0}`` as the axis."""
-    squares = (f"pow({along_axis.format(axis)}, 2)" for axis in AXES)
-    return F.expr(f"sqrt({' + '.join(squares)})")
-
-
-def _first_probes(spots: DataFrame, reach: float, side: float) -> DataFrame:
-    # Spots are small but fan out, so they are spread by number rather than by size in bytes.
-    probes = spots.withColumn("spot", F.struct(*AXES)).repartition(
-        shuffle_partitions(spots.sparkSession), "spot"
-    )
-    for axis in AXES:
-        first, last = (F.floor((F.col("spot")[axis] + shift) / side) for shift in (-reach, reach))
-        probes = probes.withColumn(axis, F.explode(F.sequence(first, last)))
-    cell = F.xxhash64(F.struct(*AXES))
-    return probes.withColumns({"_cell": cell, "_reach": F.lit(reach)}).drop(*AXES)
+def _cube_key(side: float) -> Column:
+    """One number joins faster than three, and a collision only adds sites that are out of reach."""
+    return F.xxhash64(geo.cube_of("site", side))
 
 
 def _pair_up(probes: DataFrame, sites: DataFrame) -> DataFrame:
-    chord = _length("spot.{0} - {0}")
+    chord = geo.chord_between("spot", "site")
     return (
-        join_lookup(probes, sites, ["_cell"], spread_by=["spot"])
+        join_lookup(probes, sites, ["_cube"], spread_by=["spot"])
         .where(chord <= F.col("_reach"))
-        .withColumn("distance_m", distance_of(chord))
-        .drop("_cell", "_reach", *AXES)
+        .withColumn("distance_m", geo.distance_of(chord))
+        .drop("_cube", "_reach")
     )
 
 
-def _follow_parts(probes: DataFrame, cut: DataFrame, count: int, per: Sequence[str]) -> DataFrame:
+def _follow_parts(probes: DataFrame, cut: DataFrame, count: int) -> DataFrame:
     """Move probes from crowded cubes into those of their parts that can still matter.
 
     A part with ``count`` sites shows that nothing beyond its farthest corner is needed.
     """
-    boxes = cut.groupBy("_cell", "_part", *per).agg(
-        F.count("*").alias("_sites"),
-        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("_low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("_high"),
+    boxes = cut.groupBy("_cube", "_part").agg(
+        F.count("*").alias("_sites"), geo.bounding_box("site").alias("_box")
     )
-    near = _length("greatest(_low.{0} - spot.{0}, spot.{0} - _high.{0}, 0)")
-    far = _length("greatest(spot.{0} - _low.{0}, _high.{0} - spot.{0})")
+    near, far = geo.chords_to_box("spot", "_box")
     enough = F.when(F.col("_sites") >= count, far + 2 * TIE_M)
-    reach = F.min(F.least("_reach", enough)).over(Window.partitionBy("spot", *per))
+    reach = F.min(F.least("_reach", enough)).over(Window.partitionBy("spot"))
     return (
-        join_lookup(probes, boxes, ["_cell"], spread_by=["spot"])
-        .where(near <= F.col("_reach"))
-        .withColumns({"_reach": reach, "_cell": F.col("_part")})
-        .where(near <= F.col("_reach"))
+        join_lookup(probes, materialize(boxes, "boxes"), ["_cube"], spread_by=["spot"])
+        .withColumn("_near", near)
+        .where("_near <= _reach")
+        .withColumns({"_reach": reach, "_cube": F.col("_part")})
+        .where("_near <= _reach")
         .select(probes.columns)
     )
+
+
+def _first_places(pairs: DataFrame, place_key: str, count: int) -> DataFrame:
+    """Each origin's nearest places. Among those as near as the last one, the lowest keys win."""
+    distance, per_origin = F.col("distance_m"), Window.partitionBy(*COORDINATES)
+    # A rough cut that Spark applies before it shuffles. The extra step keeps every possible tie.
+    step = F.dense_rank().over(per_origin.orderBy(F.floor(distance / (2 * TIE_M))))
+    shortlist = (
+        pairs.withColumn("_step", step)
+        .where(F.col("_step") <= count + 1)
+        .select(*COORDINATES, F.inline("_places"), distance)
+    )
+    all_by_distance = per_origin.orderBy(distance).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    edged = shortlist.withColumn("_edge", F.nth_value(distance, count).over(all_by_distance))
+    levelled = F.when(F.abs(distance - F.col("_edge")) <= TIE_M, F.col("_edge")).otherwise(distance)
+    return top_per_group(edged, COORDINATES, [levelled, place_key], count, "_rank")

@@ -33,6 +33,19 @@ def address_parts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def attach_address(
+    spark: SparkSession, inputs: Inputs, *, trim: bool = True, null_safe: bool = False
+) -> DataFrame:
+    """Give each listing the text and the parts of every address at its exact coordinates.
+
+    Without ``trim`` the parts keep their spaces. With ``null_safe`` missing coordinates match too.
+    """
+    data = MarketData(spark, inputs)
+    book = locations.with_address_parts(data["addresses"], trim)
+    fields = ["address", "geocoded_neighborhood", *LOCATION_FIELDS]
+    return locations.locate(data["listings"], book, fields, null_safe=null_safe)
+
+
 def address_audit(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Check how well the listings' addresses parse into postcodes, neighborhoods and streets.
 
@@ -68,7 +81,9 @@ def neighborhood_mismatches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return locations.mismatched_neighborhoods(data["listings"], data.book)
 
 
-def postcode_lookup(spark: SparkSession, inputs: Inputs, *, postcode: str = "00417-220") -> DataFrame:
+def postcode_lookup(
+    spark: SparkSession, inputs: Inputs, *, postcode: str = "00417-220"
+) -> DataFrame:
     """Fetch all listings with exactly this postcode, each with its address."""
     data = MarketData(spark, inputs)
     places = data.book.where(F.col("postcode") == postcode)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyield.models.linear import INTERCEPT
 from brickyield.models.validation import (
     CrossValidation,
     FeatureValidation,
+    cross_validation_scores,
+    feature_set_errors,
     mean_error_by_fold,
     relative_error,
     time_residuals,
@@ -19,14 +19,12 @@ from brickyield.models.validation import (
     with_shuffled_folds,
 )
 from brickyield.models.valuation import BOTH_MODELS, Valuation
-from brickyield.operators.cleaning import apply_caps, stack_tables
 from brickyield.operators.neighborhoods import GROUP, NeighborhoodLookup
 from brickyield.operators.ordering import exact_medians
 from brickyield.plans.market_data import MarketData
-from brickyield.session import concurrently
 from brickyield.settings import PRICE_MODEL, ROW_KEY, TIME_MODEL, ModelSpec
 from brickyield.sources.outputs import OutputFolder, Version
-from brickyield.sources.tables import Inputs, read_table, require_columns
+from brickyield.sources.tables import Inputs, read_table
 
 ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 
@@ -65,27 +63,22 @@ def _validate_features(
     errors = FeatureValidation.prepare(listings, [spec], seed=seed).errors(spec)
     with OutputFolder(spark, output_dir).publish() as version:
         version.report("fold_errors", mean_error_by_fold(errors))
-    return errors.select(*ROW_KEY, "fold", "sold", "actual", "predicted", "error", "first_fit_error")
+    return errors.select(
+        *ROW_KEY, "fold", "sold", "actual", "predicted", "error", "first_fit_error"
+    )
+
+
+def feature_error_by_fold(spark: SparkSession, inputs: Inputs, *, seed: int = 0) -> DataFrame:
+    """The mean held-out error of the price features and of the time features, per shuffled fold."""
+    return feature_set_errors(MarketData(spark, inputs).located_listings, seed=seed)
 
 
 def lasso_cross_validate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The absolute, squared and percentage errors of both models on five consecutive folds."""
-    listings = MarketData(spark, inputs).stored_listings
+    listings = MarketData(spark, inputs).reused_listings
     return cross_validation_scores(NeighborhoodLookup.fit(listings).transform(listings))
 
 
-def cross_validation_scores(
-    featured: DataFrame, specs: Sequence[ModelSpec] = BOTH_MODELS
-) -> DataFrame:
-    """The five-fold scores of several models, told apart by ``model_name``."""
-
-    def scores(spec: ModelSpec) -> tuple[str, DataFrame]:
-        return spec.name, CrossValidation.prepare(featured, spec).scores()
-
-    steps = [partial(scores, spec) for spec in specs]
-    return stack_tables("model_name", dict(concurrently(featured.sparkSession, *steps)))
-
-
 def lasso_alpha_search(
     spark: SparkSession,
     inputs: Inputs,
@@ -94,7 +87,7 @@ def lasso_alpha_search(
     alphas: Sequence[float] = ALPHAS,
 ) -> DataFrame:
     """Compare penalties for the time model by cross-validation; publishes the ``best_alpha``."""
-    listings = MarketData(spark, inputs).stored_listings
+    listings = MarketData(spark, inputs).reused_listings
     featured = NeighborhoodLookup.fit(listings).transform(listings)
     validation = CrossValidation.prepare(featured, TIME_MODEL)
     with OutputFolder(spark, output_dir).publish() as version:
@@ -110,7 +103,7 @@ def time_model_residuals(
 
     Publishes them as ``sold_residuals`` and ``unsold_residuals``.
     """
-    listings = MarketData(spark, inputs).stored_listings
+    listings = MarketData(spark, inputs).reused_listings
     valuation = Valuation.fit(listings, [TIME_MODEL])
     with OutputFolder(spark, output_dir).publish() as version:
         return write_time_residuals(version, valuation, listings)
@@ -132,7 +125,7 @@ def write_time_residuals(version: Version, valuation: Valuation, listings: DataF
 
 def price_error_by_neighborhood(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show in which neighborhood groups the fitted price model is off, and in which direction."""
-    listings = MarketData(spark, inputs).stored_listings
+    listings = MarketData(spark, inputs).reused_listings
     valuation = Valuation.fit(listings, [PRICE_MODEL])
     errors = (
         valuation.with_price(valuation.lookup.transform(listings))
@@ -166,8 +159,8 @@ def validate_saved_models(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean error of each supplied model on all listings, under the lookup's caps alone."""
     data = MarketData(spark, inputs)
     uncapped = [spec.on_all_listings() for spec in BOTH_MODELS]
-    valuation = Valuation.supplied(data.stored_listings, data["saved_models"], uncapped)
-    scored = valuation.lookup.transform(data.stored_listings)
+    valuation = Valuation.supplied(data.reused_listings, data["saved_models"], uncapped)
+    scored = valuation.lookup.transform(data.reused_listings)
     for spec in BOTH_MODELS:
         scored = valuation.models[spec.name].predict(scored, spec.name)
     errors = [relative_error(spec.label, F.col(spec.name)).alias(spec.name) for spec in BOTH_MODELS]
@@ -189,20 +182,11 @@ def feature_contributions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     meant for, without the sign.
     """
     data = MarketData(spark, inputs)
-    valuation = Valuation.supplied(data.stored_listings, data["saved_models"])
-    featured = valuation.lookup.transform(data.stored_listings)
-
-    def feature_means(spec: ModelSpec) -> DataFrame:
-        features = list(valuation.models[spec.name].weights)
-        require_columns(featured, features, f"The input of the {spec.name} model")
-        rows = featured.where(F.col("sold") == 1) if spec.sold_only else featured
-        means = apply_caps(rows, spec.caps).agg(*(F.avg(name).alias(name) for name in features))
-        return means.unpivot([], features, "feature", "feature_mean")
-
-    means = stack_tables("model_name", {spec.name: feature_means(spec) for spec in BOTH_MODELS})
-    weights = data["saved_models"].where(F.col("feature") != INTERCEPT)
-    magnitude = F.abs(F.col("coefficient") * F.col("feature_mean"))
-    share = F.try_divide(magnitude, F.sum(magnitude).over(Window.partitionBy("model_name")))
-    return weights.join(means, ["model_name", "feature"]).select(
-        "model_name", "feature", "feature_mean", magnitude.alias("magnitude"), share.alias("share")
-    )
+    valuation = Valuation.supplied(data.reused_listings, data["saved_models"])
+    return valuation.contributions(data.reused_listings)
+
+
+def fitted_feature_contributions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show how much each feature contributes to the models that the purchase plan fits."""
+    listings = MarketData(spark, inputs).reused_listings
+    return Valuation.fit(listings).contributions(listings)

@@ -36,7 +36,7 @@ def group_rare_by_count(
 
     Publishes the ``mapping`` from neighborhood to count and group.
     """
-    listings = MarketData(spark, inputs).stored_listings
+    listings = MarketData(spark, inputs).reused_listings
     lookup = NeighborhoodLookup.fit(listings, threshold=threshold)
     with OutputFolder(spark, output_dir).publish() as version:
         version.write("mapping", lookup.mapping())
@@ -63,10 +63,10 @@ def neighborhood_features(
     Units in a neighborhood that no listing has drop out. Publishes the lookup for later scoring.
     """
     data = MarketData(spark, inputs)
-    lookup = NeighborhoodLookup.fit(data.stored_listings, threshold=threshold)
+    lookup = NeighborhoodLookup.fit(data.reused_listings, threshold=threshold)
     with OutputFolder(spark, output_dir).publish() as version:
         lookup.save(version)
-    units = {"listings": data.stored_listings, "targets": data.located_targets}
+    units = {"listings": data.reused_listings, "targets": data.located_targets}
     return lookup.transform(stack_tables("source", units)).select(
         "source", *ROW_KEY, GROUP, *UNIT_FEATURES, *SALE_OUTCOME, *GROUP_MEANS
     )
@@ -87,7 +87,7 @@ def leave_one_out_features(
     spark: SparkSession, inputs: Inputs, *, threshold: int = RARE_THRESHOLD
 ) -> DataFrame:
     """Give each listing its group's mean price and days without its own, so no label leaks."""
-    listings = MarketData(spark, inputs).stored_listings
+    listings = MarketData(spark, inputs).reused_listings
     return leave_one_out_means(listings, NeighborhoodLookup.fit(listings, threshold=threshold))
 
 
@@ -168,7 +168,7 @@ def encode_units(
     data: MarketData, default_tier: int | None = MIDDLE_TIER
 ) -> tuple[NeighborhoodEncoding, DataFrame, DataFrame]:
     """The encoding that listings and targets share, and both tables encoded with it."""
-    listings, targets = data.stored_listings, materialize(data.located_targets, "targets")
+    listings, targets = data.reused_listings, materialize(data.located_targets, "targets")
     learned = NeighborhoodEncoding.fit(listings, data["appraisals"])
     shared = learned.shared_with(encoding.vocabulary_of(learned.transform(targets)))
     return shared, shared.transform(listings), shared.transform(targets, default_tier)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickyield.operators import geocoding
 from brickyield.operators.joins import join_lookup
-from brickyield.operators.locations import unknown_pairs, without_address
+from brickyield.operators.locations import repair_slips, unknown_pairs, without_address
 from brickyield.operators.nearest import nearest
 from brickyield.plans.market_data import MarketData
 from brickyield.settings import COORDINATES
@@ -65,8 +65,9 @@ def pending_geocode_points(
     Also publishes the bare pairs as CSV, the ``geocoder_input``, so that none is paid for twice.
     """
     data = MarketData(spark, inputs)
+    unknown = unknown_pairs(data["listings"], data["targets"], data.book)
     with OutputFolder(spark, output_dir).publish() as version:
-        pairs = version.write("pending", unknown_pairs(data["listings"], data["targets"], data.book))
+        pairs = version.write("pending", unknown)
         version.write_csv("geocoder_input", pairs.select(*COORDINATES))
         return pairs
 
@@ -85,8 +86,21 @@ def recover_unmatched_listings(
 ) -> DataFrame:
     """Give listings that the exact match loses the neighborhood of the nearest address with one."""
     data = MarketData(spark, inputs)
-    lost = without_address(data["listings"].select("unit_id", *COORDINATES), data.book)
-    lost = materialize(lost, "unmatched")
+    lost = _unmatched_listings(data)
     named = data.book.select("place_id", "neighborhood", *COORDINATES).dropna(subset="neighborhood")
     recovered = join_lookup(lost, nearest(lost, named, "place_id", radius_m), COORDINATES, "left")
     return recovered.select("unit_id", "place_id", "neighborhood", "distance_m")
+
+
+def repair_coordinates(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find the address of listings whose coordinates were swapped or lost their decimal point.
+
+    Such listings seem to lie far from any building, so no search by distance recovers them.
+    """
+    data = MarketData(spark, inputs)
+    return repair_slips(_unmatched_listings(data), data.book)
+
+
+def _unmatched_listings(data: MarketData) -> DataFrame:
+    lost = without_address(data["listings"].select("unit_id", *COORDINATES), data.book)
+    return materialize(lost, "unmatched")

@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from brickyield.operators.locations import locate, with_address_parts
+from brickyield.session import fits_broadcast
+from brickyield.settings import COORDINATES
 from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, read_table
 
@@ -39,6 +41,8 @@ class MarketData:
         return locate(self["targets"], self.book)
 
     @cached_property
-    def stored_listings(self) -> DataFrame:
-        """``located_listings`` for jobs that pass over them repeatedly, matched only once."""
+    def reused_listings(self) -> DataFrame:
+        """``located_listings`` for repeated passes: stored if matching them takes a shuffle."""
+        if fits_broadcast(self.book.select(*COORDINATES, "place_id", "neighborhood")):
+            return self.located_listings
         return materialize(self.located_listings, "listings")

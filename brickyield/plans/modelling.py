@@ -58,7 +58,7 @@ def time_to_sell_model(
 def _fit_and_publish(
     spark: SparkSession, inputs: Inputs, output_dir: str | None, spec: ModelSpec
 ) -> DataFrame:
-    listings = MarketData(spark, inputs).stored_listings
+    listings = MarketData(spark, inputs).reused_listings
     lookup = NeighborhoodLookup.fit(listings)
     validation = CrossValidation.prepare(lookup.transform(listings), spec)
     with OutputFolder(spark, output_dir).publish() as version:
@@ -82,8 +82,8 @@ def ols_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def predict_price(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Price every listing with the supplied price model, without fitting anything."""
     data = MarketData(spark, inputs)
-    valuation = Valuation.supplied(data.stored_listings, data["saved_models"], [PRICE_MODEL])
-    priced = valuation.with_price(valuation.lookup.transform(data.stored_listings))
+    valuation = Valuation.supplied(data.reused_listings, data["saved_models"], [PRICE_MODEL])
+    priced = valuation.with_price(valuation.lookup.transform(data.reused_listings))
     return priced.select(*ROW_KEY, "value", "predicted_price")
 
 
@@ -103,8 +103,8 @@ def price_prediction_intervals(
     The margin is the conformal quantile of the price model's held-out errors on the listings.
     """
     data = MarketData(spark, inputs)
-    lookup = NeighborhoodLookup.fit(data.stored_listings)
-    validation = CrossValidation.prepare(lookup.transform(data.stored_listings), PRICE_MODEL)
+    lookup = NeighborhoodLookup.fit(data.reused_listings)
+    validation = CrossValidation.prepare(lookup.transform(data.reused_listings), PRICE_MODEL)
     margin = F.lit(validation.conformal_margin(percent)).cast("double")
     targets = lookup.transform(data.located_targets)
     priced = validation.moments.fit().predict(targets, "predicted_price")
@@ -118,7 +118,7 @@ def piecewise_price_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def neighborhood_price_models(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fit a price model in every neighborhood group, to show local prices of area and garages."""
-    listings = MarketData(spark, inputs).stored_listings
+    listings = MarketData(spark, inputs).reused_listings
     return curves.price_fits_by_group(NeighborhoodLookup.fit(listings).transform(listings), GROUP)
 
 
@@ -155,8 +155,8 @@ def _score_targets(
     fit: Callable[[DataFrame], LinearModel],
 ) -> DataFrame:
     data = MarketData(spark, inputs)
-    lookup = NeighborhoodLookup.fit(data.stored_listings)
-    model = fit(lookup.transform(data.stored_listings))
+    lookup = NeighborhoodLookup.fit(data.reused_listings)
+    model = fit(lookup.transform(data.reused_listings))
     with OutputFolder(spark, output_dir).publish() as version:
         Valuation(lookup, {name: model}).save(version)
     return model.predict(lookup.transform(data.located_targets), name).select(*ROW_KEY, name)

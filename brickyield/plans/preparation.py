@@ -13,8 +13,10 @@ from brickyield.operators.joins import join_lookup
 from brickyield.operators.locations import unscorable_targets
 from brickyield.plans.market_data import MarketData
 from brickyield.settings import COORDINATES, PRICE_CAPS, TIME_CAPS, Caps
+from brickyield.sources.csv_files import read_text_lines
 from brickyield.sources.outputs import OutputFolder
-from brickyield.sources.schemas import SCHEMAS
+from brickyield.sources.schemas import ADVERT
+from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, read_table
 
 
@@ -27,10 +29,9 @@ def ingest_listing_files(
     Returns every line loaded so far, with its status and typed fields.
     """
 
-    def good_units(good: DataFrame) -> dict[str, DataFrame]:
-        units = good.withColumnRenamed("line_id", "unit_id")
+    def good_units(parsed: DataFrame) -> dict[str, DataFrame]:
         return {
-            name: units.where(F.col("source") == name).select(SCHEMAS[name].names)
+            name: ingest.good_rows(parsed.where(F.col("source") == name), name)
             for name in ("listings", "targets")
         }
 
@@ -47,9 +48,8 @@ def ingest_address_files(
     every line loaded so far, with its status and typed fields.
     """
 
-    def good_addresses(good: DataFrame) -> dict[str, DataFrame]:
-        places = good.withColumnRenamed("line_id", "place_id")
-        return {"addresses": places.select(SCHEMAS["addresses"].names)}
+    def good_addresses(parsed: DataFrame) -> dict[str, DataFrame]:
+        return {"addresses": ingest.good_rows(parsed, "addresses")}
 
     lines = read_table(spark, inputs, "address_lines")
     return _load_new_files(lines, output_dir, ingest.parse_address_lines, good_addresses)
@@ -59,7 +59,7 @@ def _load_new_files(
     lines: DataFrame,
     output_dir: str | None,
     parse: Callable[[DataFrame], DataFrame],
-    split_good: Callable[[DataFrame], dict[str, DataFrame]],
+    good_tables: Callable[[DataFrame], dict[str, DataFrame]],
 ) -> DataFrame:
     """The names of the loaded files are published with their rows, so no file is loaded twice."""
     output = OutputFolder(lines.sparkSession, output_dir)
@@ -69,7 +69,7 @@ def _load_new_files(
         parsed = version.write("lines", parse(fresh))
         version.write_all(
             {
-                **split_good(parsed.where(F.col("status") == ingest.OK)),
+                **good_tables(parsed),
                 "quarantine": ingest.quarantine(parsed),
                 "files": fresh.select("file_name").distinct(),
             }
@@ -77,6 +77,35 @@ def _load_new_files(
     return output.read_appended("lines", parsed.schema).drop(*ingest.LINE_DETAILS)
 
 
+def import_csv_files(
+    spark: SparkSession,
+    inputs: str,
+    output_dir: str | None = None,
+    *,
+    listings: str = "listings*.csv",
+    targets: str = "targets*.csv",
+    addresses: str = "addresses*.csv",
+) -> DataFrame:
+    """Turn a folder of CSV files into the three core tables, giving every row an id.
+
+    The keyword parameters are the files' name patterns. The published version can be the
+    ``inputs`` of other jobs. Returns its ``quarantine`` of the lines that could not be read.
+    """
+    deliveries = {
+        "listings": (listings, ingest.parse_listing_lines),
+        "targets": (targets, ingest.parse_listing_lines),
+        "addresses": (addresses, ingest.parse_address_lines),
+    }
+    rejected = {}
+    with OutputFolder(spark, output_dir).publish() as version:
+        for name, (pattern, parse) in deliveries.items():
+            lines = ingest.number_lines(read_text_lines(spark, f"{inputs}/{pattern}"))
+            parsed = materialize(parse(lines), "lines")
+            version.write(name, ingest.good_rows(parsed, name))
+            rejected[name] = ingest.quarantine(parsed)
+        return version.write("quarantine", stack_tables("table", rejected))
+
+
 def prepare_inputs(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Give every listing and target the neighborhood of each address at its exact coordinates.
 
@@ -88,7 +117,9 @@ def prepare_inputs(spark: SparkSession, inputs: Inputs, output_dir: str | None =
         return stack_tables("source", version.write_all(located))
 
 
-def filter_listings(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def filter_listings(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
+) -> DataFrame:
     """Split listings into the sold, unsold and sold-by-quality sets that models and reports use.
 
     Publishes ``subsets`` with one folder per set, so that each can be read alone.
@@ -129,6 +160,20 @@ def input_quality_report(
     return stack_tables("source", reports)
 
 
+def repeated_adverts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find adverts that were placed again under a new id, and so count twice in means and fits.
+
+    One row per set of listings that agree in every other column, with its lowest id and its size.
+    """
+    return (
+        read_table(spark, inputs, "listings")
+        .groupBy(ADVERT.names)
+        .agg(F.min("unit_id").alias("first_unit_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("first_unit_id", "copies", *ADVERT.names)
+    )
+
+
 def unscored_targets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the targets that ``purchase_plan`` cannot score, and why.
 

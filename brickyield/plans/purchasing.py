@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.functions.numbers import capped, cents
-from brickyield.models.validation import FeatureValidation, mean_error_by_fold
+from brickyield.models.validation import cross_validation_scores, feature_set_errors
 from brickyield.models.valuation import Valuation
 from brickyield.operators import returns
-from brickyield.operators.cleaning import stack_tables
 from brickyield.operators.knapsack import Selection, best_subset
 from brickyield.operators.locations import first_addresses, locate
 from brickyield.operators.neighborhoods import GROUP
 from brickyield.operators.ordering import with_shared_rank
-from brickyield.plans.evaluation import cross_validation_scores, write_time_residuals
+from brickyield.plans.evaluation import write_time_residuals
 from brickyield.plans.market_data import MarketData
 from brickyield.session import concurrently
 from brickyield.settings import (
@@ -63,7 +62,7 @@ def purchase_plan(
     for the models: ``feature_errors``, ``model_scores`` and the time residuals.
     """
     data = MarketData(spark, inputs)
-    listings, targets = data.stored_listings, data.located_targets
+    listings, targets = data.reused_listings, data.located_targets
     specs = (replace(PRICE_MODEL, caps=price_caps), replace(TIME_MODEL, caps=time_caps))
     valuation = Valuation.fit(listings, specs, price_caps)
     figures = returns.profit_columns(
@@ -76,17 +75,14 @@ def purchase_plan(
     def decide(version: Version) -> DataFrame:
         scored = valuation.with_resale(valuation.lookup.transform(targets)).withColumns(figures)
         candidates = materialize(scored.select(*ROW_KEY, *PLAN_FIGURES), "candidates")
-        return _write_plan(version, candidates, best_subset(candidates, budget, key=ROW_KEY), budget)
+        selection = best_subset(candidates, budget, key=ROW_KEY)
+        return _write_plan(version, candidates, selection, budget)
 
-    featured = valuation.lookup.transform(listings)
     with OutputFolder(spark, output_dir).publish() as version:
-        plan, *_ = concurrently(
+        plan, _ = concurrently(
             spark,
             lambda: decide(version),
-            lambda: version.report("feature_errors", _feature_errors(listings, specs, price_caps)),
-            lambda: version.report("model_scores", cross_validation_scores(featured, specs)),
-            lambda: write_time_residuals(version, valuation, listings),
-            lambda: valuation.save(version),
+            lambda: _write_evidence(version, valuation, listings, specs),
         )
     return plan
 
@@ -128,6 +124,25 @@ def plan_sell_through(
         return _write_sell_through(version, version.read_csv(PURCHASE_LIST, SCHEMAS["purchases"]))
 
 
+def plan_appraisal_check(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, budget: float = BUDGET
+) -> DataFrame:
+    """Set each purchase of the plan at asking prices beside the outside appraiser's view of it.
+
+    The plan favours exactly the units that the price model overrates most, so an
+    ``appraised_profit`` far below ``profit`` calls for a second look. It is null if none exists.
+    """
+    data = MarketData(spark, inputs)
+    with OutputFolder(spark, output_dir).publish() as version:
+        bought = _bought(_plan_at_asking_cost(data, version, budget))
+        compared = bought.join(data["appraisals"], "unit_id", "left").select(
+            *("unit_id", "cost", "predicted_price", "point_estimate"),
+            *("predicted_days", "estimated_days", "profit"),
+            (F.col("point_estimate") - F.col("cost")).alias("appraised_profit"),
+        )
+        return version.write("appraisal_check", compared)
+
+
 def sell_through_report(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
@@ -148,7 +163,11 @@ def purchase_list_roundtrip(
     with OutputFolder(spark, output_dir).publish() as version:
         version.write_csv(PURCHASE_LIST, read_table(spark, inputs, "purchases"))
     saved = version.read_csv(PURCHASE_LIST, SCHEMAS["purchases"])
-    return with_shared_rank(saved, "predicted_days", "sale_rank", spread_by=saved.columns)
+    # Copies of a row differ only in the part of a file that they were read from.
+    part = F.xxhash64("_metadata.file_name", "_metadata.file_block_start").alias("_part")
+    return with_shared_rank(
+        saved.select("*", part), "predicted_days", "sale_rank", spread_by=["unit_id", "_part"]
+    ).drop("_part")
 
 
 def check_plan(plan: DataFrame, budget: float) -> None:
@@ -189,19 +208,29 @@ def _write_plan(
         lambda: version.write("plan", selection.flag(candidates)),
         lambda: version.report("summary", selection.summary_of([budget])),
     )
-    purchases = _bought(plan).withColumns({"round_id": F.lit(version.number), "value": F.col("cost")})
+    purchases = _bought(plan).withColumns(
+        {"round_id": F.lit(version.number), "value": F.col("cost")}
+    )
     version.write_csv(PURCHASE_LIST, purchases.select(SCHEMAS["purchases"].names))
     return plan
 
 
-def _bought(plan: DataFrame) -> DataFrame:
-    return plan.where(F.col("selected") == 1)
+def _write_evidence(
+    version: Version, valuation: Valuation, listings: DataFrame, specs: Sequence[ModelSpec]
+) -> None:
+    """Store the models, and how well they and their features predict the listings."""
+    featured, caps = valuation.lookup.transform(listings), valuation.lookup.caps
+    concurrently(
+        listings.sparkSession,
+        lambda: valuation.save(version),
+        lambda: version.report("feature_errors", feature_set_errors(listings, specs, caps)),
+        lambda: version.report("model_scores", cross_validation_scores(featured, specs)),
+        lambda: write_time_residuals(version, valuation, listings),
+    )
 
 
-def _feature_errors(listings: DataFrame, specs: Sequence[ModelSpec], caps: Caps) -> DataFrame:
-    validation = FeatureValidation.prepare(listings, specs, caps)
-    errors = {spec.name: mean_error_by_fold(validation.errors(spec)) for spec in specs}
-    return stack_tables("model_name", errors)
+def _bought(plan: DataFrame) -> DataFrame:
+    return plan.where(F.col("selected") == 1)
 
 
 def _write_sell_through(version: Version, purchases: DataFrame) -> DataFrame:

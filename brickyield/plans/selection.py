@@ -30,7 +30,7 @@ NEIGHBORHOOD_BUDGET = 5_000_000
 def profit_per_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each appraised target's profit and profit per day, at its asking and at its capped price.
 
-    The capped figures are those that ``purchase_plan`` works with: negative days divide as they are.
+    The capped figures follow the rules of ``purchase_plan``, so negative days divide as they are.
     """
     at_cap = profit_columns(
         F.col("point_estimate"),

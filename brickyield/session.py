@@ -19,9 +19,11 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Where all partitions of a lookup prove this small, joins hash it and skip the sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job runs more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": 2_000,
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 

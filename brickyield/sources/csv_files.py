@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 _DIALECT = {
@@ -29,3 +30,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         return reader.csv(path, inferSchema=True, multiLine=True)
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     return reader.csv(path, schema=schema, enforceSchema=False, multiLine=has_text)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of text files, with its ``file_name`` and a ``place`` that sorts it there.
+
+    Long files are split between tasks, which is why lines have no numbers yet.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
+    return spark.read.text(path).select(
+        "_metadata.file_name", place.alias("place"), F.col("value").alias("line")
+    )

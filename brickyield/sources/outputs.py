@@ -2,11 +2,12 @@
 
 Each run writes a new numbered version and marks it complete last::
 
-    <output_dir>/00000001-<label>-<random>/<table>/part-*.parquet
+    <output_dir>/00000001-<label>-<random>/<table>.parquet/part-*
     <output_dir>/00000001-<label>-<random>/_COMPLETE
 
 Readers take the newest complete version. A rerun therefore replaces the earlier outputs, a
-stopped run leaves them readable, and nothing that an earlier run wrote is ever deleted.
+stopped run leaves them readable, and nothing that an earlier run wrote is ever deleted. A version
+is laid out like a folder of input tables, so it can serve as one.
 """
 
 from __future__ import annotations
@@ -45,17 +46,17 @@ class Version:
     label: str
 
     def path(self, name: str) -> str:
-        """The folder of one table."""
+        """The path of one entry of this version."""
         return f"{self.folder.path}/{name}"
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """One Parquet table of this version."""
-        reader = self.folder.spark.read
-        return (reader if schema is None else reader.schema(schema)).parquet(self.path(name))
+        reader = self.folder.spark.read if schema is None else self.folder.spark.read.schema(schema)
+        return reader.parquet(self.path(f"{name}.parquet"))
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table as Parquet and return a reader of what was stored."""
-        table.write.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        table.write.parquet(self.path(f"{name}.parquet"), partitionBy=list(partition_by) or None)
         return self.read(name, table.schema).to(table.schema.toNullable())
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -73,11 +74,11 @@ class Version:
 
     def write_csv(self, name: str, table: DataFrame) -> None:
         """Store a table as CSV with headers."""
-        write_csv(table, self.path(name))
+        write_csv(table, self.path(f"{name}.csv"))
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """One CSV table of this version."""
-        return read_csv(self.folder.spark, self.path(name), schema)
+        return read_csv(self.folder.spark, self.path(f"{name}.csv"), schema)
 
     def write_json(self, name: str, settings: Any) -> None:
         """Store a few settings beside the tables."""
@@ -124,7 +125,7 @@ class OutputFolder:
 
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
         """A table to which every version adds rows."""
-        paths = [version.path(name) for version in self.versions()]
+        paths = [version.path(f"{name}.parquet") for version in self.versions()]
         if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickyield.sources.schemas import SCHEMAS
 
-# Either a folder that holds ``<table>.parquet`` for each table, or each table's own path.
-Inputs = str | Mapping[str, str]
+# Either a folder that holds ``<table>.parquet`` for each table, or for each table its own path or
+# a DataFrame, which may come from any source.
+Inputs = str | Mapping[str, str | DataFrame]
 
 STREAM_BATCH_BYTES = 8 * 1024**3
 
@@ -29,31 +30,37 @@ def require_columns(table: DataFrame, needed: Iterable[str], description: str) -
         )
 
 
-def table_path(inputs: Inputs, name: str) -> str:
-    """Where an input table lies. It can be one Parquet file or a folder of them."""
-    if isinstance(inputs, Mapping):
-        return str(inputs[name]).rstrip("/")
-    return posixpath.join(inputs, f"{name}.parquet")
-
-
-def _checked_path(spark: SparkSession, inputs: Inputs, name: str) -> str:
-    """Parquet reads an absent column as nulls, so the stored columns are checked first."""
-    path = table_path(inputs, name)
-    require_columns(spark.read.parquet(path), SCHEMAS[name].names, f"Table {name} at {path}")
-    return path
-
-
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """One input table, with exactly its declared columns."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_checked_path(spark, inputs, name))
+    source = _checked_source(spark, inputs, name)
+    if not isinstance(source, DataFrame):
+        source = spark.read.schema(SCHEMAS[name]).parquet(source)
+    return _declared_columns(source, name)
 
 
 def stream_table(
     spark: SparkSession, inputs: Inputs, name: str, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
     """One input table as a stream of its files, oldest first, in batches of limited size."""
-    parent, leaf = posixpath.split(_checked_path(spark, inputs, name))
-    # The file source refuses the path of a single file, but follows a pattern that matches one.
-    pattern = posixpath.join(parent, f"{{{leaf}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    source = _checked_source(spark, inputs, name)
+    if not isinstance(source, DataFrame):
+        # The file source refuses the path of a single file, but follows a pattern that matches one.
+        parent, leaf = posixpath.split(source.rstrip("/"))
+        reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+        source = reader.parquet(posixpath.join(parent, f"{{{leaf}}}"))
+    return _declared_columns(source, name)
+
+
+def _checked_source(spark: SparkSession, inputs: Inputs, name: str) -> str | DataFrame:
+    """Parquet reads an absent column as nulls, so the stored columns are checked first."""
+    source = inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
+    needed = SCHEMAS[name].names
+    if isinstance(source, DataFrame):
+        require_columns(source, needed, f"Table {name}")
+    else:
+        require_columns(spark.read.parquet(source), needed, f"Table {name} at {source}")
+    return source
+
+
+def _declared_columns(table: DataFrame, name: str) -> DataFrame:
+    return table if table.schema == SCHEMAS[name] else table.to(SCHEMAS[name])

@@ -14,6 +14,7 @@ from brickyield.settings import COORDINATES
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, stream_table
+from brickyield.streaming.repeats import first_arrivals
 from brickyield.streaming.sinks import LiveTable, append_once, catch_up
 
 STATE_SCHEMA = """
@@ -84,8 +85,9 @@ def stream_weekly_activity(
             added.unionByName(table.read(added).select(added.columns))
             .groupBy(*key)
             .agg(*(F.sum(name).alias(name) for name in terms))
+            .withColumn("mean_value", F.try_divide("value_sum", "value_count"))
         )
-        table.upsert(weeks.withColumn("mean_value", F.try_divide("value_sum", "value_count")), number)
+        table.upsert(weeks, number)
 
     catch_up(_distinct_updates(spark, inputs).where("NOT withdrawn"), table.output, add_batch)
     return table.read().drop("value_sum", "value_count")
@@ -149,4 +151,4 @@ def count_price_cuts(prices: DataFrame) -> DataFrame:
 
 
 def _distinct_updates(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return stream_table(spark, inputs, "listing_updates").dropDuplicates(["update_id"])
+    return first_arrivals(stream_table(spark, inputs, "listing_updates"), "update_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brickyield.operators.geocoding import decode_replies, is_usable, latest_answer
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.tables import Inputs, read_table, stream_table
+from brickyield.streaming.repeats import first_arrivals
 from brickyield.streaming.sinks import LiveTable, catch_up
 
 POINTS_SCHEMA = """
@@ -29,7 +30,7 @@ def stream_geocode_points(
     # Decoding comes first, so that the long reply texts are never shuffled.
     replies = decode_replies(stream_table(spark, inputs, "geocode_responses")).drop("response")
     answers = (
-        replies.dropDuplicates(["response_id"])
+        first_arrivals(replies, "response_id")
         .groupBy("point_id")
         .agg(
             F.count("*").alias("attempts"),

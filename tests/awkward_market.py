@@ -95,10 +95,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     targets = [{"unit_id": FIRST_ID + 1000 + n, **advert()} for n in range(200)]
     known_pairs = [PIN, PIN, *pairs[:38], *pairs[:6], *unusual[1:4]]
     addresses = [
-        {"place_id": FIRST_ID - n, **place(pair), **address(n)} for n, pair in enumerate(known_pairs)
+        {"place_id": FIRST_ID - n, **place(pair), **address(n)}
+        for n, pair in enumerate(known_pairs)
     ]
     addresses.append({"place_id": 5, **place((1.0, 1.0)), "address": "R, 1 - Nova, C - X, 1, P"})
     targets.append({"unit_id": -1, **advert(), **place((1.0, 1.0))})
+    for n, slipped in enumerate([PIN[::-1], (PIN[0] * 1e6, PIN[1]), (1e6, 1e6)]):
+        listings.append({"unit_id": FIRST_ID + 900 + n, **place(slipped)})
     unit_ids = [unit["unit_id"] for unit in listings + targets]
 
     return {

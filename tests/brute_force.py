@@ -25,7 +25,7 @@ def model_inputs(folder: str, source: str) -> pd.DataFrame:
 
 
 def capped(rows: pd.DataFrame, **caps: float) -> pd.DataFrame:
-    return rows.assign(**{name: rows[name].fillna(cap).clip(upper=cap) for name, cap in caps.items()})
+    return rows.assign(**{name: np.fmin(rows[name], cap) for name, cap in caps.items()})
 
 
 def time_capped(rows: pd.DataFrame) -> pd.DataFrame:
@@ -106,7 +106,8 @@ def haversine(origin: dict, places: list[dict]) -> np.ndarray:
     norths = np.radians([place["latitude"] for place in places])
     easts = np.radians([place["longitude"] for place in places])
     across = np.cos(north) * np.cos(norths) * np.sin((easts - east) / 2) ** 2
-    return 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(np.sin((norths - north) / 2) ** 2 + across, 1)))
+    along = np.sin((norths - north) / 2) ** 2
+    return 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(along + across, 1)))
 
 
 def nearest_places(

@@ -20,7 +20,9 @@ def located(spark, rows):
         [(place, *row) for place, row in enumerate(rows)],
         "place_id bigint, unit_id bigint, neighborhood string, value double, sold int",
     )
-    return table.selectExpr("*", "9 AS rooms", "1 AS garages", "50D AS useful_area", "value AS time_on_market")
+    return table.selectExpr(
+        "*", "9 AS rooms", "1 AS garages", "50D AS useful_area", "value AS time_on_market"
+    )
 
 
 def test_a_group_needs_more_than_fifty_listings_of_known_status(spark):
@@ -46,14 +48,14 @@ def test_without_a_catch_all_the_fallback_has_no_means(spark):
 
 @pytest.mark.parametrize("own", [None, 0.1, 9e14, 1e200])
 def test_a_listings_own_label_never_reaches_its_left_out_mean(spark, own):
-    rows = [(1, "A", own, 1), (1, "B", own, 1), (2, "A", 0.25, 0), (3, "A", 0.5, 1), (4, "C", None, 1)]
-    listings = located(spark, rows)
+    others = [(2, "A", 0.25, 0), (3, "A", 0.5, 1), (4, "C", None, 1)]
+    listings = located(spark, [(1, "A", own, 1), (1, "B", own, 1), *others])
     means = leave_one_out_means(listings, NeighborhoodLookup.fit(listings)).where("unit_id = 1")
     assert rows_of(means, "others", "other_value", "other_days") == [(3, 0.375, 0.375)] * 2
 
 
 def test_exactly_one_percent_keeps_its_name(spark):
-    counts = small_table(spark, [("A", 1), ("B", 2), ("C", 197)], "neighborhood string, listings long")
+    counts = small_table(spark, zip("ABC", (1, 2, 197)), "neighborhood string, listings long")
     assert rows_of(encoding.label_by_share(counts), "share", "label") == [
         (0.005, "Other"),
         (0.01, "B"),
@@ -79,7 +81,7 @@ def test_tiers_are_cut_at_interpolated_deciles(spark, means, tiers):
 
 
 def test_aligned_tables_keep_their_own_column_order(spark):
-    tables = small_table(spark, [], "a int, b int, c int"), small_table(spark, [], "d int, c int, a int")
+    tables = [spark.sql("SELECT 1, 2, 3").toDF(*names) for names in ("abc", "dca")]
     assert [table.columns for table in align_columns(*tables)] == [["a", "c"], ["c", "a"]]
 
 

@@ -3,16 +3,20 @@
 import csv
 import re
 
-import pytest
-
 from brickyield.operators.ingest import parse_address_lines, parse_listing_lines
-from brickyield.plans.preparation import ingest_address_files, ingest_listing_files
+from brickyield.plans.preparation import (
+    import_csv_files,
+    ingest_address_files,
+    ingest_listing_files,
+)
 from brickyield.session import small_table
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.schemas import ADVERT, SCHEMAS
-from tests.support import read_rows, rows_of, write_tables
+from brickyield.sources.tables import read_table
+from tests.support import read_rows, rows_of, session_settings, write_tables
 
 WHOLE = ("rooms", "garages", "interior_quality", "sold")
+MISSING = ("", "NaN", "NA")
 
 
 def lines_table(spark, name, lines):
@@ -35,7 +39,7 @@ def expected_listing(header, line):
     if len(fields_of(line)) != len(header):
         return ("bad_shape", *[None] * 9)
     texts = {name: text.strip(" ") for name, text in zip(header, fields_of(line)) if name}
-    numbers = {name: number_of(text) for name, text in texts.items() if text not in ("", "NaN", "NA")}
+    numbers = {name: number_of(text) for name, text in texts.items() if text not in MISSING}
     if None in numbers.values() or not all(
         number.is_integer() and -(2**31) <= number < 2**31
         for name, number in numbers.items()
@@ -108,7 +112,8 @@ def test_address_text_keeps_quotes_backslashes_and_spaces(spark):
 def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     def deliver(folder, files):
         lines = [(name, n, line) for name, text in files.items() for n, line in enumerate(text, 1)]
-        rows = [dict(zip(SCHEMAS["listing_lines"].names, (n, *line))) for n, line in enumerate(lines)]
+        columns = SCHEMAS["listing_lines"].names
+        rows = [dict(zip(columns, (line_id, *line))) for line_id, line in enumerate(lines)]
         inputs = write_tables(tmp_path / folder, listing_lines=rows)
         return ingest_listing_files(spark, inputs, str(tmp_path / "out")).count()
 
@@ -123,3 +128,23 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     assert rows_of(output.read_appended("quarantine", layout)) == [
         ("listings_0.csv", 3, "five,1", "bad_number")
     ]
+
+
+def test_csv_files_on_disk_become_input_tables(cluster_like, small_market, tmp_path):
+    for table in ("listing_lines", "address_lines"):
+        for row in sorted(read_rows(small_market, table), key=lambda row: row["line_no"]):
+            with open(tmp_path / row["file_name"], "a", encoding="utf-8", newline="") as file:
+                file.write(f"{row['line']}\r\n")
+    with session_settings(cluster_like, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rejected = import_csv_files(cluster_like, str(tmp_path), str(tmp_path / "out"))
+
+    imported = OutputFolder(cluster_like, str(tmp_path / "out")).latest().folder.path
+    units = ingest_listing_files(cluster_like, small_market)
+    places = ingest_address_files(cluster_like, small_market).selectExpr("*", "'addresses' source")
+    for name, lines in {"listings": units, "targets": units, "addresses": places}.items():
+        key, *data = SCHEMAS[name].names
+        expected = lines.where(f"status = 'ok' AND source = '{name}'")
+        table = read_table(cluster_like, imported, name)
+        assert rows_of(table, *data) == rows_of(expected, *data)
+        assert len(set(rows_of(table, key))) == expected.count() > 0
+    assert rejected.count() == sum(t.where("status <> 'ok'").count() for t in (units, places))

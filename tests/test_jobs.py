@@ -10,6 +10,9 @@ from brickyield.sources.outputs import OutputFolder
 from tests.awkward_market import awkward_tables
 from tests.support import rows_of, write_tables
 
+# One reads CSV files instead of tables, and the other promises a prediction for every unit.
+NEED_ROWS = ("import_csv_files", "price_forest_model")
+
 
 @pytest.fixture(scope="module")
 def empty_market(tmp_path_factory):
@@ -17,7 +20,7 @@ def empty_market(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), saved_models=saved_models)
 
 
-@pytest.mark.parametrize("name", [name for name in catalogue() if name != "price_forest_model"])
+@pytest.mark.parametrize("name", [name for name in catalogue() if name not in NEED_ROWS])
 def test_a_job_runs_on_empty_tables(spark, empty_market, name):
     assert len(catalogue()[name](spark, empty_market).collect()) <= 16
 

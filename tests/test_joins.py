@@ -18,7 +18,8 @@ def skewed_sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(cluster_like, how):
     rows, lookup = skewed_sides(cluster_like)
-    assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    expected = rows.join(lookup, "key", how)
+    assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(expected)
 
 
 def test_null_keys_can_be_made_to_match(cluster_like):

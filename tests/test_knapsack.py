@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from brickyield.operators.knapsack import Search, best_subset
 from brickyield.plans import selection
@@ -37,7 +36,8 @@ def random_problem(draw: random.Random, size: int) -> list[tuple[float, float]]:
 
 def check_problems(spark, problems, budget, search):
     rows = [(name, n, *item) for name, items in problems.items() for n, item in enumerate(items)]
-    found = best_subset(small_table(spark, rows, f"name int, {ITEMS}"), budget, by=["name"], search=search)
+    table = small_table(spark, rows, f"name int, {ITEMS}")
+    found = best_subset(table, budget, by=["name"], search=search)
     chosen, summaries = found.chosen.toPandas(), found.summary.collect()
     assert sorted(summary.name for summary in summaries) == sorted(problems)
     for summary in summaries:
@@ -140,7 +140,8 @@ def test_selection_summary(spark, small_market):
 
 
 def test_budget_frontier(spark, market):
-    eligible, frontier = eligible_candidates(market), rows_of(selection.budget_frontier(spark, market))
+    eligible = eligible_candidates(market)
+    frontier = rows_of(selection.budget_frontier(spark, market))
     assert [budget for budget, *_ in frontier] == [n * 50_000_000 for n in range(1, 7)]
     for budget, total, _, spend in frontier:
         assert total == pytest.approx(best_total(eligible.cost, eligible.gain, budget), rel=1e-9)
@@ -155,7 +156,8 @@ def test_select_per_neighborhood(spark, market, tmp_path):
     for summary in summaries:
         group = groups[summary.neighborhood]
         assert summary.eligible == len(group) and summary.spend <= 5e6
-        assert summary.best_total == pytest.approx(best_total(group.cost, group.gain, 5e6), rel=1e-9)
+        optimum = best_total(group.cost, group.gain, 5e6)
+        assert summary.best_total == pytest.approx(optimum, rel=1e-9)
     chosen = OutputFolder(spark, str(tmp_path)).read("chosen")
     assert chosen.count() == sum(summary.units for summary in summaries)
 

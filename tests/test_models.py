@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from brickyield.models import solvers
 from brickyield.models.adapters import SparkMLPredictor
+from brickyield.models.curves import price_fits_by_group
 from brickyield.models.forest import PriceForest
 from brickyield.models.moments import Moments, moments_of
 from brickyield.models.valuation import Valuation
@@ -24,7 +24,14 @@ from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.tables import MissingColumnsError
 from tests import brute_force
 from tests.brute_force import FEATURES, KEY, TIME_FEATURES, model_inputs, time_capped, training_set
-from tests.support import CLUSTER_LIKE, assert_same_rows, read_rows, rows_of, session_settings, write_tables
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_same_rows,
+    read_rows,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 
 def in_feature_order(coefficients, model):
@@ -130,7 +137,8 @@ def test_piecewise_price_curve(spark, market):
     curve = modelling.piecewise_price_curve(spark, market).toPandas()
     rows = pd.DataFrame(read_rows(market, "listings")).query("useful_area > 0 and value.notna()")
     knots = np.arange(0, 401, 50)
-    tents = np.maximum(1 - abs(rows.useful_area.clip(upper=400).to_numpy()[:, None] - knots) / 50, 0)
+    areas = rows.useful_area.clip(upper=400).to_numpy()
+    tents = np.maximum(1 - abs(areas[:, None] - knots) / 50, 0)
     heights = np.linalg.lstsq(tents, rows.value, rcond=None)[0]
     assert list(curve.knot) == list(knots)
     np.testing.assert_allclose(curve.fitted_value, heights, rtol=1e-7)
@@ -149,12 +157,12 @@ def test_neighborhood_price_models(spark, market):
 def test_a_group_without_a_unique_fit_gets_nulls(spark):
     rows = [
         *[("two rows", n, 50.5 + n * n, 1e5 * n) for n in (1, 3)],
-        *[("constant", n, 72.3, 1e5 * n) for n in range(7)],
+        *[(f"constant {k}", n, 50 + k / 10, 1e5 * n) for k in range(3, 99) for n in range(k)],
         *[("collinear", n, 40.1 + 33.3 * n, 1e5 * n * n) for n in range(5)],
         *[("plane", n % 2, 10.0 * n, 5 + 3 * (n % 2) + 20.0 * n) for n in range(3)],
     ]
     table = small_table(spark, rows, "name string, garages int, useful_area double, value double")
-    fits = {row[0]: row[2:] for row in rows_of(modelling.curves.price_fits_by_group(table, "name"))}
+    fits = {row[0]: row[2:] for row in rows_of(price_fits_by_group(table.repartition(3), "name"))}
     assert fits.pop("plane") == pytest.approx((5, 3, 2))
     assert set(fits.values()) == {(None, None, None)}
 
@@ -192,7 +200,8 @@ def test_censored_time_model(spark, market):
 
 
 def test_sale_probability_model(spark, market):
-    rows = sold_and_unsold(market).query("time_on_market > 90 or (sold == 1 and time_on_market <= 90)")
+    has_outcome = "time_on_market > 90 or (sold == 1 and time_on_market <= 90)"
+    rows = sold_and_unsold(market).query(has_outcome)
     x, targets = orthonormal_inputs(rows, time_capped(model_inputs(market, "targets")))
     fit = np.zeros(x.shape[1])
     for _ in range(50):

@@ -1,6 +1,7 @@
 """The purchase plans from raw tables to published lists."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from brickyield.plans import purchasing
@@ -88,6 +89,14 @@ def test_plan_sell_through(spark, small_market, tmp_path):
     assert_same_rows(result, expected.assign(cumulative_profit=np.cumsum(expected.profit)))
 
 
+def test_plan_appraisal_check(spark, small_market, tmp_path):
+    result = purchasing.plan_appraisal_check(spark, small_market, str(tmp_path))
+    bought = OutputFolder(spark, str(tmp_path)).read("plan").where("selected = 1").toPandas()
+    expected = bought.merge(pd.DataFrame(read_rows(small_market, "appraisals")), "left")
+    expected["appraised_profit"] = expected.point_estimate - expected.cost
+    assert_same_rows(result, expected[result.columns])
+
+
 @pytest.mark.parametrize(
     ("rows", "complaint"),
     [([(1, 2.0, 1), (1, 2.0, 1)], "repeat a unit"), ([(1, 6.0, 1), (2, 4.01, 1)], "spends more")],

@@ -13,6 +13,7 @@ from brickyield.session import small_table
 from brickyield.sources.csv_files import read_csv, write_csv
 from brickyield.sources.folders import Folder
 from brickyield.sources.outputs import OutputFolder
+from brickyield.sources.schemas import SCHEMAS
 from brickyield.sources.scratch import materialize, scratch_scope, shared_root
 from brickyield.sources.tables import MissingColumnsError, read_table
 from tests.support import assert_matches_statement, rows_of
@@ -25,6 +26,13 @@ def test_a_missing_column_is_named(spark, small_market, tmp_path):
         read_table(spark, {"targets": path}, "targets")
 
 
+def test_a_dataframe_can_stand_in_for_a_table(spark):
+    layout = "estimated_days int, remark string, point_estimate float, unit_id int"
+    given = {"appraisals": small_table(spark, [(30, "unused", 1.5, 7)], layout)}
+    table = read_table(spark, given, "appraisals")
+    assert table.schema == SCHEMAS["appraisals"] and rows_of(table) == [(7, 1.5, 30.0)]
+
+
 def test_csv_keeps_every_digit_and_character(spark, tmp_path):
     rows = [
         (2**63 - 1, 0.1 + 0.2, 'Ed. "Sol", Rua Água\\'),
@@ -94,7 +102,8 @@ def test_a_stopped_run_leaves_the_earlier_outputs_in_force(spark, tmp_path, stop
 
 def test_each_listing_subset_can_be_read_alone(spark, small_market, tmp_path):
     subsets = filter_listings(spark, small_market, str(tmp_path))
-    alone = OutputFolder(spark, str(tmp_path)).read("subsets/subset=unsold")
+    version = OutputFolder(spark, str(tmp_path)).latest()
+    alone = spark.read.parquet(version.path("subsets.parquet/subset=unsold"))
     assert rows_of(alone) == rows_of(subsets.where("subset = 'unsold'").drop("subset"))
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from brickyield.functions.geo import cartesian
+from brickyield.functions.geo import position_of
 from brickyield.operators.clusters import cluster_places, connected_components
 from brickyield.operators.nearest import nearby_sites, nearest
 from brickyield.plans.addresses import address_clusters
@@ -33,7 +33,7 @@ def hard_places(seed: int) -> list[dict]:
         ]
 
     pairs = [
-        *[(90 - draw.choice([0, draw.uniform(0, 3e-3)]), draw.uniform(-180, 180)) for _ in range(50)],
+        *[(90 - draw.choice([0, draw.random() / 333]), draw.uniform(-180, 180)) for _ in range(50)],
         *[(north, (east + 180) % 360 - 180) for north, east in heap(10, 180, 3e-3, 50)],
         *[(draw.randint(-6, 6) * 4e-4, draw.randint(-6, 6) * 4e-4) for _ in range(60)],
         *heap(-12, -53, 4e-3, 60),
@@ -49,11 +49,11 @@ def hard_places(seed: int) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize(("count", "sites_per_cell"), [(1, 8), (5, 8), (3, 1000)])
-def test_nearest_anywhere_on_the_globe(spark, count, sites_per_cell):
+@pytest.mark.parametrize(("count", "sites_per_cube"), [(1, 8), (5, 8), (3, 1000)])
+def test_nearest_anywhere_on_the_globe(spark, count, sites_per_cube):
     origins, places = hard_places(1), hard_places(2)
     tables = places_table(spark, origins), places_table(spark, places)
-    found = nearest(*tables, "place_id", 200, count, sites_per_cell=sites_per_cell).collect()
+    found = nearest(*tables, "place_id", 200, count, sites_per_cube=sites_per_cube).collect()
 
     valid = list(filter(brute_force.on_globe, places))
     expected = {
@@ -67,15 +67,15 @@ def test_nearest_anywhere_on_the_globe(spark, count, sites_per_cell):
 
 def test_a_dense_heap_does_not_yield_all_its_pairs(spark):
     heap = spark.range(3000).selectExpr("rand(1) / 1e3 AS latitude", "rand(2) / 1e3 AS longitude")
-    positions = heap.withColumns(cartesian()).select("x", "y", "z")
-    assert nearby_sites(positions, positions, 200, sites_per_cell=32).count() < 3000 * 32
+    spots, sites = (heap.select(position_of().alias(name)) for name in ("spot", "site"))
+    assert nearby_sites(spots, sites, 200, sites_per_cube=32).count() < 3000 * 32
 
 
-@pytest.mark.parametrize("sites_per_cell", [16, 1000])
-def test_clusters_anywhere_on_the_globe(cluster_like, sites_per_cell):
-    places = hard_places(3)
-    found = cluster_places(places_table(cluster_like, places), 50, sites_per_cell=sites_per_cell)
-    assert rows_of(found) == brute_force.clusters(places, 50)
+@pytest.mark.parametrize(("seed", "link_m"), [(3, 50), (4, 49.2), (5, 100), (6, 0.3)])
+def test_clusters_anywhere_on_the_globe(cluster_like, seed, link_m):
+    places = hard_places(seed)
+    found = cluster_places(places_table(cluster_like, places), link_m)
+    assert rows_of(found) == brute_force.clusters(places, link_m)
 
 
 def test_components_join_long_chains_across_many_batches(cluster_like):

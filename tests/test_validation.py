@@ -125,7 +125,8 @@ def test_lasso_alpha_search(spark, market, tmp_path):
 
 def test_time_model_residuals(spark, market, tmp_path):
     rows = time_capped(model_inputs(market, "listings")).query("sold in (0, 1)")
-    days = brute_force.predict(brute_force.lasso(*training_set(market, "time")), rows[FEATURES["time"]])
+    fit = brute_force.lasso(*training_set(market, "time"))
+    days = brute_force.predict(fit, rows[FEATURES["time"]])
     is_charged, error = (rows.sold == 1) | (rows.time_on_market > days), rows.time_on_market - days
     expected = rows[[*KEY, "sold", "time_on_market"]].assign(
         predicted_days=days,
@@ -153,3 +154,21 @@ def test_price_error_by_neighborhood(cluster_like, market):
         )
     )
     assert_same_rows(evaluation.price_error_by_neighborhood(cluster_like, market), expected, 1e-7)
+
+
+def test_feature_error_by_fold_summarises_the_row_errors(spark, small_market):
+    summary = evaluation.feature_error_by_fold(spark, small_market)
+    for model in ("price", "time"):
+        rows = getattr(evaluation, f"validate_{model}_features")(spark, small_market).toPandas()
+        expected = rows.groupby("fold").error.agg(scored="count", mean_error="mean").reset_index()
+        assert_same_rows(summary.where(F.col("model_name") == model).drop("model_name"), expected)
+
+
+def test_fitted_feature_contributions(spark, small_market):
+    listings, expected = model_inputs(small_market, "listings"), []
+    for model, rows in [("price", listings), ("time", time_capped(listings.query("sold == 1")))]:
+        means = rows[FEATURES[model]].mean()
+        sizes = abs(means * brute_force.lasso(*training_set(small_market, model))[1:])
+        expected += [(model, *row) for row in zip(means.index, means, sizes, sizes / sizes.sum())]
+    found = evaluation.fitted_feature_contributions(spark, small_market)
+    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), 1e-7)
