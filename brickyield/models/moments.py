@@ -47,9 +47,10 @@ def sum_products(
         keep = F.col("sold") == 1 if spec.sold_only else F.lit(True)
         for value in values:
             keep &= value.isNotNull()
-        terms[f"_{spec.name}"] = F.when(keep, F.array(F.lit(1.0), *values))
+        for i, value in enumerate([F.lit(1.0), *values]):
+            terms[f"_{spec.name}_{i}"] = F.when(keep, value).otherwise(0.0)
         sums += [
-            f"sum(_{spec.name}[{i}] * _{spec.name}[{j}]) AS {spec.name}_{i}_{j}"
+            f"sum(_{spec.name}_{i} * _{spec.name}_{j}) AS {spec.name}_{i}_{j}"
             for i, j in combinations_with_replacement(range(len(own)), 2)
         ]
     return rows.withColumns(terms).groupBy(*by).agg(*extra, *map(F.expr, sums))
@@ -57,12 +58,13 @@ def sum_products(
 
 def pool(sums: DataFrame, spec: ModelSpec) -> Moments:
     """The moments of all rows of ``sum_products``, which must by now carry their group means."""
-    return Moments.from_triangle(spec, sums.agg(_pooled(spec)).first()[0])
+    (triangle,) = _with_group_features(sums, spec).agg(_pooled(spec)).first()
+    return Moments.from_triangle(spec, triangle)
 
 
 def pool_by(sums: DataFrame, spec: ModelSpec, part: str, parts: int) -> list[Moments]:
     """Like ``pool``, once for each number from 0 below ``parts`` in the column ``part``."""
-    found = dict(sums.groupBy(part).agg(_pooled(spec)).collect())
+    found = dict(_with_group_features(sums, spec).groupBy(part).agg(_pooled(spec)).collect())
     return [Moments.from_triangle(spec, found.get(number)) for number in range(parts)]
 
 
@@ -76,6 +78,10 @@ def group_features(spec: ModelSpec) -> list[str]:
     return [name for name in spec.variables if name in GROUP_MEANS]
 
 
+def _with_group_features(sums: DataFrame, spec: ModelSpec) -> DataFrame:
+    return sums.dropna(subset=group_features(spec))
+
+
 def _own_variables(spec: ModelSpec) -> list[str]:
     return [_ONE, *(name for name in spec.variables if name not in GROUP_MEANS)]
 
@@ -83,12 +89,11 @@ def _own_variables(spec: ModelSpec) -> list[str]:
 def _pooled(spec: ModelSpec) -> Column:
     """The upper triangle of all product sums. A group mean is a factor on the sums with 1."""
     own = _own_variables(spec)
-    is_complete = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in group_features(spec))])
     cells = []
     for pair in combinations_with_replacement((_ONE, *spec.variables), 2):
         i, j = sorted(own.index(name) if name in own else 0 for name in pair)
         product = " * ".join([f"{spec.name}_{i}_{j}", *(name for name in pair if name not in own)])
-        cells.append(f"coalesce(sum(IF({is_complete}, {product}, NULL)), 0)")
+        cells.append(f"coalesce(sum({product}), 0)")
     return F.expr(f"array({', '.join(cells)})")
 
 

@@ -108,7 +108,7 @@ class NeighborhoodEncoding:
         prices = neighborhood_prices(listings, appraisals)
         tiers = assign_tiers(prices).select("neighborhood", "tier")
         table = label_by_share(prices, min_share).join(tiers, "neighborhood", "left")
-        table = materialize(table.select("neighborhood", "listings", "tier", "label"), "encoding")
+        table = materialize(table.select("neighborhood", "tier", "label"), "encoding")
         return cls(table, vocabulary_of(table))
 
     def shared_with(self, labels: Sequence[str]) -> NeighborhoodEncoding:
@@ -117,7 +117,7 @@ class NeighborhoodEncoding:
 
     def transform(self, units: DataFrame, default_tier: int | None = None) -> DataFrame:
         """Add ``tier``, ``label`` and ``indicators`` to located units. No row is dropped."""
-        encoded = join_lookup(units, self.table, ["neighborhood"], "left", weight="listings")
+        encoded = join_lookup(units, self.table, ["neighborhood"], "left")
         return encoded.select(
             *units.columns,
             F.coalesce("tier", F.lit(default_tier)).alias("tier"),

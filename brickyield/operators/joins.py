@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,42 +51,43 @@ def join_lookup(
         ).drop(_NULL_SAFE_KEY)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-
-    hot_keys = _hot_keys(_rows_per_key(rows, lookup, on, weight))
-    # Rows without a key match nothing, but would all be sent to the same task.
-    is_keyless = F.array_contains(F.array(*(F.isnull(name) for name in on)), True)
-    pieces = F.when(is_keyless, _total_pieces(rows)).otherwise(F.col(_PIECES))
-    dealt = _with_pieces(rows, hot_keys, on).withColumn(
-        _SALT, F.pmod(F.xxhash64(*spread_by), pieces).cast("int")
-    )
-    repeated = _with_pieces(lookup, hot_keys, on).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
-    )
-    return dealt.drop(_PIECES).join(repeated.drop(_PIECES), [*on, _SALT], how).drop(_SALT)
-
-
-def _total_pieces(table: DataFrame) -> int:
-    return int(shuffle_partitions(table.sparkSession) / PIECE_OF_TASK)
+    return _salted_join(rows, lookup, on, how, spread_by, weight)
 
 
-def _rows_per_key(
-    rows: DataFrame, lookup: DataFrame, on: list[str], weight: str | None
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str,
+    spread_by: Sequence[str],
+    weight: str | None,
 ) -> DataFrame:
-    key = F.struct(*on).alias(_KEY)
-    if weight is not None:
-        return lookup.groupBy(key).agg(F.sum(weight).alias(_ROWS))
-    return rows.select(key).sample(HOT_KEY_SAMPLE, 0).groupBy(_KEY).agg(F.count("*").alias(_ROWS))
+    # Hot keys are known by their hash. A key that shares one is merely salted without need.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    rows, lookup = rows.withColumn(_KEY, key), lookup.withColumn(_KEY, key)
+    if weight is None:
+        sizes = rows.select(_KEY, F.lit(1).alias(_ROWS)).sample(HOT_KEY_SAMPLE, 0)
+    else:
+        sizes = lookup.select(_KEY, F.col(weight).alias(_ROWS))
+    total_pieces = int(shuffle_partitions(rows.sparkSession) / PIECE_OF_TASK)
+    hot_keys = F.broadcast(_hot_keys(sizes, total_pieces))
+
+    pieces = F.coalesce(_PIECES, F.lit(1))
+    # Rows without a key match nothing, but would all be sent to the same task.
+    is_keyless = reduce(operator.or_, map(F.isnull, on))
+    one_salt = F.pmod(F.xxhash64(*spread_by), F.when(is_keyless, total_pieces).otherwise(pieces))
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    dealt, repeated = (
+        side.join(hot_keys, _KEY, "left").withColumn(_SALT, salt).drop(_KEY, _PIECES)
+        for side, salt in ((rows, one_salt), (lookup, every_salt))
+    )
+    return dealt.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
-def _hot_keys(rows_per_key: DataFrame) -> DataFrame:
+def _hot_keys(sizes: DataFrame, total_pieces: int) -> DataFrame:
     """The keys that need more than one piece. There are fewer of them than pieces in all."""
-    total = rows_per_key.agg(F.sum(_ROWS)).scalar()
-    pieces = F.ceil(F.try_divide(_ROWS, total) * _total_pieces(rows_per_key)).cast("int")
-    hot = rows_per_key.select(_KEY, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
+    per_key = sizes.groupBy(_KEY).agg(F.sum(_ROWS).alias(_ROWS))
+    share = F.try_divide(_ROWS, per_key.agg(F.sum(_ROWS)).scalar())
+    hot = per_key.select(_KEY, F.ceil(share * total_pieces).alias(_PIECES)).where(f"{_PIECES} > 1")
     # Both sides of the join must see the very same list, so it is fixed here.
     return small_table(hot.sparkSession, hot.collect(), hot.schema)
-
-
-def _with_pieces(table: DataFrame, hot_keys: DataFrame, on: list[str]) -> DataFrame:
-    marked = table.withColumn(_KEY, F.struct(*on)).join(F.broadcast(hot_keys), _KEY, "left")
-    return marked.drop(_KEY).fillna({_PIECES: 1})

@@ -1,4 +1,4 @@
-"""The NumPy steps that run inside tasks, each on an input of bounded size."""
+"""Small NumPy steps that tasks apply to one Arrow batch at a time."""
 
 from __future__ import annotations
 
@@ -35,71 +35,3 @@ def local_components(batches: Batches) -> Batches:
                 root = root[root]
         region = edges["region"].take(seen_at % max(len(edges), 1))
         yield pa.record_batch({"node": nodes, "root": nodes[root], "region": region})
-
-
-def search_branches(moves_per_task: int, states_per_task: int, batches: Batches) -> Batches:
-    """Try each branch's ``moves`` on its states. A branch that outgrows the task is split."""
-    for batch in batches:
-        layout = batch.drop_columns("moves").schema
-        for place in range(len(batch)):
-            (branch,) = batch.slice(place, 1).to_pylist()
-            offered = branch.pop("moves")
-            untried = [move for move in offered if _turn(move) > _turn(branch)]
-            states = _advance(branch, untried, states_per_task)
-            has_tried_all = len(offered) < moves_per_task and _turn(branch) >= _turn(offered[-1])
-            for part in [[]] if has_tried_all else _split(states, states_per_task):
-                yield pa.RecordBatch.from_pylist([{**branch, "states": part}], layout)
-
-
-def _split(states: list[dict], states_per_task: int) -> list[list[dict]]:
-    """The states as they are, or if they are too many, in parts that have room to double."""
-    if len(states) <= states_per_task:
-        return [states]
-    share = max(states_per_task // 2, 1)
-    return [states[start : start + share] for start in range(0, len(states), share)]
-
-
-def _turn(record: dict) -> tuple[float, int]:
-    return record["turn"]["loss"], record["turn"]["place"]
-
-
-def _advance(branch: dict, moves: list[dict], states_per_task: int) -> list[dict]:
-    """Extend the frontier of (extra spend, extra gain) states by one move after the other.
-
-    A state is dropped if a cheaper one gains as much, or if its bound cannot beat the best
-    selection so far. The branch's ``best`` and ``turn`` are updated, and its new states returned.
-    """
-    cents = np.array([state["cents"] for state in branch["states"]], dtype=np.int64)
-    gain = np.array([state["gain"] for state in branch["states"]])
-    flips = [state["flips"] for state in branch["states"]]
-    move_cents = np.array([move["cents"] for move in moves], dtype=np.int64)
-    move_gain = np.array([move["gain"] for move in moves])
-
-    for step, move in enumerate(moves):
-        # Finish the best state that fits with each move still to come: it tightens the bound early.
-        fitting = np.searchsorted(cents, branch["slack"] - move_cents[step:], side="right") - 1
-        totals = np.where(fitting >= 0, gain[fitting] + move_gain[step:], -np.inf)
-        winner = int(totals.argmax())
-        if totals[winner] > branch["best"]["gain"]:
-            best_flips = [*flips[fitting[winner]], moves[step + winner]["span"]]
-            branch["best"] = {"gain": float(totals[winner]), "flips": best_flips}
-
-        size = len(cents)
-        cents = np.concatenate([cents, cents + move["cents"]])
-        gain = np.concatenate([gain, gain + move["gain"]])
-        order = np.lexsort((-gain, cents))
-        best_cheaper = np.maximum.accumulate(np.concatenate([[-np.inf], gain[order][:-1]]))
-        # To win, a state needs a further move, and none of those loses less than this one.
-        bound = gain + branch["rate"] * (branch["slack"] - cents) - move["turn"]["loss"]
-        hopeful = (bound > branch["best"]["gain"] + branch["margin"]) & (cents <= branch["room"])
-        kept = order[(gain[order] > best_cheaper) & hopeful[order]]
-        cents, gain = cents[kept], gain[kept]
-        flips = [flips[i] if i < size else [*flips[i - size], move["span"]] for i in kept.tolist()]
-        branch["turn"] = move["turn"]
-        if not 0 < len(cents) <= states_per_task:
-            break
-
-    return [
-        {"cents": spent, "gain": gained, "flips": flipped}
-        for spent, gained, flipped in zip(cents.tolist(), gain.tolist(), flips, strict=True)
-    ]

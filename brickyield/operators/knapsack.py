@@ -9,7 +9,9 @@
    1969). Every better selection shrinks the lead and so settles more items.
 
 A task gets a bounded number of moves and states. Whatever exceeds either bound goes to further
-tasks and passes, until no state is left and the selection is proven.
+tasks and passes, until no state is left and the selection is proven. Market data takes one pass.
+The problem is NP-hard, though: if gains are almost a linear function of costs, give the search a
+``tolerance`` or ``max_passes``.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.functions.numbers import CENTS_TYPE, cents
+from brickyield.operators.frontier import search_branches
 from brickyield.operators.joins import join_lookup
-from brickyield.operators.kernels import search_branches
 from brickyield.operators.ordering import top_per_group, with_running_totals
 from brickyield.session import shuffle_partitions, small_table
 from brickyield.sources.scratch import materialize

@@ -104,9 +104,8 @@ class NeighborhoodLookup:
 
     def attach(self, units: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
         """Add columns of the lookup to located units."""
-        known = self.table.select("neighborhood", "listings", *columns)
-        joined = join_lookup(units, known, ["neighborhood"], how, weight="listings")
-        return joined.select(*units.columns, *columns)
+        known = self.table.select("neighborhood", *columns)
+        return join_lookup(units, known, ["neighborhood"], how).select(*units.columns, *columns)
 
     def transform(self, units: DataFrame) -> DataFrame:
         """Cap located units and add their group and its means. Unknown neighborhoods drop out."""

@@ -46,14 +46,21 @@ def profit_per_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def select_within_budget(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, budget: float = BUDGET
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    *,
+    budget: float = BUDGET,
+    max_passes: int | None = None,
 ) -> DataFrame:
     """Flag the candidates with the highest total profit per day that the budget can buy.
 
-    Publishes the ``summary`` with the status of the search and the best total.
+    Publishes the ``summary`` with the best total and its status, which is ``optimal`` unless
+    ``max_passes`` ended the search before the proof.
     """
     candidates = _stored_candidates(MarketData(spark, inputs))
-    selection = best_subset(candidates.where(is_worth_buying()), budget)
+    eligible = candidates.where(is_worth_buying())
+    selection = best_subset(eligible, budget, search=Search(max_passes=max_passes))
     with OutputFolder(spark, output_dir).publish() as version:
         version.report("summary", selection.summary_of([budget]))
     return selection.flag(candidates)

@@ -63,6 +63,7 @@ def lasso(x: np.ndarray, y: np.ndarray, alpha: float = 10.0) -> np.ndarray:
                 continue
             fits = np.linalg.solve(part, cross[used, None] - alpha * signs)
             losses = (fits * (part @ fits / 2 - cross[used, None]) + alpha * abs(fits)).sum(axis=0)
+            losses[(np.sign(fits) != signs).any(axis=0)] = np.inf
             if losses.min() < lowest:
                 best, lowest = np.zeros(x.shape[1]), losses.min()
                 best[used] = fits[:, losses.argmin()]

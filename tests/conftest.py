@@ -6,27 +6,23 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from brickyield.session import build_session
 from tests.awkward_market import awkward_tables
 from tests.support import CLUSTER_LIKE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+    settings = {
+        "spark.driver.memory": "6g",
+        # No test runs long enough for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any dependence on the session's time zone shows.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = build_session("tests", local_cores=8, settings=settings)
     yield session
     session.stop()
 

@@ -50,7 +50,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def read_rows(folder: str, table: str) -> list[dict]:
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    """The rows of an input table, in the order of its first column."""
+    return pq.read_table(f"{folder}/{table}.parquet").sort_by(SCHEMAS[table].names[0]).to_pylist()
 
 
 def run_sql(folder: str, query: str) -> pa.Table:

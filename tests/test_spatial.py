@@ -123,7 +123,7 @@ def test_comparable_sales(spark, market):
         for sale in filter(brute_force.on_globe, read_rows(market, "listings"))
         if sale["sold"] == 1 and (sale["value"] or 0) > 0 and (sale["useful_area"] or 0) > 0
     ]
-    targets = sorted(read_rows(market, "targets"), key=lambda target: target["unit_id"])
+    targets = read_rows(market, "targets")
     for row, target in zip(rows_of(comparable_sales(spark, market)), targets, strict=True):
         nearby = brute_force.nearest_places(target, sales, "unit_id", 500, 5)
         mean = np.mean([s["value"] / s["useful_area"] for s, _ in nearby]) if nearby else None
