@@ -134,21 +134,22 @@ class CrossValidation:
         """Per penalty, the folds' mean errors and how many features the fit on all rows keeps."""
 
         def trial(alpha: float) -> Column:
-            kept = sum(bool(weight) for weight in self.moments.fit(alpha).weights.values())
-            return F.struct(
-                F.lit(float(alpha)).alias("alpha"),
-                F.lit(kept).alias("kept_features"),
-                self.held_out_error(alpha).alias("error"),
-            )
+            return F.struct(F.lit(alpha).alias("alpha"), self.held_out_error(alpha).alias("error"))
+
+        def kept_features(alpha: float) -> tuple[float, int]:
+            return alpha, sum(map(bool, self.moments.fit(alpha).weights.values()))
 
-        return (
+        alphas = sorted(set(map(float, alphas)))
+        errors = (
             self.rows.select("fold", F.inline(F.array(*map(trial, alphas))))
-            .groupBy("alpha", "kept_features", "fold")
+            .groupBy("alpha", "fold")
             .agg(F.avg(F.abs("error")).alias("mae"), F.avg(F.pow("error", 2)).alias("mse"))
-            .groupBy("alpha", "kept_features")
+            .groupBy("alpha")
             .agg(F.avg("mae").alias("mae"), F.avg("mse").alias("mse"))
-            .select("alpha", "mae", "mse", "kept_features")
         )
+        layout = "alpha double, kept_features int"
+        fits = small_table(self.rows.sparkSession, map(kept_features, alphas), layout)
+        return fits.join(errors, "alpha", "left").select("alpha", "mae", "mse", "kept_features")
 
     def conformal_margin(self, percent: int = 90) -> float | None:
         """The held-out absolute error that a new row stays within with the given chance."""

@@ -16,8 +16,6 @@ from tests.support import CLUSTER_LIKE, session_settings, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # No test runs long enough for the JVM's optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from brickyield.jobs import catalogue
 from brickyield.sources.schemas import SCHEMAS
 from brickyield.statements import statement
 
@@ -36,6 +38,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def run_selected_jobs(request, spark: SparkSession, folder: str) -> dict[str, Future]:
+    """Run, side by side, the job of each selected test that uses the requesting fixture."""
+
+    def run(name: str) -> pa.Table:
+        return catalogue()[name](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows as one Parquet file of an input table. Columns that a row omits are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -91,8 +105,9 @@ def assert_same_rows(
         assert all(_close(got[name], wanted[name], tolerance) for name in inexact), (got, wanted)
 
 
-def assert_matches_statement(result: DataFrame, folder: str, name: str) -> None:
-    actual, expected = result.toArrow(), run_sql(folder, statement(name))
+def assert_matches_statement(result: DataFrame | pa.Table, folder: str, name: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(folder, statement(name))
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
 

@@ -7,10 +7,11 @@ import pytest
 from brickyield.operators import encoding
 from brickyield.operators.cleaning import align_columns
 from brickyield.operators.neighborhoods import NeighborhoodLookup, leave_one_out_means
+from brickyield.plans.addresses import attach_address
 from brickyield.plans.features import neighborhood_encoding, one_hot_columns
 from brickyield.session import small_table
 from brickyield.sources.outputs import OutputFolder
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 
 def located(spark, rows):
@@ -80,6 +81,17 @@ def test_tiers_are_cut_at_interpolated_deciles(spark, means, tiers):
     assert [tier for _, tier in found] == list(tiers)
 
 
+def test_addresses_can_be_attached_untrimmed_and_on_missing_coordinates(spark, tmp_path):
+    inputs = write_tables(
+        tmp_path,
+        listings=[{"unit_id": 1}, {"unit_id": 2, "latitude": 5.0}],
+        addresses=[{"place_id": 9, "address": "Rua A, 1 - Centro, C - X, 01000-000, P"}],
+    )
+    assert attach_address(spark, inputs).isEmpty()
+    attached = attach_address(spark, inputs, trim=False, null_safe=True)
+    assert rows_of(attached, "unit_id", "neighborhood") == [(1, " Centro")]
+
+
 def test_aligned_tables_keep_their_own_column_order(spark):
     tables = [spark.sql("SELECT 1, 2, 3").toDF(*names) for names in ("abc", "dca")]
     assert [table.columns for table in align_columns(*tables)] == [["a", "c"], ["c", "a"]]

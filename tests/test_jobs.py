@@ -8,10 +8,28 @@ from brickyield.__main__ import build_parser, main
 from brickyield.jobs import catalogue
 from brickyield.sources.outputs import OutputFolder
 from tests.awkward_market import awkward_tables
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, run_selected_jobs, write_tables
 
 # One reads CSV files instead of tables, and the other promises a prediction for every unit.
 NEED_ROWS = ("import_csv_files", "price_forest_model")
+# Jobs with a row for each field, fold, coefficient or budget, whatever the data.
+FIXED_ROWS = {
+    "address_audit": 3,
+    "approx_distinct_locations": 3,
+    "budget_frontier": 6,
+    "feature_contributions": 13,
+    "fitted_feature_contributions": 13,
+    "input_quality_report": 16,
+    "lasso_alpha_search": 5,
+    "lasso_cross_validate": 10,
+    "ols_fit": 15,
+    "piecewise_price_curve": 9,
+    "price_model": 4,
+    "selection_summary": 1,
+    "stream_price_model": 4,
+    "time_to_sell_model": 11,
+    "validate_saved_models": 2,
+}
 
 
 @pytest.fixture(scope="module")
@@ -20,9 +38,14 @@ def empty_market(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), saved_models=saved_models)
 
 
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_market):
+    return run_selected_jobs(request, spark, empty_market)
+
+
 @pytest.mark.parametrize("name", [name for name in catalogue() if name not in NEED_ROWS])
-def test_a_job_runs_on_empty_tables(spark, empty_market, name):
-    assert len(catalogue()[name](spark, empty_market).collect()) <= 16
+def test_a_job_runs_on_empty_tables(empty_runs, name):
+    assert empty_runs[name].result().num_rows == FIXED_ROWS.get(name, 0)
 
 
 def test_the_forest_says_when_it_has_nothing_to_learn_from(spark, empty_market):

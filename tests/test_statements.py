@@ -2,16 +2,31 @@
 
 import pytest
 
-from brickyield.jobs import catalogue
 from brickyield.statements import stated_jobs
-from tests.support import assert_matches_statement
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_matches_statement,
+    run_selected_jobs,
+    session_settings,
+)
+
+
+@pytest.fixture(scope="module")
+def medium_runs(request, spark, medium_market):
+    return run_selected_jobs(request, spark, medium_market)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_market):
+    with session_settings(spark, CLUSTER_LIKE):
+        return run_selected_jobs(request, spark, awkward_market)
 
 
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, medium_market, name):
-    assert_matches_statement(catalogue()[name](spark, medium_market), medium_market, name)
+def test_job_matches_its_statement(medium_runs, medium_market, name):
+    assert_matches_statement(medium_runs[name].result(), medium_market, name)
 
 
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_on_skewed_dirty_rows_without_broadcasts(cluster_like, awkward_market, name):
-    assert_matches_statement(catalogue()[name](cluster_like, awkward_market), awkward_market, name)
+def test_job_matches_on_skewed_dirty_rows_without_broadcasts(awkward_runs, awkward_market, name):
+    assert_matches_statement(awkward_runs[name].result(), awkward_market, name)
