@@ -18,8 +18,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("brickyield", description="Apartment market analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in catalogue().items():
-        about = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0].replace("%", "%%"),
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("--inputs", required=True, help="folder of <table>.parquet")
         command.add_argument("--output-dir", help="folder in which to publish the job's tables")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")

@@ -1,4 +1,4 @@
-"""The step of the budget search that runs inside a task: trying moves on one branch's states.
+"""The steps of the budget search that run inside tasks: trying moves, and thinning them.
 
 A state is one way to depart from the greedy selection: the extra ``cents`` it spends, the extra
 ``gain`` it earns, and the ``flips`` that get there. See ``knapsack`` for the search as a whole.
@@ -6,6 +6,7 @@ A state is one way to depart from the greedy selection: the extra ``cents`` it s
 
 from __future__ import annotations
 
+import bisect
 import sys
 from collections.abc import Iterator
 
@@ -36,6 +37,26 @@ def search_branches(
                 yield pa.RecordBatch.from_pylist([{**branch, "states": rows}], layout)
 
 
+def drop_outclassed_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin moves that come sorted by problem, rising cents and falling gain.
+
+    A move is only needed together with all that cost no more and gain no less. It is dropped if a
+    chain of those is as long as the ``most`` moves that a winning selection can still make.
+    """
+    current, chain_ends = None, []
+    for batch in batches:
+        is_needed = []
+        columns = (batch[name].to_pylist() for name in ("problem", "gain", "most"))
+        for problem, gain, most in zip(*columns, strict=True):
+            if problem != current:
+                current, chain_ends = problem, []
+            longest = bisect.bisect_right(chain_ends, -gain)
+            is_needed.append(longest < most)
+            if longest < most:
+                chain_ends[longest : longest + 1] = [-gain]
+        yield batch.filter(pa.array(is_needed, pa.bool_())).drop_columns("most")
+
+
 def _turn(record: dict) -> tuple[float, int]:
     return record["turn"]["loss"], record["turn"]["place"]
 

@@ -9,7 +9,7 @@
    1969). Every better selection shrinks the lead and so settles more items.
 
 A task gets a bounded number of moves and states. Whatever exceeds either bound goes to further
-tasks and passes, until no state is left and the selection is proven. Market data takes one pass.
+tasks and passes, until no state is left and the selection is proven. One or two passes are usual.
 The problem is NP-hard, though: if gains are almost a linear function of costs, give the search a
 ``tolerance`` or ``max_passes``.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.functions.numbers import CENTS_TYPE, cents
-from brickyield.operators.frontier import search_branches
+from brickyield.operators.frontier import drop_outclassed_moves, search_branches
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.ordering import top_per_group, with_running_totals
 from brickyield.session import shuffle_partitions, small_table
@@ -128,7 +128,10 @@ def _rank_by_density(eligible: DataFrame) -> DataFrame:
 
 
 def _greedy_selections(ranked: DataFrame, tolerance: float) -> DataFrame:
-    """Per problem, the run of best buys that fits and the terms of the bound on any selection."""
+    """Per problem, how many best buys are ``taken`` in a row, and the terms of the bound.
+
+    ``room`` is the whole budget in cents, and ``margin`` the gain that is too small to search for.
+    """
     budget = F.col("funds")
     fits = F.isnotnull("density") & (F.col("spent") <= budget)
     runs = ranked.groupBy("problem").agg(
@@ -142,12 +145,11 @@ def _greedy_selections(ranked: DataFrame, tolerance: float) -> DataFrame:
     )
     # Half the range of 64 bits leaves room to add a move to a state without overflow.
     widest = F.lit(2**62)
-    return runs.withColumns(
-        {
-            "slack": F.least(budget - F.col("greedy_spend"), widest).cast("long"),
-            "room": F.least(budget, widest).cast("long"),
-            "margin": F.col("greedy_total") * tolerance,
-        }
+    return runs.select(
+        *("problem", "eligible", "affordable", "taken", "greedy_total", "rate"),
+        F.least(budget - F.col("greedy_spend"), widest).cast("long").alias("slack"),
+        F.least(budget, widest).cast("long").alias("room"),
+        (F.col("greedy_total") * tolerance).alias("margin"),
     )
 
 
@@ -224,12 +226,18 @@ def _next_moves(moves: DataFrame, count: int) -> DataFrame:
 
 
 def _moves_left(moves: DataFrame, branches: DataFrame) -> DataFrame:
-    """The moves that some branch has yet to try and that the best selection has not settled."""
+    """The moves that some branch has yet to try, unless they are settled or outclassed by now."""
     fronts = branches.groupBy("problem").agg(
         F.expr("min(turn) AS reached"), F.expr("min(rate * slack - margin - best.gain) AS lead")
     )
     with_fronts = join_lookup(moves, materialize(fronts, "fronts"), ["problem"], spread_by=["span"])
-    return with_fronts.where("turn > reached AND turn.loss < lead").select(moves.columns)
+    most = F.coalesce(F.try_divide("lead", "reached.loss"), F.lit(float("inf")))
+    return (
+        with_fronts.where("turn > reached AND turn.loss < lead")
+        .select(*moves.columns, most.alias("most"))
+        .sortWithinPartitions("problem", "cents", F.desc("gain"), "turn")
+        .mapInArrow(drop_outclassed_moves, moves.schema)
+    )
 
 
 def _apply_flips(ranked: DataFrame, best: DataFrame) -> DataFrame:

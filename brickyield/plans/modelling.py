@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.models import curves, likelihood
@@ -20,7 +20,7 @@ from brickyield.operators.nearest import nearest
 from brickyield.operators.neighborhoods import GROUP, NeighborhoodLookup
 from brickyield.plans.features import encode_units
 from brickyield.plans.market_data import MarketData
-from brickyield.session import small_table
+from brickyield.session import concurrently, small_table
 from brickyield.settings import COORDINATES, PRICE_MODEL, ROW_KEY, TIME_MODEL, ModelSpec
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.scratch import materialize
@@ -172,17 +172,10 @@ def price_forest_model(
     """
     data = MarketData(spark, inputs)
     encoding, listings, targets = encode_units(data)
-    folds = with_contiguous_folds(data["listings"].select("unit_id"), ["unit_id"])
-    first_test_id = folds.where(F.col("fold") == CONTIGUOUS_FOLDS - 1).agg(F.min("unit_id"))
     estimate, usage = F.col("point_estimate"), F.col("usage")
     appraised = listings.join(data["appraisals"].select("unit_id", estimate), "unit_id", "left")
-    units = stack_tables("source", {"listings": appraised, "targets": targets}).withColumn(
-        "usage",
-        F.when(estimate.isNull(), "score")
-        .when(F.col("unit_id") >= first_test_id.scalar(), "test")
-        .otherwise("train"),
-    )
-    units = materialize(units, "encoded")
+    units = stack_tables("source", {"listings": appraised, "targets": targets})
+    units = materialize(units.withColumn("usage", _forest_usage(data["listings"])), "encoded")
 
     training = units.where(usage == "train")
     forest = PriceForest.fit(training, "point_estimate", seed=seed)
@@ -193,12 +186,26 @@ def price_forest_model(
         F.avg(F.abs(estimate - train_mean)).alias("train_mean_mae"),
     )
     with OutputFolder(spark, output_dir).publish() as version:
-        version.report("test_error", test_error)
-        encoding.save(version)
-        forest.save(version)
+        concurrently(
+            spark,
+            lambda: version.report("test_error", test_error),
+            lambda: encoding.save(version),
+            lambda: forest.save(version),
+        )
     return scored.select("source", *ROW_KEY, usage, "predicted_price")
 
 
+def _forest_usage(listings: DataFrame) -> Column:
+    """Whether a row trains the forest, tests it or is only scored."""
+    folds = with_contiguous_folds(listings.select("unit_id"), ["unit_id"])
+    first_test_id = folds.where(F.col("fold") == CONTIGUOUS_FOLDS - 1).agg(F.min("unit_id"))
+    return (
+        F.when(F.isnull("point_estimate"), "score")
+        .when(F.col("unit_id") >= first_test_id.scalar(), "test")
+        .otherwise("train")
+    )
+
+
 def comparable_sales(
     spark: SparkSession, inputs: Inputs, *, count: int = 5, radius_m: float = 500.0
 ) -> DataFrame:

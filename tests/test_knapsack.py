@@ -82,6 +82,16 @@ def test_a_third_of_the_items_are_copies(spark, copy):
     check_problems(spark, {0: items + [copy] * 500}, 1000, Search())
 
 
+def test_a_crowd_of_cheap_fillers_needs_few_passes(spark):
+    draw = random.Random(5)
+    bargains = [(3000.0, 9000.0), (3000.0, 8900.0), (3000.0, 8800.0)]
+    problems = {
+        0: bargains + [(100.0, draw.uniform(1, 20)) for _ in range(9000)],
+        1: bargains + [(round(draw.uniform(90, 200), 2), draw.uniform(1, 20)) for _ in range(9000)],
+    }
+    check_problems(spark, problems, 6550, Search(max_passes=3))
+
+
 def test_equal_densities_fill_a_large_budget_to_the_cent(spark):
     draw = random.Random(4)
     costs = [round(draw.uniform(1e5, 3e6), 2) for _ in range(3000)]
