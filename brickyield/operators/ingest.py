@@ -60,16 +60,16 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     headed = join_lookup(
         _records(lines), _header_layouts(lines), ["file_name"], "left", spread_by=["line_id"]
     )
-    bare = headed.withColumns(
-        {f"{name}_text": _bare(F.get("fields", f"{name}_at")) for name in ADVERT.names}
-    )
-    numbers = bare.withColumns({name: to_number(F.col(f"{name}_text")) for name in ADVERT.names})
-    whole = [field.name for field in ADVERT if isinstance(field.dataType, IntegerType)]
-    typed = numbers.withColumns({name: to_whole_number(F.col(name)) for name in whole})
-
-    unreadable = [
-        F.isnull(name) & ~F.col(f"{name}_text").isin(*MISSING_MARKS) for name in ADVERT.names
-    ]
+    texts = headed.withColumn("texts", F.transform("places", lambda at: F.get("fields", at)))
+    bare = texts.withColumn("texts", F.transform("texts", _bare))
+    numbers = bare.withColumn("numbers", F.transform("texts", to_number))
+
+    columns, unreadable = {}, []
+    for place, field in enumerate(ADVERT):
+        text, number = F.get("texts", place), F.get("numbers", place)
+        columns[field.name] = to_whole_number(number) if field.dataType == IntegerType() else number
+        unreadable.append(F.isnull(field.name) & ~text.isin(*MISSING_MARKS))
+    typed = numbers.withColumns(columns)
     status = (
         F.when(_lacks_width(F.col("width")), "bad_shape")
         .when(reduce(operator.or_, unreadable), "bad_number")
@@ -123,8 +123,8 @@ def _header_layouts(lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name")
     fields = split_fields(F.min_by("line", "line_id"))
     names = headers.agg(F.transform(fields, _bare).alias("names"))
-    places = [(F.array_position("names", name) - 1).alias(f"{name}_at") for name in ADVERT.names]
-    layouts = names.select("file_name", F.array_size("names").alias("width"), *places)
+    places = F.array(*(F.array_position("names", name) - 1 for name in ADVERT.names))
+    layouts = names.withColumns({"width": F.array_size("names"), "places": places}).drop("names")
     return materialize(layouts, "headers")
 
 

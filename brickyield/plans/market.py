@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.operators import market
@@ -100,13 +100,20 @@ def approx_market_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     Tasks shuffle mergeable sketches, so the largest neighborhood costs no more than any other.
     """
+
+    def summary(column: str) -> Column:
+        estimates = F.percentile_approx(column, list(QUANTILES.values()), QUANTILE_ACCURACY)
+        quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
+        size = F.count(column).alias("listings")
+        return F.struct(F.lit(column).alias("column_name"), size, *quantiles)
+
+    summaries = F.array(*map(summary, ("value", "useful_area", "time_on_market")))
     named = MarketData(spark, inputs).located_listings.dropna(subset="neighborhood")
-    measures = ["value", "useful_area", "time_on_market"]
-    numbers = named.unpivot("neighborhood", measures, "column_name", "number").dropna()
-    estimates = F.percentile_approx("number", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return numbers.groupBy("neighborhood", "column_name").agg(
-        F.count("*").alias("listings"),
-        *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
+    return (
+        named.groupBy("neighborhood")
+        .agg(summaries.alias("summaries"))
+        .select("neighborhood", F.inline("summaries"))
+        .where(F.col("listings") > 0)
     )
 
 

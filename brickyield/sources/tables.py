@@ -6,11 +6,12 @@ import posixpath
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType
 
 from brickyield.sources.schemas import SCHEMAS
 
 # Either a folder that holds ``<table>.parquet`` for each table, or for each table its own path or
-# a DataFrame, which may come from any source.
+# a DataFrame from any source. In a DataFrame, NaN may stand for a missing number.
 Inputs = str | Mapping[str, str | DataFrame]
 
 STREAM_BATCH_BYTES = 8 * 1024**3
@@ -33,9 +34,9 @@ def require_columns(table: DataFrame, needed: Iterable[str], description: str) -
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """One input table, with exactly its declared columns."""
     source = _checked_source(spark, inputs, name)
-    if not isinstance(source, DataFrame):
-        source = spark.read.schema(SCHEMAS[name]).parquet(source)
-    return _declared_columns(source, name)
+    if isinstance(source, DataFrame):
+        return source
+    return spark.read.schema(SCHEMAS[name]).parquet(source)
 
 
 def stream_table(
@@ -43,24 +44,21 @@ def stream_table(
 ) -> DataFrame:
     """One input table as a stream of its files, oldest first, in batches of limited size."""
     source = _checked_source(spark, inputs, name)
-    if not isinstance(source, DataFrame):
-        # The file source refuses the path of a single file, but follows a pattern that matches one.
-        parent, leaf = posixpath.split(source.rstrip("/"))
-        reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        source = reader.parquet(posixpath.join(parent, f"{{{leaf}}}"))
-    return _declared_columns(source, name)
+    if isinstance(source, DataFrame):
+        return source
+    # The file source refuses the path of a single file, but follows a pattern that matches one.
+    parent, leaf = posixpath.split(source.rstrip("/"))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(posixpath.join(parent, f"{{{leaf}}}"))
 
 
 def _checked_source(spark: SparkSession, inputs: Inputs, name: str) -> str | DataFrame:
     """Parquet reads an absent column as nulls, so the stored columns are checked first."""
     source = inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
-    needed = SCHEMAS[name].names
+    schema = SCHEMAS[name]
     if isinstance(source, DataFrame):
-        require_columns(source, needed, f"Table {name}")
-    else:
-        require_columns(spark.read.parquet(source), needed, f"Table {name} at {source}")
-    return source
-
-
-def _declared_columns(table: DataFrame, name: str) -> DataFrame:
-    return table if table.schema == SCHEMAS[name] else table.to(SCHEMAS[name])
+        require_columns(source, schema.names, f"Table {name}")
+        numbers = [field.name for field in schema if field.dataType == DoubleType()]
+        return source.to(schema).replace(float("nan"), None, numbers)
+    require_columns(spark.read.parquet(str(source)), schema.names, f"Table {name} at {source}")
+    return str(source)

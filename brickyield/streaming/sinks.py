@@ -35,8 +35,13 @@ def catch_up(
             if number >= output.next_number():
                 handle(rows, number)
 
+    checkpoint = output.folder / "_checkpoint"
+    if output.latest() is not None and not checkpoint.exists():
+        raise FileNotFoundError(
+            f"{checkpoint.path} is missing, so new batches would be taken for published ones"
+        )
     writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=(output.folder / "_checkpoint").path).awaitTermination()
+    writer.start(checkpointLocation=checkpoint.path).awaitTermination()
 
 
 def append_once(output: OutputFolder, name: str, rows: DataFrame, number: int) -> None:

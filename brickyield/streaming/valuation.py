@@ -60,6 +60,7 @@ def stream_price_model(
             lookup, (moments,) = learn(version.write("tallies", tallies), specs)
             Valuation(lookup, {PRICE_MODEL.name: moments.fit()}).save(version)
             version.write_json("training_rows", moments.rows)
+        output.retire_own_versions(before=number - 1)
 
     catch_up(stream_table(spark, inputs, "listings"), output, refit)
     coefficients = output.read("coefficients").drop("model_name")

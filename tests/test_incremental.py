@@ -78,6 +78,22 @@ def test_a_stream_resumes_without_losing_or_repeating(spark, awkward_market, tmp
     assert_matches_statement(result, awkward_market, name)
 
 
+def test_a_stream_refuses_outputs_that_are_not_its_own(spark, small_market, tmp_path):
+    with OutputFolder(spark, str(tmp_path)).publish():
+        pass
+    with pytest.raises(FileNotFoundError, match="_checkpoint is missing"):
+        catalogue()["stream_listing_state"](spark, small_market, str(tmp_path))
+
+
+def test_many_batches_in_one_call_from_a_supplied_stream(spark, awkward_market, tmp_path):
+    table, name = "listing_updates", "stream_weekly_activity"
+    for part, rows in enumerate(shuffled_parts(awkward_market, table, 4)):
+        write_rows(tmp_path / f"{part}.parquet", table, rows)
+    feed = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1)
+    inputs = {**inputs_with(awkward_market, table, ""), table: feed.parquet(str(tmp_path))}
+    assert_matches_statement(catalogue()[name](spark, inputs), awkward_market, name)
+
+
 def test_the_streamed_price_model_equals_the_batch_fit(spark, small_market, tmp_path):
     model = stream_with_stops(spark, small_market, tmp_path, "stream_price_model", "listings")
     assert_same_rows(model.drop("training_rows"), price_model(spark, small_market).toArrow())

@@ -28,9 +28,10 @@ def test_a_missing_column_is_named(spark, small_market, tmp_path):
 
 def test_a_dataframe_can_stand_in_for_a_table(spark):
     layout = "estimated_days int, remark string, point_estimate float, unit_id int"
-    given = {"appraisals": small_table(spark, [(30, "unused", 1.5, 7)], layout)}
-    table = read_table(spark, given, "appraisals")
-    assert table.schema == SCHEMAS["appraisals"] and rows_of(table) == [(7, 1.5, 30.0)]
+    given = small_table(spark, [(30, "unused", 1.5, 7), (0, "", float("nan"), 0)], layout)
+    table = read_table(spark, {"appraisals": given}, "appraisals")
+    assert table.schema == SCHEMAS["appraisals"]
+    assert rows_of(table) == [(0, None, 0.0), (7, 1.5, 30.0)]
 
 
 def test_csv_keeps_every_digit_and_character(spark, tmp_path):
