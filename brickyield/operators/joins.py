@@ -14,7 +14,7 @@ from brickyield.session import fits_broadcast, shuffle_partitions, small_table
 # Only the search for hot keys looks at a sample. The join itself always sees every row.
 HOT_KEY_SAMPLE = 0.02
 # A hot key is cut into pieces of at most this fraction of an average task's rows.
-PIECE_OF_TASK = 0.25
+PIECE_OF_TASK = 0.1
 
 _NULL_SAFE_KEY = "_null_safe_key"
 _KEY, _ROWS, _PIECES, _SALT = "_key", "_rows", "_pieces", "_salt"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyield.operators.joins import join_lookup
-from brickyield.session import small_table
+from brickyield.session import shuffle_partitions, small_table
 from brickyield.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -34,13 +34,20 @@ class Numbered(NamedTuple):
 
 
 def sliced(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``SLICE``, which never falls along the order. Store the result to use it twice."""
+    """Add ``SLICE``, which never falls along the order, ready for windows within each slice.
+
+    Every slice gets a task of its own; hashing them would give some tasks several.
+    """
+    return _in_ranges(rows, order).repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+
+
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Numbered:
     """Number all rows along the order, without gaps, at the cost of one sort."""
-    in_order = sliced(rows, order).sortWithinPartitions(*order)
+    in_order = _in_ranges(rows, order).sortWithinPartitions(*order)
     stored = materialize(in_order.withColumn(_SERIAL, F.monotonically_increasing_id()), "numbered")
     slices = sorted(stored.groupBy(SLICE).agg(F.min(_SERIAL), F.count("*")).collect())
 

@@ -56,6 +56,13 @@ def test_exact_medians(skewed):
     assert_same_rows(found, expected.toArrow())
 
 
+def test_a_window_within_slices_has_one_task_per_slice(skewed):
+    within = Window.partitionBy(ordering.SLICE, "name").orderBy("id")
+    counted = ordering.sliced(skewed, ["name", "id"]).withColumn("n", F.row_number().over(within))
+    placed = counted.select(ordering.SLICE, F.spark_partition_id(), "n").collect()
+    assert {row[:2] for row in placed} == {(task, task) for task in range(5)}
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed, capsys):
     ordering.top_per_group(skewed, ["name"], ["id"], 3, "rank").explain()
     assert "3, Partial" in capsys.readouterr().out
