@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from brickyield.models.valuation import BOTH_MODELS, training_tallies
 from brickyield.operators.cleaning import apply_caps, stack_tables
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.neighborhoods import add_tallies, with_group_means
-from brickyield.operators.ordering import Order, number_rows
+from brickyield.operators.ordering import Order, keys_at
 from brickyield.session import concurrently, small_table
 from brickyield.settings import GROUP_MEANS, PRICE_CAPS, RARE_THRESHOLD, ROW_KEY, Caps, ModelSpec
 from brickyield.sources.scratch import materialize
@@ -34,12 +36,20 @@ SHUFFLED_FOLDS = 4
 def with_contiguous_folds(
     rows: DataFrame, order: Order, folds: int = CONTIGUOUS_FOLDS, name: str = "fold"
 ) -> DataFrame:
-    """Cut the ordered rows into consecutive runs of even size; the first take the remainder."""
-    numbered, size = number_rows(rows, order, name)
-    each, remainder = divmod(size, folds)
-    starts = [fold * each + min(fold, remainder) for fold in range(1, folds)]
-    passed = [(F.col(name) >= start).cast("int") for start in starts]
-    return numbered.withColumn(name, sum(passed, F.lit(0)))
+    """Cut the rows into consecutive runs of even size; the first take the remainder.
+
+    ``order`` is ascending, begins with a number and tells the rows apart. Only the keys at which
+    the folds start are looked up, so the rows themselves are read twice but never shuffled.
+    """
+
+    def starts(size: int) -> list[int]:
+        each, remainder = divmod(size, folds)
+        return [fold * each + min(fold, remainder) for fold in range(1, folds)]
+
+    key = F.struct(*order)
+    kind = rows.select(key).schema[0].dataType
+    firsts = [F.struct(*map(F.lit, first)).cast(kind) for first in keys_at(rows, key, starts)]
+    return rows.withColumn(name, sum(((key >= first).cast("int") for first in firsts), F.lit(0)))
 
 
 def with_shuffled_folds(
@@ -95,9 +105,9 @@ class CrossValidation:
     def prepare(
         cls, featured: DataFrame, spec: ModelSpec, folds: int = CONTIGUOUS_FOLDS
     ) -> CrossValidation:
-        """Sort the training rows into folds and sum up each fold."""
+        """Cut the training rows into folds and sum up each fold."""
         training = training_rows(featured, spec).select(*ROW_KEY, *spec.variables)
-        rows = with_contiguous_folds(training, ROW_KEY, folds)
+        rows = with_contiguous_folds(materialize(training, "training"), ROW_KEY, folds)
         sums = sum_products(rows, ["fold", *group_features(spec)], [spec.on_all_listings()])
         return cls(spec, rows, pool_by(sums, spec, "fold", folds))
 
@@ -153,10 +163,12 @@ class CrossValidation:
 
     def conformal_margin(self, percent: int = 90) -> float | None:
         """The held-out absolute error that a new row stays within with the given chance."""
-        errors = self.rows.select(F.abs(self.held_out_error()).alias("error"), *ROW_KEY)
-        numbered, size = number_rows(errors, ["error", *ROW_KEY], "rank", start=1)
-        rank = min(-(-percent * (size + 1) // 100), size)
-        return numbered.where(F.col("rank") == rank).agg(F.max("error")).first()[0]
+
+        def position(size: int) -> list[int]:
+            return [min(math.ceil(Fraction(percent, 100) * (size + 1)), size) - 1]
+
+        found = keys_at(self.rows, F.struct(F.abs(self.held_out_error()).alias("error")), position)
+        return found[0]["error"] if found else None
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,10 @@ The sort order should tell rows apart: rows that tie on all of it share a slice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from brickyield.operators.joins import join_lookup
@@ -24,6 +24,8 @@ Order = Sequence[Column | str]
 
 SLICE = "_slice"
 _SERIAL, _GROUP, _TOTALS, _POSITION = "_serial", "_group", "_totals", "_position"
+# Brackets are made of quantile steps of one in this many rows, ten times the error of the sketch.
+_STEPS = 1_000
 
 
 class Numbered(NamedTuple):
@@ -107,6 +109,39 @@ def _carries_between_slices(grouped: DataFrame, totals: list[str]) -> DataFrame
     return small_table(grouped.sparkSession, carries, ends.schema) if carries else None
 
 
+def keys_at(rows: DataFrame, key: Column, positions: Callable[[int], Iterable[int]]) -> list[Row]:
+    """The exact keys at a few positions of the ascending order, without sorting all rows.
+
+    ``key`` is a struct whose first field is a number that is never null. ``positions`` maps the
+    number of rows to the wanted positions, counted from 0; those beyond the ends are left out.
+    A quantile sketch brackets each position. Rows outside the brackets are merely counted.
+    """
+    keyed = rows.select(key.alias("key"))
+    lead = F.col("key")[keyed.schema["key"].dataType.names[0]].cast("double")
+    shares = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
+    size, edges = keyed.agg(F.count("*"), F.percentile_approx(lead, shares, 10 * _STEPS)).first()
+    wanted = [position for position in positions(size) if 0 <= position < size]
+    if not wanted:
+        return []
+
+    is_bracketed, gap = F.lit(False), F.lit(0)
+    for position in wanted:
+        low = edges[max(position * _STEPS // size - 1, 0)]
+        high = edges[min((position + 1) * _STEPS // size + 2, _STEPS)]
+        is_bracketed, gap = is_bracketed | lead.between(low, high), gap + (lead > high).cast("int")
+    runs = keyed.groupBy(gap.alias("gap"), F.when(is_bracketed, F.col("key")).alias("key")).agg(
+        F.min(lead).alias("lead"), F.count("*").alias("rows")
+    )
+    counted = with_running_totals(runs, ["lead", "key"], {"so_far": "rows"})
+    found = dict(
+        counted.withColumn("position", F.explode(F.lit(wanted)))
+        .where("position >= so_far - rows AND position < so_far")
+        .select("position", "key")
+        .collect()
+    )
+    return [found[position] for position in wanted]
+
+
 def with_shared_rank(
     rows: DataFrame,
     column: str,

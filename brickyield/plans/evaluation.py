@@ -59,7 +59,7 @@ def validate_time_features(
 def _validate_features(
     spark: SparkSession, inputs: Inputs, output_dir: str | None, spec: ModelSpec, seed: int
 ) -> DataFrame:
-    listings = MarketData(spark, inputs).located_listings
+    listings = MarketData(spark, inputs).reused_listings
     errors = FeatureValidation.prepare(listings, [spec], seed=seed).errors(spec)
     with OutputFolder(spark, output_dir).publish() as version:
         version.report("fold_errors", mean_error_by_fold(errors))
@@ -70,7 +70,7 @@ def _validate_features(
 
 def feature_error_by_fold(spark: SparkSession, inputs: Inputs, *, seed: int = 0) -> DataFrame:
     """The mean held-out error of the price features and of the time features, per shuffled fold."""
-    return feature_set_errors(MarketData(spark, inputs).located_listings, seed=seed)
+    return feature_set_errors(MarketData(spark, inputs).reused_listings, seed=seed)
 
 
 def lasso_cross_validate(spark: SparkSession, inputs: Inputs) -> DataFrame:

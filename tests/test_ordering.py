@@ -45,6 +45,17 @@ def test_shared_rank(skewed, by, descending):
     assert_same_rows(found, expected.toArrow())
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 999, 200_000])
+def test_keys_at_positions(cluster_like, size):
+    """The leading numbers are too close for doubles to tell apart, and a third are equal."""
+    lead = f"{2**60} + IF(id % 3 = 0, 0, hash(id) div 1000) AS lead"
+    rows = cluster_like.range(0, size, numPartitions=16).selectExpr(lead, "id")
+    positions = [size - 1, *(size * step // 17 for step in range(17))]
+    found = ordering.keys_at(rows, F.struct("lead", "id"), lambda n: [-1, *positions, n])
+    in_order = rows_of(rows)
+    assert found == [in_order[position] for position in positions]
+
+
 def test_previous_row(skewed):
     found = ordering.with_previous(skewed, ["id"], {"before": "id"})
     assert rows_of(found, "id", "before") == [(n, n - 1 if n else None) for n in range(3000)]

@@ -1,5 +1,6 @@
 """Reading inputs, keeping intermediate tables, and publishing outputs."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -55,7 +56,10 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
 
 
 def stand_in_session(master, setting):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
 
@@ -65,6 +69,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(stand_in_session("yarn", None))
 
 
+def test_only_a_local_session_gets_a_folder_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    session = stand_in_session("local[2]", None)
+    assert Path(shared_root(session)).parent == tmp_path
+    assert shared_root(session) == shared_root(session)
+
+
 def test_a_scope_frees_only_its_own_tables(spark):
     outer = materialize(spark.range(3), "outer")
     with scratch_scope():
