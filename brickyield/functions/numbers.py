@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,9 +38,19 @@ def week_bin(days: Column | str) -> Column:
     return fixed_width_bin(days, DAYS_PER_WEEK)
 
 
-def cents(amount: Column) -> Column:
-    """An amount of money rounded to whole cents, so that sums of it are exact."""
-    return (amount.try_cast("decimal(28,2)") * 100).cast(CENTS_TYPE)
+def cents(price: Column | str) -> Column:
+    """A price rounded to whole cents; null beyond 64 bits."""
+    return F.rint(F.try_multiply(price, F.lit(100.0))).try_cast("long")
+
+
+def total_cents(whole_cents: Column) -> Column:
+    """Aggregates whole cents exactly, however many there are."""
+    return F.sum(whole_cents.cast(CENTS_TYPE))
+
+
+def budget_cents(budget: Column | Decimal | float) -> Column:
+    """A budget in whole cents. Unlike a price, it may need more than 64 bits."""
+    return (F.lit(budget).cast("decimal(28,2)") * 100).cast(CENTS_TYPE)
 
 
 def relative_change(after: Column, before: Column) -> Column:

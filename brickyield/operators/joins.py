@@ -63,7 +63,8 @@ def _salted_join(
     weight: str | None,
 ) -> DataFrame:
     # Hot keys are known by their hash. A key that shares one is merely salted without need.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    layout = rows.schema.toNullable()
+    key = F.xxhash64(*(F.col(name).try_cast(layout[name].dataType) for name in on))
     rows, lookup = rows.withColumn(_KEY, key), lookup.withColumn(_KEY, key)
     if weight is None:
         sizes = rows.select(_KEY, F.lit(1).alias(_ROWS)).sample(HOT_KEY_SAMPLE, 0)

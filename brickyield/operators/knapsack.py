@@ -1,11 +1,12 @@
 """The exact best subset of items within a budget (0/1 knapsack), for many groups at once.
 
-1. A distributed sort by gain per cost gives each group its greedy selection.
-2. The first item that does not fit sets the going ``rate`` of a cent. No selection beats the
+1. An aggregate rules out the items behind more cheaper and better ones than the budget can buy.
+2. A distributed sort of the rest by gain per cost gives each group its greedy selection.
+3. The first item that does not fit sets the going ``rate`` of a cent. No selection beats the
    greedy one by more than that rate times the unspent ``slack`` (Dantzig, 1957).
-3. Reversing the greedy decision on an item forfeits ``|gain - rate * cost|`` of that lead. Items
+4. Reversing the greedy decision on an item forfeits ``|gain - rate * cost|`` of that lead. Items
    whose ``loss`` exceeds the lead are settled (Dembo and Hammer, 1980); the others are *moves*.
-4. Moves are tried in order of loss on a frontier of undominated states (Nemhauser and Ullmann,
+5. Moves are tried in order of loss on a frontier of undominated states (Nemhauser and Ullmann,
    1969). Every better selection shrinks the lead and so settles more items.
 
 A task gets a bounded number of moves and states. Whatever exceeds either bound goes to further
@@ -22,10 +23,10 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyield.functions.numbers import CENTS_TYPE, cents
+from brickyield.functions.numbers import CENTS_TYPE, budget_cents, cents, total_cents
 from brickyield.operators.frontier import drop_outclassed_moves, search_branches
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.ordering import top_per_group, with_running_totals
@@ -88,43 +89,61 @@ def best_subset(
     """Choose the items with the highest total gain whose costs, in cents, fit the budget.
 
     Each combination of ``by`` and budget is solved on its own. Items are eligible if their gain
-    is positive and their cost is not negative.
+    is positive and their cost is not negative. They are read several times, so store them first if
+    they are costly to compute.
     """
     # Wide decimals are slow to sort, so the key has the budget as a double and prices have 64 bits.
     eligible = items.where((F.col(gain) > 0) & (F.col(cost) >= 0)).select(
         F.struct(*by, F.lit(budget).cast("double").alias("budget")).alias("problem"),
         F.struct(*key, cost, gain).alias("item"),
-        cents(F.lit(budget)).alias("funds"),
-        cents(F.col(cost)).try_cast("long").alias("price"),
+        budget_cents(budget).alias("funds"),
+        cents(cost).alias("price"),
         F.col(gain).cast("double").alias("gain"),
     )
-    ranked = _rank_by_density(eligible)
+    ranked = _rank_by_density(_contenders(eligible))
     greedy = materialize(_greedy_selections(ranked, search.tolerance), "greedy")
-    ranked = join_lookup(ranked, greedy, ["problem"], spread_by=["position"], weight="eligible")
+    ranked = join_lookup(ranked, greedy, ["problem"], spread_by=["position"], weight="contenders")
     best, untried = _search(greedy, _moves(ranked), search)
     chosen = materialize(_apply_flips(ranked, best), "chosen")
-    summary = _summarize(greedy, chosen, untried, search)
+    summary = _summarize(eligible, greedy, chosen, untried, search)
     return Selection(key, chosen.select("problem.*", "item.*"), summary)
 
 
-def _rank_by_density(eligible: DataFrame) -> DataFrame:
-    """Number each problem's items from the best buy down, with what has been ``spent`` so far.
+def _contenders(eligible: DataFrame) -> DataFrame:
+    """The affordable items that a best selection may need, judged by bands of price and gain.
 
-    Unaffordable items have no density and come last. Copies stand next to each other, and other
-    items of equal density are mixed, so that the search meets a variety of costs early.
+    If the items of the next lower price band that gain more exceed the budget together, any
+    selection lacks one of them, and would do better with it than with this item.
     """
-    price = F.col("price")
-    is_affordable = price <= F.col("funds")
-    density = F.coalesce(F.try_divide("gain", price), F.lit(float("inf")))
-    priced = eligible.withColumns(
-        {
-            "price": F.when(is_affordable, price).otherwise(0),
-            "density": F.when(is_affordable, density),
-        }
+    banded = eligible.where("price <= funds").selectExpr(
+        "*", "floor(log2(price + 1D)) AS price_band", "floor(4 * log2(gain)) AS gain_band"
+    )
+    band = ["problem", "price_band"]
+    cells = banded.groupBy(*band, "gain_band", "funds").agg(
+        total_cents(F.col("price")).alias("price")
+    )
+    from_the_top = F.sum("price").over(Window.partitionBy(*band).orderBy(F.desc("gain_band")))
+    hurdles = (
+        cells.withColumn("price", from_the_top)
+        .where("price > funds")
+        .groupBy("problem", F.expr("price_band + 1 AS price_band"))
+        .agg(F.max("gain_band").alias("hurdle"))
     )
-    order = [F.desc_nulls_last("density"), F.xxhash64(price), price, "gain", "item"]
-    totals = {"spent": price.cast(CENTS_TYPE), "position": F.lit(1)}
-    return with_running_totals(priced, order, totals, ["problem"])
+    judged = join_lookup(banded, materialize(hurdles, "hurdles"), band, "left", spread_by=["item"])
+    return judged.where("hurdle IS NULL OR gain_band >= hurdle").select(eligible.columns)
+
+
+def _rank_by_density(contenders: DataFrame) -> DataFrame:
+    """Number each problem's items from the best buy down, with what has been ``spent`` so far.
+
+    Copies stand next to each other. Other items of equal density are mixed, so that the search
+    meets a variety of costs early.
+    """
+    density = F.coalesce(F.try_divide("gain", "price"), F.lit(float("inf")))
+    order = [F.desc("density"), F.xxhash64("price"), "price", "gain", "item"]
+    totals = {"spent": F.col("price").cast(CENTS_TYPE), "position": F.lit(1)}
+    rated = contenders.withColumn("density", density)
+    return with_running_totals(rated, order, totals, ["problem"])
 
 
 def _greedy_selections(ranked: DataFrame, tolerance: float) -> DataFrame:
@@ -133,11 +152,10 @@ def _greedy_selections(ranked: DataFrame, tolerance: float) -> DataFrame:
     ``room`` is the whole budget in cents, and ``margin`` the gain that is too small to search for.
     """
     budget = F.col("funds")
-    fits = F.isnotnull("density") & (F.col("spent") <= budget)
+    fits = F.col("spent") <= budget
     runs = ranked.groupBy("problem").agg(
         F.max(budget).alias("funds"),
-        F.count("*").alias("eligible"),
-        F.count("density").alias("affordable"),
+        F.count("*").alias("contenders"),
         F.count_if(fits).alias("taken"),
         F.sum(F.when(fits, F.col("gain")).otherwise(0.0)).alias("greedy_total"),
         F.max(F.when(fits, F.col("spent")).otherwise(0)).alias("greedy_spend"),
@@ -146,7 +164,7 @@ def _greedy_selections(ranked: DataFrame, tolerance: float) -> DataFrame:
     # Half the range of 64 bits leaves room to add a move to a state without overflow.
     widest = F.lit(2**62)
     return runs.select(
-        *("problem", "eligible", "affordable", "taken", "greedy_total", "rate"),
+        *("problem", "contenders", "taken", "greedy_total", "rate"),
         F.least(budget - F.col("greedy_spend"), widest).cast("long").alias("slack"),
         F.least(budget, widest).cast("long").alias("room"),
         (F.col("greedy_total") * tolerance).alias("margin"),
@@ -250,17 +268,21 @@ def _apply_flips(ranked: DataFrame, best: DataFrame) -> DataFrame:
 
 
 def _summarize(
-    greedy: DataFrame, chosen: DataFrame, untried: DataFrame, search: Search
+    eligible: DataFrame, greedy: DataFrame, chosen: DataFrame, untried: DataFrame, search: Search
 ) -> DataFrame:
+    sizes = eligible.groupBy("problem").agg(
+        F.expr("count(*) AS eligible"), F.expr("count_if(price <= funds) AS affordable")
+    )
     totals = chosen.groupBy("problem").agg(
         F.sum("gain").alias("best_total"),
         F.count("*").alias("units"),
-        (F.sum(F.col("price").cast(CENTS_TYPE)) / 100).cast("double").alias("spend"),
+        (total_cents(F.col("price")) / 100).cast("double").alias("spend"),
     )
     unproven = untried.select("problem", F.lit(FEASIBLE).alias("status")).distinct()
     proven = OPTIMAL if search.tolerance <= EXACT else WITHIN_TOLERANCE
     return (
-        greedy.join(unproven, "problem", "left")
+        sizes.join(greedy, "problem", "left")
+        .join(unproven, "problem", "left")
         .join(totals, "problem", "left")
         .fillna({"status": proven, "best_total": 0, "units": 0, "spend": 0})
         .select(

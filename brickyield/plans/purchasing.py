@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyield.functions.numbers import capped, cents
+from brickyield.functions.numbers import budget_cents, capped, cents, total_cents
 from brickyield.models.validation import cross_validation_scores, feature_set_errors
 from brickyield.models.valuation import Valuation
 from brickyield.operators import returns
@@ -176,7 +176,7 @@ def check_plan(plan: DataFrame, budget: float) -> None:
         _bought(plan)
         .agg(
             F.count("*") - F.count_distinct("unit_id"),
-            F.sum(cents(F.col("cost"))) > cents(F.lit(budget)),
+            total_cents(cents("cost")) > budget_cents(budget),
         )
         .first()
     )

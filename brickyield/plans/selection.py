@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyield.functions.numbers import capped, cents
+from brickyield.functions.numbers import capped, cents, total_cents
 from brickyield.operators.knapsack import Search, best_subset
 from brickyield.operators.locations import first_addresses, locate
 from brickyield.operators.ordering import top_per_group
@@ -25,6 +25,7 @@ from brickyield.sources.tables import Inputs
 
 FRONTIER_BUDGETS = tuple(range(50_000_000, 300_000_001, 50_000_000))
 NEIGHBORHOOD_BUDGET = 5_000_000
+CANDIDATE = ("unit_id", "cost", "profit_per_day")
 
 
 def profit_per_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -81,8 +82,8 @@ def select_within_budget_approx(
     """
     candidates = _stored_candidates(MarketData(spark, inputs))
     eligible = candidates.where(is_worth_buying())
-    total_cents = eligible.agg(F.sum(cents(F.col("cost")))).first()[0] or 0
-    budget = Decimal(int(total_cents) * budget_percent // 100) / 100
+    (all_cents,) = eligible.agg(total_cents(cents("cost"))).first()
+    budget = Decimal(int(all_cents or 0) * budget_percent // 100) / 100
     selection = best_subset(eligible, budget, search=Search(tolerance))
     with OutputFolder(spark, output_dir).publish() as version:
         version.report("summary", selection.summary_of([budget]))
@@ -113,7 +114,7 @@ def select_per_neighborhood(
 
     Returns one summary row per neighborhood, and publishes the ``chosen`` units.
     """
-    candidates = _eligible_by_neighborhood(MarketData(spark, inputs))
+    candidates = materialize(_eligible_by_neighborhood(MarketData(spark, inputs)), "candidates")
     selection = best_subset(candidates, budget, by=["neighborhood"])
     with OutputFolder(spark, output_dir).publish() as version:
         stored = version.write_all({"chosen": selection.chosen, "summary": selection.summary})
@@ -126,9 +127,8 @@ def top_targets_per_neighborhood(
     """Shortlist the candidates with the highest profit per day in each neighborhood."""
     candidates = _eligible_by_neighborhood(MarketData(spark, inputs))
     order = [F.desc("profit_per_day"), "unit_id"]
-    return top_per_group(candidates, ["neighborhood"], order, count, "shortlist_rank").select(
-        "neighborhood", "shortlist_rank", "unit_id", "cost", "profit_per_day"
-    )
+    shortlist = top_per_group(candidates, ["neighborhood"], order, count, "shortlist_rank")
+    return shortlist.select("neighborhood", "shortlist_rank", *CANDIDATE)
 
 
 def _appraised(data: MarketData) -> DataFrame:
@@ -137,17 +137,18 @@ def _appraised(data: MarketData) -> DataFrame:
 
 
 def _stored_candidates(data: MarketData) -> DataFrame:
-    return materialize(_appraised(data).select("unit_id", "cost", "profit_per_day"), "candidates")
+    return materialize(_appraised(data).select(*CANDIDATE), "candidates")
 
 
 def _eligible_by_neighborhood(data: MarketData) -> DataFrame:
     eligible = _appraised(data).where(is_worth_buying())
-    return locate(eligible, first_addresses(data.book).dropna(subset="neighborhood"))
+    located = locate(eligible, first_addresses(data.book).dropna(subset="neighborhood"))
+    return located.select("neighborhood", *CANDIDATE)
 
 
 def _summaries(data: MarketData, budgets: Sequence[int]) -> DataFrame:
     budgets = sorted(set(budgets))
-    eligible = _appraised(data).where(is_worth_buying())
+    eligible = _stored_candidates(data).where(is_worth_buying())
     problems = eligible.withColumn("budget", F.explode(F.lit(budgets)))
     summary = best_subset(problems, F.col("budget")).summary_of(budgets)
     return summary.withColumn("budget", F.col("budget").cast("long"))

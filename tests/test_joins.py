@@ -29,6 +29,12 @@ def test_null_keys_can_be_made_to_match(cluster_like):
     assert rows_of(found, "unit_id", "entry") == rows_of(expected, "unit_id", "entry")
 
 
+def test_keys_may_differ_in_width_and_nullability(cluster_like):
+    rows = cluster_like.range(3000).selectExpr("id AS unit_id", "struct(1 AS part) AS key")
+    lookup = cluster_like.range(3).selectExpr("struct(nullif(id, 0) AS part) AS key")
+    assert join_lookup(rows, lookup, ["key"]).count() == 3000
+
+
 def test_hot_and_missing_keys_reach_every_task(cluster_like):
     rows, lookup = skewed_sides(cluster_like)
     joined = join_lookup(rows, lookup.dropDuplicates(["key"]), ["key"], "left")

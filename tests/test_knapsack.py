@@ -63,6 +63,11 @@ def test_free_items_are_taken_and_unusable_ones_are_not(spark):
     assert rows_of(found.chosen, "unit_id") == [(0,), (1,), (7,)]
 
 
+def test_nothing_is_chosen_if_nothing_is_affordable(spark):
+    found = best_subset(items_table(spark, [(10.0, 60.0), (1e300, 100.0)]), 9.99)
+    assert rows_of(found.summary) == [(9.99, "optimal", 2, 0, 0.0, 0.0, 0, 0.0)]
+
+
 def test_many_random_problems_at_once(cluster_like):
     draw = random.Random(1)
     problems = {name: random_problem(draw, draw.randint(1, 40)) for name in range(300)}
