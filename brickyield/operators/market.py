@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyield.functions.numbers import fixed_width_bin, relative_change
+from brickyield.functions.numbers import fixed_width_bin, relative_change, summable_parts
 from brickyield.operators.cleaning import QUALITY_GRADES
 from brickyield.operators.neighborhoods import group_of
 from brickyield.operators.ordering import number_rows, with_previous, with_running_totals
@@ -165,15 +165,13 @@ def place_profile(listings: DataFrame, place: str, threshold: int = RARE_THRESHO
     its places and the spread between their means.
     """
     group = f"{place}_group"
-    parts = ["count(sold) AS listings"]
-    for name, source in PROFILE_MEASURES.items():
-        parts += [f"count({source}) AS count_{name}", f"sum(double({source})) AS sum_{name}"]
-    parts += [f"var_pop({PROFILE_MEASURES[name]}) AS variance_{name}" for name in PROFILE_SPREADS]
-    places = listings.dropna(subset=place).groupBy(place).agg(*map(F.expr, parts))
+    places = listings.dropna(subset=place).groupBy(place).agg(*_place_sums())
     places = materialize(places.withColumn(group, group_of(place, "listings", threshold)), "places")
 
     def mean(name: str) -> str:
-        return f"try_divide(sum(sum_{name}), sum(count_{name}))"
+        exact_total = f"double(sum(exact_{name})) + sum(outsize_{name})"
+        total = exact_total if name in PROFILE_SPREADS else f"sum(sum_{name})"
+        return f"try_divide({total}, sum(count_{name}))"
 
     centre = (
         places.where(F.col(group) == CATCH_ALL_GROUP)
@@ -195,6 +193,18 @@ def rank_groups(profile: DataFrame, group: str, figure: str, name: str) -> DataF
     return number_rows(profile, [F.asc_nulls_last(figure), group], name, start=1).rows
 
 
+def _place_sums() -> list[Column]:
+    """The figures that get ranked are also summed exactly, so that equal means really tie."""
+    sums = [F.count("sold").alias("listings")]
+    for name, source in PROFILE_MEASURES.items():
+        parts = {"count": F.count(source), "sum": F.sum(source)}
+        if name in PROFILE_SPREADS:
+            exact, outsize = map(F.sum, summable_parts(F.col(source)))
+            parts |= {"exact": exact, "outsize": outsize, "variance": F.var_pop(source)}
+        sums += [part.alias(f"{kind}_{name}") for kind, part in parts.items()]
+    return sums
+
+
 def _sales(listings: DataFrame) -> DataFrame:
     return listings.where((F.col("sold") == 1) & F.isnotnull("value"))
 
