@@ -1,4 +1,4 @@
-"""Connected components, and clusters of places that chains of short distances connect."""
+"""Clusters of places that chains of short distances connect."""
 
 from __future__ import annotations
 
@@ -9,46 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.functions import geo
+from brickyield.operators.components import connected_components
 from brickyield.operators.joins import join_lookup
-from brickyield.operators.kernels import local_components
 from brickyield.operators.nearest import CUTS_PER_AXIS, SAME_SITE_M
 from brickyield.sources.scratch import materialize
 
 # Linked blocks lie at most two blocks apart along each axis, which is half a cube of this many.
 DISTRICT_BLOCKS = 4
-# Links are batched by cubes of this many blocks, so that most clusters fall into one batch.
+# Links are dealt by cubes of this many blocks, so that most clusters fall to one task.
 REGION_BLOCKS = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the edges ``(left, right, region)`` to the lowest node it connects to.
-
-    Tasks merge the nodes of one Arrow batch of edges at a time. The merged nodes that batches
-    share form a much smaller graph, which is treated in the same way until nothing is shared.
-    Neither a long chain nor a giant component is ever held by one task. ``region`` is any sortable
-    hint of which edges belong together; it affects the speed and never the result.
-    """
-    merges = []
-    edges = materialize(edges, "edges")
-    layout = edges.selectExpr("left AS node", "right AS root", "region").schema
-    while not merges or not edges.isEmpty():
-        batched = edges.repartitionByRange("region", "left").sortWithinPartitions("region", "left")
-        roots = materialize(batched.mapInArrow(local_components, layout), "roots")
-        lowest = roots.groupBy("node").agg(F.min("root").alias("component"))
-        merges.append(lowest)
-        bridges = roots.join(lowest, "node").where(F.col("root") != F.col("component"))
-        ends = (F.col("component").alias("left"), F.col("root").alias("right"))
-        edges = materialize(bridges.groupBy(*ends).agg(F.min("region").alias("region")), "edges")
-
-    components = merges.pop()
-    for earlier in reversed(merges):
-        later = materialize(components.toDF("component", "_merged"), "components")
-        components = join_lookup(earlier, later, ["component"], "left", spread_by=["node"]).select(
-            "node", F.coalesce("_merged", "component").alias("component")
-        )
-    return components
-
-
 def cluster_places(places: DataFrame, link_m: float, key: str = "place_id") -> DataFrame:
     """Give each place with valid coordinates the lowest key and the size of its cluster.
 

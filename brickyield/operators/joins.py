@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, on either side."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickyield.operators.columns import unused_name
 from brickyield.session import fits_broadcast, shuffle_partitions, small_table
 
 # Only the search for hot keys looks at a sample. The join itself always sees every row.
@@ -16,9 +17,6 @@ HOT_KEY_SAMPLE = 0.02
 # A hot key is cut into pieces of at most this fraction of an average task's rows.
 PIECE_OF_TASK = 0.1
 
-_NULL_SAFE_KEY = "_null_safe_key"
-_KEY, _ROWS, _PIECES, _SALT = "_key", "_rows", "_pieces", "_salt"
-
 
 def join_lookup(
     rows: DataFrame,
@@ -29,6 +27,7 @@ def join_lookup(
     spread_by: Sequence[str] = ("unit_id",),
     weight: str | None = None,
     null_safe: bool = False,
+    repeated_keys: bool = False,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup that may be of any size.
 
@@ -38,57 +37,72 @@ def join_lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``weight`` names a lookup
     column that already tells how many rows each key has, which saves a pass over ``rows``.
+
+    ``repeated_keys`` is for inner joins to a lookup that may hold one key very many times. Keys
+    are then sized by their number of matches, and whichever side has more of a hot key is dealt.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be joined with how={how!r}")
-    on = list(on)
+    if how != "inner" and (repeated_keys or how not in ("left", "left_semi", "left_anti")):
+        raise ValueError(f"This lookup cannot be joined with how={how!r}")
+    on, working = list(on), []
     if null_safe:
         # Structs are equal if their fields are equal or both null.
-        rows = rows.withColumn(_NULL_SAFE_KEY, F.struct(*on))
-        lookup = lookup.withColumn(_NULL_SAFE_KEY, F.struct(*on)).drop(*on)
-        return join_lookup(
-            rows, lookup, [_NULL_SAFE_KEY], how, spread_by=spread_by, weight=weight
-        ).drop(_NULL_SAFE_KEY)
+        packed = unused_name("_null_safe_key", rows, lookup)
+        rows = rows.withColumn(packed, F.struct(*on))
+        lookup = lookup.withColumn(packed, F.struct(*on)).drop(*on)
+        on = working = [packed]
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    return _salted_join(rows, lookup, on, how, spread_by, weight)
-
+        return rows.join(F.broadcast(lookup), on, how).drop(*working)
 
-def _salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: list[str],
-    how: str,
-    spread_by: Sequence[str],
-    weight: str | None,
-) -> DataFrame:
     # Hot keys are known by their hash. A key that shares one is merely salted without need.
     layout = rows.schema.toNullable()
     key = F.xxhash64(*(F.col(name).try_cast(layout[name].dataType) for name in on))
-    rows, lookup = rows.withColumn(_KEY, key), lookup.withColumn(_KEY, key)
-    if weight is None:
-        sizes = rows.select(_KEY, F.lit(1).alias(_ROWS)).sample(HOT_KEY_SAMPLE, 0)
-    else:
-        sizes = lookup.select(_KEY, F.col(weight).alias(_ROWS))
     total_pieces = int(shuffle_partitions(rows.sparkSession) / PIECE_OF_TASK)
-    hot_keys = F.broadcast(_hot_keys(sizes, total_pieces))
+    hot_keys = _hot_keys(_key_sizes(rows, lookup, key, weight, repeated_keys), total_pieces)
 
-    pieces = F.coalesce(_PIECES, F.lit(1))
+    hot, salt = (unused_name(name, rows, lookup) for name in ("_hot", "_salt"))
+    hot_keys = F.broadcast(hot_keys.select(F.struct("*").alias(hot)))
+    pieces, deals_lookup = F.coalesce(F.col(hot)["pieces"], F.lit(1)), F.col(hot)["deals_lookup"]
     # Rows without a key match nothing, but would all be sent to the same task.
     is_keyless = reduce(operator.or_, map(F.isnull, on))
-    one_salt = F.pmod(F.xxhash64(*spread_by), F.when(is_keyless, total_pieces).otherwise(pieces))
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    dealt, repeated = (
-        side.join(hot_keys, _KEY, "left").withColumn(_SALT, salt).drop(_KEY, _PIECES)
-        for side, salt in ((rows, one_salt), (lookup, every_salt))
+    row_salt = F.pmod(F.xxhash64(*spread_by), F.when(is_keyless, total_pieces).otherwise(pieces))
+    lookup_salts = every_salt = F.sequence(F.lit(0), pieces - 1)
+    if repeated_keys:
+        row_salt = F.explode(F.when(deals_lookup, every_salt).otherwise(F.array(row_salt)))
+        own_salt = F.pmod(F.xxhash64(*lookup.columns), pieces)
+        lookup_salts = F.when(deals_lookup, F.array(own_salt)).otherwise(every_salt)
+    left, right = (
+        side.join(hot_keys, key == F.col(hot)["key"], "left").withColumn(salt, salts).drop(hot)
+        for side, salts in ((rows, row_salt), (lookup, F.explode(lookup_salts)))
     )
-    return dealt.join(repeated, [*on, _SALT], how).drop(_SALT)
+    return left.join(right, [*on, salt], how).drop(salt, *working)
+
+
+def _key_sizes(
+    rows: DataFrame, lookup: DataFrame, key: Column, weight: str | None, repeated_keys: bool
+) -> DataFrame:
+    """About how many ``rows`` each key has, and, where they were counted, its lookup ``entries``."""
+    known_rows = F.lit(0) if weight is None else F.max(weight)
+    in_lookup = lookup.groupBy(key.alias("key")).agg(
+        known_rows.alias("rows"), F.count("*").alias("entries")
+    )
+    if weight is not None:
+        return in_lookup
+    sizes = rows.select(key.alias("key")).sample(HOT_KEY_SAMPLE, 0)
+    sizes = sizes.withColumns({"rows": F.lit(1 / HOT_KEY_SAMPLE), "entries": F.lit(0)})
+    if repeated_keys:
+        sizes = sizes.unionByName(in_lookup.where("entries > 1"))
+    return sizes.groupBy("key").agg(F.sum("rows").alias("rows"), F.sum("entries").alias("entries"))
 
 
 def _hot_keys(sizes: DataFrame, total_pieces: int) -> DataFrame:
-    """The keys that need more than one piece. There are fewer of them than pieces in all."""
-    per_key = sizes.groupBy(_KEY).agg(F.sum(_ROWS).alias(_ROWS))
-    share = F.try_divide(_ROWS, per_key.agg(F.sum(_ROWS)).scalar())
-    hot = per_key.select(_KEY, F.ceil(share * total_pieces).alias(_PIECES)).where(f"{_PIECES} > 1")
+    """The keys that need more than one piece. Their number is bounded by that of the pieces."""
+    rows, entries = F.col("rows").cast("double"), F.greatest("entries", F.lit(1))
+    all_matches = sizes.agg(F.sum(F.greatest(rows, F.lit(1)) * entries)).scalar()
+    # The few rows that a sample misses still make many matches if each meets many entries.
+    missed = F.when(entries > 1, 1 / HOT_KEY_SAMPLE).otherwise(0)
+    share = F.least((rows + missed) * entries / all_matches, F.lit(1))
+    hot = sizes.where(rows.isNotNull()).select(
+        "key", F.ceil(share * total_pieces).alias("pieces"), (entries > rows).alias("deals_lookup")
+    )
     # Both sides of the join must see the very same list, so it is fixed here.
-    return small_table(hot.sparkSession, hot.collect(), hot.schema)
+    return small_table(hot.sparkSession, hot.where("pieces > 1").collect(), hot.schema)

@@ -1,4 +1,4 @@
-"""Small NumPy steps that tasks apply to one Arrow batch at a time."""
+"""Small NumPy steps that tasks apply to their Arrow batches."""
 
 from __future__ import annotations
 
@@ -21,17 +21,23 @@ def drop_local_repeats(key: str, batches: Batches) -> Batches:
         yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
 
+def union_find(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For the nodes 0 to ``size - 1``, the lowest node that the edges let each one reach."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        lower, higher = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
+        np.minimum.at(root, higher, lower)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def local_components(batches: Batches) -> Batches:
-    """For each batch of edges, map its nodes to the lowest node that they reach within it."""
-    for edges in batches:
+    """Map the nodes of a task's edges to the lowest node that they reach within the task."""
+    if received := list(batches):
+        edges = pa.concat_batches(received)
         ends = np.concatenate([edges["left"].to_numpy(), edges["right"].to_numpy()])
         nodes, seen_at, index = np.unique(ends, return_index=True, return_inverse=True)
-        left, right = np.split(index, 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            lower, higher = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, higher, lower)
-            while (root[root] != root).any():
-                root = root[root]
+        root = union_find(*np.split(index, 2), len(nodes))
         region = edges["region"].take(seen_at % max(len(edges), 1))
         yield pa.record_batch({"node": nodes, "root": nodes[root], "region": region})

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brickyield.operators.joins import join_lookup
-from tests.support import rows_of
+from brickyield.operators.locations import locate
+from tests.support import rows_of, session_settings
 
 
 def skewed_sides(spark):
@@ -42,6 +43,30 @@ def test_hot_and_missing_keys_reach_every_task(cluster_like):
     assert len(sizes) == 5 and max(sizes) < 1.4 * 30_000 / 5
 
 
+@pytest.mark.parametrize("units_on_pin", [3, 27, 4_000])
+def test_a_pair_that_is_hot_in_the_address_book_is_split(cluster_like, units_on_pin):
+    units = cluster_like.range(24_000).selectExpr(
+        "id AS unit_id", f"if(id < {units_on_pin}, 0D, 1000 + id % 2000) AS latitude"
+    )
+    book = cluster_like.range(3_000).selectExpr(
+        "id AS place_id", "if(id < 1000, 0D, id) AS latitude", "string(id) AS neighborhood"
+    )
+    units, book = (side.withColumn("longitude", F.lit(1.0)) for side in (units, book))
+    digest = F.count("*"), F.bit_xor(F.xxhash64("unit_id", "place_id", "neighborhood"))
+    with session_settings(cluster_like, {"spark.sql.shuffle.partitions": "48"}):
+        found = locate(units, book)
+        sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert found.agg(*digest).first() == units.join(book, "latitude").agg(*digest).first()
+    assert max(sizes) < 3 * sum(sizes) / 48
+
+
+def test_working_columns_clash_with_no_column(cluster_like):
+    rows, lookup = skewed_sides(cluster_like)
+    rows = rows.withColumns({name: F.lit(name) for name in ("_salt", "_hot", "_null_safe_key")})
+    found = join_lookup(rows, lookup, ["key"], null_safe=True)
+    assert found.columns == [*rows.columns, "entry"]
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, capsys):
     rows = spark.range(10**8).selectExpr("id AS unit_id", "id")
     for size, strategy in [(10, "BroadcastHashJoin"), (2 * 10**6, "SortMergeJoin")]:

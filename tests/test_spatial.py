@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 
 from brickyield.functions.geo import position_of
-from brickyield.operators.clusters import cluster_places, connected_components
+from brickyield.operators.clusters import cluster_places
+from brickyield.operators.components import connected_components
 from brickyield.operators.nearest import nearby_sites, nearest
 from brickyield.plans.addresses import address_clusters
 from brickyield.plans.geocoding import recover_unmatched_listings, reverse_geocode
 from brickyield.plans.modelling import comparable_sales
 from brickyield.session import small_table
 from tests import brute_force
-from tests.support import read_rows, rows_of, session_settings, stated
+from tests.support import read_rows, rows_of, stated
 
 PLACES = "place_id bigint, latitude double, longitude double"
 
@@ -78,13 +79,12 @@ def test_clusters_anywhere_on_the_globe(cluster_like, seed, link_m):
     assert rows_of(found) == brute_force.clusters(places, link_m)
 
 
-def test_components_join_long_chains_across_many_batches(cluster_like):
+def test_components_join_long_chains_across_many_tasks(cluster_like):
     nodes = random.Random(5).sample(range(10_000), 3000)
     chains = nodes[:2500], nodes[2500:]
     edges = [(left, right, left % 7) for chain in chains for left, right in zip(chain, chain[1:])]
     table = small_table(cluster_like, edges, "left bigint, right bigint, region int")
-    with session_settings(cluster_like, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
-        found = rows_of(connected_components(table))
+    found = rows_of(connected_components(table, edges_per_task=200))
     assert found == sorted((node, min(chain)) for chain in chains for node in chain)
 
 
