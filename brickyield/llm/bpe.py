@@ -114,7 +114,7 @@ class Codec:
     def _walk(self, branches: Iterable[tuple[int, bytes]]) -> pa.ListArray:
         """Encode the word of each branch. ``last[depth]`` is the state of the node on the path."""
         token_of, may_follow, lengths = self._tokens.get, self._may_follow, self._lengths
-        last, tokens, offsets = [None], array("i"), array("i", [0])
+        specials, last, tokens, offsets = self._specials, [None], array("i"), array("i", [0])
         for fork, word in branches:
             del last[fork + 1 :]
             for end in range(fork + 1, len(word) + 1):
@@ -123,7 +123,7 @@ class Codec:
                     if token is not None and (not start or may_follow(last[start], token)):
                         last.append(token)
                         break
-            backwards, depth = [], len(word)
+            backwards, depth = ([specials[word]], 0) if word in specials else ([], len(word))
             while depth:
                 backwards.append(token := last[depth])
                 depth -= lengths[token]
