@@ -94,8 +94,8 @@ class Shards:
             moves = version.write("transfers", sums).where("old != shard")
             affected = moves.select(F.explode(F.array("old", "shard")).alias("shard"))
             stale = Shards(self.files.join(affected, "shard", "left_semi"), self.schema)
-            files = self.files.join(affected, "shard", "left_anti")
-            files = version.write("files", files.unionByName(stale._rewrite(placed, version)))
+            untouched = self.files.join(affected, "shard", "left_anti")
+            files = version.write("files", stale._rewrite(placed, version).unionByName(untouched))
             version.write_json("schema", self.schema.jsonValue())
         return Shards(files, self.schema)
 
