@@ -6,9 +6,8 @@ steps read only the columns they need, and tells the planner its true size.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,26 +17,24 @@ from brickyield.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+# For each enclosing scope or pass, the folders made in it.
+_ledgers: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("scratch_ledgers", default=())
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may lack one."""
+    """The folder that the session names for checkpoints; in a local one, else its warehouse."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    if not root and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="brickyield-"))
-    return context.getCheckpointDir()
+    return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new shared folder that lasts to the end of the ``scratch_scope``, or of the application."""
     folder = Folder(spark, shared_root(spark)).create(f"brickyield-{label}-{uuid.uuid4().hex}")
     folder.remove_on_exit()
-    if (made := _scope.get()) is not None:
+    for made in _ledgers.get():
         made.append(folder)
     return folder
 
@@ -45,19 +42,41 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the intermediate tables made inside the block, so that long runs do not pile them up."""
-    made: list[OwnFolder] = []
-    token = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()
+    with _recording() as made:
+        try:
+            yield
+        finally:
+            _free(made)
+
 
+def scratch_passes() -> Iterator[None]:
+    """An endless loop whose passes each free, when they end, the tables of the pass before."""
+    earlier: list[OwnFolder] = []
+    while True:
+        with _recording() as made:
+            yield
+        _free(earlier)
+        earlier = made
 
-def materialize(table: DataFrame, label: str) -> DataFrame:
+
+def materialize(table: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the table once and return a reader of the stored result."""
     spark = table.sparkSession
     path = f"{scratch_folder(spark, label).path}/rows"
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def _recording() -> Iterator[list[OwnFolder]]:
+    made: list[OwnFolder] = []
+    token = _ledgers.set((*_ledgers.get(), made))
+    try:
+        yield made
+    finally:
+        _ledgers.reset(token)
+
+
+def _free(folders: list[OwnFolder]) -> None:
+    for folder in folders:
+        folder.remove()

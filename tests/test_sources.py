@@ -1,6 +1,5 @@
 """Reading inputs, keeping intermediate tables, and publishing outputs."""
 
-import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +14,7 @@ from brickyield.sources.csv_files import read_csv, write_csv
 from brickyield.sources.folders import Folder
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.schemas import SCHEMAS
-from brickyield.sources.scratch import materialize, scratch_scope, shared_root
+from brickyield.sources.scratch import materialize, scratch_passes, scratch_scope, shared_root
 from brickyield.sources.tables import MissingColumnsError, read_table
 from tests.support import assert_matches_statement, rows_of
 
@@ -56,11 +55,9 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
 
 
 def stand_in_session(master, setting):
-    folders = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    settings = {"spark.checkpoint.dir": setting, "spark.sql.warehouse.dir": "file:/warehouse"}
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -69,11 +66,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(stand_in_session("yarn", None))
 
 
-def test_only_a_local_session_gets_a_folder_of_its_own(monkeypatch, tmp_path):
-    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
-    session = stand_in_session("local[2]", None)
-    assert Path(shared_root(session)).parent == tmp_path
-    assert shared_root(session) == shared_root(session)
+def test_only_a_local_session_falls_back_on_its_warehouse():
+    assert shared_root(stand_in_session("local[2]", None)) == "file:/warehouse"
+
+
+def test_a_loop_keeps_the_tables_of_two_passes(spark):
+    files = []
+    for _ in scratch_passes():
+        files.append(Folder(spark, materialize(spark.range(1), "pass").inputFiles()[0]))
+        if len(files) == 4:
+            break
+    assert [file.exists() for file in files] == [False, False, True, True]
 
 
 def test_a_scope_frees_only_its_own_tables(spark):
