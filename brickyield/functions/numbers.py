@@ -27,10 +27,11 @@ def capped(name: str, caps: Caps) -> Column:
 def fixed_width_bin(number: Column | str, width: Column | int) -> Column:
     """The multiple of ``width`` next to the number on the side of zero.
 
-    Bin 0 is therefore twice as wide as the others. The bin is null beyond 64 bits.
+    Bin 0 is therefore twice as wide as the others. A bin beyond 64 bits is the nearest that fits.
     """
     width = F.lit(width)
-    return F.try_multiply(F.try_divide(number, width).try_cast("long"), width)
+    within_range = F.try_multiply(F.try_divide(number, width).try_cast("long"), width)
+    return F.coalesce(within_range, F.floor(number))
 
 
 def week_bin(days: Column | str) -> Column:
@@ -39,8 +40,13 @@ def week_bin(days: Column | str) -> Column:
 
 
 def cents(price: Column | str) -> Column:
-    """A price rounded to whole cents; null beyond 64 bits."""
-    return F.rint(F.try_multiply(price, F.lit(100.0))).try_cast("long")
+    """A price rounded to whole cents; beyond 64 bits, the nearest number that fits."""
+    return F.floor(F.rint(F.try_multiply(price, F.lit(100.0))))
+
+
+def outsize_part(price: Column) -> Column:
+    """What ``cents`` leaves out of a price: 0 unless its cents need more than 64 bits."""
+    return F.when(F.abs(price) >= 2.0**63 / 100, price - cents(price) / 100).otherwise(0.0)
 
 
 def total_cents(whole_cents: Column) -> Column:
@@ -50,7 +56,7 @@ def total_cents(whole_cents: Column) -> Column:
 
 def budget_cents(budget: Column | Decimal | float) -> Column:
     """A budget in whole cents. Unlike a price, it may need more than 64 bits."""
-    return (F.lit(budget).cast("decimal(28,2)") * 100).cast(CENTS_TYPE)
+    return (F.lit(budget).try_cast("decimal(28,2)") * 100).cast(CENTS_TYPE)
 
 
 def relative_change(after: Column, before: Column) -> Column:
@@ -59,13 +65,13 @@ def relative_change(after: Column, before: Column) -> Column:
 
 
 def summable_parts(number: Column) -> tuple[Column, Column]:
-    """The number as an exact decimal plus a double that is 0 unless the number is outsize.
+    """The number as an exact decimal plus a double with the rest, which is nearly always 0.
 
     A row can be subtracted from sums of these parts without leaving a trace, which is not true of
     a plain floating-point sum that it has swamped.
     """
-    exact = number.try_cast("decimal(27,12)")
-    return F.coalesce(exact, F.lit(0)), F.coalesce(F.when(exact.isNull(), number), F.lit(0.0))
+    exact = F.coalesce(number.try_cast("decimal(27,12)"), F.lit(0))
+    return exact, F.zeroifnull(number - exact.cast("double"))
 
 
 def exact_mean(number: Column) -> Column:

@@ -51,7 +51,7 @@ def test_caps(check):
 
 
 def test_bins_truncate_towards_zero(check):
-    cases = {-8.0: -7, -3.0: 0, 6.9: 0, 7.0: 7, None: None, 1e300: None}
+    cases = {-8.0: -7, -3.0: 0, 6.9: 0, 7.0: 7, None: None, 1e19: 2**63 - 1, -1e300: -(2**63)}
     check("days double", cases, numbers.week_bin("days"))
 
 
