@@ -1,7 +1,8 @@
 """The steps of the budget search that run inside tasks: trying moves, and thinning them.
 
 A state is one way to depart from the greedy selection: the extra ``cents`` it spends, the extra
-``gain`` it earns, and the ``flips`` that get there. See ``knapsack`` for the search as a whole.
+``gain`` it earns, and the ``flips`` that get there. Moves with the same ``turn`` exclude each
+other. See ``budget_search`` for the search as a whole.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import bisect
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +20,113 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE = np.dtype([("cents", np.int64), ("gain", np.float64), ("flips", object)])
+Batches = Iterator[pa.RecordBatch]
 
+# The sizes of the thinned frontiers with which ``fill_budgets`` tries, one after the other.
+FILL_STATES = (4_096, 16_384, 65_536, 262_144)
 
-def search_branches(
-    moves_per_task: int, states_per_task: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Try each branch's ``moves`` on its states. A branch that outgrows the task is split."""
+
+@dataclass(frozen=True)
+class _Frontier:
+    """Undominated states by rising cents, each with the number of its ``node`` in a ``_Trail``."""
+
+    cents: np.ndarray
+    gain: np.ndarray
+    node: np.ndarray
+
+    def __getitem__(self, kept: np.ndarray | slice) -> _Frontier:
+        return _Frontier(self.cents[kept], self.gain[kept], self.node[kept])
+
+    def united(self, other: _Frontier) -> _Frontier:
+        both = _Frontier(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
+        order = np.argsort(both.cents, kind="stable")
+        order = order[np.diff(np.maximum.accumulate(both.gain[order]), prepend=-np.inf) > 0]
+        return both[order[np.diff(both.cents[order], append=np.iinfo(np.int64).max) != 0]]
+
+    def best_pair(self, other: _Frontier, slack: int) -> tuple[float, int, int]:
+        """The most that one state of each gain together within the slack, and their nodes."""
+        fitting = np.searchsorted(self.cents, slack - other.cents, side="right") - 1
+        totals = np.where(fitting >= 0, self.gain[fitting] + other.gain, -np.inf)
+        winner = totals.argmax()
+        return float(totals[winner]), self.node[fitting[winner]], other.node[winner]
+
+
+class _Trail:
+    """Parent pointers from states to those that a move made them from.
+
+    The first nodes are the states that the task began with, and have the flips in ``given``.
+    """
+
+    def __init__(self, given: list[list]):
+        self._given, self.size = given, len(given)
+        self._starts, self._parents, self._spans = [], [], []
+
+    def extend(self, states: _Frontier, moves: list[dict], keep) -> _Frontier:
+        """What ``keep`` leaves of the states with at most one of the moves."""
+        count, grown = len(states.node), states
+        for place, move in enumerate(moves):
+            new = -1 - place * count - np.arange(count)
+            moved = _Frontier(states.cents + move["cents"], states.gain + move["gain"], new)
+            grown = grown.united(moved)
+        grown = grown[keep(grown)]
+        fresh = np.flatnonzero(grown.node < 0)
+        made_by, source = np.divmod(-1 - grown.node[fresh], count)
+        for place, move in enumerate(moves):
+            parents = states.node[source[made_by == place]]
+            grown.node[fresh[made_by == place]] = self.size + np.arange(len(parents))
+            self._starts.append(self.size)
+            self._parents.append(parents.astype(np.int32))
+            self._spans.append(move["span"])
+            self.size += len(parents)
+        return grown
+
+    def flips(self, node: int) -> list:
+        spans = []
+        while node >= len(self._given):
+            step = bisect.bisect_right(self._starts, node) - 1
+            spans.append(self._spans[step])
+            node = self._parents[step].item(node - self._starts[step])
+        return self._given[node] + spans
+
+
+def search_shares(moves_per_task: int, states_per_task: int, batches: Batches) -> Batches:
+    """Try each problem's ``moves`` on a share of its ``states``, until they outgrow the task.
+
+    A state joins the frontier when the moves reach the ``turn`` after which it was set aside.
+    """
     for batch in batches:
-        layout = batch.drop_columns("moves").schema
         for place in range(len(batch)):
-            (branch,) = batch.slice(place, 1).to_pylist()
-            offered = branch.pop("moves")
-            untried = [move for move in offered if _turn(move) > _turn(branch)]
-            states = _advance(branch, untried, states_per_task)
-            has_tried_all = len(offered) < moves_per_task and _turn(branch) >= _turn(offered[-1])
-            for part in _split(states[:0] if has_tried_all else states, states_per_task):
-                rows = [dict(zip(STATE.names, state, strict=True)) for state in part.tolist()]
-                yield pa.RecordBatch.from_pylist([{**branch, "states": rows}], layout)
+            (share,) = batch.slice(place, 1).to_pylist()
+            _advance(share, len(share["moves"]) < moves_per_task, states_per_task)
+            yield pa.RecordBatch.from_pylist([share], batch.drop_columns("moves").schema)
+
 
+def fill_budgets(batches: Batches) -> Batches:
+    """Seek a ``best`` that spends the slack to the cent, as it must where most moves lose nothing.
 
-def drop_outclassed_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Two random halves of the moves each make a thinned frontier, and the best pair of their states
+    is taken. This only supplies a good selection early; it never rules one out.
+    """
+    for batch in batches:
+        for place in range(len(batch)):
+            (problem,) = batch.slice(place, 1).to_pylist()
+            turns, random = _by_turn(problem["moves"]), np.random.default_rng(0)
+            for size in FILL_STATES:
+                if problem["best"]["gain"] + problem["margin"] < problem["ceiling"]:
+                    random.shuffle(turns)
+                    trail = _Trail([[]])
+                    halves = (_sketch(problem, turns[n::2], size, trail, random) for n in (0, 1))
+                    gain, *nodes = _Frontier.best_pair(*halves, problem["slack"])
+                    if gain > problem["best"]["gain"]:
+                        problem["best"] = {"gain": gain, "flips": sum(map(trail.flips, nodes), [])}
+            yield pa.RecordBatch.from_pylist([problem], batch.drop_columns("moves").schema)
+
+
+def drop_outclassed_moves(batches: Batches) -> Batches:
     """Thin moves that come sorted by problem, rising cents and falling gain.
 
     A move is only needed together with all that cost no more and gain no less. It is dropped if a
-    chain of those is as long as the ``most`` moves that a winning selection can still make.
+    chain of those is as long as the ``most`` moves that a winning selection can make or exclude.
     """
     current, chain_ends = None, []
     for batch in batches:
@@ -61,54 +146,66 @@ def _turn(record: dict) -> tuple[float, int]:
     return record["turn"]["loss"], record["turn"]["place"]
 
 
-def _advance(branch: dict, moves: list[dict], states_per_task: int) -> np.ndarray:
-    """Update the branch's ``best`` and ``turn`` move by move, and return its surviving states."""
-    states = np.array([(s["cents"], s["gain"], s["flips"]) for s in branch["states"]], STATE)
-    steps = np.array([(move["cents"], move["gain"], [move["span"]]) for move in moves], STATE)
-    for place, move in enumerate(moves):
-        _improve_best(branch, states, steps[place:])
-        states = _extend(branch, states, steps[place], move["turn"]["loss"])
-        branch["turn"] = move["turn"]
-        if not 0 < len(states) <= states_per_task:
+def _by_turn(moves: list[dict]) -> list[list[dict]]:
+    return [list(same) for _, same in groupby(moves, _turn)]
+
+
+def _as_states(records: list[dict]) -> _Frontier:
+    cents, gain = ([record[name] for record in records] for name in ("cents", "gain"))
+    return _Frontier(np.array(cents, np.int64), np.array(gain), np.arange(len(records)))
+
+
+def _advance(share: dict, are_last_moves: bool, states_per_task: int) -> None:
+    """Update the share's ``best``, and replace its ``states`` by those that are still open."""
+    given, moves, turns = share["states"], share["moves"], _by_turn(share["moves"])
+    trail, waiting, steps = _Trail([s["flips"] for s in given]), _as_states(given), _as_states(moves)
+    order = [_turn(same[0]) for same in turns]
+    joins_at = np.array([bisect.bisect_right(order, _turn(state)) for state in given])
+
+    def can_win(states: _Frontier) -> np.ndarray:
+        # To win, a state needs a further move, and none of those loses less than this one.
+        bound = states.gain + share["rate"] * (share["slack"] - states.cents) - turn["loss"]
+        is_ahead = np.minimum(bound, share["ceiling"]) > share["best"]["gain"] + share["margin"]
+        return is_ahead & (states.cents <= share["room"])
+
+    frontier = waiting[:0]
+    for place, same in enumerate(turns):
+        turn = same[0]["turn"]
+        if (joining := joins_at == place).any():
+            frontier = frontier.united(waiting[joining])
+        if len(frontier.node):
+            gain, node, move = frontier.best_pair(steps, share["slack"])
+            if gain > share["best"]["gain"]:
+                share["best"] = {"gain": gain, "flips": [*trail.flips(node), moves[move]["span"]]}
+            frontier = trail.extend(frontier, same, can_win)
+        steps = steps[len(same) :]
+        if len(frontier.node) > states_per_task:
             break
-    return states
 
-
-def _improve_best(branch: dict, states: np.ndarray, steps: np.ndarray) -> None:
-    """Pair each move still to come with the best state that it fits on, and keep the winner."""
-    fitting = np.searchsorted(states["cents"], branch["slack"] - steps["cents"], side="right") - 1
-    totals = np.where(fitting >= 0, states["gain"][fitting] + steps["gain"], -np.inf)
-    winner = totals.argmax()
-    if totals[winner] > branch["best"]["gain"]:
-        flips = states["flips"][fitting[winner]] + steps["flips"][winner]
-        branch["best"] = {"gain": float(totals[winner]), "flips": flips}
-
-
-def _extend(branch: dict, states: np.ndarray, step: np.void, loss: float) -> np.ndarray:
-    """The states with and without the move, by cents, less those that cannot lead to a win."""
-    cents = np.concatenate([states["cents"], states["cents"] + step["cents"]])
-    gain = np.concatenate([states["gain"], states["gain"] + step["gain"]])
-    source = np.argsort(cents, kind="stable")
-    cents, gain = cents[source], gain[source]
-
-    is_undominated = np.append(True, gain[1:] > np.maximum.accumulate(gain)[:-1])
-    is_undominated[:-1] &= (cents[:-1] < cents[1:]) | (gain[:-1] >= gain[1:])
-    # To win, a state needs a further move, and none of those loses less than this one.
-    bound = gain + branch["rate"] * (branch["slack"] - cents) - loss
-    can_win = (bound > branch["best"]["gain"] + branch["margin"]) & (cents <= branch["room"])
-
-    kept = is_undominated & can_win
-    survivors = states[source[kept] % len(states)]
-    survivors["cents"], survivors["gain"] = cents[kept], gain[kept]
-    flips, added = survivors["flips"], step["flips"]
-    for moved in np.flatnonzero(source[kept] >= len(states)).tolist():
-        flips[moved] = flips[moved] + added
-    return survivors
-
-
-def _split(states: np.ndarray, states_per_task: int) -> list[np.ndarray]:
-    """The states as they are, or if they are too many, in parts that have room to double."""
-    if len(states) <= states_per_task:
-        return [states]
-    share = max(states_per_task // 2, 1)
-    return [states[start : start + share] for start in range(0, len(states), share)]
+    share["states"] = []
+    if len(steps.node) or not are_last_moves:
+        share["states"] = [given[number] for number in np.flatnonzero(joins_at > place)] + [
+            {"turn": turn, "cents": cents, "gain": gain, "flips": trail.flips(node)}
+            for cents, gain, node in zip(*(part.tolist() for part in vars(frontier).values()))
+        ]
+
+
+def _sketch(
+    problem: dict, turns: list[list[dict]], size: int, trail: _Trail, random: np.random.Generator
+) -> _Frontier:
+    """A frontier with at most one state in each of ``size`` spans of cents around half the slack."""
+    reach = problem["slack"] + 3 * np.median([abs(move["cents"]) for move in problem["moves"]]) + 1
+
+    def thinned(states: _Frontier) -> np.ndarray:
+        offsets = (states.cents - problem["slack"] / 2) / reach
+        spans = np.floor(offsets.clip(-1, 1) * size / 2 + random.random())
+        is_first = np.diff(spans, prepend=-size) > 0
+        # Among states that are about as good, a rate that is off at random picks at random.
+        worth = states.gain - random.choice([0, 2]) * problem["rate"] * states.cents
+        highest = np.maximum.reduceat(worth, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
+        return (worth == highest) & (offsets <= 1)
+
+    states = _as_states([{"cents": 0, "gain": 0.0}])
+    for same in turns:
+        states = trail.extend(states, same, thinned)
+    return states

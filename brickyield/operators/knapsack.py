@@ -6,51 +6,30 @@
    greedy one by more than that rate times the unspent ``slack`` (Dantzig, 1957).
 4. Reversing the greedy decision on an item forfeits ``|gain - rate * cost|`` of that lead. Items
    whose ``loss`` exceeds the lead are settled (Dembo and Hammer, 1980); the others are *moves*.
-5. Moves are tried in order of loss on a frontier of undominated states (Nemhauser and Ullmann,
-   1969). Every better selection shrinks the lead and so settles more items.
+5. ``budget_search`` finds the best moves, and ends only when the selection is proven.
 
-A task gets a bounded number of moves and states. Whatever exceeds either bound goes to further
-tasks and passes, until no state is left and the selection is proven. One or two passes are usual.
-The problem is NP-hard, though: if gains are almost a linear function of costs, give the search a
-``tolerance`` or ``max_passes``.
+The problem is NP-hard, so there are inputs on which that takes very long. A ``tolerance`` helps.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyield.functions.numbers import CENTS_TYPE, budget_cents, cents, total_cents
-from brickyield.operators.frontier import drop_outclassed_moves, search_branches
+from brickyield.functions.numbers import CENTS_TYPE, budget_cents, total_cents
+from brickyield.operators.budget_search import EXACT, Search, best_flips
 from brickyield.operators.joins import join_lookup
-from brickyield.operators.ordering import top_per_group, with_running_totals
-from brickyield.session import shuffle_partitions, small_table
+from brickyield.operators.ordering import with_running_totals
+from brickyield.session import small_table
 from brickyield.sources.scratch import materialize
 
-OPTIMAL, WITHIN_TOLERANCE, FEASIBLE = "optimal", "within_tolerance", "feasible"
-
-# Totals that differ by less than this fraction are the same total.
-EXACT = 5e-10
-
-
-@dataclass(frozen=True)
-class Search:
-    """How the search is cut into tasks, and when it may stop.
-
-    It stops once the total is proven to be within ``tolerance`` of the best, as a fraction. With
-    ``max_passes`` it may stop sooner, and then reports the unproven groups as ``feasible``.
-    """
-
-    tolerance: float = EXACT
-    moves_per_task: int = 500
-    states_per_task: int = 100_000
-    max_passes: int | None = None
+OPTIMAL, WITHIN_TOLERANCE = "optimal", "within_tolerance"
+# Funds of this many bits leave room to add a move to a state without overflow.
+_FUNDS_BITS = 61
 
 
 @dataclass(frozen=True)
@@ -65,6 +44,21 @@ class Selection:
     chosen: DataFrame
     summary: DataFrame
 
+    @classmethod
+    def of(
+        cls,
+        key: Sequence[str],
+        chosen: DataFrame,
+        eligible: DataFrame,
+        greedy: DataFrame,
+        search: Search,
+    ) -> Selection:
+        """Store the rows of ``eligible`` that a finished search has chosen, and sum them up."""
+        chosen = materialize(chosen, "chosen")
+        status = OPTIMAL if search.tolerance <= EXACT else WITHIN_TOLERANCE
+        summary = _summarize(eligible, greedy, chosen, status)
+        return cls(key, chosen.select("problem.*", "item.*"), summary)
+
     def flag(self, items: DataFrame) -> DataFrame:
         """Add ``selected``, 1 or 0, to all items."""
         marks = self.chosen.select(*self.key, F.lit(1).alias("selected"))
@@ -92,21 +86,56 @@ def best_subset(
     is positive and their cost is not negative. They are read several times, so store them first if
     they are costly to compute.
     """
+    eligible = eligible_items(items, budget, key, cost, gain, by)
+    density = F.coalesce(F.try_divide("gain", "price"), F.lit(float("inf")))
+    steps = _contenders(eligible).withColumns({"density": density, "step": F.lit(1)})
+    greedy, ranked = choose_greedily(steps, search.tolerance)
+    chosen = _apply_flips(ranked, best_flips(greedy, _moves(ranked), search))
+    return Selection.of(key, chosen, eligible, greedy, search)
+
+
+def eligible_items(
+    items: DataFrame,
+    budget: Column | Decimal | float,
+    key: Sequence[str],
+    cost: str,
+    gain: str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Each eligible ``item`` with its ``problem``, and its ``price`` and the ``funds`` in cents."""
     # Wide decimals are slow to sort, so the key has the budget as a double and prices have 64 bits.
-    eligible = items.where((F.col(gain) > 0) & (F.col(cost) >= 0)).select(
-        F.struct(*by, F.lit(budget).cast("double").alias("budget")).alias("problem"),
+    amount = F.lit(budget).cast("double")
+    coin = _coin(amount)
+    funds = F.when(coin == 1, budget_cents(budget)).otherwise(F.floor(amount / coin * 100))
+    return items.where((F.col(gain) > 0) & (F.col(cost) >= 0)).select(
+        F.struct(*by, amount.alias("budget")).alias("problem"),
         F.struct(*key, cost, gain).alias("item"),
-        budget_cents(budget).alias("funds"),
-        cents(cost).alias("price"),
+        funds.cast("long").alias("funds"),
+        F.ceil(F.rint(F.col(cost) * 100.0) / coin).alias("price"),
         F.col(gain).cast("double").alias("gain"),
     )
-    ranked = _rank_by_density(_contenders(eligible))
-    greedy = materialize(_greedy_selections(ranked, search.tolerance), "greedy")
+
+
+def choose_greedily(steps: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Each problem's greedy selection, and its items with that and their ``position`` in it.
+
+    Items go by falling ``density``, then by ``step``. Copies stand next to each other. Other ties
+    are mixed, so that the search meets a variety of costs early.
+    """
+    order = [F.desc("density"), "step", F.xxhash64("price"), "price", "gain", "item"]
+    totals = {"spent": F.col("price").cast(CENTS_TYPE), "position": F.lit(1)}
+    ranked = with_running_totals(steps, order, totals, ["problem"])
+    greedy = materialize(_greedy_selections(ranked, tolerance), "greedy")
     ranked = join_lookup(ranked, greedy, ["problem"], spread_by=["position"], weight="contenders")
-    best, untried = _search(greedy, _moves(ranked), search)
-    chosen = materialize(_apply_flips(ranked, best), "chosen")
-    summary = _summarize(eligible, greedy, chosen, untried, search)
-    return Selection(key, chosen.select("problem.*", "item.*"), summary)
+    return greedy, ranked
+
+
+def _coin(budget: Column) -> Column:
+    """The cents that count as one. More than 1 only for funds too large to count to the cent.
+
+    Prices are then rounded up, each by less than the budget's own rounding error as a double.
+    """
+    return F.pow(2, F.greatest(F.ceil(F.log2(budget) + F.log2(F.lit(100))) - _FUNDS_BITS, F.lit(0)))
 
 
 def _contenders(eligible: DataFrame) -> DataFrame:
@@ -120,32 +149,18 @@ def _contenders(eligible: DataFrame) -> DataFrame:
     )
     band = ["problem", "price_band"]
     cells = banded.groupBy(*band, "gain_band", "funds").agg(
-        total_cents(F.col("price")).alias("price")
+        total_cents(F.col("price")).alias("price"), F.count("*").alias("items")
     )
     from_the_top = F.sum("price").over(Window.partitionBy(*band).orderBy(F.desc("gain_band")))
-    hurdles = (
-        cells.withColumn("price", from_the_top)
-        .where("price > funds")
-        .groupBy("problem", F.expr("price_band + 1 AS price_band"))
-        .agg(F.max("gain_band").alias("hurdle"))
-    )
-    judged = join_lookup(banded, materialize(hurdles, "hurdles"), band, "left", spread_by=["item"])
+    hurdle = F.max(F.when(F.col("price") > F.col("funds"), F.col("gain_band")))
+    bands = cells.withColumn("price", from_the_top).groupBy(*band)
+    bands = bands.agg(hurdle.alias("hurdle"), F.sum("items").alias("items"))
+    lower = Window.partitionBy("problem").orderBy("price_band").rangeBetween(-1, -1)
+    hurdles = materialize(bands.withColumn("hurdle", F.max("hurdle").over(lower)), "hurdles")
+    judged = join_lookup(banded, hurdles, band, spread_by=["item"], weight="items")
     return judged.where("hurdle IS NULL OR gain_band >= hurdle").select(eligible.columns)
 
 
-def _rank_by_density(contenders: DataFrame) -> DataFrame:
-    """Number each problem's items from the best buy down, with what has been ``spent`` so far.
-
-    Copies stand next to each other. Other items of equal density are mixed, so that the search
-    meets a variety of costs early.
-    """
-    density = F.coalesce(F.try_divide("gain", "price"), F.lit(float("inf")))
-    order = [F.desc("density"), F.xxhash64("price"), "price", "gain", "item"]
-    totals = {"spent": F.col("price").cast(CENTS_TYPE), "position": F.lit(1)}
-    rated = contenders.withColumn("density", density)
-    return with_running_totals(rated, order, totals, ["problem"])
-
-
 def _greedy_selections(ranked: DataFrame, tolerance: float) -> DataFrame:
     """Per problem, how many best buys are ``taken`` in a row, and the terms of the bound.
 
@@ -161,12 +176,10 @@ def _greedy_selections(ranked: DataFrame, tolerance: float) -> DataFrame:
         F.max(F.when(fits, F.col("spent")).otherwise(0)).alias("greedy_spend"),
         F.coalesce(F.max(F.when(~fits, F.col("density"))), F.lit(0.0)).alias("rate"),
     )
-    # Half the range of 64 bits leaves room to add a move to a state without overflow.
-    widest = F.lit(2**62)
     return runs.select(
         *("problem", "contenders", "taken", "greedy_total", "rate"),
-        F.least(budget - F.col("greedy_spend"), widest).cast("long").alias("slack"),
-        F.least(budget, widest).cast("long").alias("room"),
+        (budget - F.col("greedy_spend")).cast("long").alias("slack"),
+        budget.alias("room"),
         (F.col("greedy_total") * tolerance).alias("margin"),
     )
 
@@ -200,66 +213,13 @@ def _moves(ranked: DataFrame) -> DataFrame:
         ) AS turn""",
         "sign * copies * price AS cents",
         "sign * copies * gain AS gain",
+        "sign * copies AS units",
         "array(start, start + copies - 1) AS span",
     )
 
 
-def _search(greedy: DataFrame, moves: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
-    """Each problem's ``best`` flips, and the moves that were left untried without being settled.
-
-    A branch is a share of a problem's states, with the ``turn`` of the last move tried on them.
-    """
-    no_flips = "CAST(array() AS array<array<bigint>>)"
-    branches = greedy.selectExpr(
-        *("problem", "rate", "slack", "room", "margin"),
-        "named_struct('loss', 0D, 'place', 0L) AS turn",
-        f"array(named_struct('cents', 0L, 'gain', 0D, 'flips', {no_flips})) AS states",
-        f"named_struct('gain', 0D, 'flips', {no_flips}) AS best",
-    )
-    layout = branches.schema.toNullable()
-    advance = partial(search_branches, search.moves_per_task, search.states_per_task)
-    best, open_branches = branches.select("problem", "best"), greedy.count()
-
-    for _ in itertools.islice(itertools.count(), search.max_passes):
-        work = branches.join(_next_moves(moves, search.moves_per_task), "problem")
-        tasks = max(min(open_branches, shuffle_partitions(work.sparkSession)), 1)
-        spread = work.repartition(tasks, "problem", "states")
-        searched = materialize(spread.mapInArrow(advance, layout), "branches")
-
-        found = best.unionByName(searched.select("problem", "best"))
-        best = found.groupBy("problem").agg(F.max("best").alias("best"))
-        alive = searched.where("size(states) > 0")
-        if (open_branches := alive.count()) == 0:
-            return best, moves.limit(0)
-        best = materialize(best, "best")
-        branches = alive.drop("best").join(best, "problem")
-        moves = materialize(_moves_left(moves, branches), "moves")
-    return best, moves
-
-
-def _next_moves(moves: DataFrame, count: int) -> DataFrame:
-    upcoming = top_per_group(moves, ["problem"], ["turn"], count, "_rank")
-    in_turn = F.sort_array(F.collect_list(F.struct("turn", "cents", "gain", "span")))
-    return upcoming.groupBy("problem").agg(in_turn.alias("moves"))
-
-
-def _moves_left(moves: DataFrame, branches: DataFrame) -> DataFrame:
-    """The moves that some branch has yet to try, unless they are settled or outclassed by now."""
-    fronts = branches.groupBy("problem").agg(
-        F.expr("min(turn) AS reached"), F.expr("min(rate * slack - margin - best.gain) AS lead")
-    )
-    with_fronts = join_lookup(moves, materialize(fronts, "fronts"), ["problem"], spread_by=["span"])
-    most = F.coalesce(F.try_divide("lead", "reached.loss"), F.lit(float("inf")))
-    return (
-        with_fronts.where("turn > reached AND turn.loss < lead")
-        .select(*moves.columns, most.alias("most"))
-        .sortWithinPartitions("problem", "cents", F.desc("gain"), "turn")
-        .mapInArrow(drop_outclassed_moves, moves.schema)
-    )
-
-
-def _apply_flips(ranked: DataFrame, best: DataFrame) -> DataFrame:
-    flipped = best.selectExpr("problem", "explode(best.flips) AS span").selectExpr(
+def _apply_flips(ranked: DataFrame, flips: DataFrame) -> DataFrame:
+    flipped = flips.selectExpr(
         "problem", "explode(sequence(span[0], span[1])) AS position", "true AS flipped"
     )
     decided = ranked.join(flipped, ["problem", "position"], "left")
@@ -267,9 +227,7 @@ def _apply_flips(ranked: DataFrame, best: DataFrame) -> DataFrame:
     return decided.where(is_chosen).select("problem", "item", "price", "gain")
 
 
-def _summarize(
-    eligible: DataFrame, greedy: DataFrame, chosen: DataFrame, untried: DataFrame, search: Search
-) -> DataFrame:
+def _summarize(eligible: DataFrame, greedy: DataFrame, chosen: DataFrame, status: str) -> DataFrame:
     sizes = eligible.groupBy("problem").agg(
         F.expr("count(*) AS eligible"), F.expr("count_if(price <= funds) AS affordable")
     )
@@ -278,16 +236,15 @@ def _summarize(
         F.count("*").alias("units"),
         (total_cents(F.col("price")) / 100).cast("double").alias("spend"),
     )
-    unproven = untried.select("problem", F.lit(FEASIBLE).alias("status")).distinct()
-    proven = OPTIMAL if search.tolerance <= EXACT else WITHIN_TOLERANCE
     return (
         sizes.join(greedy, "problem", "left")
-        .join(unproven, "problem", "left")
         .join(totals, "problem", "left")
-        .fillna({"status": proven, "best_total": 0, "units": 0, "spend": 0})
+        .fillna({"best_total": 0, "units": 0, "spend": 0})
+        .withColumn("status", F.lit(status))
         .select(
             *("problem.*", "status", "eligible", "affordable", "best_total"),
             F.expr("greatest(greedy_total + rate * slack, best_total) AS upper_bound"),
-            *("units", "spend"),
+            "units",
+            (F.col("spend") * _coin(F.col("problem.budget"))).alias("spend"),
         )
     )

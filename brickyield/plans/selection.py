@@ -12,8 +12,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyield.functions.numbers import capped, cents, total_cents
-from brickyield.operators.knapsack import Search, best_subset
+from brickyield.functions.numbers import capped, cents, outsize_part, total_cents
+from brickyield.operators.budget_search import Search
+from brickyield.operators.knapsack import best_subset
 from brickyield.operators.locations import first_addresses, locate
 from brickyield.operators.ordering import top_per_group
 from brickyield.operators.returns import is_worth_buying, profit_columns
@@ -47,21 +48,14 @@ def profit_per_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def select_within_budget(
-    spark: SparkSession,
-    inputs: Inputs,
-    output_dir: str | None = None,
-    *,
-    budget: float = BUDGET,
-    max_passes: int | None = None,
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, budget: float = BUDGET
 ) -> DataFrame:
     """Flag the candidates with the highest total profit per day that the budget can buy.
 
-    Publishes the ``summary`` with the best total and its status, which is ``optimal`` unless
-    ``max_passes`` ended the search before the proof.
+    Publishes the ``summary`` with the best total and its status.
     """
     candidates = _stored_candidates(MarketData(spark, inputs))
-    eligible = candidates.where(is_worth_buying())
-    selection = best_subset(eligible, budget, search=Search(max_passes=max_passes))
+    selection = best_subset(candidates.where(is_worth_buying()), budget)
     with OutputFolder(spark, output_dir).publish() as version:
         version.report("summary", selection.summary_of([budget]))
     return selection.flag(candidates)
@@ -82,8 +76,11 @@ def select_within_budget_approx(
     """
     candidates = _stored_candidates(MarketData(spark, inputs))
     eligible = candidates.where(is_worth_buying())
-    (all_cents,) = eligible.agg(total_cents(cents("cost"))).first()
+    cost = F.col("cost")
+    all_cents, outsize = eligible.agg(total_cents(cents(cost)), F.sum(outsize_part(cost))).first()
     budget = Decimal(int(all_cents or 0) * budget_percent // 100) / 100
+    if outsize:
+        budget = float(budget) + outsize / 100 * budget_percent
     selection = best_subset(eligible, budget, search=Search(tolerance))
     with OutputFolder(spark, output_dir).publish() as version:
         version.report("summary", selection.summary_of([budget]))

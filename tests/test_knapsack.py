@@ -1,13 +1,18 @@
 """The budget selection against exhaustive search."""
 
+import itertools
 import random
 
 import pytest
 
-from brickyield.operators.knapsack import Search, best_subset
+from brickyield.operators import budget_search
+from brickyield.operators.budget_search import Search
+from brickyield.operators.choices import best_versions
+from brickyield.operators.knapsack import best_subset
 from brickyield.plans import selection
 from brickyield.session import small_table
 from brickyield.sources.outputs import OutputFolder
+from brickyield.sources.tables import read_table
 from tests.brute_force import best_total
 from tests.support import rows_of, run_sql, stated, write_tables
 
@@ -50,6 +55,16 @@ def check_problems(spark, problems, budget, search):
         assert summary.spend == pytest.approx(picks.cost.sum())
 
 
+@pytest.fixture
+def later_passes(monkeypatch):
+    """Gains an entry for each pass of a search after its first."""
+    passes, moves_left = [], budget_search._moves_left
+    monkeypatch.setattr(
+        budget_search, "_moves_left", lambda *given: passes.append(given) or moves_left(*given)
+    )
+    return passes
+
+
 def test_beats_the_greedy_choice(spark):
     items = items_table(spark, [(10.0, 60.0), (20.0, 100.0), (30.0, 120.0)])
     found = best_subset(items, 50)
@@ -87,14 +102,15 @@ def test_a_third_of_the_items_are_copies(spark, copy):
     check_problems(spark, {0: items + [copy] * 500}, 1000, Search())
 
 
-def test_a_crowd_of_cheap_fillers_needs_few_passes(spark):
+def test_a_crowd_of_cheap_fillers_needs_few_passes(spark, later_passes):
     draw = random.Random(5)
     bargains = [(3000.0, 9000.0), (3000.0, 8900.0), (3000.0, 8800.0)]
     problems = {
         0: bargains + [(100.0, draw.uniform(1, 20)) for _ in range(9000)],
         1: bargains + [(round(draw.uniform(90, 200), 2), draw.uniform(1, 20)) for _ in range(9000)],
     }
-    check_problems(spark, problems, 6550, Search(max_passes=3))
+    check_problems(spark, problems, 6550, Search())
+    assert len(later_passes) <= 2
 
 
 def test_equal_densities_fill_a_large_budget_to_the_cent(spark):
@@ -105,10 +121,64 @@ def test_equal_densities_fill_a_large_budget_to_the_cent(spark):
     assert 1.5e8 - 0.15 <= summary.spend <= 1.5e8
 
 
-def test_a_search_that_is_cut_short_is_not_called_optimal(spark):
-    items = items_table(spark, [(10.0, 60.0), (20.0, 100.0), (30.0, 120.0)])
-    summary = best_subset(items, 50, search=Search(moves_per_task=1, max_passes=1)).summary.first()
-    assert (summary.status, summary.best_total, summary.upper_bound) == ("feasible", 160.0, 240.0)
+@pytest.mark.parametrize("bonus", [0, 20_000, -20_000])
+def test_flat_markups_are_proven_without_further_passes(spark, medium_market, later_passes, bonus):
+    targets = read_table(spark, medium_market, "targets")
+    appraisals = targets.selectExpr(
+        "unit_id", f"value * 1.1 + {bonus} AS point_estimate", "30D AS estimated_days"
+    )
+    inputs = {"targets": targets, "appraisals": appraisals}
+    summary = selection.selection_summary(spark, inputs).first()
+    assert (summary.status, later_passes) == ("optimal", [])
+    assert 1.5e8 - 0.2 <= summary.spend <= 1.5e8
+
+
+@pytest.mark.parametrize(
+    ("digits", "bonus", "budget"), [(2, 60, 1.5e8), (2, -60, 1.5e8), (-3, 0, 150_000_777.77)]
+)
+def test_linear_gains_reach_the_bound_of_their_best_count(spark, digits, bonus, budget):
+    draw = random.Random(4)
+    costs = sorted((round(draw.uniform(1e5, 3e6), digits) for _ in range(5000)), reverse=bonus < 0)
+    count = sum(spent <= budget for spent in itertools.accumulate(costs)) + (bonus < 0)
+    found = best_subset(items_table(spark, [(c, c / 300 + bonus) for c in costs]), budget)
+    summary = found.summary.first()
+    assert summary.spend <= budget
+    assert summary.best_total == pytest.approx(1.5e8 / 300 + bonus * count, rel=1e-9)
+
+
+def test_outsize_costs_count_towards_a_budget_and_can_be_bought(spark, tmp_path):
+    costs = [5.0, 7.0, *[1e19] * 15]
+    inputs = write_tables(
+        tmp_path,
+        targets=[{"unit_id": n, "value": cost} for n, cost in enumerate(costs)],
+        appraisals=[
+            {"unit_id": n, "point_estimate": cost * (20 - n), "estimated_days": 1.0}
+            for n, cost in enumerate(costs)
+        ],
+    )
+    flagged = selection.select_within_budget_approx(spark, inputs)
+    assert rows_of(flagged.where("selected = 1 AND cost > 10"), "unit_id") == [(2,)]
+
+
+@pytest.mark.parametrize(("seed", "search"), [(0, Search()), (1, Search()), (2, Search(1e-10, 40, 60))])
+def test_at_most_one_version_of_each_unit(spark, seed, search):
+    draw = random.Random(seed)
+    units = [[(0, 1.0), (4, 5.0), (4, 5.0), (8, 9.0)], [(900, 1e4), (3, -1.0)]]
+    for _ in range(40):
+        costs = [draw.randint(5, 60) for _ in range(draw.randint(1, 4))]
+        units.append([(cost, cost * draw.uniform(1 - 0.5 / 5**seed, 1.01)) for cost in costs])
+    units += [units[5]] * 20
+    totals = [0.0] * 302
+    for versions in units:
+        totals = [
+            max([totals[room], *(totals[room - c] + gain for c, gain in versions if c <= room)])
+            for room in range(302)
+        ]
+    rows = [(v, n, *version) for n, unit in enumerate(units) for v, version in enumerate(unit)]
+    table = small_table(spark, rows, f"grade int, {ITEMS}")
+    chosen = best_versions(table, 301, version="grade", search=search).chosen.toPandas()
+    assert chosen.unit_id.is_unique and chosen.cost.sum() <= 301
+    assert chosen.profit_per_day.sum() == pytest.approx(totals[-1], rel=1e-9)
 
 
 def test_a_tolerance_is_kept_even_where_greedy_is_poor(spark):
