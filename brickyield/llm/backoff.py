@@ -33,7 +33,9 @@ from brickyield.sources.scratch import materialize
 
 KEY_BITS_IN_PARTITION = 48
 _BLOCK = "doc_ids array<long>, words long, lengths binary, vocabulary binary, codes binary"
-_CELL = "n int, partition int, block long, counted boolean, scored boolean, keys binary, counts binary"
+_CELL = """
+    n int, partition int, block long, counted boolean, scored boolean, keys binary, counts binary
+"""
 _JOINED = "block long, n int, partition int, counts binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
 
@@ -52,7 +54,7 @@ def score_documents(
     Without a corpus, each row is scored by the counts of all the other rows, its copies included.
     Words are runs of letters and digits in lower case. A word scores its share among what follows
     the ``order - 1`` words before it, or as many as there are. Where that is 0, it scores
-    ``backoff`` times its score after one word less. An unseen word counts as seen ``backoff`` times.
+    ``backoff`` times its score after one word less. An unseen word gets the count ``backoff``.
 
     Returns per row only ``doc_id``, ``n_words``, ``n_backed_off``, ``n_unseen``, ``log10_score``
     and ``perplexity``. A text without words has zeros and a null perplexity.
@@ -185,7 +187,8 @@ def _join_to_counts(cells: pa.Table) -> pa.Table:
     is_scored = cells["scored"].to_numpy()
     spans = [span for span, wanted in zip(pairwise(offsets), is_scored, strict=True) if wanted]
     found = pa.array([_pack(table[entries[start:end]]) for start, end in spans], pa.binary())
-    return cells.select(["block", "n", "partition"]).filter(is_scored).append_column("counts", found)
+    asking = cells.select(["block", "n", "partition"]).filter(is_scored)
+    return asking.append_column("counts", found)
 
 
 def _multiplicities(values: np.ndarray) -> np.ndarray:

@@ -72,7 +72,7 @@ class Codec:
         unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         unspell = dict(enumerate(unprintable, 256))
         spelled = {text.translate(unspell).encode("latin-1"): n for text, n in vocabulary.items()}
-        self._specials = {added["content"].encode(): added["id"] for added in parsed["added_tokens"]}
+        self._specials = {each["content"].encode(): each["id"] for each in parsed["added_tokens"]}
         self._cutter = WordCutter(self._specials)
 
         by_id = {token: piece for piece, token in (*spelled.items(), *self._specials.items())}
@@ -100,7 +100,8 @@ class Codec:
         order = pc.sort_indices(words.dictionary).to_numpy()
         encodings = self._walk(trie_branches(words.dictionary.take(order).to_numpy(False)))
         per_word = encodings.take(np.argsort(order)).take(words.indices)
-        return as_lists(per_word.values, per_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+        first_words = np.searchsorted(cuts, offsets)
+        return as_lists(per_word.values, per_word.offsets.to_numpy()[first_words])
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list of token ids."""

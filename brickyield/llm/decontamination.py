@@ -79,13 +79,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     fillings = F.filter(
         F.arrays_zip("kinds", "item_values", "values"), lambda slot: slot["kinds"].isNotNull()
     )
-    matches = hits.groupBy(
-        "digest", "item_id", "item", "item_words", "width", (F.col("position") - place).alias("shift")
-    ).agg(
+    shift, is_verbatim = F.col("position") - place, F.col("values") == F.col("item_values")
+    matches = hits.groupBy("digest", "item_id", "item", "item_words", "width", shift).agg(
         F.min("position").alias("first_word"),
         F.max(F.col("position") + F.col("width") - 1).alias("last_word"),
         _words_covered(place).alias("matched_words"),
-        _words_covered(F.when(F.col("values") == F.col("item_values"), place)).alias("verbatim_words"),
+        _words_covered(F.when(is_verbatim, place)).alias("verbatim_words"),
         F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"),
     )
     is_leak = (F.col("verbatim_words") >= needed) | (
@@ -137,7 +136,7 @@ def _template(with_names: Column) -> Column:
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """One row for each ``width`` and ``position``, with the window's ``key`` and hashed ``values``."""
+    """One row per ``width`` and ``position``, with the window's ``key`` and hashed ``values``."""
     position, width = F.col("position"), F.col("width")
     last = F.size("words") - width
     keys = [

@@ -64,7 +64,8 @@ def join_by_text(
 ) -> DataFrame:
     """Join documents to a lookup keyed by ``digest``. A text with very many copies is salted."""
     digest = unused_name("_digest", docs, lookup)
-    keyed, lookup = docs.withColumn(digest, text_digest()), lookup.withColumnRenamed("digest", digest)
+    keyed = docs.withColumn(digest, text_digest())
+    lookup = lookup.withColumnRenamed("digest", digest)
     if how in ("inner", "left"):
         keyed = keyed.drop(*lookup.drop(digest).columns)
     joined = join_lookup(keyed, lookup, [digest], how, spread_by=["doc_id"], weight=weight)

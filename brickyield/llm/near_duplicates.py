@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """Keep exactly one row of each group, one with the lowest id. Repeated rows are kept once."""
     key, leader = unused_name("_key", docs), unused_name("_leader", docs)
     leading = _text_groups(docs, likeness).where("is_leader")
-    leaders = leading.select(F.struct("digest", F.col("component_id").alias("doc_id")).alias(leader))
+    leaders = leading.selectExpr(f"struct(digest, component_id AS doc_id) AS {leader}")
     keyed = docs.withColumn(key, F.struct(text_digest().alias("digest"), "doc_id"))
     judged = keyed.dropDuplicates([key]).join(leaders, F.col(key) == F.col(leader), "left")
     has_words = whole_text().rlike(r"\S")
@@ -215,7 +215,7 @@ def _without_loners(crowds: DataFrame, texts: DataFrame, likeness: Likeness) ->
 
 
 def _confirmed_links(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Edges that connect whatever the probes link to. A tile is a block of probes and one of all."""
+    """Edges that connect all that the probes link to. A tile has a block of probes and of nodes."""
     own_block = F.pmod(F.xxhash64("node"), "blocks")
     own_probe_block = F.when(F.col("is_probe"), F.pmod(F.xxhash64("node"), "probe_blocks"))
     blocks, probe_blocks = F.col("blocks"), F.col("probe_blocks")

@@ -46,7 +46,8 @@ class WordCutter:
         is_start[gap_ends] = True
 
         for quote in np.flatnonzero((data == ord("'")) & is_start[:-1]).tolist():
-            if (found := _CONTRACTION.match(data, quote)) and not any(is_edge[quote + 1 : found.end()]):
+            found = _CONTRACTION.match(data, quote)
+            if found and not is_edge[quote + 1 : found.end()].any():
                 is_start[quote + 1], is_start[found.end()] = False, True
         for start, end in specials:
             is_start[start + 1 : end] = False

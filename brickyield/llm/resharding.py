@@ -174,7 +174,7 @@ def _place_rows(
     layout = "home int, block long, rows long, shares array<struct<shard int, below double>>"
     blocks = materialize(blocks.applyInArrow(fill, layout), "blocks")
     for lookup, keys in ((groups.drop("bytes"), ["group"]), (blocks, ["home", "block"])):
-        rows = join_lookup(rows, lookup, keys, spread_by=["file", "row"], weight="rows").drop("rows")
+        rows = join_lookup(rows.drop("rows"), lookup, keys, spread_by=["old", "row"], weight="rows")
     draw = F.pmod(F.xxhash64("row", "old"), 2**32) / 2**32
     shard = F.filter("shares", lambda share: draw < share["below"])[0]["shard"]
     return rows.select("file", "row", "old", "bytes", shard.alias("shard"))
@@ -183,7 +183,7 @@ def _place_rows(
 def _fill_transfers(blocks: pa.Table, quotas: Mapping[int, int], tolerance: float) -> pa.Table:
     """Give the blocks of one old shard, largest first, to the transfer with the most room left.
 
-    A block's ``shares`` name shards, each for the rows whose draw from 0 to 1 lies ``below`` a mark.
+    A block's ``shares`` name shards, each for the rows whose random draw lies ``below`` a mark.
     """
     blocks = blocks.sort_by([("bytes", "descending"), ("block", "ascending")])
     shards, room, all_shares = list(quotas), np.array(list(quotas.values())), []
@@ -196,5 +196,5 @@ def _fill_transfers(blocks: pa.Table, quotas: Mapping[int, int], tolerance: floa
             room[roomiest], left = room[roomiest] - given, left - given
             shares.append({"shard": shards[roomiest], "below": 1 - left / size})
         all_shares.append(shares)
-    share = pa.struct({"shard": pa.int32(), "below": pa.float64()})
-    return blocks.drop_columns("bytes").append_column("shares", pa.array(all_shares, pa.list_(share)))
+    layout = pa.list_(pa.struct({"shard": pa.int32(), "below": pa.float64()}))
+    return blocks.drop_columns("bytes").append_column("shares", pa.array(all_shares, layout))

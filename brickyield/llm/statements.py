@@ -12,7 +12,7 @@ shingles AS (
     FROM (SELECT *, unnest(range(1, greatest(len(words), 2))) AS place FROM split)
     WHERE len(words) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
@@ -61,7 +61,8 @@ elsewhere AS (
         count(a) OVER (PARTITION BY a, b, c) - count(a) OVER (PARTITION BY a, b, c, doc_id) AS three
     FROM grams),
 scored AS (
-    SELECT doc_id, one = 0 AS unseen, place > 1 AND two = 0 OR place > 2 AND three = 0 AS backed_off,
+    SELECT doc_id, one = 0 AS unseen,
+        (place > 1 AND two = 0) OR (place > 2 AND three = 0) AS backed_off,
         CASE
             WHEN three > 0 THEN three / lag(two) OVER in_text
             WHEN two > 0 THEN pow(0.4, least(place, 3) - 2) * two / lag(one) OVER in_text

@@ -105,7 +105,8 @@ class ChunkEncoder:
         before = np.flatnonzero((np.diff(encoding.word_ids) != 0) & (starts[1:] >= ends[:-1])) + 1
         before = before[starts[before] > starts[before - 1]]
         before = before[_UNSTABLE_PRE_TOKENS:-_UNSTABLE_PRE_TOKENS]
-        before = before[(starts[before] >= self._reach) & (starts[before] < len(text) - self._reach)]
+        from_cuts = np.minimum(starts[before], len(text) - 1 - starts[before])
+        before = before[from_cuts >= self._reach]
         return len(encoding), starts[before], before
 
     def _encode(self, text: str) -> Encoding:
@@ -124,7 +125,7 @@ class ChunkEncoder:
 
 
 def _spliced_counts(texts: DataFrame, definition: Broadcast, size: int, overlap: int) -> DataFrame:
-    """The ``n_tokens`` of each ``digest``. It ends at the latest when a chunk holds a whole text."""
+    """The ``n_tokens`` of each ``digest``. At the latest it ends with one chunk for each text."""
     settled = []
     while True:
         chunks = texts.mapInArrow(partial(_cut_chunks, size, overlap), _CHUNK).distinct()

@@ -48,7 +48,9 @@ class ApproximationFile:
     pages: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, *, bits: int = 6, page_rows: int = 4_096) -> ApproximationFile:
+    def build(
+        cls, vectors: DataFrame, *, bits: int = 6, page_rows: int = 4_096
+    ) -> ApproximationFile:
         """Index every row, with ``2 ** bits`` cells per dimension. Nothing is shuffled."""
         if not 1 <= bits <= 7:
             raise ValueError("A cell number has from 1 to 7 bits")
@@ -71,7 +73,8 @@ class ApproximationFile:
         shelves = max(math.ceil(page_count / shelf_pages), busy_tasks, 1)
 
         def tiled(rows: DataFrame, block: Column, shelf: Column):
-            return rows.withColumn("block", block).withColumn("shelf", shelf).groupBy("block", "shelf")
+            placed = rows.withColumn("block", block).withColumn("shelf", shelf)
+            return placed.groupBy("block", "shelf")
 
         hits = (
             tiled(asked, F.pmod(F.xxhash64("query"), blocks), _each_of(shelves))
@@ -121,7 +124,7 @@ class Page:
     def refine(
         self, query: np.ndarray, rows: np.ndarray, upper: np.ndarray, best: np.ndarray, k: int
     ) -> np.ndarray:
-        """Improve ``best``, a row of ids over a row of scores, by reading ``rows`` in bound order."""
+        """Improve ``best``, a row of ids over one of scores, by reading rows in bound order."""
         rows, step = rows[np.argsort(-upper[rows])], k
         while len(rows) and (best.shape[1] < k or upper[rows[0]] >= best[1, -1]):
             read, rows, step = rows[:step], rows[step:], 2 * step

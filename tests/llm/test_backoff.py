@@ -36,7 +36,8 @@ def plain_score(text, corpus, order):
 
 def test_a_hand_worked_sentence(spark):
     corpus = documents(spark, ["a b c", "a b d", "x c d"])
-    ((_, *counts, score, perplexity),) = rows_of(score_documents(documents(spark, ["A b, c d e"]), corpus))
+    scores = score_documents(documents(spark, ["A b, c d e"]), corpus)
+    ((_, *counts, score, perplexity),) = rows_of(scores)
     expected = (2 / 9) * (2 / 2) * (1 / 2) * (0.4 * 1 / 2) * (0.4**2 * 0.4 / 9)
     assert counts == [5, 2, 1]
     assert (score, perplexity) == pytest.approx((math.log10(expected), expected ** (-1 / 5)))

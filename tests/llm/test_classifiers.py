@@ -106,7 +106,8 @@ def test_quality_is_cut_at_a_quantile_of_all_documents(spark):
 
 def test_identity_terms_are_swapped_as_whole_words():
     terms, texts = [("some", "tall", "short")], pa.array(["Tall folk, stall", "none"])
-    assert swap_identity_terms(texts, terms, neutral=True).to_pylist() == ["some folk, stall", "none"]
+    neutral = swap_identity_terms(texts, terms, neutral=True)
+    assert neutral.to_pylist() == ["some folk, stall", "none"]
     assert swap_identity_terms(texts, terms)[0].as_py() in ("short folk, stall", "some folk, stall")
 
 
@@ -118,7 +119,7 @@ def test_counterfactuals_remove_false_alarms_on_neutral_mentions(spark):
         group = draw.choice(["deaf", "elderly"]) if n % 2 or n % 50 == 0 else "some"
         texts.append(f"{prose(n, 8)} {group} folk are {draw.choice(insults) if n % 2 else 'here'}")
     labels = spark.range(600).selectExpr("id AS doc_id", "id % 2 AS toxic")
-    probes = ["Deaf folk are welcome.", "Elderly folk are welcome.", "What idiots, they are idiots!"]
+    probes = ["Deaf folk are welcome.", "Elderly folk are welcome.", "They are idiots!"]
 
     def scores(weight):
         model = ToxicityModel.fit(documents(spark, texts), labels, counterfactual_weight=weight)
@@ -131,7 +132,8 @@ def test_counterfactuals_remove_false_alarms_on_neutral_mentions(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "least"), [(queries.toxicity, "toxic", 0.8), (queries.quality, "quality", 0.97)]
+    ("query", "column", "least"),
+    [(queries.toxicity, "toxic", 0.8), (queries.quality, "quality", 0.97)],
 )
 def test_held_out_recall_of_both_classes(spark, data_root, query, column, least):
     folder = str(data_root / "sf0.1")
@@ -154,6 +156,6 @@ def test_held_out_labels_change_no_score(spark, small_market, tmp_path, query):
     for name, columns in (("labels", ["toxic", "quality"]), ("documents", ["lang", "source"])):
         table = read_corpus_table(spark, small_market, name)
         other = {c: F.lit("xx") if name == "documents" else 1 - F.col(c) for c in columns}
-        changed = table.withColumns({c: F.when(hidden, other[c]).otherwise(F.col(c)) for c in other})
-        changed.write.parquet(str(tmp_path / f"{name}.parquet"))
+        changes = {c: F.when(hidden, other[c]).otherwise(table[c]) for c in other}
+        table.withColumns(changes).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert rows_of(query(spark, str(tmp_path))) == rows_of(before)

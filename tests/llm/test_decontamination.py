@@ -11,7 +11,9 @@ from brickyield.session import small_table
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose
 from tests.support import rows_of
 
-QUESTION = "{} walks {} {} to visit {} and then {} more {} back. How far has {} walked for {} in all?"
+QUESTION = (
+    "{} walks {} {} to visit {} and then {} more {} back. How far has {} walked for {} in all?"
+)
 ITEM = QUESTION.format("Tom", 3, "miles", "Ann", 5, "miles", "Tom", "Ann")
 SHORT_ITEM = "Why do owls hoot at dusk?"
 BENCHMARK = [(1, ITEM), (1, ITEM), (None, SHORT_ITEM), (3, None), (4, ""), (5, "Add 2 and 3")]
@@ -63,7 +65,8 @@ def test_an_empty_benchmark_leaks_nowhere(spark, benchmark):
 
 def test_the_query_flags_the_documents_that_hold_an_item(spark, medium_market):
     items = pq.read_table(f"{medium_market}/benchmark.parquet")["text"].to_pylist()
-    texts = pq.read_table(f"{medium_market}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    docs = pq.read_table(f"{medium_market}/documents.parquet")
+    texts = docs.sort_by("doc_id")["text"].to_pylist()
     expected = [any(item.lower() in text.lower() for item in items) for text in texts]
     assert in_id_order(queries.benchmark_leaks(spark, medium_market), "contaminated") == expected
     assert any(expected)

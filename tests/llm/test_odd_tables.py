@@ -32,7 +32,9 @@ OPERATORS = {
     "lang_pred": lambda docs: LanguageModel.fit(docs, steps=5).identify(docs),
     "token_ids": lambda docs: bpe.round_trip(docs, tokenizer_file(queries.BYTE_TOKENIZER)),
     "n_tokens": lambda docs: count_tokens(docs, tokenizer_file(queries.WORD_TOKENIZER)),
-    "matched_words": lambda docs: flag_leaks(docs, docs.selectExpr("0 item_id", "left(text, 200) text")),
+    "matched_words": lambda docs: flag_leaks(
+        docs, docs.selectExpr("0 AS item_id", "left(text, 200) AS text")
+    ),
 }
 
 

@@ -13,7 +13,7 @@ from brickyield.llm import queries
 from brickyield.llm.flows import cheapest_transfers
 from brickyield.llm.resharding import Shards, row_size
 from brickyield.sources.outputs import OutputFolder
-from tests.llm.support import ODD_TEXTS
+from tests.llm.support import ODD_TEXTS, documents
 from tests.support import rows_of
 
 
@@ -71,7 +71,8 @@ def test_only_affected_shards_are_rewritten(cluster_like, tmp_path):
     assert sizes_of(new) == pytest.approx([100_000] * 4, abs=200)
     assert rows_of(new.read(), "doc_id", "text") == rows_of(old.read(), "doc_id", "text")
     assert rows_of(new.files.where("shard = 1")) == rows_of(old.files.where("shard = 1"))
-    moves = OutputFolder(cluster_like, str(tmp_path / "new")).read("transfers").where("old != shard")
+    transfers = OutputFolder(cluster_like, str(tmp_path / "new")).read("transfers")
+    moves = transfers.where("old != shard")
     assert moves.agg(F.sum("bytes")).first()[0] == pytest.approx(150_000, abs=200)
 
     fewer = Shards.load(cluster_like, str(tmp_path / "new")).reshard([100_000, 300_000])
@@ -89,7 +90,7 @@ def test_copies_unite_unless_they_would_overfill_a_shard(cluster_like, tmp_path)
 
 
 def test_odd_rows_and_clashing_columns_survive(spark, tmp_path):
-    rows = spark.createDataFrame([(None, text) for text in ODD_TEXTS * 2], "doc_id long, text string")
+    rows = documents(spark, ODD_TEXTS * 2).withColumn("doc_id", F.lit(None).cast("long"))
     extras = {name: F.lit(name) for name in ("shard", "file", "row", "_metadata", "_place", "a.b")}
     rows.withColumns(extras).coalesce(1).write.parquet(str(tmp_path / "old"))
     new = Shards.of_files(spark, str(tmp_path / "old")).reshard(3, unite_copies=True).read()
@@ -111,4 +112,5 @@ def test_the_query_fills_sixteen_even_shards(spark, medium_market):
     sizes = listed.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(16)) and sizes.max() < 1.01 * sizes.min()
     assert listed.groupby("text_crc32").shard.nunique().max() == 1
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in listed.groupby("shard").slot)
+    for _, slots in listed.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))

@@ -62,7 +62,8 @@ def test_bounds_hold_and_spare_most_reads(monkeypatch):
 def test_fixed_point_rounds_down_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.0001], None, [None], [math.nan], [1.0, -math.inf]]
     table = small_table(spark, zip(vectors), "vector array<float>")
-    assert [row[0] for row in table.select(fixed_point("vector")).collect()] == [[512, -1]] + [None] * 4
+    rounded = table.select(fixed_point("vector")).collect()
+    assert [row[0] for row in rounded] == [[512, -1], None, None, None, None]
 
 
 def test_the_query_matches_its_statement(spark, medium_market):
