@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``labels`` and
-``benchmark``. All but the last return the rows that they keep, with their columns unchanged. Every
-stage accepts null cells, repeated rows, further columns and an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``labels``
+and ``benchmark``. All but the last return the rows that they keep, with their columns unchanged.
+Every stage accepts null cells, repeated rows, further columns and an empty table.
 """
 
 from __future__ import annotations
