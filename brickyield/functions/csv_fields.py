@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 MISSING_MARKS = ("", "NaN", "NA")
 
 # The quantifiers are possessive, so matching takes linear time on lines of any length.
-_FIELD_AND_COMMA = r'\G((?:"[^"]*+"|[^",]++)*+),'
+_FIELD_AND_COMMA = r'\G( *+(?:"[^"]*+")++(?!")[^,]*+|(?! *+")[^,]*+),'
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
 def split_fields(line: Column | str) -> Column:
-    """The line's fields, each still in its quotes; null if a quote stays open."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    """The line's fields, each still in its quotes; null if a quote stays open.
+
+    Only a quote at the start of a field, after any spaces, opens quoting. Elsewhere it is text.
+    """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(quotes % 2 == 0, fields)
+    is_whole = F.octet_length(F.array_join(fields, ",")) == F.octet_length(line)
+    return F.when(is_whole, fields)
 
 
 def unquote(field: Column) -> Column:

@@ -11,16 +11,18 @@ REPLY_SCHEMA = """
     geometry struct<location: struct<lat: double, lng: double>>
 """
 NEIGHBORHOOD_TYPE = "sublocality"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_complete_json(text: Column | str) -> Column:
-    """Whether the text is one strictly valid JSON value with nothing after it.
+    """Whether the text is one strictly valid JSON object with nothing after it. Keys may repeat.
 
-    Spark's readers stop at the end of the first value. Inside a wrapper, they reach the closing
-    mark only if the text ends there too.
+    Spark's readers stop at the end of the first value. So the text is put into a list, followed by
+    a seal, which is its digest and therefore cannot come from the text itself.
     """
-    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"closed":true}'))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$.closed", "boolean").isNotNull()
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    return F.get(F.from_json(sealed, "array<struct<seal: string>>", _STRICT), 1)["seal"] == seal
 
 
 def parse_reply(text: Column | str) -> Column:

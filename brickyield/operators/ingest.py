@@ -6,7 +6,7 @@ Lines are parsed independently of each other, so one very long file spreads over
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from brickyield.functions.csv_fields import (
     to_whole_number,
     unquote,
 )
-from brickyield.functions.geo import valid_coordinates
+from brickyield.functions.geo import degrees_minutes_seconds, valid_coordinates
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.ordering import number_rows
 from brickyield.sources.schemas import ADVERT, SCHEMAS
@@ -29,15 +29,15 @@ from brickyield.sources.scratch import materialize
 OK = "ok"
 LINE_DETAILS = ("file_name", "line_no", "line")
 
-# The fields of an address file, in the order in which they are delivered.
-ADDRESS_FIELDS = (
-    "index",
-    "address",
-    "geocoded_neighborhood",
-    "point_location",
-    "longitude",
-    "latitude",
-)
+# The fields of an address file, in the order in which they are delivered, with their header names.
+ADDRESS_FIELDS = {
+    "index": "",
+    "address": "endereço",
+    "geocoded_neighborhood": "new_bairro",
+    "point_location": "point_location",
+    "longitude": "longitude",
+    "latitude": "latitude",
+}
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -54,24 +54,26 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """Type the lines of listing and target files, binding fields by each file's own header.
 
     ``status`` is ``bad_shape`` for an open quote or the wrong number of fields, ``bad_number``
-    for a field that is neither missing nor a number of its column's type, and otherwise ``ok``.
-    Ranges are not checked. ``source`` is the file name up to its first underscore.
+    for a named field that is neither missing nor a number of its column's type, and otherwise
+    ``ok``. Ranges are not checked. ``source`` is the file name up to its first underscore.
     """
-    headed = join_lookup(
-        _records(lines), _header_layouts(lines), ["file_name"], "left", spread_by=["line_id"]
-    )
-    texts = headed.withColumn("texts", F.transform("places", lambda at: F.get("fields", at)))
+    texts = _texts_by_header(lines, [[name] for name in ADVERT.names])
     bare = texts.withColumn("texts", F.transform("texts", _bare))
     numbers = bare.withColumn("numbers", F.transform("texts", to_number))
 
-    columns, unreadable = {}, []
+    def is_unreadable(text: Column, number: Column) -> Column:
+        return number.isNull() & ~text.isin(*MISSING_MARKS)
+
+    columns = {}
+    unreadable = [F.array_contains(F.zip_with("texts", "numbers", is_unreadable), True)]
     for place, field in enumerate(ADVERT):
-        text, number = F.get("texts", place), F.get("numbers", place)
-        columns[field.name] = to_whole_number(number) if field.dataType == IntegerType() else number
-        unreadable.append(F.isnull(field.name) & ~text.isin(*MISSING_MARKS))
+        columns[field.name] = number = F.get("numbers", place)
+        if field.dataType == IntegerType():
+            columns[field.name] = to_whole_number(number)
+            unreadable.append(is_unreadable(F.get("texts", place), F.col(field.name)))
     typed = numbers.withColumns(columns)
     status = (
-        F.when(_lacks_width(F.col("width")), "bad_shape")
+        F.when(_lacks_width(), "bad_shape")
         .when(reduce(operator.or_, unreadable), "bad_number")
         .otherwise(OK)
     )
@@ -79,21 +81,27 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     return _blank_bad_lines(typed, {"source": source, "status": status}, ADVERT.names)
 
 
-def parse_address_lines(lines: DataFrame) -> DataFrame:
+def parse_address_lines(lines: DataFrame, by_header: bool = False) -> DataFrame:
     """Type the lines of address files. Text is kept as written; an empty field is null.
 
+    Fields stand in the delivered order, or ``by_header`` wherever each file names them.
     ``status`` is ``bad_shape`` for an open quote or the wrong number of fields,
     ``bad_coordinates`` unless both are numbers on the globe, and otherwise ``ok``.
     """
-    texts = _records(lines).withColumns(
+    in_order = {"texts": F.col("fields"), "width": F.lit(len(ADDRESS_FIELDS))}
+    if by_header:
+        records = _texts_by_header(lines, list(ADDRESS_FIELDS.items()))
+    else:
+        records = _records(lines).withColumns(in_order)
+    texts = records.withColumns(
         {
-            name: F.nullif(unquote(F.get("fields", place)), F.lit(""))
+            name: F.nullif(unquote(F.get("texts", place)), F.lit(""))
             for place, name in enumerate(ADDRESS_FIELDS)
         }
     )
     typed = texts.withColumns({name: to_number(F.col(name)) for name in ("latitude", "longitude")})
     status = (
-        F.when(_lacks_width(F.lit(len(ADDRESS_FIELDS))), "bad_shape")
+        F.when(_lacks_width(), "bad_shape")
         .when(~valid_coordinates(), "bad_coordinates")
         .otherwise(OK)
     )
@@ -101,6 +109,16 @@ def parse_address_lines(lines: DataFrame) -> DataFrame:
     return _blank_bad_lines(typed, {"status": status}, data)
 
 
+def as_address_file(places: DataFrame) -> DataFrame:
+    """Places in the layout of a delivered address file, where line breaks must become spaces."""
+    fields = {
+        "index": F.monotonically_increasing_id(),
+        "point_location": degrees_minutes_seconds(F.col("latitude"), F.col("longitude")),
+        **{name: F.translate(name, "\r\n", "  ") for name in ("address", "geocoded_neighborhood")},
+    }
+    return places.withColumns(fields).select(*ADDRESS_FIELDS).toDF(*ADDRESS_FIELDS.values())
+
+
 def good_rows(parsed: DataFrame, table: str) -> DataFrame:
     """The good lines in the layout of an input table, with the line's id as the row's."""
     key, *data = SCHEMAS[table].names
@@ -118,22 +136,30 @@ def _records(lines: DataFrame) -> DataFrame:
     return below_header.withColumn("fields", split_fields("line"))
 
 
-def _header_layouts(lines: DataFrame) -> DataFrame:
-    """Per file, its number of fields and the place of each known column; -1 if it is absent."""
+def _texts_by_header(lines: DataFrame, columns: Sequence[Sequence[str]]) -> DataFrame:
+    """The records with the ``width`` of their header, and their named fields as ``texts``.
+
+    These begin with the ``columns``, each given by its possible names and null if it is absent.
+    """
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name")
     fields = split_fields(F.min_by("line", "line_id"))
     names = headers.agg(F.transform(fields, _bare).alias("names"))
-    places = F.array(*(F.array_position("names", name) - 1 for name in ADVERT.names))
+    positions = (F.array(*(F.array_position("names", name) for name in each)) for each in columns)
+    known = F.array(*(F.array_max(found) - 1 for found in positions))
+    named = F.array_compact(F.transform("names", lambda name, place: F.when(name != "", place)))
+    places = F.concat(known, F.array_except(named, known))
     layouts = names.withColumns({"width": F.array_size("names"), "places": places}).drop("names")
-    return materialize(layouts, "headers")
+    layouts = materialize(layouts, "headers")
+    headed = join_lookup(_records(lines), layouts, ["file_name"], "left", spread_by=["line_id"])
+    return headed.withColumn("texts", F.transform("places", lambda at: F.get("fields", at)))
 
 
 def _bare(field: Column) -> Column:
     return F.trim(unquote(F.trim(field)))
 
 
-def _lacks_width(width: Column) -> Column:
-    return F.coalesce(F.array_size("fields") != width, F.lit(True))
+def _lacks_width() -> Column:
+    return F.coalesce(F.array_size("fields") != F.col("width"), F.lit(True))
 
 
 def _blank_bad_lines(typed: DataFrame, verdict: Mapping[str, Column], data: list[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from brickyield.operators.locations import unscorable_targets
 from brickyield.plans.market_data import MarketData
 from brickyield.settings import COORDINATES, PRICE_CAPS, TIME_CAPS, Caps
 from brickyield.sources.csv_files import read_text_lines
-from brickyield.sources.outputs import OutputFolder
+from brickyield.sources.outputs import ADDED, OutputFolder
 from brickyield.sources.schemas import ADVERT
 from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, read_table
@@ -65,7 +66,7 @@ def _load_new_files(
     output = OutputFolder(lines.sparkSession, output_dir)
     loaded = output.read_appended("files", "file_name string")
     fresh = join_lookup(lines, loaded, ["file_name"], "left_anti", spread_by=["line_id"])
-    with output.publish() as version:
+    with output.publish(ADDED) as version:
         parsed = version.write("lines", parse(fresh))
         version.write_all(
             {
@@ -94,7 +95,7 @@ def import_csv_files(
     deliveries = {
         "listings": (listings, ingest.parse_listing_lines),
         "targets": (targets, ingest.parse_listing_lines),
-        "addresses": (addresses, ingest.parse_address_lines),
+        "addresses": (addresses, partial(ingest.parse_address_lines, by_header=True)),
     }
     rejected = {}
     with OutputFolder(spark, output_dir).publish() as version:

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The streams remember every id that they have seen, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Where all partitions of a lookup prove this small, joins hash it and skip the sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job runs more distinct stages than the default cache of generated code holds.

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from collections.abc import Mapping
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from brickyield.session import small_table
+from brickyield.sources.tables import MissingColumnsError
 
 _DIALECT = {
     "header": True,
@@ -14,9 +22,9 @@ _DIALECT = {
 }
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+def write_csv(table: DataFrame, path: str, **options: str) -> None:
     """Write a new folder of CSV files, each with a header."""
-    table.write.options(**_DIALECT).csv(path)
+    table.write.options(**_DIALECT, **options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -32,12 +40,46 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path, schema=schema, enforceSchema=False, multiLine=has_text)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of text files, with its ``file_name`` and a ``place`` that sorts it there.
+def read_csv_by_name(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    synonyms: Mapping[str, str] | None = None,
+    defaults: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """The schema's columns from well-formed files that may each have their own order and extras.
+
+    ``synonyms`` maps other header names to those of absent columns, and ``defaults`` fills absent
+    columns. Any other absent column is an error. Files with the same header are read together.
+    """
+    first_parts = read_text_lines(spark, path, "file_path").where("place.file_block_start = 0")
+    headers = first_parts.where("line != ''").groupBy("file_path").agg(F.min_by("line", "place"))
+    files = defaultdict(list)
+    for uri, header in sorted(headers.collect()):
+        files[header].append(unquote(uri))
+
+    defaults, table = defaults or {}, small_table(spark, [], schema)
+    for header, paths in files.items():
+        names = [name.strip() for name in next(csv.reader([header]))]
+        standing_in = {other: name for other, name in (synonyms or {}).items() if name not in names}
+        names = [standing_in.get(name, name) for name in names]
+        if missing := [name for name in schema.names if name not in (*names, *defaults)]:
+            raise MissingColumnsError(f"{paths[0]} lacks {', '.join(missing)}; it has {header}")
+        wanted = {names.index(field.name): field for field in schema if field.name in names}
+        fields = [wanted.get(n) or StructField(f"_{n}", StringType()) for n in range(len(names))]
+        has_text = any(isinstance(field.dataType, StringType) for field in fields)
+        reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=has_text)
+        absent = {name: F.lit(value) for name, value in defaults.items() if name not in names}
+        table = table.union(reader.csv(paths, StructType(fields)).withColumns(absent).to(schema))
+    return table.replace(float("nan"), None)
+
+
+def read_text_lines(spark: SparkSession, path: str, file: str = "file_name") -> DataFrame:
+    """Each ``line`` of text files, with its ``file`` and a ``place`` that sorts it there.
 
     Long files are split between tasks, which is why lines have no numbers yet.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
     return spark.read.text(path).select(
-        "_metadata.file_name", place.alias("place"), F.col("value").alias("line")
+        f"_metadata.{file}", place.alias("place"), F.col("value").alias("line")
     )

@@ -6,8 +6,10 @@ Each run writes a new numbered version and marks it complete last::
     <output_dir>/00000001-<label>-<random>/_COMPLETE
 
 Readers take the newest complete version. A rerun therefore replaces the earlier outputs, a
-stopped run leaves them readable, and nothing that an earlier run wrote is ever deleted. A version
-is laid out like a folder of input tables, so it can serve as one.
+stopped run leaves them readable, and nothing that an earlier run wrote is ever deleted. Such a
+version is laid out like a folder of input tables, so it can serve as one.
+
+A version labelled ``added`` holds only new rows. Its tables are those of all versions together.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from brickyield.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
+ADDED = "added"
 LOGGED_ROWS = 20
 _VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>\w+)-[0-9a-f]{8}")
 
@@ -49,6 +52,11 @@ class Version:
         """The path of one entry of this version."""
         return f"{self.folder.path}/{name}"
 
+    def require(self, *names: str) -> None:
+        """Stop with a message that names the absent entries."""
+        if missing := sorted(set(names) - set(self.folder.names())):
+            raise FileNotFoundError(f"{self.folder.path} lacks {', '.join(missing)}")
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """One Parquet table of this version."""
         reader = self.folder.spark.read if schema is None else self.folder.spark.read.schema(schema)
@@ -72,9 +80,9 @@ class Version:
                 log.info("%s: %s", name, row.asDict())
         return stored
 
-    def write_csv(self, name: str, table: DataFrame) -> None:
+    def write_csv(self, name: str, table: DataFrame, **options: str) -> None:
         """Store a table as CSV with headers."""
-        write_csv(table, self.path(f"{name}.csv"))
+        write_csv(table, self.path(f"{name}.csv"), **options)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """One CSV table of this version."""
@@ -116,12 +124,18 @@ class OutputFolder:
         latest = self.latest()
         return 0 if latest is None else latest.number + 1
 
-    def read(self, name: str) -> DataFrame:
-        """A table of the newest complete version."""
+    def finished(self) -> Version:
+        """The version that readers should use. There must be one."""
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"No run has finished in {self.folder.path}")
-        return latest.read(name)
+        return latest
+
+    def read(self, name: str) -> DataFrame:
+        """A whole table: as the newest version has it, or as all have added to it."""
+        latest = self.finished()
+        table = latest.read(name)
+        return self.read_appended(name, table.schema) if latest.label == ADDED else table
 
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
         """A table to which every version adds rows."""

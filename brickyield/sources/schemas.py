@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -53,4 +54,6 @@ SCHEMAS = {
     "listing_lines": _schema(line_id=_ID, file_name=_TEXT, line_no=_WHOLE, line=_TEXT),
     "address_lines": _schema(line_id=_ID, file_name=_TEXT, line_no=_WHOLE, line=_TEXT),
     "saved_models": _schema(model_name=_TEXT, feature=_TEXT, coefficient=_NUMBER),
+    "listing_history": _schema(unit_id=_ID, advertised_on=DateType(), price_paid=_NUMBER),
+    "renovation_rates": _schema(from_quality=_ID, cost_per_m2=_NUMBER, work_days=_NUMBER),
 }

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.operators.ordering import last_per_key
-from brickyield.session import small_table
-from brickyield.sources.outputs import OutputFolder, Version
+from brickyield.session import SESSION_SETTINGS, STATE_STORE, small_table
+from brickyield.sources.outputs import ADDED, OutputFolder, Version
 from brickyield.sources.scratch import materialize, scratch_scope
 
 WHOLE, CHANGES = "whole", "changes"
+_STARTING = threading.Lock()
 
 
 def catch_up(
@@ -41,13 +44,29 @@ def catch_up(
             f"{checkpoint.path} is missing, so new batches would be taken for published ones"
         )
     writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=checkpoint.path).awaitTermination()
+    with _state_on_disk(output.spark):
+        query = writer.start(checkpointLocation=checkpoint.path)
+    query.awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with their state in RocksDB, unless the session has chosen a store."""
+    with _STARTING:
+        is_unset = spark.conf.get(STATE_STORE, None) is None
+        if is_unset:
+            spark.conf.set(STATE_STORE, SESSION_SETTINGS[STATE_STORE])
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(STATE_STORE)
 
 
 def append_once(output: OutputFolder, name: str, rows: DataFrame, number: int) -> None:
-    """Add a batch to a table that ``OutputFolder.read_appended`` reads, unless it is there."""
+    """Add a batch to a table that ``OutputFolder.read`` reads whole, unless it is there."""
     if number >= output.next_number():
-        with output.publish("batch", number) as version:
+        with output.publish(ADDED, number) as version:
             version.write(name, rows)
 
 

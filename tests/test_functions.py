@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from brickyield.functions import addresses, errors, geo, numbers
+from brickyield.functions import addresses, errors, geo, geocoder, numbers
 from brickyield.operators.returns import profit_columns
 from brickyield.session import small_table
 
@@ -55,6 +55,22 @@ def test_bins_truncate_towards_zero(check):
     check("days double", cases, numbers.week_bin("days"))
 
 
+def test_summable_parts_lose_nothing(check):
+    exact, rest = numbers.summable_parts(F.col("x"))
+    cases = {number: number for number in (0.1, 1 / 3, 4e-13, -1e15, 1e300)}
+    check("x double", cases, exact.cast("double") + rest)
+
+
+def test_json_must_end_where_the_text_ends_and_may_repeat_keys(check):
+    good = '{"address_components": [{"long_name": "A"}], "x": 1, "x": [2], "seal": {}}'
+    tails = [',"x":1', ',"closed":true} junk', "] junk", ',{"seal":"0"}]', f",{good}", good, ","]
+    values = ["NaN", "'a'", "01", '"a\tb"', '"\\q"', "[1,]", "+1", "tru", '{"y" 1}', "1 /* */"]
+    broken = [good + tail for tail in tails] + [good[:-1], "", None]
+    broken += [f'{{"{key}": {value}}}' for value in values for key in ("x", "seal")]
+    cases = {good: True, f" {good}\n": True, **dict.fromkeys(broken, False)}
+    check("text string", cases, geocoder.parse_reply("text").isNotNull())
+
+
 def test_errors_by_sale_status(check):
     actual, predicted, sold = map(F.col, ("actual", "predicted", "sold"))
     cases = {

@@ -100,6 +100,30 @@ def test_listing_fields_at_the_edges(spark):
     assert set(rows_of(parsed, "source", "sold")) == {("targets", None)}
 
 
+def test_every_named_field_must_be_a_number(spark):
+    lines = lines_table(spark, "listings_0.csv", [",value,note", "x,5,abc", "x,5,1.5", "x,5,NA"])
+    assert [row[1] for row in rows_of(parse_listing_lines(lines), "line_no", "status")] == [
+        *("bad_number", "ok", "ok")
+    ]
+
+
+def test_a_quote_in_the_middle_of_a_field_is_text(spark):
+    lines = ["header", '0,Rua 5" A,C,p,1,2', '0,Ed. "Sol, Rua" A,C,p,1,2', '0,"A"",C,p,1,2']
+    parsed = parse_address_lines(lines_table(spark, "addresses_0.csv", lines))
+    assert rows_of(parsed, "line_no", "status", "address") == [
+        *[(2, "ok", 'Rua 5" A'), (3, "bad_shape", None), (4, "bad_shape", None)]
+    ]
+
+
+def test_imported_address_files_bind_by_their_header(spark, tmp_path):
+    files = {"addresses": "latitude,longitude,endereço\n-12,-53,Rua A\n"}
+    for name in ("listings", "targets", "addresses"):
+        (tmp_path / f"{name}.csv").write_text(files.get(name, "value\n1\n"), encoding="utf-8")
+    import_csv_files(spark, str(tmp_path), str(tmp_path / "out"))
+    imported = OutputFolder(spark, str(tmp_path / "out")).read("addresses")
+    assert rows_of(imported.drop("place_id")) == [(-12.0, -53.0, "Rua A", None, None)]
+
+
 def test_address_text_keeps_quotes_backslashes_and_spaces(spark):
     lines = ["header", '0,"Ed. ""Sol"", Rua A\\", Água\t,"",-180,90', '1,"""",,,180.01,0']
     parsed = parse_address_lines(lines_table(spark, "addresses_0.csv", lines))
@@ -123,9 +147,8 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
 
     output = OutputFolder(spark, str(tmp_path / "out"))
     for name, expected in {"listings": [(1, 5.0)], "targets": [(4, 7.0)]}.items():
-        assert rows_of(output.read_appended(name, SCHEMAS[name]), "unit_id", "value") == expected
-    layout = "file_name string, line_no int, line string, reason string"
-    assert rows_of(output.read_appended("quarantine", layout)) == [
+        assert rows_of(output.read(name), "unit_id", "value") == expected
+    assert rows_of(output.read("quarantine").drop("line_id")) == [
         ("listings_0.csv", 3, "five,1", "bad_number")
     ]
 
