@@ -61,7 +61,8 @@ class LinearModel:
         own = [name for name in self.weights if name not in inputs]
         require_columns(rows, own, f"The input of the model for {output}")
         features = {**{name: capped(name, self.caps) for name in own}, **inputs}
-        terms = (features[name] * weight for name, weight in self.weights.items())
+        # In a fixed order, so that a saved and loaded model gives the very same digits.
+        terms = (features[name] * weight for name, weight in sorted(self.weights.items()))
         score = sum(terms, F.lit(self.intercept).cast("double"))
         return rows.withColumn(output, _INVERSE_LINKS[self.link](score))
 

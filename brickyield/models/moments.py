@@ -4,16 +4,18 @@ The sums add up. One pass over the listings therefore serves every model, fold a
 stream can keep them current. Group means are the same for all rows of a neighborhood, so they
 enter only when the neighborhoods' sums are pooled and need not be joined to the listings.
 
-As with any raw sums, a variable whose spread is below a millionth of its size counts as constant;
-shift such a variable towards zero first.
+Raw sums blur a variable whose spread is tiny beside its size. When they show one, the rows are
+summed once more with that variable centred.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+import operator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import combinations_with_replacement
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,13 +29,24 @@ from brickyield.settings import GROUP_MEANS, ModelSpec
 
 # The relative rounding error to expect in a sum of products.
 SUM_PRECISION = 1e-14
+# A variable is centred if its variance is below this share of its mean square.
+NARROW_BELOW = 1e-5
 _ONE = "_one"
 
+Found = TypeVar("Found")
+
+
+def is_training_row(spec: ModelSpec, variables: Sequence[str] | None = None) -> Column:
+    """Whether the model learns from a row, as far as its status and these variables tell."""
+    names = spec.variables if variables is None else variables
+    has_status = F.col("sold") == 1 if spec.sold_only else F.lit(True)
+    has_each = (capped(name, spec.caps).isNotNull() for name in names)
+    return reduce(operator.and_, has_each, has_status)
+
 
 def training_rows(listings: DataFrame, spec: ModelSpec) -> DataFrame:
     """The capped rows that the model learns from: those with its label and all its features."""
-    rows = listings.where(F.col("sold") == 1) if spec.sold_only else listings
-    return apply_caps(rows, spec.caps).dropna(subset=spec.variables)
+    return apply_caps(listings.where(is_training_row(spec)), spec.caps)
 
 
 def sum_products(
@@ -43,14 +56,12 @@ def sum_products(
     terms, sums = {}, []
     for spec in specs:
         own = _own_variables(spec)
-        values = [capped(name, spec.caps) for name in own[1:]]
-        keep = F.col("sold") == 1 if spec.sold_only else F.lit(True)
-        for value in values:
-            keep &= value.isNotNull()
+        values = [capped(name, spec.caps) - spec.origin.get(name, 0.0) for name in own[1:]]
+        keep = is_training_row(spec, own[1:])
         for i, value in enumerate([F.lit(1.0), *values]):
-            terms[f"_{spec.name}_{i}"] = F.when(keep, value).otherwise(0.0)
+            terms[f"_{spec.prefix}_{i}"] = F.when(keep, value).otherwise(0.0)
         sums += [
-            f"sum(_{spec.name}_{i} * _{spec.name}_{j}) AS {spec.name}_{i}_{j}"
+            f"sum(_{spec.prefix}_{i} * _{spec.prefix}_{j}) AS {spec.prefix}_{i}_{j}"
             for i, j in combinations_with_replacement(range(len(own)), 2)
         ]
     return rows.withColumns(terms).groupBy(*by).agg(*extra, *map(F.expr, sums))
@@ -70,7 +81,25 @@ def pool_by(sums: DataFrame, spec: ModelSpec, part: str, parts: int) -> list[Mom
 
 def moments_of(rows: DataFrame, spec: ModelSpec) -> Moments:
     """The moments of the training rows of any table that has the model's columns."""
-    return pool(sum_products(rows, group_features(spec), [spec]), spec)
+
+    def measure(specs: Sequence[ModelSpec]) -> tuple[Moments, list[list[Moments]]]:
+        moments = pool(sum_products(rows, group_features(spec), specs), specs[0])
+        return moments, [[moments]]
+
+    return measure_precisely(measure, [spec])[0]
+
+
+def measure_precisely(
+    measure: Callable[[Sequence[ModelSpec]], tuple[Found, list[list[Moments]]]],
+    specs: Sequence[ModelSpec],
+) -> tuple[Found, list[list[Moments]]]:
+    """Call ``measure``, and again with the narrow variables centred if it shows any.
+
+    It returns whatever else it finds, and for each model the moments of its parts, such as folds.
+    """
+    found, moments = measure(specs)
+    centred = list(map(_centred, moments))
+    return (found, moments) if centred == list(specs) else measure(centred)
 
 
 def group_features(spec: ModelSpec) -> list[str]:
@@ -78,6 +107,15 @@ def group_features(spec: ModelSpec) -> list[str]:
     return [name for name in spec.variables if name in GROUP_MEANS]
 
 
+def _centred(parts: Sequence[Moments]) -> ModelSpec:
+    spec, origin = parts[0].spec, {}
+    for part in (part for part in parts if part.rows):
+        squares, totals = np.diag(part.sums)[1:], part.sums[0, 1:]
+        for place in np.flatnonzero(squares - totals**2 / part.rows < NARROW_BELOW * squares):
+            origin[spec.variables[place]] = float(part.means[place])
+    return replace(spec, origin={**spec.origin, **origin})
+
+
 def _with_group_features(sums: DataFrame, spec: ModelSpec) -> DataFrame:
     return sums.dropna(subset=group_features(spec))
 
@@ -92,14 +130,15 @@ def _pooled(spec: ModelSpec) -> Column:
     cells = []
     for pair in combinations_with_replacement((_ONE, *spec.variables), 2):
         i, j = sorted(own.index(name) if name in own else 0 for name in pair)
-        product = " * ".join([f"{spec.name}_{i}_{j}", *(name for name in pair if name not in own)])
+        means = [f"({name} - {spec.origin.get(name, 0.0)!r}D)" for name in pair if name not in own]
+        product = " * ".join([f"{spec.prefix}_{i}_{j}", *means])
         cells.append(f"coalesce(sum({product}), 0)")
     return F.expr(f"array({', '.join(cells)})")
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The sums of products of 1, a model's features and its label, over some training rows."""
+    """The sums of products of 1, a model's features and its label, each less its origin."""
 
     spec: ModelSpec
     sums: np.ndarray
@@ -123,14 +162,17 @@ class Moments:
     @property
     def means(self) -> np.ndarray:
         """The means of the features, then of the label."""
-        return self.sums[0, 1:] / self.rows
+        origin = [self.spec.origin.get(name, 0.0) for name in self.spec.variables]
+        return origin + self.sums[0, 1:] / self.rows
 
     @cached_property
     def covariance(self) -> np.ndarray:
         """The population covariances, exactly 0 for constant variables."""
-        mean_products = self.sums[1:, 1:] / self.rows
-        covariance = mean_products - np.outer(self.means, self.means)
-        return denoised(covariance, SUM_PRECISION * np.diag(mean_products))
+        mean_products, offsets = self.sums[1:, 1:] / self.rows, self.sums[0, 1:] / self.rows
+        # Group means are sums themselves, so equal ones can differ in their last digits.
+        jitter = SUM_PRECISION * self.means * np.isin(self.spec.variables, list(GROUP_MEANS))
+        errors = SUM_PRECISION * np.diag(mean_products) + self.rows**0.5 * jitter**2
+        return denoised(mean_products - np.outer(offsets, offsets), errors)
 
     def fit(self, alpha: float | None = None) -> LinearModel:
         """Minimise half the mean squared error plus ``alpha`` times the absolute weights."""

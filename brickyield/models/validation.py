@@ -1,11 +1,11 @@
-"""Cross-validation in which the passes over the rows do not multiply with folds or penalties."""
+"""Cross-validation in which the passes over the rows multiply with neither folds nor models."""
 
 from __future__ import annotations
 
 import math
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -18,59 +18,38 @@ from brickyield.functions.errors import (
     floored_percentage_error,
     percentage_error,
 )
+from brickyield.functions.numbers import capped
+from brickyield.models.folds import CONTIGUOUS_FOLDS, SHUFFLED_FOLDS, Folds, with_folds
 from brickyield.models.linear import LinearModel, Predictor
-from brickyield.models.moments import Moments, group_features, pool_by, sum_products, training_rows
+from brickyield.models.moments import (
+    Moments,
+    group_features,
+    is_training_row,
+    measure_precisely,
+    pool_by,
+    sum_products,
+)
 from brickyield.models.valuation import BOTH_MODELS, training_tallies
-from brickyield.operators.cleaning import apply_caps, stack_tables
+from brickyield.operators.cleaning import apply_caps
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.neighborhoods import add_tallies, with_group_means
-from brickyield.operators.ordering import Order, keys_at
+from brickyield.operators.ordering import keys_at
 from brickyield.session import concurrently, small_table
 from brickyield.settings import GROUP_MEANS, PRICE_CAPS, RARE_THRESHOLD, ROW_KEY, Caps, ModelSpec
 from brickyield.sources.scratch import materialize
 
-CONTIGUOUS_FOLDS = 5
-SHUFFLED_FOLDS = 4
-
-
-def with_contiguous_folds(
-    rows: DataFrame, order: Order, folds: int = CONTIGUOUS_FOLDS, name: str = "fold"
-) -> DataFrame:
-    """Cut the rows into consecutive runs of even size; the first take the remainder.
-
-    ``order`` is ascending, begins with a number and tells the rows apart. Only the keys at which
-    the folds start are looked up, so the rows themselves are read twice but never shuffled.
-    """
-
-    def starts(size: int) -> list[int]:
-        each, remainder = divmod(size, folds)
-        return [fold * each + min(fold, remainder) for fold in range(1, folds)]
-
-    key = F.struct(*order)
-    kind = rows.select(key).schema[0].dataType
-    firsts = [F.struct(*map(F.lit, first)).cast(kind) for first in keys_at(rows, key, starts)]
-    return rows.withColumn(name, sum(((key >= first).cast("int") for first in firsts), F.lit(0)))
-
-
-def with_shuffled_folds(
-    rows: DataFrame,
-    key: Sequence[str],
-    folds: int = SHUFFLED_FOLDS,
-    seed: int = 0,
-    name: str = "fold",
-) -> DataFrame:
-    """Folds of even size whose membership depends on the keys and the seed, and on nothing else."""
-    return with_contiguous_folds(rows, [F.xxhash64(F.lit(seed), *key), *key], folds, name)
-
 
-def prediction_by_fold(models: Sequence[LinearModel]) -> Column:
-    """What ``models[fold]`` predicts for a row whose features are capped already."""
+def prediction_by_fold(models: Sequence[LinearModel], fold: str = "fold") -> Column:
+    """What the model with the number of the row's fold predicts."""
 
     def by_fold(numbers: list[float | None]) -> Column:
         literals = ["double(NULL)" if number is None else f"{number!r}D" for number in numbers]
-        return F.expr(f"array({', '.join(literals)})[fold]")
+        return F.expr(f"get(array({', '.join(literals)}), {fold})")
 
-    terms = (by_fold([m.weights[name] for m in models]) * F.col(name) for name in models[0].weights)
+    terms = (
+        by_fold([model.weights[name] for model in models]) * capped(name, models[0].caps)
+        for name in models[0].weights
+    )
     return sum(terms, by_fold([model.intercept for model in models]))
 
 
@@ -92,7 +71,7 @@ def time_residuals(featured: DataFrame, model: Predictor) -> DataFrame:
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """A model's training rows in consecutive folds, and the moments of each fold.
+    """Rows among which a model's training rows lie in consecutive folds, and each fold's moments.
 
     The group means are those learned from all listings; ``FeatureValidation`` relearns them.
     """
@@ -103,13 +82,22 @@ class CrossValidation:
 
     @classmethod
     def prepare(
-        cls, featured: DataFrame, spec: ModelSpec, folds: int = CONTIGUOUS_FOLDS
-    ) -> CrossValidation:
-        """Cut the training rows into folds and sum up each fold."""
-        training = training_rows(featured, spec).select(*ROW_KEY, *spec.variables)
-        rows = with_contiguous_folds(materialize(training, "training"), ROW_KEY, folds)
-        sums = sum_products(rows, ["fold", *group_features(spec)], [spec.on_all_listings()])
-        return cls(spec, rows, pool_by(sums, spec, "fold", folds))
+        cls, featured: DataFrame, specs: Sequence[ModelSpec], folds: int = CONTIGUOUS_FOLDS
+    ) -> list[CrossValidation]:
+        """Cut each model's training rows into folds and sum them up, in passes that all share."""
+        needed = dict.fromkeys([*ROW_KEY, "sold", *(n for spec in specs for n in spec.variables)])
+        training = featured.where(reduce(operator.or_, map(is_training_row, specs)))
+        cuts = [_training_folds(spec, folds) for spec in specs]
+        rows = with_folds(materialize(training.select(*needed), "training"), *cuts)
+        keys = [*(cut.name for cut in cuts), *sorted({n for s in specs for n in group_features(s)})]
+
+        def measure(specs: Sequence[ModelSpec]) -> tuple[DataFrame, list[list[Moments]]]:
+            sums = sum_products(rows, keys, specs)
+            sums = materialize(sums, "sums") if len(specs) > 1 else sums
+            return sums, _pool_folds(sums, specs, cuts)
+
+        _, moments = measure_precisely(measure, specs)
+        return [cls(spec, rows, parts) for spec, parts in zip(specs, moments, strict=True)]
 
     @property
     def moments(self) -> Moments:
@@ -117,44 +105,29 @@ class CrossValidation:
         return reduce(operator.add, self.folds)
 
     def held_out_error(self, alpha: float | None = None) -> Column:
-        """The label less its prediction by the fit on the row's other folds."""
+        """The label less its prediction by the fit on the row's other folds; null outside folds."""
         models = [
             reduce(operator.add, [*self.folds[:fold], *self.folds[fold + 1 :]]).fit(alpha)
             for fold in range(len(self.folds))
         ]
-        return F.col(self.spec.label) - prediction_by_fold(models)
-
-    def scores(self) -> DataFrame:
-        """Each fold's size and its mean absolute, squared and percentage errors."""
-        actual, error = F.col(self.spec.label), F.col("error")
-        scored = (
-            self.rows.withColumn("error", self.held_out_error())
-            .groupBy("fold")
-            .agg(
-                F.avg(F.abs(error)).alias("mae"),
-                F.avg(error * error).alias("mse"),
-                F.avg(floored_percentage_error(actual, actual - error)).alias("mape"),
-            )
-        )
-        sizes = enumerate(fold.rows for fold in self.folds)
-        folds = small_table(self.rows.sparkSession, sizes, "fold int, test_rows bigint")
-        return folds.join(scored, "fold", "left")
+        return self._actual - prediction_by_fold(models, _fold_column(self.spec))
+
+    def trial(self, name: str | float, alpha: float | None = None) -> Column:
+        """A row's held-out errors, for ``mean_errors``."""
+        error = self.held_out_error(alpha)
+        relative = floored_percentage_error(self._actual, self._actual - error)
+        return _trial(name, _fold_column(self.spec), error, relative)
 
     def compare_penalties(self, alphas: Sequence[float]) -> DataFrame:
         """Per penalty, the folds' mean errors and how many features the fit on all rows keeps."""
 
-        def trial(alpha: float) -> Column:
-            return F.struct(F.lit(alpha).alias("alpha"), self.held_out_error(alpha).alias("error"))
-
         def kept_features(alpha: float) -> tuple[float, int]:
             return alpha, sum(map(bool, self.moments.fit(alpha).weights.values()))
 
         alphas = sorted(set(map(float, alphas)))
         errors = (
-            self.rows.select("fold", F.inline(F.array(*map(trial, alphas))))
-            .groupBy("alpha", "fold")
-            .agg(F.avg(F.abs("error")).alias("mae"), F.avg(F.pow("error", 2)).alias("mse"))
-            .groupBy("alpha")
+            mean_errors(self.rows, [self.trial(alpha, alpha) for alpha in alphas])
+            .groupBy(F.col("model_name").alias("alpha"))
             .agg(F.avg("mae").alias("mae"), F.avg("mse").alias("mse"))
         )
         layout = "alpha double, kept_features int"
@@ -170,6 +143,10 @@ class CrossValidation:
         found = keys_at(self.rows, F.struct(F.abs(self.held_out_error()).alias("error")), position)
         return found[0]["error"] if found else None
 
+    @property
+    def _actual(self) -> Column:
+        return capped(self.spec.label, self.spec.caps)
+
 
 @dataclass(frozen=True)
 class FeatureValidation:
@@ -180,8 +157,7 @@ class FeatureValidation:
     """
 
     rows: DataFrame
-    lookups: DataFrame
-    folds: int
+    models: dict[str, list[LinearModel]]
 
     @classmethod
     def prepare(
@@ -195,21 +171,34 @@ class FeatureValidation:
         seed: int = 0,
     ) -> FeatureValidation:
         """Deal located listings into folds, tally each fold once and add up the other folds'."""
-        rows = with_shuffled_folds(apply_caps(listings, caps), ROW_KEY, folds, seed)
-        unrestricted = [spec.on_all_listings() for spec in specs]
-        per_fold = training_tallies(rows, unrestricted, caps, by=["fold"])
-        other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-        tallies = add_tallies(per_fold.withColumn("fold", F.explode(other_folds)), by=["fold"])
-        lookups = with_group_means(materialize(tallies, "tallies"), threshold, by=["fold"])
+        cut = Folds.shuffled(ROW_KEY, folds, seed)
+        rows = with_folds(apply_caps(listings, caps), cut)
 
+        def measure(specs: Sequence[ModelSpec]) -> tuple[DataFrame, list[list[Moments]]]:
+            lookups = _relearn(training_tallies(rows, specs, caps, by=["fold"]), folds, threshold)
+            return lookups, _pool_folds(lookups, specs, [cut] * len(specs))
+
+        return cls.of(rows, *measure_precisely(measure, [spec.on_all_listings() for spec in specs]))
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, lookups: DataFrame, moments: Sequence[Sequence[Moments]]
+    ) -> FeatureValidation:
+        """Give rows the means that their fold's lookup has, and fit each fold's models."""
         keys = ["fold", "neighborhood"]
         means = lookups.select(*keys, "listings", *GROUP_MEANS)
-        return cls(join_lookup(rows, means, keys, "left", weight="listings"), lookups, folds)
+        held_out = join_lookup(rows.drop(*GROUP_MEANS), means, keys, "left", weight="listings")
+        return cls(held_out, {m[0].spec.name: [fold.fit(alpha=0) for fold in m] for m in moments})
+
+    def trial(self, spec: ModelSpec) -> Column:
+        """A row's held-out errors, for ``mean_errors``."""
+        predicted = prediction_by_fold(self.models[spec.name])
+        error = F.col(spec.label) - predicted
+        return _trial(spec.name, "fold", error, relative_error(spec.label, predicted))
 
     def errors(self, spec: ModelSpec) -> DataFrame:
         """Each row's held-out prediction and error, and its error under the first fold's fit."""
-        moments = pool_by(self.lookups, spec.on_all_listings(), "fold", self.folds)
-        models = [fold.fit(alpha=0) for fold in moments]
+        models = self.models[spec.name]
         scored = self.rows.withColumn("predicted", prediction_by_fold(models))
         scored = _with_errors(models[0].predict(scored, "first_fit"), spec.label)
         return scored.withColumn("first_fit_error", relative_error(spec.label, F.col("first_fit")))
@@ -219,14 +208,20 @@ class FeatureValidation:
         return _with_errors(model.predict(self.rows, "predicted"), label)
 
 
-def _with_errors(scored: DataFrame, label: str) -> DataFrame:
-    error = relative_error(label, F.col("predicted"))
-    return scored.withColumns({"actual": F.col(label), "error": error})
+def mean_errors(rows: DataFrame, trials: Sequence[Column]) -> DataFrame:
+    """The mean errors of any number of trials, by ``model_name`` and ``fold``, from one pass."""
+    held_out = rows.select(F.inline(F.array(*trials))).dropna(subset="fold")
+    return held_out.groupBy("model_name", "fold").agg(
+        F.count("relative").alias("scored"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg(F.col("error") * F.col("error")).alias("mse"),
+        F.avg("relative").alias("mape"),
+    )
 
 
-def mean_error_by_fold(errors: DataFrame) -> DataFrame:
+def mean_error_by_fold(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many rows of each fold could be scored, and their mean error."""
-    return errors.groupBy("fold").agg(
+    return errors.groupBy(*by, "fold").agg(
         F.count("error").alias("scored"), F.avg("error").alias("mean_error")
     )
 
@@ -239,14 +234,82 @@ def feature_set_errors(
 ) -> DataFrame:
     """The mean errors of several feature sets on the same shuffled folds, by ``model_name``."""
     validation = FeatureValidation.prepare(listings, specs, caps, seed=seed)
-    errors = {spec.name: mean_error_by_fold(validation.errors(spec)) for spec in specs}
-    return stack_tables("model_name", errors)
+    return _feature_report(mean_errors(validation.rows, list(map(validation.trial, specs))))
+
+
+def cross_validation_scores(validations: Sequence[CrossValidation]) -> DataFrame:
+    """For models that were prepared together, each fold's size and its mean errors."""
+    trials = [each.trial(each.spec.name) for each in validations]
+    return _score_report(mean_errors(validations[0].rows, trials), validations)
+
+
+def validate_features_and_models(
+    featured: DataFrame, specs: Sequence[ModelSpec], caps: Caps = PRICE_CAPS
+) -> tuple[DataFrame, DataFrame]:
+    """``feature_set_errors`` and ``cross_validation_scores`` from four passes over stored rows."""
+    shuffled, count = Folds.shuffled(ROW_KEY), len(specs)
+    cuts = [_training_folds(spec, CONTIGUOUS_FOLDS) for spec in specs]
+    rows, finer = with_folds(featured, shuffled, *cuts), [*(cut.name for cut in cuts), *GROUP_MEANS]
+    feature_sets = [replace(spec.on_all_listings(), name=f"features_{spec.name}") for spec in specs]
+
+    def measure(both: Sequence[ModelSpec]) -> tuple[DataFrame, list[list[Moments]]]:
+        sums = materialize(training_tallies(rows, both, caps, by=["fold", *finer]), "sums")
+        of_models, lookups = concurrently(
+            rows.sparkSession,
+            lambda: _pool_folds(sums, both[:count], cuts),
+            lambda: _relearn(sums.drop(*finer), shuffled.count, RARE_THRESHOLD),
+        )
+        return lookups, of_models + _pool_folds(lookups, both[count:], [shuffled] * count)
 
+    lookups, moments = measure_precisely(measure, [*specs, *feature_sets])
+    models = [CrossValidation(spec, rows, parts) for spec, parts in zip(specs, moments)]
+    trials = {f"trial_{each.spec.prefix}": each.trial(each.spec.name) for each in models}
+    features = FeatureValidation.of(rows.withColumns(trials), lookups, moments[count:])
+    errors = mean_errors(features.rows, [*map(F.col, trials), *map(features.trial, feature_sets)])
+    errors = small_table(rows.sparkSession, errors.collect(), errors.schema)
 
-def cross_validation_scores(
-    featured: DataFrame, specs: Sequence[ModelSpec] = BOTH_MODELS
-) -> DataFrame:
-    """The scores of several models on their consecutive folds, by ``model_name``."""
-    steps = [partial(CrossValidation.prepare, featured, spec) for spec in specs]
-    validations = concurrently(featured.sparkSession, *steps)
-    return stack_tables("model_name", {each.spec.name: each.scores() for each in validations})
+    names = {tested.name: spec.name for tested, spec in zip(feature_sets, specs, strict=True)}
+    of_features = errors.where(F.col("model_name").isin(*names)).replace(names, subset="model_name")
+    return _feature_report(of_features), _score_report(errors, models)
+
+
+def _fold_column(spec: ModelSpec) -> str:
+    return f"fold_{spec.prefix}"
+
+
+def _training_folds(spec: ModelSpec, count: int) -> Folds:
+    return Folds(_fold_column(spec), F.when(is_training_row(spec), F.struct(*ROW_KEY)), count)
+
+
+def _pool_folds(
+    sums: DataFrame, specs: Sequence[ModelSpec], cuts: Sequence[Folds]
+) -> list[list[Moments]]:
+    steps = (partial(pool_by, sums, s, cut.name, cut.count) for s, cut in zip(specs, cuts))
+    return concurrently(sums.sparkSession, *steps)
+
+
+def _relearn(per_fold: DataFrame, folds: int, threshold: int) -> DataFrame:
+    """For each fold, the tallies and group means of the other folds."""
+    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
+    tallies = add_tallies(per_fold.withColumn("fold", F.explode(other_folds)), by=["fold"])
+    return with_group_means(materialize(tallies, "tallies"), threshold, by=["fold"])
+
+
+def _trial(name: str | float, fold: str, error: Column, relative: Column) -> Column:
+    fields = {"model_name": F.lit(name), "fold": F.col(fold), "error": error, "relative": relative}
+    return F.struct(*(column.alias(field) for field, column in fields.items()))
+
+
+def _with_errors(scored: DataFrame, label: str) -> DataFrame:
+    error = relative_error(label, F.col("predicted"))
+    return scored.withColumns({"actual": F.col(label), "error": error})
+
+
+def _feature_report(errors: DataFrame) -> DataFrame:
+    return errors.selectExpr("model_name", "fold", "scored", "mape AS mean_error")
+
+
+def _score_report(errors: DataFrame, validations: Sequence[CrossValidation]) -> DataFrame:
+    sizes = [(v.spec.name, n, fold.rows) for v in validations for n, fold in enumerate(v.folds)]
+    folds = small_table(errors.sparkSession, sizes, "model_name string, fold int, test_rows bigint")
+    return folds.join(errors.drop("scored"), ["model_name", "fold"], "left")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyield.models.linear import LinearModel, coefficient_table, model_from_table
-from brickyield.models.moments import Moments, pool, sum_products
+from brickyield.models.moments import Moments, measure_precisely, pool, sum_products
 from brickyield.operators.cleaning import apply_caps, stack_tables
 from brickyield.operators.neighborhoods import NeighborhoodLookup, tally_sums, with_group_means
 from brickyield.session import concurrently
@@ -42,6 +42,23 @@ def learn(
     return NeighborhoodLookup(table, caps), moments
 
 
+def learn_from_listings(
+    listings: DataFrame,
+    specs: Sequence[ModelSpec],
+    caps: Caps = PRICE_CAPS,
+    threshold: int = RARE_THRESHOLD,
+) -> tuple[NeighborhoodLookup, list[Moments]]:
+    """The lookup and each model's moments, from located listings."""
+
+    def measure(specs: Sequence[ModelSpec]) -> tuple[NeighborhoodLookup, list[list[Moments]]]:
+        tallies = materialize(training_tallies(listings, specs, caps), "tallies")
+        lookup, moments = learn(tallies, specs, caps, threshold)
+        return lookup, [[each] for each in moments]
+
+    lookup, moments = measure_precisely(measure, specs)
+    return lookup, [each for (each,) in moments]
+
+
 @dataclass(frozen=True)
 class Valuation:
     """A neighborhood lookup and named models: everything that scoring a new unit takes."""
@@ -58,8 +75,7 @@ class Valuation:
         threshold: int = RARE_THRESHOLD,
     ) -> Valuation:
         """Learn the lookup and all models in a single pass over the located listings."""
-        tallies = materialize(training_tallies(listings, specs, caps), "tallies")
-        lookup, moments = learn(tallies, specs, caps, threshold)
+        lookup, moments = learn_from_listings(listings, specs, caps, threshold)
         return cls(lookup, {each.spec.name: each.fit() for each in moments})
 
     @classmethod
@@ -84,7 +100,7 @@ class Valuation:
         self, listings: DataFrame, specs: Sequence[ModelSpec] = BOTH_MODELS
     ) -> DataFrame:
         """Per model and feature: its mean, the size of coefficient times mean, and its share."""
-        featured = self.lookup.transform(listings)
+        featured = self.lookup.featured(listings)
 
         def feature_means(spec: ModelSpec) -> DataFrame:
             features = list(self.models[spec.name].weights)
@@ -103,14 +119,16 @@ class Valuation:
 
     def save(self, version: Version) -> DataFrame:
         """Store the models with their caps and the lookup; return the stored coefficients."""
-        self.lookup.save(version)
         settings = {name: {"caps": dict(m.caps), "link": m.link} for name, m in self.models.items()}
         version.write_json("models", settings)
-        return version.write("coefficients", coefficient_table(version.folder.spark, self.models))
+        spark = version.folder.spark
+        write = partial(version.write, "coefficients", coefficient_table(spark, self.models))
+        return concurrently(spark, write, lambda: self.lookup.save(version))[0]
 
     @classmethod
     def load(cls, version: Version) -> Valuation:
         """The valuation that ``save`` stored."""
+        version.require("coefficients.parquet", "models.json")
         coefficients = version.read("coefficients")
         models = {
             name: model_from_table(coefficients, name, **settings)

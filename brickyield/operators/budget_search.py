@@ -5,8 +5,8 @@
 
 It takes more if gains are nearly a linear function of costs, since hardly any move then loses. Such
 problems get a tighter *ceiling* and a selection that spends the budget to the cent, which together
-are mostly a proof. Whatever stays open is searched to the end: after each pass the states are sorted
-by cents and dealt anew, so that those of different tasks meet and the dominated ones drop out.
+are mostly a proof. Whatever stays open is searched to the end: after each pass the states are
+sorted by cents and dealt anew, so that those of different tasks meet and the dominated ones go.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ class Search:
 def best_flips(greedy: DataFrame, moves: DataFrame, search: Search, rivals: int = 1) -> DataFrame:
     """The ``problem`` and ``span`` of each move that a best selection makes.
 
-    A move has its ``turn``, and the ``cents``, ``gain`` and ``units`` that it adds. Up to ``rivals``
-    moves may share a turn; at most one of those is made.
+    A move has its ``turn``, and the ``cents``, ``gain`` and ``units`` that it adds. Up to
+    ``rivals`` moves may share a turn; at most one of those is made.
     """
 
     def try_moves(shares: DataFrame, share_count: int, most_states: int) -> DataFrame:
@@ -84,7 +84,8 @@ def best_flips(greedy: DataFrame, moves: DataFrame, search: Search, rivals: int
                 F.collect_list(F.struct("turn", "cents", "gain", "flips")).alias("states")
             )
             shares = problems.join(shares.drop("share"), "problem")
-            searched = try_moves(shares, problem_count + count // share_size, search.states_per_task)
+            share_count = problem_count + count // share_size
+            searched = try_moves(shares, share_count, search.states_per_task)
     return problems.selectExpr("problem", "explode(best.flips) AS span")
 
 
@@ -146,7 +147,7 @@ def _with_ceilings(problems: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _common_power(prime: int) -> Column:
-    """Aggregates moves to the highest power of the prime, up to the 12th, that divides all cents."""
+    """Aggregates to the highest power of the prime, up to the 12th, that divides all cents."""
     powers = F.lit([prime**exponent for exponent in range(13)]).cast("array<long>")
     return F.min(F.array_max(F.filter(powers, lambda power: F.col("cents") % power == 0)))
 
@@ -161,11 +162,8 @@ def _filled(problems: DataFrame, count: int, moves: DataFrame, search: Search) -
 
 def _moves_left(moves: DataFrame, states: DataFrame, problems: DataFrame, rivals: int) -> DataFrame:
     """The moves that some state has yet to try, unless they are settled or outclassed by now."""
-    fronts = (
-        states.groupBy("problem")
-        .agg(F.min("turn").alias("reached"))
-        .join(problems.selectExpr("problem", "rate * slack - margin - best.gain AS lead"), "problem")
-    )
+    leads = problems.selectExpr("problem", "rate * slack - margin - best.gain AS lead")
+    fronts = states.groupBy("problem").agg(F.min("turn").alias("reached")).join(leads, "problem")
     with_fronts = join_lookup(moves, materialize(fronts, "fronts"), ["problem"], spread_by=["span"])
     most = rivals * F.coalesce(F.try_divide("lead", "reached.loss"), F.lit(float("inf")))
     return (

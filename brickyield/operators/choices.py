@@ -64,7 +64,8 @@ def best_versions(
 
     rivals = held.agg(F.max(F.size("versions"))).first()[0] or 1
     flips = best_flips(greedy, _moves(held, greedy), search, rivals)
-    traded = held.join(flips.selectExpr("span[0] AS position", "span[1] AS new"), "position", "left")
+    trades = flips.selectExpr("span[0] AS position", "span[1] AS new")
+    traded = held.join(trades, "position", "left")
     picks = traded.selectExpr("problem", "get(versions, int(coalesce(new, held.version))) AS pick")
     chosen = picks.dropna(subset="pick").select("problem", "pick.*")
     return knapsack.Selection.of(key, chosen, eligible, greedy, search)

@@ -158,7 +158,8 @@ def _as_states(records: list[dict]) -> _Frontier:
 def _advance(share: dict, are_last_moves: bool, states_per_task: int) -> None:
     """Update the share's ``best``, and replace its ``states`` by those that are still open."""
     given, moves, turns = share["states"], share["moves"], _by_turn(share["moves"])
-    trail, waiting, steps = _Trail([s["flips"] for s in given]), _as_states(given), _as_states(moves)
+    waiting, steps = _as_states(given), _as_states(moves)
+    trail = _Trail([state["flips"] for state in given])
     order = [_turn(same[0]) for same in turns]
     joins_at = np.array([bisect.bisect_right(order, _turn(state)) for state in given])
 
@@ -193,7 +194,7 @@ def _advance(share: dict, are_last_moves: bool, states_per_task: int) -> None:
 def _sketch(
     problem: dict, turns: list[list[dict]], size: int, trail: _Trail, random: np.random.Generator
 ) -> _Frontier:
-    """A frontier with at most one state in each of ``size`` spans of cents around half the slack."""
+    """A frontier with about one state in each of ``size`` spans of cents around half the slack."""
     reach = problem["slack"] + 3 * np.median([abs(move["cents"]) for move in problem["moves"]]) + 1
 
     def thinned(states: _Frontier) -> np.ndarray:

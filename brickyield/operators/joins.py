@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from brickyield.operators.columns import unused_name
 from brickyield.session import fits_broadcast, shuffle_partitions, small_table
 
-# Only the search for hot keys looks at a sample. The join itself always sees every row.
-HOT_KEY_SAMPLE = 0.02
+# Only the search for hot keys looks at samples. The join itself always sees every row.
+HOT_KEY_SAMPLE, LOOKUP_SAMPLE = 0.02, 0.2
 # A hot key is cut into pieces of at most this fraction of an average task's rows.
 PIECE_OF_TASK = 0.1
 
@@ -80,18 +80,18 @@ def join_lookup(
 def _key_sizes(
     rows: DataFrame, lookup: DataFrame, key: Column, weight: str | None, repeated_keys: bool
 ) -> DataFrame:
-    """About how many ``rows`` each key has, and, where they were counted, its lookup ``entries``."""
-    known_rows = F.lit(0) if weight is None else F.max(weight)
-    in_lookup = lookup.groupBy(key.alias("key")).agg(
-        known_rows.alias("rows"), F.count("*").alias("entries")
-    )
+    """About how many ``rows`` each key has, and its lookup ``entries`` where those are counted."""
     if weight is not None:
-        return in_lookup
+        per_key = lookup.groupBy(key.alias("key"))
+        return per_key.agg(F.max(weight).alias("rows"), F.count("*").alias("entries"))
     sizes = rows.select(key.alias("key")).sample(HOT_KEY_SAMPLE, 0)
-    sizes = sizes.withColumns({"rows": F.lit(1 / HOT_KEY_SAMPLE), "entries": F.lit(0)})
+    sizes = sizes.withColumns({"rows": F.lit(1 / HOT_KEY_SAMPLE), "seen": F.lit(0)})
     if repeated_keys:
-        sizes = sizes.unionByName(in_lookup.where("entries > 1"))
-    return sizes.groupBy("key").agg(F.sum("rows").alias("rows"), F.sum("entries").alias("entries"))
+        entries = lookup.select(key.alias("key")).sample(LOOKUP_SAMPLE, 0)
+        sizes = sizes.unionByName(entries.withColumns({"rows": F.lit(0), "seen": F.lit(1)}))
+    # Seeing a key once tells no more than that it has an entry.
+    estimate = 1 + (F.sum("seen") - 1) / LOOKUP_SAMPLE
+    return sizes.groupBy("key").agg(F.sum("rows").alias("rows"), estimate.alias("entries"))
 
 
 def _hot_keys(sizes: DataFrame, total_pieces: int) -> DataFrame:

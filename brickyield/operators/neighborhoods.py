@@ -107,9 +107,16 @@ class NeighborhoodLookup:
         known = self.table.select("neighborhood", *columns)
         return join_lookup(units, known, ["neighborhood"], how).select(*units.columns, *columns)
 
-    def transform(self, units: DataFrame) -> DataFrame:
+    def transform(self, units: DataFrame, how: str = "inner") -> DataFrame:
         """Cap located units and add their group and its means. Unknown neighborhoods drop out."""
-        return self.attach(apply_caps(units, self.caps), [GROUP, *GROUP_MEANS])
+        return self.attach(apply_caps(units, self.caps), [GROUP, *GROUP_MEANS], how)
+
+    def featured(self, listings: DataFrame, how: str = "inner") -> DataFrame:
+        """``transform`` for the listings that were learned from, whose hot places are known."""
+        known = self.table.select("neighborhood", "listings", GROUP, *GROUP_MEANS)
+        rows = apply_caps(listings, self.caps)
+        joined = join_lookup(rows, known, ["neighborhood"], how, weight="listings")
+        return joined.select(*listings.columns, GROUP, *GROUP_MEANS)
 
     def transform_with_fallback(self, units: DataFrame) -> DataFrame:
         """Like ``transform``, but unknown neighborhoods join the catch-all, as ``fallback``."""
@@ -131,6 +138,7 @@ class NeighborhoodLookup:
     @classmethod
     def load(cls, version: Version) -> NeighborhoodLookup:
         """The lookup that ``save`` stored."""
+        version.require("neighborhoods.parquet", "neighborhood_caps.json")
         return cls(version.read("neighborhoods"), version.read_json("neighborhood_caps"))
 
 

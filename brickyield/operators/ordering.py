@@ -21,6 +21,7 @@ from brickyield.session import shuffle_partitions, small_table
 from brickyield.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Positions = Callable[[int], Iterable[int]]
 
 SLICE = "_slice"
 _SERIAL, _GROUP, _TOTALS, _POSITION = "_serial", "_group", "_totals", "_position"
@@ -109,37 +110,51 @@ def _carries_between_slices(grouped: DataFrame, totals: list[str]) -> DataFrame
     return small_table(grouped.sparkSession, carries, ends.schema) if carries else None
 
 
-def keys_at(rows: DataFrame, key: Column, positions: Callable[[int], Iterable[int]]) -> list[Row]:
+def keys_at(rows: DataFrame, key: Column, positions: Positions) -> list[Row]:
     """The exact keys at a few positions of the ascending order, without sorting all rows.
 
-    ``key`` is a struct whose first field is a number that is never null. ``positions`` maps the
-    number of rows to the wanted positions, counted from 0; those beyond the ends are left out.
+    ``key`` is a struct whose first field is a number; rows where that is null take no part.
+    ``positions`` maps the number of rows to the wanted positions, counted from 0; those beyond the
+    ends are left out.
+    """
+    return keys_at_each(rows, [(key, positions)])[0]
+
+
+def keys_at_each(rows: DataFrame, searches: Sequence[tuple[Column, Positions]]) -> list[list[Row]]:
+    """``keys_at`` for several keys, in two passes for all.
+
     A quantile sketch brackets each position. Rows outside the brackets are merely counted.
     """
-    keyed = rows.select(key.alias("key"))
-    lead = F.col("key")[keyed.schema["key"].dataType.names[0]].cast("double")
+    keyed = rows.select(*(key.alias(f"key{number}") for number, (key, _) in enumerate(searches)))
+    leads = [F.col(key.name)[key.dataType.names[0]].cast("double") for key in keyed.schema]
+    stacked = keyed.select("*", F.posexplode(F.array(*leads)).alias("search", "lead"))
+    stacked, search, lead = stacked.dropna(subset="lead"), F.col("search"), F.col("lead")
     shares = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
-    size, edges = keyed.agg(F.count("*"), F.percentile_approx(lead, shares, 10 * _STEPS)).first()
-    wanted = [position for position in positions(size) if 0 <= position < size]
+    sketch = F.percentile_approx(lead, shares, 10 * _STEPS)
+
+    wanted, is_bracketed, gap = [], F.lit(False), F.lit(0)
+    for number, size, edges in stacked.groupBy(search).agg(F.count("*"), sketch).collect():
+        for position in (place for place in searches[number][1](size) if 0 <= place < size):
+            low = edges[max(position * _STEPS // size - 1, 0)]
+            high = edges[min((position + 1) * _STEPS // size + 2, _STEPS)]
+            is_bracketed |= (search == number) & lead.between(low, high)
+            gap += ((search == number) & (lead > high)).cast("int")
+            wanted.append((number, position))
     if not wanted:
-        return []
-
-    is_bracketed, gap = F.lit(False), F.lit(0)
-    for position in wanted:
-        low = edges[max(position * _STEPS // size - 1, 0)]
-        high = edges[min((position + 1) * _STEPS // size + 2, _STEPS)]
-        is_bracketed, gap = is_bracketed | lead.between(low, high), gap + (lead > high).cast("int")
-    runs = keyed.groupBy(gap.alias("gap"), F.when(is_bracketed, F.col("key")).alias("key")).agg(
+        return [[] for _ in searches]
+
+    own_key = [F.when(search == number, F.col(name)) for number, name in enumerate(keyed.columns)]
+    key = F.when(is_bracketed, F.struct(*own_key))
+    runs = stacked.groupBy(search, gap.alias("gap"), key.alias("key")).agg(
         F.min(lead).alias("lead"), F.count("*").alias("rows")
     )
-    counted = with_running_totals(runs, ["lead", "key"], {"so_far": "rows"})
-    found = dict(
-        counted.withColumn("position", F.explode(F.lit(wanted)))
-        .where("position >= so_far - rows AND position < so_far")
-        .select("position", "key")
-        .collect()
+    counted = with_running_totals(runs, ["lead", "key"], {"so_far": "rows"}, ["search"])
+    asked = F.expr(f"array({', '.join(f'array({n}L, {position}L)' for n, position in wanted)})")
+    hits = counted.withColumn("asked", F.explode(asked)).where(
+        "asked[0] = search AND asked[1] >= so_far - rows AND asked[1] < so_far"
     )
-    return [found[position] for position in wanted]
+    found = {tuple(place): keys[place[0]] for place, keys in hits.select("asked", "key").collect()}
+    return [[found[place] for place in wanted if place[0] == n] for n in range(len(searches))]
 
 
 def with_shared_rank(
@@ -176,12 +191,16 @@ def with_previous(rows: DataFrame, order: Order, previous: Mapping[str, str]) ->
 
 
 def top_per_group(
-    rows: DataFrame, by: Sequence[Column | str], order: Order, count: int, name: str
+    rows: DataFrame, by: Sequence[str], order: Order, count: int, name: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies the limit inside every input partition before it shuffles.
+    Spark applies a small limit inside every input partition before it shuffles. Beyond that, the
+    rows are numbered in slices.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = with_running_totals(rows, order, {name: F.lit(1)}, by)
+        return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 

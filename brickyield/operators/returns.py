@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyield.functions.numbers import week_bin
+from brickyield.functions.numbers import summable_parts, week_bin
 from brickyield.operators.ordering import with_running_totals
 
 
@@ -39,6 +39,34 @@ def weekly_sell_through(purchases: DataFrame) -> DataFrame:
     return with_running_totals(weeks, ["week_bin"], {"cumulative_profit": "profit"})
 
 
+def weekly_cash_flow(purchases: DataFrame) -> DataFrame:
+    """Per purchase list and week: the income from sales, and all income so far less all spend.
+
+    Amounts are rounded to cents and summed exactly. The windows run over weeks, not purchases.
+    """
+    value, profit = (summable_parts(F.round(name, 2)) for name in ("value", "profit"))
+    weeks = (
+        purchases.dropna(subset=["value", "predicted_days", "profit"])
+        .groupBy("round_id", week_bin("predicted_days").alias("week_bin"))
+        .agg(
+            F.count("*").alias("expected_sales"),
+            *(F.sum(value[part]).alias(f"spend_{part}") for part in (0, 1)),
+            *(F.sum(value[part] + profit[part]).alias(f"income_{part}") for part in (0, 1)),
+        )
+    )
+    all_weeks = Window.partitionBy("round_id")
+    exact, rest = (
+        F.sum(f"income_{part}").over(all_weeks.orderBy("week_bin"))
+        - F.sum(f"spend_{part}").over(all_weeks)
+        for part in (0, 1)
+    )
+    return weeks.select(
+        *("round_id", "week_bin", "expected_sales"),
+        F.expr("double(income_0) + income_1 AS income"),
+        (exact.cast("double") + rest).alias("balance"),
+    )
+
+
 def payback_per_list(purchases: DataFrame) -> DataFrame:
     """Per purchase list: spend, profit, return, and the first week whose income covers the spend.
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyield.models.folds import CONTIGUOUS_FOLDS, Folds, with_folds
+from brickyield.models.linear import model_from_table
 from brickyield.models.validation import (
     CrossValidation,
     FeatureValidation,
@@ -15,25 +18,27 @@ from brickyield.models.validation import (
     mean_error_by_fold,
     relative_error,
     time_residuals,
-    with_contiguous_folds,
-    with_shuffled_folds,
 )
 from brickyield.models.valuation import BOTH_MODELS, Valuation
+from brickyield.operators.cleaning import stack_tables
 from brickyield.operators.neighborhoods import GROUP, NeighborhoodLookup
 from brickyield.operators.ordering import exact_medians
 from brickyield.plans.market_data import MarketData
 from brickyield.settings import PRICE_MODEL, ROW_KEY, TIME_MODEL, ModelSpec
 from brickyield.sources.outputs import OutputFolder, Version
+from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, read_table
 
 ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
+ROW_ERRORS = (*ROW_KEY, "fold", "sold", "actual", "predicted", "error")
 
 
 def assign_folds(spark: SparkSession, inputs: Inputs, *, seed: int = 0) -> DataFrame:
     """Split listings into five consecutive and four shuffled folds, each of even size."""
     ids = read_table(spark, inputs, "listings").select("unit_id")
-    consecutive = with_contiguous_folds(ids, ["unit_id"], name="contiguous_fold")
-    return with_shuffled_folds(consecutive, ["unit_id"], seed=seed, name="shuffled_fold")
+    consecutive = Folds("contiguous_fold", F.struct("unit_id"), CONTIGUOUS_FOLDS)
+    shuffled = Folds.shuffled(["unit_id"], seed=seed, name="shuffled_fold")
+    return with_folds(ids, consecutive, shuffled)
 
 
 def validate_price_features(
@@ -62,10 +67,35 @@ def _validate_features(
     listings = MarketData(spark, inputs).reused_listings
     errors = FeatureValidation.prepare(listings, [spec], seed=seed).errors(spec)
     with OutputFolder(spark, output_dir).publish() as version:
+        errors = version.write("errors", errors.select(*ROW_ERRORS, "first_fit_error"))
         version.report("fold_errors", mean_error_by_fold(errors))
-    return errors.select(
-        *ROW_KEY, "fold", "sold", "actual", "predicted", "error", "first_fit_error"
-    )
+        return errors
+
+
+def saved_model_fold_errors(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, seed: int = 0
+) -> DataFrame:
+    """Test the supplied models on four shuffled folds, relearning groups and means but no model.
+
+    Returns each listing's error under each model beside the mean of its fold, and publishes those
+    means as ``fold_errors``.
+    """
+    data = MarketData(spark, inputs)
+    saved = data["saved_models"]
+    specs = [s for s in BOTH_MODELS if not saved.where(F.col("model_name") == s.name).isEmpty()]
+    if not specs:
+        raise ValueError("The saved models have neither a price nor a time model")
+    validation = FeatureValidation.prepare(data.reused_listings, [], seed=seed)
+    validation = replace(validation, rows=materialize(validation.rows, "listings"))
+    errors = {
+        spec.name: validation.errors_of(model_from_table(saved, spec.name), spec.label)
+        for spec in specs
+    }
+    rows = stack_tables("model_name", errors).select("model_name", *ROW_ERRORS)
+    with OutputFolder(spark, output_dir).publish() as version:
+        means = version.report("fold_errors", mean_error_by_fold(rows, by=["model_name"]))
+    compared = rows.join(F.broadcast(means), ["model_name", "fold"])
+    return compared.select(*rows.columns, F.col("mean_error").alias("fold_error"))
 
 
 def feature_error_by_fold(spark: SparkSession, inputs: Inputs, *, seed: int = 0) -> DataFrame:
@@ -76,7 +106,8 @@ def feature_error_by_fold(spark: SparkSession, inputs: Inputs, *, seed: int = 0)
 def lasso_cross_validate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The absolute, squared and percentage errors of both models on five consecutive folds."""
     listings = MarketData(spark, inputs).reused_listings
-    return cross_validation_scores(NeighborhoodLookup.fit(listings).transform(listings))
+    featured = NeighborhoodLookup.fit(listings).featured(listings)
+    return cross_validation_scores(CrossValidation.prepare(featured, BOTH_MODELS))
 
 
 def lasso_alpha_search(
@@ -88,8 +119,8 @@ def lasso_alpha_search(
 ) -> DataFrame:
     """Compare penalties for the time model by cross-validation; publishes the ``best_alpha``."""
     listings = MarketData(spark, inputs).reused_listings
-    featured = NeighborhoodLookup.fit(listings).transform(listings)
-    validation = CrossValidation.prepare(featured, TIME_MODEL)
+    featured = NeighborhoodLookup.fit(listings).featured(listings)
+    (validation,) = CrossValidation.prepare(featured, [TIME_MODEL])
     with OutputFolder(spark, output_dir).publish() as version:
         trials = version.write("trials", validation.compare_penalties(alphas))
         version.report("best_alpha", trials.orderBy("mse", F.desc("alpha")).limit(1))
@@ -106,14 +137,12 @@ def time_model_residuals(
     listings = MarketData(spark, inputs).reused_listings
     valuation = Valuation.fit(listings, [TIME_MODEL])
     with OutputFolder(spark, output_dir).publish() as version:
-        return write_time_residuals(version, valuation, listings)
+        return write_time_residuals(version, valuation, valuation.lookup.featured(listings))
 
 
-def write_time_residuals(version: Version, valuation: Valuation, listings: DataFrame) -> DataFrame:
+def write_time_residuals(version: Version, valuation: Valuation, featured: DataFrame) -> DataFrame:
     """Store the residuals of sold and of unsold listings apart, and return them together."""
-    residuals = time_residuals(
-        valuation.lookup.transform(listings), valuation.models[TIME_MODEL.name]
-    )
+    residuals = time_residuals(featured, valuation.models[TIME_MODEL.name])
     sold, unsold = version.write_all(
         {
             "sold_residuals": residuals.where(F.col("sold") == 1),
@@ -128,7 +157,7 @@ def price_error_by_neighborhood(spark: SparkSession, inputs: Inputs) -> DataFram
     listings = MarketData(spark, inputs).reused_listings
     valuation = Valuation.fit(listings, [PRICE_MODEL])
     errors = (
-        valuation.with_price(valuation.lookup.transform(listings))
+        valuation.with_price(valuation.lookup.featured(listings))
         .where(F.col("value") != 0)
         .withColumn("error", relative_error("value", F.col("predicted_price")))
     )
@@ -160,7 +189,7 @@ def validate_saved_models(spark: SparkSession, inputs: Inputs) -> DataFrame:
     data = MarketData(spark, inputs)
     uncapped = [spec.on_all_listings() for spec in BOTH_MODELS]
     valuation = Valuation.supplied(data.reused_listings, data["saved_models"], uncapped)
-    scored = valuation.lookup.transform(data.reused_listings)
+    scored = valuation.lookup.featured(data.reused_listings)
     for spec in BOTH_MODELS:
         scored = valuation.models[spec.name].predict(scored, spec.name)
     errors = [relative_error(spec.label, F.col(spec.name)).alias(spec.name) for spec in BOTH_MODELS]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brickyield.operators.cleaning import stack_tables
 from brickyield.operators.locations import locate, with_address_parts
 from brickyield.session import fits_broadcast
-from brickyield.settings import COORDINATES
+from brickyield.settings import COORDINATES, SALE_OUTCOME
 from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, read_table
 
@@ -42,7 +44,18 @@ class MarketData:
 
     @cached_property
     def reused_listings(self) -> DataFrame:
-        """``located_listings`` for repeated passes: stored if matching them takes a shuffle."""
+        """``located_listings`` for repeated passes."""
+        return self.reused(self.located_listings)
+
+    def reused_listings_and_targets(self) -> tuple[DataFrame, DataFrame]:
+        """Both kinds of located units for repeated passes, from one match with the book."""
+        units = stack_tables("source", {name: self[name] for name in ("listings", "targets")})
+        located = self.reused(locate(units, self.book), partition_by=["source"])
+        listings = located.where("source = 'listings'").drop("source")
+        return listings, located.where("source = 'targets'").drop("source", *SALE_OUTCOME)
+
+    def reused(self, located: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Located units for repeated passes: stored if matching them takes a shuffle."""
         if fits_broadcast(self.book.select(*COORDINATES, "place_id", "neighborhood")):
-            return self.located_listings
-        return materialize(self.located_listings, "listings")
+            return located
+        return materialize(located, "located", partition_by)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.models import curves, likelihood
+from brickyield.models.folds import CONTIGUOUS_FOLDS, with_contiguous_folds
 from brickyield.models.forest import PriceForest
 from brickyield.models.linear import LinearModel, coefficient_table
-from brickyield.models.validation import CONTIGUOUS_FOLDS, CrossValidation, with_contiguous_folds
-from brickyield.models.valuation import BOTH_MODELS, Valuation, learn, training_tallies
+from brickyield.models.validation import CrossValidation, cross_validation_scores
+from brickyield.models.valuation import BOTH_MODELS, Valuation, learn_from_listings
 from brickyield.operators.cleaning import stack_tables
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.nearest import nearest
@@ -24,7 +25,20 @@ from brickyield.session import concurrently, small_table
 from brickyield.settings import COORDINATES, PRICE_MODEL, ROW_KEY, TIME_MODEL, ModelSpec
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.scratch import materialize
-from brickyield.sources.tables import Inputs, read_table
+from brickyield.sources.tables import Inputs, read_table, require_columns
+
+_SIZE_AND_GRADE = ["rooms", "garages", "useful_area", "interior_quality"]
+CHOSEN_MODELS = (
+    {"name": "own_price", "label": "value", "features": _SIZE_AND_GRADE},
+    {"name": "appraised", "label": "point_estimate", "features": [*_SIZE_AND_GRADE, "group_value"]},
+    {
+        "name": "short_time",
+        "label": "time_on_market",
+        "features": ["useful_area", "value", "group_area", "group_days"],
+        "caps": TIME_MODEL.caps,
+        "sold_only": True,
+    },
+)
 
 
 def price_model(
@@ -38,7 +52,7 @@ def price_model(
 
     Returns the coefficients. Publishes them as a loadable ``Valuation``, with five-fold ``scores``.
     """
-    return _fit_and_publish(spark, inputs, output_dir, replace(PRICE_MODEL, alpha=alpha))
+    return _fit_one(spark, inputs, output_dir, replace(PRICE_MODEL, alpha=alpha))
 
 
 def time_to_sell_model(
@@ -52,26 +66,66 @@ def time_to_sell_model(
 
     Returns the coefficients. Publishes them as a loadable ``Valuation``, with five-fold ``scores``.
     """
-    return _fit_and_publish(spark, inputs, output_dir, replace(TIME_MODEL, alpha=alpha))
+    return _fit_one(spark, inputs, output_dir, replace(TIME_MODEL, alpha=alpha))
 
 
-def _fit_and_publish(
+def fit_chosen_models(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    *,
+    models: Sequence[Mapping] = CHOSEN_MODELS,
+) -> DataFrame:
+    """Fit and cross-validate any Lasso models on the listings, all in the same few passes.
+
+    A model has a ``name``, a ``label`` and ``features``, and may have ``caps``, ``sold_only`` and
+    ``alpha``. It can use the listing's columns, its group means and its appraisal. Returns the
+    coefficients with each model's mean errors over five folds, and publishes the models as a
+    loadable ``Valuation`` with their ``scores``.
+    """
+    specs = [ModelSpec(**{**model, "features": tuple(model["features"])}) for model in models]
+    if not specs or len({spec.name for spec in specs}) < len(specs):
+        raise ValueError("There must be at least one model, and each needs a name of its own")
+    data = MarketData(spark, inputs)
+    lookup = NeighborhoodLookup.fit(data.reused_listings)
+    rows = lookup.featured(data.reused_listings).join(data["appraisals"], "unit_id", "left")
+    for spec in specs:
+        require_columns(rows, [*spec.variables, *spec.caps], f"The input of the {spec.name} model")
+    coefficients, scores = _fit_and_publish(lookup, rows, specs, output_dir)
+    means = scores.groupBy("model_name").agg(
+        F.sum("test_rows").alias("training_rows"),
+        *(F.avg(name).alias(name) for name in ("mae", "mse", "mape")),
+    )
+    return coefficients.join(means, "model_name")
+
+
+def _fit_one(
     spark: SparkSession, inputs: Inputs, output_dir: str | None, spec: ModelSpec
 ) -> DataFrame:
     listings = MarketData(spark, inputs).reused_listings
     lookup = NeighborhoodLookup.fit(listings)
-    validation = CrossValidation.prepare(lookup.transform(listings), spec)
-    with OutputFolder(spark, output_dir).publish() as version:
-        version.report("scores", validation.scores())
-        coefficients = Valuation(lookup, {spec.name: validation.moments.fit()}).save(version)
+    coefficients, _ = _fit_and_publish(lookup, lookup.featured(listings), [spec], output_dir)
     return coefficients.drop("model_name")
 
 
+def _fit_and_publish(
+    lookup: NeighborhoodLookup, rows: DataFrame, specs: Sequence[ModelSpec], output_dir: str | None
+) -> list[DataFrame]:
+    """The stored coefficients and scores."""
+    validations = CrossValidation.prepare(rows, specs)
+    valuation = Valuation(lookup, {each.spec.name: each.moments.fit() for each in validations})
+    with OutputFolder(rows.sparkSession, output_dir).publish() as version:
+        return concurrently(
+            rows.sparkSession,
+            lambda: valuation.save(version),
+            lambda: version.report("scores", cross_validation_scores(validations)),
+        )
+
+
 def ols_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fit both models without a penalty, as baselines, and give each one's training error."""
     listings = MarketData(spark, inputs).located_listings
-    tallies = materialize(training_tallies(listings, BOTH_MODELS), "tallies")
-    moments = {each.spec.name: each for each in learn(tallies, BOTH_MODELS)[1]}
+    moments = {each.spec.name: each for each in learn_from_listings(listings, BOTH_MODELS)[1]}
     models = {name: each.fit(alpha=0) for name, each in moments.items()}
     errors = [(name, each.rmse(models[name])) for name, each in moments.items()]
     return coefficient_table(spark, models).join(
@@ -83,7 +137,7 @@ def predict_price(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Price every listing with the supplied price model, without fitting anything."""
     data = MarketData(spark, inputs)
     valuation = Valuation.supplied(data.reused_listings, data["saved_models"], [PRICE_MODEL])
-    priced = valuation.with_price(valuation.lookup.transform(data.reused_listings))
+    priced = valuation.with_price(valuation.lookup.featured(data.reused_listings))
     return priced.select(*ROW_KEY, "value", "predicted_price")
 
 
@@ -104,7 +158,7 @@ def price_prediction_intervals(
     """
     data = MarketData(spark, inputs)
     lookup = NeighborhoodLookup.fit(data.reused_listings)
-    validation = CrossValidation.prepare(lookup.transform(data.reused_listings), PRICE_MODEL)
+    (validation,) = CrossValidation.prepare(lookup.featured(data.reused_listings), [PRICE_MODEL])
     margin = F.lit(validation.conformal_margin(percent)).cast("double")
     targets = lookup.transform(data.located_targets)
     priced = validation.moments.fit().predict(targets, "predicted_price")
@@ -119,7 +173,7 @@ def piecewise_price_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def neighborhood_price_models(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fit a price model in every neighborhood group, to show local prices of area and garages."""
     listings = MarketData(spark, inputs).reused_listings
-    return curves.price_fits_by_group(NeighborhoodLookup.fit(listings).transform(listings), GROUP)
+    return curves.price_fits_by_group(NeighborhoodLookup.fit(listings).featured(listings), GROUP)
 
 
 def censored_time_model(
@@ -156,7 +210,7 @@ def _score_targets(
 ) -> DataFrame:
     data = MarketData(spark, inputs)
     lookup = NeighborhoodLookup.fit(data.reused_listings)
-    model = fit(lookup.transform(data.reused_listings))
+    model = fit(lookup.featured(data.reused_listings))
     with OutputFolder(spark, output_dir).publish() as version:
         Valuation(lookup, {name: model}).save(version)
     return model.predict(lookup.transform(data.located_targets), name).select(*ROW_KEY, name)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brickyield.functions.numbers import budget_cents, capped, cents, total_cents
-from brickyield.models.validation import cross_validation_scores, feature_set_errors
+from brickyield.models.validation import validate_features_and_models
 from brickyield.models.valuation import Valuation
 from brickyield.operators import returns
 from brickyield.operators.knapsack import Selection, best_subset
@@ -29,6 +31,7 @@ from brickyield.settings import (
     Caps,
     ModelSpec,
 )
+from brickyield.sources.csv_files import read_csv_by_name
 from brickyield.sources.outputs import OutputFolder, Version
 from brickyield.sources.schemas import SCHEMAS
 from brickyield.sources.scratch import materialize
@@ -36,6 +39,8 @@ from brickyield.sources.tables import Inputs, read_table
 
 PLAN_FIGURES = (GROUP, "predicted_price", "predicted_days", "cost", "profit", "profit_per_day")
 PURCHASE_LIST = "purchase_list"
+# Stands for every known status that is neither sold nor unsold.
+OTHER_STATUS = 2
 
 
 class InvalidPlanError(RuntimeError):
@@ -62,7 +67,7 @@ def purchase_plan(
     for the models: ``feature_errors``, ``model_scores`` and the time residuals.
     """
     data = MarketData(spark, inputs)
-    listings, targets = data.reused_listings, data.located_targets
+    listings, targets = data.reused_listings_and_targets()
     specs = (replace(PRICE_MODEL, caps=price_caps), replace(TIME_MODEL, caps=time_caps))
     valuation = Valuation.fit(listings, specs, price_caps)
     figures = returns.profit_columns(
@@ -76,7 +81,7 @@ def purchase_plan(
         scored = valuation.with_resale(valuation.lookup.transform(targets)).withColumns(figures)
         candidates = materialize(scored.select(*ROW_KEY, *PLAN_FIGURES), "candidates")
         selection = best_subset(candidates, budget, key=ROW_KEY)
-        return _write_plan(version, candidates, selection, budget)
+        return write_plan(version, candidates, selection, budget)
 
     with OutputFolder(spark, output_dir).publish() as version:
         plan, _ = concurrently(
@@ -96,7 +101,7 @@ def purchase_plan_asking_cost(
     its ``summary`` and its ``purchase_list``, but only after checking the plan.
     """
     with OutputFolder(spark, output_dir).publish() as version:
-        return _plan_at_asking_cost(MarketData(spark, inputs), version, budget)
+        return plan_at_asking_cost(MarketData(spark, inputs), version, budget)
 
 
 def plan_by_neighborhood(
@@ -104,7 +109,7 @@ def plan_by_neighborhood(
 ) -> DataFrame:
     """Show where the plan at asking prices spends the budget and earns its profit."""
     with OutputFolder(spark, output_dir).publish() as version:
-        bought = _bought(_plan_at_asking_cost(MarketData(spark, inputs), version, budget))
+        bought = _bought(plan_at_asking_cost(MarketData(spark, inputs), version, budget))
         groups = bought.groupBy(GROUP).agg(
             F.count("*").alias("units"),
             F.sum("cost").alias("spend"),
@@ -120,7 +125,7 @@ def plan_sell_through(
 ) -> DataFrame:
     """Make the plan at asking prices, and report the weekly sales of its saved purchase list."""
     with OutputFolder(spark, output_dir).publish() as version:
-        _plan_at_asking_cost(MarketData(spark, inputs), version, budget)
+        plan_at_asking_cost(MarketData(spark, inputs), version, budget)
         return _write_sell_through(version, version.read_csv(PURCHASE_LIST, SCHEMAS["purchases"]))
 
 
@@ -134,7 +139,7 @@ def plan_appraisal_check(
     """
     data = MarketData(spark, inputs)
     with OutputFolder(spark, output_dir).publish() as version:
-        bought = _bought(_plan_at_asking_cost(data, version, budget))
+        bought = _bought(plan_at_asking_cost(data, version, budget))
         compared = bought.join(data["appraisals"], "unit_id", "left").select(
             *("unit_id", "cost", "predicted_price", "point_estimate"),
             *("predicted_days", "estimated_days", "profit"),
@@ -156,6 +161,26 @@ def capital_recovery(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return returns.payback_per_list(read_table(spark, inputs, "purchases"))
 
 
+def cash_flow_from_purchase_files(
+    spark: SparkSession, inputs: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each purchase list's weekly income and running balance, from a folder of CSV files.
+
+    Columns are found by name. ``cost`` can stand for ``value``, and files without a ``round_id``
+    make up list 0. Publishes the ``cash_flow``, the ``sell_through`` and the ``capital_recovery``.
+    """
+    layout = StructType([field for field in SCHEMAS["purchases"] if field.name != "unit_id"])
+    saved = read_csv_by_name(spark, inputs, layout, {"cost": "value"}, defaults={"round_id": 0})
+    purchases = materialize(saved, "purchases")
+    with OutputFolder(spark, output_dir).publish() as version:
+        return concurrently(
+            spark,
+            lambda: version.write("cash_flow", returns.weekly_cash_flow(purchases)),
+            lambda: version.write("capital_recovery", returns.payback_per_list(purchases)),
+            lambda: _write_sell_through(version, purchases),
+        )[0]
+
+
 def purchase_list_roundtrip(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
@@ -186,23 +211,31 @@ def check_plan(plan: DataFrame, budget: float) -> None:
         raise InvalidPlanError(f"The plan spends more than the budget of {budget:,}")
 
 
-def _plan_at_asking_cost(data: MarketData, version: Version, budget: float) -> DataFrame:
+def plan_at_asking_cost(data: MarketData, version: Version, budget: float) -> DataFrame:
+    """Fit the models, choose among the targets, and write and check the plan."""
     valuation = Valuation.fit(data.located_listings)
-    targets = locate(data["targets"], first_addresses(data.book))
+    targets = data.reused(locate(data["targets"], first_addresses(data.book)))
     scored = valuation.with_resale(valuation.lookup.transform_with_fallback(targets)).withColumns(
         returns.profit_columns(F.col("predicted_price"), F.col("value"), F.col("predicted_days"))
     )
     candidates = materialize(scored.select("unit_id", *PLAN_FIGURES), "candidates")
     selection = best_subset(candidates.where(returns.is_worth_buying()), budget)
-    plan = _write_plan(version, candidates, selection, budget)
+    plan = write_plan(version, candidates, selection, budget)
     check_plan(plan, budget)
     return plan
 
 
-def _write_plan(
-    version: Version, candidates: DataFrame, selection: Selection, budget: float
+def write_plan(
+    version: Version,
+    candidates: DataFrame,
+    selection: Selection,
+    budget: float,
+    details: Sequence[str] = (),
 ) -> DataFrame:
-    """The purchase list has the layout of ``purchases``; the version's number is its id."""
+    """Store the flagged candidates, the summary and the purchase list.
+
+    The list has the columns of ``purchases`` and then the ``details``. Its id is the version's.
+    """
     plan, _ = concurrently(
         candidates.sparkSession,
         lambda: version.write("plan", selection.flag(candidates)),
@@ -211,7 +244,7 @@ def _write_plan(
     purchases = _bought(plan).withColumns(
         {"round_id": F.lit(version.number), "value": F.col("cost")}
     )
-    version.write_csv(PURCHASE_LIST, purchases.select(SCHEMAS["purchases"].names))
+    version.write_csv(PURCHASE_LIST, purchases.select(*SCHEMAS["purchases"].names, *details))
     return plan
 
 
@@ -219,13 +252,21 @@ def _write_evidence(
     version: Version, valuation: Valuation, listings: DataFrame, specs: Sequence[ModelSpec]
 ) -> None:
     """Store the models, and how well they and their features predict the listings."""
-    featured, caps = valuation.lookup.transform(listings), valuation.lookup.caps
+    # Stored by status, so that each table of residuals reads only its own rows.
+    status = F.when(~F.col("sold").isin(0, 1), OTHER_STATUS).otherwise(F.col("sold"))
+    featured = valuation.lookup.featured(listings, "left").withColumn("sold", status)
+    featured = materialize(featured, "featured", partition_by=["sold"])
+
+    def report_errors() -> None:
+        tables = validate_features_and_models(featured, specs, valuation.lookup.caps)
+        reports = zip(("feature_errors", "model_scores"), tables, strict=True)
+        concurrently(listings.sparkSession, *(partial(version.report, *each) for each in reports))
+
     concurrently(
         listings.sparkSession,
+        report_errors,
         lambda: valuation.save(version),
-        lambda: version.report("feature_errors", feature_set_errors(listings, specs, caps)),
-        lambda: version.report("model_scores", cross_validation_scores(featured, specs)),
-        lambda: write_time_residuals(version, valuation, listings),
+        lambda: write_time_residuals(version, valuation, featured.dropna(subset=GROUP)),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -46,7 +47,8 @@ class ModelSpec:
     """What a linear model learns, and from which listings.
 
     ``caps`` limit the model's inputs only, never the table. ``alpha`` is the Lasso penalty on
-    the unscaled coefficients; 0 gives ordinary least squares.
+    the unscaled coefficients; 0 gives ordinary least squares. ``origin`` is where each variable is
+    measured from while fitting, which matters for precision alone.
     """
 
     name: str
@@ -55,6 +57,12 @@ class ModelSpec:
     caps: Caps = field(default_factory=dict)
     alpha: float = 10.0
     sold_only: bool = False
+    origin: Mapping[str, float] = field(default_factory=dict)
+
+    @property
+    def prefix(self) -> str:
+        """The name in a form that can begin the name of a column."""
+        return self.name if re.fullmatch("[a-z_]+", self.name) else f"x{self.name.encode().hex()}"
 
     @property
     def variables(self) -> tuple[str, ...]:

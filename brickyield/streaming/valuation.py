@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyield.models.moments import Moments, measure_precisely
 from brickyield.models.valuation import Valuation, learn, training_tallies
 from brickyield.operators.locations import locate
-from brickyield.operators.neighborhoods import add_tallies
+from brickyield.operators.neighborhoods import GROUP, NeighborhoodLookup, add_tallies
 from brickyield.operators.returns import is_worth_buying, profit_columns
 from brickyield.plans.market_data import MarketData
-from brickyield.settings import COORDINATES, PRICE_MODEL, ROW_KEY
+from brickyield.settings import COORDINATES, GROUP_MEANS, PRICE_MODEL, ROW_KEY, ModelSpec
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, stream_table
@@ -49,17 +53,29 @@ def stream_price_model(
     Each batch is added to the neighborhoods' tallies, from which groups, means and coefficients
     are derived anew and published as a loadable ``Valuation``. Returns the latest coefficients.
     """
-    output, specs = OutputFolder(spark, output_dir), [PRICE_MODEL]
-    book = _stored_book(MarketData(spark, inputs))
+    output, book = OutputFolder(spark, output_dir), _stored_book(MarketData(spark, inputs))
 
     def refit(listings: DataFrame, number: int) -> None:
-        tallies = training_tallies(locate(listings, book), specs)
-        if (earlier := output.latest()) is not None:
-            tallies = add_tallies(tallies.unionByName(earlier.read("tallies")))
+        located, earlier = locate(listings, book), output.latest()
+
+        def measure(specs: Sequence[ModelSpec]) -> tuple[NeighborhoodLookup, list[list[Moments]]]:
+            tallies = training_tallies(located, specs)
+            if earlier is not None:
+                tallies = add_tallies(tallies.unionByName(earlier.read("tallies")))
+            lookup, moments = learn(materialize(tallies, "tallies"), specs)
+            return lookup, [moments]
+
+        # Sums only add up from one origin, so the first training rows settle it.
+        if earlier is not None and earlier.read_json("training_rows"):
+            centred = replace(PRICE_MODEL, origin=earlier.read_json("origin"))
+            lookup, [[moments]] = measure([centred])
+        else:
+            lookup, [[moments]] = measure_precisely(measure, [PRICE_MODEL])
         with output.publish("batch", number) as version:
-            lookup, (moments,) = learn(version.write("tallies", tallies), specs)
+            version.write("tallies", lookup.table.drop(GROUP, *GROUP_MEANS))
             Valuation(lookup, {PRICE_MODEL.name: moments.fit()}).save(version)
             version.write_json("training_rows", moments.rows)
+            version.write_json("origin", moments.spec.origin)
         output.retire_own_versions(before=number - 1)
 
     catch_up(stream_table(spark, inputs, "listings"), output, refit)

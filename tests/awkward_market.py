@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 # Beyond 2 ** 53, so that an id which passes through a double comes back changed.
 FIRST_ID = 2**60
 PIN = (-12.5, -53.5)
 
+ADVERT_DATES = [
+    *(date(year, month, 1) for year in (2022, 2023) for month in (3, 6, 7, 8)),
+    *(date(1970, 1, 1), date(2023, 6, 30), date(9999, 11, 1)),
+]
 NEIGHBORHOODS = [
     *["Centro"] * 6,
     *["CENTRO", "Água Fria", "Água Fria", "outros", "Other", "", "\tVila"] * 2,
@@ -157,6 +161,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for name, weights in SUPPLIED_MODELS.items()
             for feature, coefficient in weights.items()
         ],
+        "listing_history": [
+            {
+                "unit_id": unit_id,
+                "advertised_on": maybe(draw.choice(ADVERT_DATES)),
+                "price_paid": maybe(draw.choice([0.0, 1.0, *[draw.uniform(1e5, 5e6)] * 8])),
+            }
+            for unit_id in [*unit_ids[20:], 12345]
+        ],
+        "renovation_rates": [
+            {"from_quality": grade, "cost_per_m2": cost, "work_days": days}
+            for grade, cost, days in [(1, 20.0, 3.0), (2, 2.5, -40.0), (4, 0.0, 0.0)]
+        ],
     }
 
 

@@ -82,18 +82,24 @@ def held_out_errors(x: np.ndarray, y: np.ndarray, alpha: float = 10.0) -> list[n
     ]
 
 
-def best_total(costs, gains, budget: float) -> float:
-    """The knapsack optimum from the full list of undominated (cents, gain) pairs."""
-    spent, earned = np.zeros(1, dtype=np.int64), np.zeros(1)
-    for cost, gain in zip(costs, gains):
+def best_total(costs, gains, budget: float, units=None) -> float:
+    """The knapsack optimum from the full list of undominated (cents, gain) pairs.
+
+    Of the items of one of the ``units``, at most one is taken.
+    """
+    offers = {}
+    for unit, cost, gain in zip(itertools.count() if units is None else units, costs, gains):
         if gain > 0 and 0 <= cost <= budget + 1:
-            spent = np.r_[spent, spent + round(cost * 100)]
-            earned = np.r_[earned, earned + gain]
-            order = np.argsort(spent, kind="stable")
-            spent, earned = spent[order], earned[order]
-            improves = np.r_[True, earned[1:] > np.maximum.accumulate(earned)[:-1]]
-            kept = improves & (spent <= round(budget * 100))
-            spent, earned = spent[kept], earned[kept]
+            offers.setdefault(unit, [(0, 0.0)]).append((round(cost * 100), gain))
+    spent, earned = np.zeros(1, dtype=np.int64), np.zeros(1)
+    for versions in offers.values():
+        spent = np.concatenate([spent + price for price, _ in versions])
+        earned = np.concatenate([earned + gain for _, gain in versions])
+        order = np.argsort(spent, kind="stable")
+        spent, earned = spent[order], earned[order]
+        improves = np.r_[True, earned[1:] > np.maximum.accumulate(earned)[:-1]]
+        kept = improves & (spent <= round(budget * 100))
+        spent, earned = spent[kept], earned[kept]
     return float(earned.max())
 
 

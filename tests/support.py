@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+import tempfile
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,6 +40,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_read(
+    spark: SparkSession, counts: list[int], metric: str = "Records Read"
+) -> Iterator[None]:
+    """Append how many rows the block's tasks read from files, from an event log of the block."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            *("block", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())),
+            plain.set("spark.eventLog.rolling.enabled", "false"),
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = (Path(folder) / "block").read_text(encoding="utf-8")
+    counts.append(sum(map(int, re.findall(rf'"{metric}":(\d+)', events))))
+
+
 def run_selected_jobs(request, spark: SparkSession, folder: str) -> dict[str, Future]:
     """Run, side by side, the job of each selected test that uses the requesting fixture."""
 

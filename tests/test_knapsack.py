@@ -160,7 +160,10 @@ def test_outsize_costs_count_towards_a_budget_and_can_be_bought(spark, tmp_path)
     assert rows_of(flagged.where("selected = 1 AND cost > 10"), "unit_id") == [(2,)]
 
 
-@pytest.mark.parametrize(("seed", "search"), [(0, Search()), (1, Search()), (2, Search(1e-10, 40, 60))])
+@pytest.mark.parametrize(
+    ("seed", "search"),
+    [(0, Search()), (1, Search()), (2, Search(moves_per_task=40, states_per_task=300))],
+)
 def test_at_most_one_version_of_each_unit(spark, seed, search):
     draw = random.Random(seed)
     units = [[(0, 1.0), (4, 5.0), (4, 5.0), (8, 9.0)], [(900, 1e4), (3, -1.0)]]

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
+from brickyield.jobs import catalogue
 from brickyield.models.adapters import SparkMLPredictor
 from brickyield.models.curves import price_fits_by_group
 from brickyield.models.forest import PriceForest
@@ -116,6 +117,62 @@ def test_ols_fit(spark, market, model):
     assert fit.first().rmse == pytest.approx(np.sqrt(np.mean((y - expected) ** 2)), rel=1e-9)
 
 
+@pytest.mark.parametrize("name", ["ols_fit", "price_model", "stream_price_model"])
+def test_a_very_narrow_feature_is_fitted(spark, tmp_path, name):
+    place, steps = {"latitude": 1.0, "longitude": 2.0}, np.arange(-50, 51)
+    areas = 100 + steps * 1e-6
+    listings = [
+        {"unit_id": int(n), **place, "garages": 1, "useful_area": area, "value": 2e6 + 3e4 * n}
+        for n, area in zip(steps, areas)
+    ]
+    addresses = [{"place_id": 1, **place, "address": "R, 1 - Centro, C - X, 1, P"}]
+    fit = catalogue()[name](spark, write_tables(tmp_path, listings=listings, addresses=addresses))
+    weights = dict(rows_of(fit.dropna(), "feature", "coefficient"))
+    shrinkage = 0 if name == "ols_fit" else 10 / areas.var()
+    assert weights["useful_area"] == pytest.approx(3e10 - shrinkage, rel=1e-7)
+    assert weights["garages"] == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (modelling.censored_time_model, "median_days"),
+        (modelling.sale_probability_model, "probability"),
+    ],
+)
+def test_saved_likelihood_models_score_as_they_did(spark, small_market, tmp_path, job, name):
+    scored = job(spark, small_market, str(tmp_path))
+    saved = Valuation.load(OutputFolder(spark, str(tmp_path)).finished())
+    targets = saved.lookup.transform(MarketData(spark, small_market).located_targets)
+    rescored = saved.models[name].predict(targets, name)
+    assert_same_rows(rescored.select(scored.columns), scored.toArrow())
+
+
+def test_fit_chosen_models(cluster_like, market, tmp_path):
+    appraisals = pd.DataFrame(read_rows(market, "appraisals"))
+    rows = model_inputs(market, "listings").merge(appraisals, "left")
+    expected = []
+    for model in modelling.CHOSEN_MODELS:
+        own = time_capped(rows[rows.sold == 1]) if model["name"] == "short_time" else rows
+        own = own.dropna(subset=[*model["features"], model["label"]])
+        x, y = own[model["features"]].to_numpy(float), own[model["label"]].to_numpy(float)
+        sizes = np.array_split(np.maximum(abs(y), 2.0**-52), 5)
+        folds = zip(brute_force.held_out_errors(x, y), sizes)
+        scores = np.mean([np.mean([abs(e), e**2, abs(e / size)], 1) for e, size in folds], 0)
+        fit = zip(["intercept", *model["features"]], brute_force.lasso(x, y))
+        expected += [(model["name"], *coefficient, len(y), *scores) for coefficient in fit]
+    found = modelling.fit_chosen_models(cluster_like, market, str(tmp_path))
+    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), 1e-7)
+    saved = Valuation.load(OutputFolder(cluster_like, str(tmp_path)).finished())
+    assert saved.models["short_time"].caps["value"] == 2_500_000
+
+
+def test_a_chosen_model_with_an_unknown_column_is_refused(spark, tmp_path):
+    models = [{"name": "My model", "label": "value", "features": ["balconies"]}]
+    with pytest.raises(MissingColumnsError, match="My model model lacks balconies"):
+        modelling.fit_chosen_models(spark, write_tables(tmp_path), models=models)
+
+
 def test_a_supplied_model_with_an_unknown_feature_is_refused(spark, tmp_path):
     weights = [{"model_name": "price", "feature": "balconies", "coefficient": 1.0}]
     with pytest.raises(MissingColumnsError, match="lacks balconies"):

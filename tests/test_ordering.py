@@ -74,6 +74,13 @@ def test_a_window_within_slices_has_one_task_per_slice(skewed):
     assert {row[:2] for row in placed} == {(task, task) for task in range(5)}
 
 
+def test_long_top_lists_are_numbered_in_slices(skewed):
+    rank = F.row_number().over(Window.partitionBy("name").orderBy("id"))
+    expected = skewed.withColumn("rank", rank).where("rank <= 1001")
+    found = ordering.top_per_group(skewed, ["name"], ["id"], 1001, "rank")
+    assert_same_rows(found, expected.toArrow())
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed, capsys):
     ordering.top_per_group(skewed, ["name"], ["id"], 3, "rank").explain()
     assert "3, Partial" in capsys.readouterr().out

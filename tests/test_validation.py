@@ -5,16 +5,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from brickyield.models.folds import Folds, with_contiguous_folds, with_folds
 from brickyield.models.linear import LinearModel
-from brickyield.models.validation import (
-    FeatureValidation,
-    with_contiguous_folds,
-    with_shuffled_folds,
-)
+from brickyield.models.validation import FeatureValidation
 from brickyield.plans import evaluation
 from brickyield.plans.market_data import MarketData
 from brickyield.sources.outputs import OutputFolder
 from tests import brute_force
+from tests.awkward_market import SUPPLIED_MODELS
 from tests.brute_force import FEATURES, KEY, LABELS, model_inputs, time_capped, training_set
 from tests.support import assert_same_rows, rows_of, stated
 
@@ -35,9 +33,10 @@ def test_the_first_folds_take_the_remainder(cluster_like, rows, sizes):
 
 def test_shuffled_folds_depend_on_the_seed_and_not_on_the_layout(cluster_like):
     ids = cluster_like.range(1000)
-    folds = rows_of(with_shuffled_folds(ids, ["id"]))
-    assert rows_of(with_shuffled_folds(ids.repartition(3).orderBy(F.desc("id")), ["id"])) == folds
-    assert rows_of(with_shuffled_folds(ids, ["id"], seed=1)) != folds
+    cut, other_cut = Folds.shuffled(["id"]), Folds.shuffled(["id"], seed=1)
+    folds = rows_of(with_folds(ids, cut))
+    assert rows_of(with_folds(ids.repartition(3).orderBy(F.desc("id")), cut)) == folds
+    assert rows_of(with_folds(ids, other_cut)) != folds
 
 
 def test_assign_folds(spark, market):
@@ -98,6 +97,20 @@ def test_a_supplied_model_is_validated_without_refitting(spark, small_market):
     np.testing.assert_allclose(errors.error, abs(1 - errors.predicted / errors.value))
 
 
+def test_saved_model_fold_errors(spark, awkward_market, tmp_path):
+    found = evaluation.saved_model_fold_errors(spark, awkward_market, str(tmp_path)).toPandas()
+    listings = stated(awkward_market, "matched_listings").drop(columns="sold")
+    listings = brute_force.capped(listings, rooms=5, garages=5, useful_area=400)
+    assert len(found) == 2 * len(listings) and found.groupby(KEY).fold.nunique().max() == 1
+    for (model, fold), test in found.merge(listings, on=KEY).groupby(["model_name", "fold"]):
+        others = found.query(f"model_name == '{model}' and fold != {fold}").merge(listings, on=KEY)
+        test, weights = relearned(others, test).assign(intercept=1), SUPPLIED_MODELS[model]
+        np.testing.assert_allclose(test.predicted, sum(test[n] * w for n, w in weights.items()))
+        np.testing.assert_array_equal(test.actual, test[LABELS[model]])
+        np.testing.assert_allclose(test.fold_error, test.error.mean())
+    assert OutputFolder(spark, str(tmp_path)).read("fold_errors").count() == 8
+
+
 def test_lasso_cross_validate(cluster_like, market):
     expected = []
     for model in ("price", "time"):
