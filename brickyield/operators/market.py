@@ -5,7 +5,8 @@ Nothing is capped here, and an advert that was placed twice counts twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,78 +30,121 @@ PROFILE_MEASURES = {
     "days": "time_on_market",
 }
 PROFILE_SPREADS = ("value", "days")
+_DAYS_FIGURES = ("mean_days", "std_days", "listings")
 
 
-def price_by_area(listings: DataFrame, width: int = 50) -> DataFrame:
+@dataclass(frozen=True)
+class BinnedReport:
+    """A report on price and days in *cells*, so that several reports can share one pass.
+
+    ``cells`` are those that a listing falls into, and ``finish`` makes a table of their figures.
+    """
+
+    cells: Sequence[Column]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def of(self, listings: DataFrame) -> DataFrame:
+        """The report on its own."""
+        return self.finish(_cell_figures(listings, {"": self}))
+
+
+def tabulate(listings: DataFrame, reports: Mapping[str, BinnedReport]) -> dict[str, DataFrame]:
+    """All the reports from one pass over the listings."""
+    cells = materialize(_cell_figures(listings, reports), "cells")
+    return {name: reports[name].finish(cells.where(cells.report == name)) for name in reports}
+
+
+def price_by_area(width: int = 50) -> BinnedReport:
     """Mean and deviation of price per area bin, 0 if undefined, and listings of known status."""
-    return (
-        listings.dropna(subset="useful_area")
-        .groupBy(fixed_width_bin("useful_area", width).alias("area_bin"))
-        .agg(
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-            F.count("sold").alias("listings"),
-        )
-        .fillna(0.0, subset=["mean_value", "std_value"])
-    )
+
+    def finish(cells: DataFrame) -> DataFrame:
+        bins = cells.selectExpr("bin AS area_bin", "mean_value", "std_value", "known AS listings")
+        return bins.fillna(0.0, subset=["mean_value", "std_value"])
+
+    cell = _cell(F.isnotnull("useful_area"), fixed_width_bin("useful_area", width))
+    return BinnedReport([cell], finish)
 
 
-def days_by_area_and_status(listings: DataFrame, width: int = 25) -> DataFrame:
+def days_by_area_and_status(width: int = 25) -> BinnedReport:
     """Time on market per area bin, with sold and unsold listings side by side.
 
     A status without listings in a bin has null figures; otherwise an undefined figure is 0.
     """
 
     def figures(status: str, flag: int) -> list[Column]:
-        has_status = F.col("sold") == flag
-        days, count = F.when(has_status, F.col("time_on_market")), F.count_if(has_status)
+        mean, spread, count = (
+            F.max(F.when(F.col("series") == flag, F.zeroifnull(name))) for name in _DAYS_FIGURES
+        )
         return [
-            F.when(count > 0, F.zeroifnull(F.avg(days))).alias(f"{status}_mean_days"),
-            F.when(count > 0, F.zeroifnull(F.stddev_samp(days))).alias(f"{status}_std_days"),
-            count.alias(f"{status}_listings"),
+            mean.alias(f"{status}_mean_days"),
+            spread.alias(f"{status}_std_days"),
+            F.zeroifnull(count).alias(f"{status}_listings"),
         ]
 
-    return (
-        listings.where(F.col("sold").isin(0, 1) & F.isnotnull("useful_area"))
-        .groupBy(fixed_width_bin("useful_area", width).alias("area_bin"))
-        .agg(*figures("sold", 1), *figures("unsold", 0), F.count("*").alias("listings"))
-    )
+    def finish(cells: DataFrame) -> DataFrame:
+        return cells.groupBy(F.col("bin").alias("area_bin")).agg(
+            *figures("sold", 1), *figures("unsold", 0), F.sum("listings").alias("listings")
+        )
+
+    counts = F.col("sold").isin(0, 1) & F.isnotnull("useful_area")
+    cell = _cell(counts, fixed_width_bin("useful_area", width), F.col("sold"))
+    return BinnedReport([cell], finish)
 
 
 def days_by_price(
-    listings: DataFrame,
     widths: Sequence[int] = (COARSE_PRICE_BIN, MEDIUM_PRICE_BIN, FINE_PRICE_BIN),
     zero_filled: Sequence[int] = (COARSE_PRICE_BIN, FINE_PRICE_BIN),
-) -> DataFrame:
-    """Days to sell per price bin, for all widths in one pass.
+) -> BinnedReport:
+    """Days to sell per price bin, at each of the widths.
 
     At the ``zero_filled`` widths, which are meant for charts, an undefined figure is 0, not null.
     """
-    width = F.col("width")
-    curves = (
-        _sales(listings)
-        .withColumn("width", F.explode(F.lit(list(widths)).cast("array<long>")))
-        .groupBy(width, fixed_width_bin("value", width).alias("price_bin"))
-        .agg(*_days_figures())
-    )
-    undefined = F.when(width.isin(*zero_filled), 0.0)
-    return curves.withColumns({n: F.coalesce(n, undefined) for n in ("mean_days", "std_days")})
 
+    def finish(cells: DataFrame) -> DataFrame:
+        curves = cells.selectExpr("series AS width", "bin AS price_bin", *_DAYS_FIGURES)
+        undefined = F.when(F.col("width").isin(*zero_filled), 0.0)
+        return curves.withColumns({n: F.coalesce(n, undefined) for n in ("mean_days", "std_days")})
 
-def days_by_price_and_quality(listings: DataFrame, width: int = COARSE_PRICE_BIN) -> DataFrame:
+    return BinnedReport([_cell(_is_sale(), fixed_width_bin("value", w), w) for w in widths], finish)
+
+
+def days_by_price_and_quality(width: int = COARSE_PRICE_BIN) -> BinnedReport:
     """Days to sell per price bin and regular quality grade."""
-    return (
-        _sales(listings)
-        .where(F.col("interior_quality").isin(*QUALITY_GRADES))
-        .groupBy(fixed_width_bin("value", width).alias("price_bin"), "interior_quality")
-        .agg(*_days_figures())
-    )
+
+    def finish(cells: DataFrame) -> DataFrame:
+        keys = ["bin AS price_bin", "int(series) AS interior_quality"]
+        return cells.selectExpr(*keys, *_DAYS_FIGURES)
+
+    grade = F.col("interior_quality")
+    counts = _is_sale() & grade.isin(*QUALITY_GRADES)
+    return BinnedReport([_cell(counts, fixed_width_bin("value", width), grade)], finish)
+
+
+def quality_lift() -> BinnedReport:
+    """Each grade's mean price and days against the overall means, for all and for sold listings."""
+
+    def finish(cells: DataFrame) -> DataFrame:
+        all_grades, overall, lifts = Window.partitionBy("series"), [], []
+        for name in PROFILE_SPREADS:
+            total, count = (F.sum(f"{part}_{name}").over(all_grades) for part in ("sum", "count"))
+            base = F.try_divide(total, count)
+            overall.append(base.alias(f"overall_{name}"))
+            lifts.append(relative_change(F.col(f"mean_{name}"), base).alias(f"{name}_lift"))
+        compared = cells.select(
+            F.expr("IF(series = 1, 'sold', 'all') AS population"),
+            F.expr("int(bin) AS interior_quality"),
+            *("listings", "mean_value", "mean_days", *overall, *lifts),
+        )
+        return compared.dropna(subset="interior_quality")
+
+    grade = F.col("interior_quality")
+    return BinnedReport([_cell(F.lit(True), grade), _cell(F.col("sold") == 1, grade, 1)], finish)
 
 
 def days_change_by_price(listings: DataFrame, width: int = MEDIUM_PRICE_BIN) -> DataFrame:
     """Mean days to sell per price bin, and its change from the nearest lower bin with a sale."""
     curve = (
-        _sales(listings)
+        listings.where(_is_sale())
         .dropna(subset="time_on_market")
         .groupBy(fixed_width_bin("value", width).alias("price_bin"))
         .agg(F.count("*").alias("listings"), F.avg("time_on_market").alias("mean_days"))
@@ -132,41 +176,22 @@ def survival_by_price(listings: DataFrame, width: int = COARSE_PRICE_BIN) -> Dat
     return steps.select("price_bin", days, at_risk, sales, unsold_share.alias("unsold_share"))
 
 
-def quality_lift(listings: DataFrame) -> DataFrame:
-    """Each grade's mean price and days against the overall means, for all and for sold listings."""
-    measures = {"value": "value", "days": "time_on_market"}
-    populations = F.when(F.col("sold") == 1, F.lit(["all", "sold"])).otherwise(F.lit(["all"]))
-    grades = (
-        listings.withColumn("population", F.explode(populations))
-        .groupBy("population", "interior_quality")
-        .agg(
-            F.count("*").alias("listings"),
-            *(F.sum(source).alias(f"sum_{name}") for name, source in measures.items()),
-            *(F.count(source).alias(f"count_{name}") for name, source in measures.items()),
-        )
-    )
-    all_grades = Window.partitionBy("population")
-    means, overall, lifts = [], [], []
-    for name in measures:
-        total, count = F.col(f"sum_{name}"), F.col(f"count_{name}")
-        mean = F.try_divide(total, count)
-        base = F.try_divide(F.sum(total).over(all_grades), F.sum(count).over(all_grades))
-        means.append(mean.alias(f"mean_{name}"))
-        overall.append(base.alias(f"overall_{name}"))
-        lifts.append(relative_change(mean, base).alias(f"{name}_lift"))
-    compared = grades.select("population", "interior_quality", "listings", *means, *overall, *lifts)
-    return compared.dropna(subset="interior_quality")
-
-
-def place_profile(listings: DataFrame, place: str, threshold: int = RARE_THRESHOLD) -> DataFrame:
+def tally_places(listings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The sums behind ``place_profile`` for each name of each of the fields, from one pass."""
+    measures = ["sold", *PROFILE_MEASURES.values()]
+    named = listings.unpivot(measures, list(fields), "field", "name").dropna(subset="name")
+    return materialize(named.groupBy("field", "name").agg(*_place_sums()), "places")
+
+
+def place_profile(tallies: DataFrame, place: str, threshold: int = RARE_THRESHOLD) -> DataFrame:
     """Means and deviations per ``<place>_group``, in which rare places share the catch-all.
 
-    The listings are read once. The catch-all's deviation is put together from the spread within
-    its places and the spread between their means.
+    The catch-all's deviation is put together from the spread within its places and the spread
+    between their means.
     """
     group = f"{place}_group"
-    places = listings.dropna(subset=place).groupBy(place).agg(*_place_sums())
-    places = materialize(places.withColumn(group, group_of(place, "listings", threshold)), "places")
+    places = tallies.where(F.col("field") == place)
+    places = places.withColumn(group, group_of("name", "listings", threshold))
 
     def mean(name: str) -> str:
         exact_total = f"double(sum(exact_{name})) + sum(outsize_{name})"
@@ -205,13 +230,21 @@ def _place_sums() -> list[Column]:
     return sums
 
 
-def _sales(listings: DataFrame) -> DataFrame:
-    return listings.where((F.col("sold") == 1) & F.isnotnull("value"))
+def _is_sale() -> Column:
+    return (F.col("sold") == 1) & F.isnotnull("value")
+
+
+def _cell(counts: Column, bin: Column, series: Column | int = 0) -> Column:
+    fields = bin.cast("long").alias("bin"), F.lit(series).cast("long").alias("series")
+    return F.struct(counts.alias("counts"), *fields)
 
 
-def _days_figures() -> list[Column]:
-    return [
-        F.avg("time_on_market").alias("mean_days"),
-        F.stddev_samp("time_on_market").alias("std_days"),
-        F.count("*").alias("listings"),
-    ]
+def _cell_figures(listings: DataFrame, reports: Mapping[str, BinnedReport]) -> DataFrame:
+    cells = [c.withField("report", F.lit(name)) for name in reports for c in reports[name].cells]
+    figures = [F.count("*").alias("listings"), F.count("sold").alias("known")]
+    kinds = {"mean": F.avg, "std": F.stddev_samp, "sum": F.sum, "count": F.count}
+    for name in PROFILE_SPREADS:
+        source = PROFILE_MEASURES[name]
+        figures += [figure(source).alias(f"{kind}_{name}") for kind, figure in kinds.items()]
+    placed = listings.select("sold", "value", "time_on_market", F.inline(F.array(*cells)))
+    return placed.where("counts").groupBy("report", "bin", "series").agg(*figures)

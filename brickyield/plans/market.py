@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyield.operators import market
+from brickyield.operators import market, trends
 from brickyield.operators.cleaning import stack_tables
-from brickyield.operators.locations import locate
+from brickyield.operators.locations import first_addresses, locate
 from brickyield.plans.market_data import MarketData
 from brickyield.session import concurrently
 from brickyield.settings import RARE_THRESHOLD
 from brickyield.sources.outputs import OutputFolder
-from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, read_table
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -48,22 +47,22 @@ CHARTS = {
 
 def price_by_area(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Mean price and its spread per 50 square metres of area."""
-    return market.price_by_area(read_table(spark, inputs, "listings"))
+    return market.price_by_area().of(read_table(spark, inputs, "listings"))
 
 
 def days_by_area_and_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Time on market per 25 square metres of area, sold and unsold side by side."""
-    return market.days_by_area_and_status(read_table(spark, inputs, "listings"))
+    return market.days_by_area_and_status().of(read_table(spark, inputs, "listings"))
 
 
 def days_by_price(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The liquidity curve: days to sell per price bin, at three bin widths."""
-    return market.days_by_price(read_table(spark, inputs, "listings"))
+    return market.days_by_price().of(read_table(spark, inputs, "listings"))
 
 
 def days_by_price_and_quality(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The liquidity curve of each grade of interior quality."""
-    return market.days_by_price_and_quality(read_table(spark, inputs, "listings"))
+    return market.days_by_price_and_quality().of(read_table(spark, inputs, "listings"))
 
 
 def liquidity_running_difference(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -78,21 +77,34 @@ def sale_survival_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def quality_lift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How far each quality grade's price and time on market lie from the overall means."""
-    return market.quality_lift(read_table(spark, inputs, "listings"))
+    return market.quality_lift().of(read_table(spark, inputs, "listings"))
 
 
 def neighborhood_profile(
     spark: SparkSession, inputs: Inputs, *, threshold: int = RARE_THRESHOLD
 ) -> DataFrame:
     """What apartments cost in each neighborhood and how long they take to sell, ranked by both."""
-    return _neighborhood_profile(_in_neighborhoods(MarketData(spark, inputs)), threshold)
+    places = _tally_places(MarketData(spark, inputs), "neighborhood")
+    return _neighborhood_profile(places, threshold)
 
 
 def street_profile(
     spark: SparkSession, inputs: Inputs, *, threshold: int = RARE_THRESHOLD
 ) -> DataFrame:
     """What apartments cost in each street and how long they take to sell, ranked by price."""
-    return _street_profile(_in_neighborhoods(MarketData(spark, inputs)), threshold)
+    return _street_profile(_tally_places(MarketData(spark, inputs), "street"), threshold)
+
+
+def monthly_sales_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """What buyers really paid, per neighborhood and calendar month of the sale.
+
+    Gives the exact medians of the price paid per square metre and of its ratio to the asking price,
+    and compares the first with the same month a year before.
+    """
+    data = MarketData(spark, inputs)
+    sales = trends.dated_sales(data["listings"], data["listing_history"])
+    named = first_addresses(data.book).dropna(subset="neighborhood")
+    return trends.monthly_medians(locate(sales, named))
 
 
 def approx_market_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -129,21 +141,23 @@ def market_report(
     Publishes each of the seven reports in full, and returns their chart points in one long table.
     """
     data = MarketData(spark, inputs)
-    listings, placed = data["listings"], materialize(_in_neighborhoods(data), "listings")
-    neighborhoods, streets = concurrently(
+    binned = {
+        "price_by_area": market.price_by_area(),
+        "days_by_area_and_status": market.days_by_area_and_status(),
+        "days_by_price": market.days_by_price(),
+        "days_by_price_and_quality": market.days_by_price_and_quality(),
+        "quality_lift": market.quality_lift(),
+    }
+    reports, places = concurrently(
         spark,
-        lambda: _neighborhood_profile(placed, threshold),
-        lambda: _street_profile(placed, threshold),
+        lambda: market.tabulate(data["listings"], binned),
+        lambda: _tally_places(data, "neighborhood", "street"),
+    )
+    reports["neighborhood_profile"], reports["street_profile"] = concurrently(
+        spark,
+        lambda: _neighborhood_profile(places, threshold),
+        lambda: _street_profile(places, threshold),
     )
-    reports = {
-        "price_by_area": market.price_by_area(listings),
-        "days_by_area_and_status": market.days_by_area_and_status(listings),
-        "days_by_price": market.days_by_price(listings),
-        "days_by_price_and_quality": market.days_by_price_and_quality(listings),
-        "neighborhood_profile": neighborhoods,
-        "street_profile": streets,
-        "quality_lift": market.quality_lift(listings),
-    }
     with OutputFolder(spark, output_dir).publish() as version:
         stored = version.write_all(reports)
     return stack_tables("report", {name: _chart(stored[name], *CHARTS[name]) for name in stored})
@@ -159,17 +173,17 @@ def _chart(report: DataFrame, bucket: str, series: list[tuple[str, str, str]]) -
     return report.select(F.inline(F.array(*map(F.expr, points)))).dropna(subset="listings")
 
 
-def _in_neighborhoods(data: MarketData) -> DataFrame:
+def _tally_places(data: MarketData, *fields: str) -> DataFrame:
     named = data.book.dropna(subset="neighborhood")
-    return locate(data["listings"], named, ["neighborhood", "street"])
+    return market.tally_places(locate(data["listings"], named, fields), fields)
 
 
-def _neighborhood_profile(placed: DataFrame, threshold: int) -> DataFrame:
-    profile = market.place_profile(placed, "neighborhood", threshold)
+def _neighborhood_profile(places: DataFrame, threshold: int) -> DataFrame:
+    profile = market.place_profile(places, "neighborhood", threshold)
     by_price = market.rank_groups(profile, "neighborhood_group", "mean_value", "price_rank")
     return market.rank_groups(by_price, "neighborhood_group", "mean_days", "days_rank")
 
 
-def _street_profile(placed: DataFrame, threshold: int) -> DataFrame:
-    profile = market.place_profile(placed, "street", threshold)
+def _street_profile(places: DataFrame, threshold: int) -> DataFrame:
+    profile = market.place_profile(places, "street", threshold)
     return market.rank_groups(profile, "street_group", "mean_value", "price_rank")
