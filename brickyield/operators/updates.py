@@ -6,7 +6,9 @@ order of arrival, on repeats, or on how the feed is cut into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyield.functions.numbers import summable_parts
@@ -45,21 +47,32 @@ def not_yet_applied(updates: DataFrame, applied: DataFrame) -> DataFrame:
     return newest.join(applied, ["unit_id", "update_id"], "left_anti")
 
 
-def rows_before(batch: DataFrame, listings: DataFrame, applied: DataFrame) -> DataFrame:
-    """How the batch's units stand: as their newest applied update left them, or else as listed."""
-    history = applied.unionByName(
-        listings.withColumn("withdrawn", F.lit(False)), allowMissingColumns=True
-    )
-    return newest_updates(history.join(batch.select("unit_id").distinct(), "unit_id", "left_semi"))
+def changes_by_batch(feed: DataFrame, listings: DataFrame, applied: DataFrame) -> DataFrame:
+    """For each ``batch`` of the feed, each unit that it changes, ``before`` and ``after``.
+
+    The listings and the applied updates are read once, however many batches there are.
+    """
+    listed = listings.withColumn("withdrawn", F.lit(False))
+    history = applied.unionByName(listed, allowMissingColumns=True).withColumn("batch", F.lit(-1))
+    touched = history.join(feed.select("unit_id").distinct(), "unit_id", "left_semi")
+    steps = last_per_key(touched.unionByName(feed), ["unit_id", "batch"], UPDATE_ORDER)
+
+    state = F.struct(*UPDATE_ORDER, "unit_id", "withdrawn", *ADVERT.names)
+    in_order = Window.partitionBy("unit_id").orderBy("batch")
+    before = F.max(state).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    changes = steps.select("batch", before.alias("before"), state.alias("after"))
+    return changes.where("batch >= 0 AND (before IS NULL OR after > before)")
 
 
-def signed_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def signed_changes(changes: DataFrame) -> DataFrame:
     """The adverts that stop counting, with ``sign`` -1, and those that start to, with 1."""
-    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    return signed.where(~F.col("withdrawn"))
+    signed = changes.selectExpr("batch", "stack(2, -1, before, 1, after) AS (sign, advert)")
+    return signed.select("batch", "sign", "advert.*").where(~F.col("withdrawn"))
 
 
-def tally_terms(adverts: DataFrame, book: DataFrame, caps: Caps = PRICE_CAPS) -> DataFrame:
+def tally_terms(
+    adverts: DataFrame, book: DataFrame, caps: Caps = PRICE_CAPS, by: Sequence[str] = ()
+) -> DataFrame:
     """What each advert adds to its neighborhood's tally, or takes from it if its ``sign`` is -1.
 
     The sums are kept in exact parts, so they do not drift however often rows come and go.
@@ -70,7 +83,7 @@ def tally_terms(adverts: DataFrame, book: DataFrame, caps: Caps = PRICE_CAPS) ->
         terms[f"{name}_count"] = F.isnotnull(name).cast("int")
     named = apply_caps(locate(adverts, book), caps).dropna(subset="neighborhood")
     signed = [f"IF(sign < 0, -{name}, {name}) AS {name}" for name in terms]
-    return named.withColumns(terms).selectExpr("neighborhood", *signed)
+    return named.withColumns(terms).selectExpr(*by, "neighborhood", *signed)
 
 
 def lookup_from_exact_tallies(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +36,9 @@ def refresh_neighborhood_means(
 ) -> DataFrame:
     """Keep the stored neighborhood groups and means current, one batch of updates at a time.
 
-    The listings are tallied once. After that a batch only takes its units' old rows out of the
-    tallies and puts their new rows in. Each batch publishes the lookup together with the updates
-    applied, so a run that was stopped goes on with those that are left. Returns the final means.
+    The listings are tallied once. After that a run looks up the old rows of all changed units in
+    one pass, and each batch only adds its own shifts to the tallies. It publishes the lookup with
+    the updates applied, so a stopped run goes on with those that are left. Returns the final means.
     """
     data, output = MarketData(spark, inputs), OutputFolder(spark, output_dir)
     feed = data["listing_updates"]
@@ -52,13 +50,17 @@ def refresh_neighborhood_means(
     else:
         feed = materialize(updates.not_yet_applied(feed, _applied(output)), "updates")
 
-    for batch in _in_order_of_arrival(feed, batches):
-        with scratch_scope(), output.publish("updates") as version:
-            before = updates.rows_before(batch, data["listings"], _applied(output))
-            before = materialize(before, "replaced")
-            after = version.write("applied", updates.newest_updates(before.unionByName(batch)))
-            terms = updates.tally_terms(updates.signed_changes(before, after), data.book)
-            _store_lookup(version, output.read("tallies").unionByName(terms))
+    feed, count = _in_order_of_arrival(feed, batches)
+    with scratch_scope():
+        changes = updates.changes_by_batch(feed, data["listings"], _applied(output))
+        changes = materialize(changes, "changes", partition_by=["batch"])
+        terms = updates.tally_terms(updates.signed_changes(changes), data.book, by=["batch"])
+        shifts = materialize(add_tallies(terms, by=["batch"]), "shifts", partition_by=["batch"])
+        for in_batch in (F.col("batch") == number for number in range(count)):
+            with scratch_scope(), output.publish("updates") as version:
+                version.write("applied", changes.where(in_batch).select("after.*"))
+                shift = shifts.where(in_batch).drop("batch")
+                _store_lookup(version, output.read("tallies").unionByName(shift))
     return NeighborhoodLookup.load(output.latest()).means()
 
 
@@ -71,10 +73,10 @@ def _store_lookup(version: Version, terms: DataFrame) -> None:
     updates.lookup_from_exact_tallies(tallies).save(version)
 
 
-def _in_order_of_arrival(feed: DataFrame, batches: int) -> list[DataFrame]:
-    """The whole feed, cut into consecutive ranges of ``update_id``."""
+def _in_order_of_arrival(feed: DataFrame, batches: int) -> tuple[DataFrame, int]:
+    """The feed with the ``batch`` of each consecutive range of ``update_id``, and their number."""
     first, last = feed.agg(F.min("update_id"), F.max("update_id")).first()
-    if first is None:
-        return []
-    starts = sorted({first + (last - first + 1) * step // batches for step in range(batches + 1)})
-    return [feed.where(F.col("update_id").between(low, high - 1)) for low, high in pairwise(starts)]
+    steps = range(0 if first is None else batches)
+    starts = {first + (last - first + 1) * step // batches for step in steps}
+    batch = sum(((F.col("update_id") >= start).cast("int") for start in starts), F.lit(-1))
+    return feed.withColumn("batch", batch), len(starts)

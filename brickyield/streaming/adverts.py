@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from brickyield.operators.updates import UPDATE_ORDER
 from brickyield.plans.market_data import MarketData
 from brickyield.settings import COORDINATES
 from brickyield.sources.outputs import OutputFolder
-from brickyield.sources.scratch import materialize
+from brickyield.sources.scratch import materialize, scratch_scope
 from brickyield.sources.tables import Inputs, stream_table
 from brickyield.streaming.repeats import first_arrivals
 from brickyield.streaming.sinks import LiveTable, append_once, catch_up
@@ -99,7 +101,9 @@ def stream_price_cuts(
     """Spot adverts whose asking price has been cut, as leads for buying.
 
     A late update can add or undo a cut anywhere in an advert's past. The prices are therefore kept
-    in a history table, not in per-advert state, and each batch recounts the adverts it touches.
+    in a history table, to which a batch only adds its own rows. The adverts touched meanwhile are
+    recounted whenever the history has doubled and when the stream has caught up, so a run reads
+    each price a few times, however many batches it takes.
     """
     table = LiveTable(OutputFolder(spark, output_dir), "leads", ["unit_id"], LEADS_SCHEMA)
     history = OutputFolder(spark, (table.output.folder / "history").path)
@@ -109,14 +113,25 @@ def stream_price_cuts(
         .select("unit_id", *UPDATE_ORDER, "value")
     )
 
-    def recount(batch: DataFrame, number: int) -> None:
-        append_once(history, "prices", batch.distinct(), number)
-        touched = batch.select("unit_id").distinct()
-        known = history.read_appended("prices", prices.schema)
-        past = join_lookup(known, touched, ["unit_id"], "left_semi", spread_by=["update_id"])
-        table.upsert(count_price_cuts(past.distinct()), number)
-
-    catch_up(prices, table.output, recount)
+    def recount() -> None:
+        first_uncounted = table.output.next_number()
+        if fresh := list(takewhile(lambda v: v.number >= first_uncounted, history.versions())):
+            paths = [version.path("prices.parquet") for version in fresh]
+            touched = materialize(spark.read.parquet(*paths).select("unit_id").distinct(), "units")
+            # Stored prices are sorted by unit, so those outside this range are not even read.
+            id_range = touched.agg(F.min("unit_id"), F.max("unit_id")).first()
+            known = history.read("prices").where(F.col("unit_id").between(*id_range))
+            past = join_lookup(known, touched, ["unit_id"], "left_semi", spread_by=["update_id"])
+            table.upsert(count_price_cuts(past.distinct()), fresh[0].number)
+
+    def record(batch: DataFrame, number: int) -> None:
+        append_once(history, "prices", batch.distinct().sortWithinPartitions("unit_id"), number)
+        if number + 1 >= 2 * table.output.next_number():
+            recount()
+
+    catch_up(prices, history, record)
+    with scratch_scope():
+        recount()
     return table.read().where(F.col("cuts") > 0)
 
 

@@ -13,6 +13,7 @@ from brickyield.session import small_table
 from brickyield.sources.folders import Folder
 from brickyield.sources.outputs import COMPLETE_MARKER, OutputFolder
 from brickyield.sources.schemas import SCHEMAS
+from brickyield.streaming.adverts import stream_price_cuts
 from brickyield.streaming.sinks import LiveTable
 from tests.brute_force import training_set
 from tests.support import (
@@ -20,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     read_rows,
     rows_of,
+    rows_read,
     write_rows,
     write_tables,
 )
@@ -94,6 +96,40 @@ def test_many_batches_in_one_call_from_a_supplied_stream(spark, awkward_market,
     assert_matches_statement(catalogue()[name](spark, inputs), awkward_market, name)
 
 
+def test_later_batches_of_price_cuts_read_no_more_than_earlier_ones(spark, tmp_path):
+    table, reads = "listing_updates", []
+    for batch in range(10):
+        ids = range(600 * batch, 600 * (batch + 1))
+        rows = [
+            dict(update_id=n, unit_id=n // 3, updated_at=n, withdrawn=False, value=1e6 - n)
+            for n in ids
+        ]
+        write_rows(tmp_path / "feed" / f"{batch}.parquet", table, rows)
+        with rows_read(spark, reads):
+            leads = stream_price_cuts(spark, {table: str(tmp_path / "feed")}, str(tmp_path / "out"))
+    assert leads.where("cuts = 2").count() == 2_000
+    assert max(reads[2:]) <= reads[1]
+
+
+def test_a_long_run_recounts_price_cuts_as_its_history_doubles(spark, awkward_market, tmp_path):
+    table = "listing_updates"
+    for part, rows in enumerate(shuffled_parts(awkward_market, table, 10)):
+        write_rows(tmp_path / "feed" / f"{part}.parquet", table, rows)
+    feed = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1)
+    leads = stream_price_cuts(spark, {table: feed.parquet(str(tmp_path / "feed"))}, str(tmp_path))
+    assert_matches_statement(leads, awkward_market, "stream_price_cuts")
+    assert [v.number + 1 for v in OutputFolder(spark, str(tmp_path)).versions()] == [10, 8, 4, 2, 1]
+
+
+def test_more_batches_of_a_refresh_do_not_reread_the_listings(spark, medium_market):
+    reads = []
+    for batches in (1, 10):
+        with rows_read(spark, reads):
+            means = refresh_neighborhood_means(spark, medium_market, batches=batches)
+    assert_matches_statement(means, medium_market, "refresh_neighborhood_means")
+    assert reads[1] - reads[0] < len(read_rows(medium_market, "listings"))
+
+
 def test_the_streamed_price_model_equals_the_batch_fit(spark, small_market, tmp_path):
     model = stream_with_stops(spark, small_market, tmp_path, "stream_price_model", "listings")
     assert_same_rows(model.drop("training_rows"), price_model(spark, small_market).toArrow())
