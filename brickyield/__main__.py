@@ -30,9 +30,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--local-cores", type=int, help="run on this machine")
         for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
+            flag = f"--{option.name.replace('_', '-')}"
+            if option.kind is option.KEYWORD_ONLY and option.default is option.empty:
+                command.add_argument(flag, required=True)
+            elif option.kind is option.KEYWORD_ONLY:
                 command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
+                    flag,
                     type=str if isinstance(option.default, str) else json.loads,
                     default=option.default,
                     help=f"default: {json.dumps(option.default)}",

@@ -31,4 +31,5 @@ def _is_job(name: str, member: object) -> bool:
     if name.startswith("_") or not inspect.isfunction(member):
         return False
     parameters = inspect.signature(member).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "inputs"]
+    required = [p.name for p in parameters if p.default is p.empty and p.kind is not p.KEYWORD_ONLY]
+    return required == ["spark", "inputs"]

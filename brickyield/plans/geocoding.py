@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from brickyield.operators import geocoding
+from brickyield.operators import geocoding, ingest
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.locations import repair_slips, unknown_pairs, without_address
 from brickyield.operators.nearest import nearest
 from brickyield.plans.market_data import MarketData
 from brickyield.settings import COORDINATES
+from brickyield.sources.csv_files import read_csv_by_name
 from brickyield.sources.outputs import OutputFolder
+from brickyield.sources.schemas import SCHEMAS
 from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import Inputs, read_table
 
@@ -28,7 +32,9 @@ def geocode_points(spark: SparkSession, inputs: Inputs, output_dir: str | None =
     Also publishes the answered points as ``addresses``, and the ``unusable_replies``.
     """
     data = MarketData(spark, inputs)
-    replies = materialize(geocoding.decode_replies(data["geocode_responses"]), "replies")
+    replies = geocoding.decode_replies(data["geocode_responses"])
+    raw_if_unusable = F.when(~geocoding.is_usable(), F.col("response"))
+    replies = materialize(replies.withColumn("response", raw_if_unusable), "replies")
     answered = geocoding.answer_points(data["gps_points"], replies).drop("fetched_at")
     unusable = replies.where(~geocoding.is_usable()).select(data["geocode_responses"].columns)
     with OutputFolder(spark, output_dir).publish() as version:
@@ -72,6 +78,42 @@ def pending_geocode_points(
         return pairs
 
 
+def resolve_point_files(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    *,
+    points_dir: str,
+    radius_m: float = 200.0,
+) -> DataFrame:
+    """Find addresses for CSV files of coordinates, such as those of ``pending_geocode_points``.
+
+    The ``basis`` of each distinct pair is the newest stored ``reply`` with an address at exactly
+    that pair, else the ``nearest`` known address in the radius, else ``unresolved``. Publishes
+    ``addresses`` as CSV in the delivered layout, and the ``unresolved`` points as CSV.
+    """
+    data, layout = MarketData(spark, inputs), [SCHEMAS["gps_points"][name] for name in COORDINATES]
+    points = read_csv_by_name(spark, points_dir, StructType(layout)).distinct()
+    replies = geocoding.decode_replies(data["geocode_responses"])
+    answered = geocoding.answer_points(data["gps_points"], replies, "inner")
+    answers = geocoding.newest_per_pair(answered.dropna(subset="address")).selectExpr(
+        *COORDINATES, "'reply' AS basis", "address", "neighborhood AS geocoded_neighborhood"
+    )
+    points = materialize(points.join(answers, list(COORDINATES), "left"), "points")
+
+    waiting = points.where(F.isnull("basis")).select(*COORDINATES)
+    known = data["addresses"].dropna(subset="address").drop("point_location")
+    found = nearest(waiting, known, "place_id", radius_m).withColumn("basis", F.lit("nearest"))
+    others = waiting.join(found.drop("place_id"), list(COORDINATES), "left")
+    resolved = points.dropna(subset="basis").unionByName(others, allowMissingColumns=True)
+    with OutputFolder(spark, output_dir).publish() as version:
+        points = version.write("points", resolved.fillna({"basis": "unresolved"}))
+        address_file = ingest.as_address_file(points.dropna(subset="address"))
+        version.write_csv("addresses", address_file, emptyValue="")
+        version.write_csv("unresolved", points.where(F.isnull("address")).select(*COORDINATES))
+        return points
+
+
 def reverse_geocode(spark: SparkSession, inputs: Inputs, *, radius_m: float = 200.0) -> DataFrame:
     """Give each point the nearest known address in the radius, without an outside service."""
     data = MarketData(spark, inputs)

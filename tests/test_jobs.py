@@ -10,8 +10,11 @@ from brickyield.sources.outputs import OutputFolder
 from tests.awkward_market import awkward_tables
 from tests.support import rows_of, run_selected_jobs, write_tables
 
-# One reads CSV files instead of tables, and the other promises a prediction for every unit.
-NEED_ROWS = ("import_csv_files", "price_forest_model")
+# The forest promises a prediction for every unit, and the others read files besides the tables.
+NEED_ROWS = (
+    "price_forest_model",
+    *("import_csv_files", "cash_flow_from_purchase_files", "resolve_point_files", "score_targets"),
+)
 # Jobs with a row for each field, fold, coefficient or budget, whatever the data.
 FIXED_ROWS = {
     "address_audit": 3,
@@ -19,12 +22,14 @@ FIXED_ROWS = {
     "budget_frontier": 6,
     "feature_contributions": 13,
     "fitted_feature_contributions": 13,
+    "fit_chosen_models": 16,
     "input_quality_report": 16,
     "lasso_alpha_search": 5,
     "lasso_cross_validate": 10,
     "ols_fit": 15,
     "piecewise_price_curve": 9,
     "price_model": 4,
+    "publish_models": 15,
     "selection_summary": 1,
     "stream_price_model": 4,
     "time_to_sell_model": 11,

@@ -1,17 +1,20 @@
 """The purchase plans from raw tables to published lists."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from brickyield.plans import purchasing
+from brickyield.plans import evaluation, purchasing, scenarios, scoring
 from brickyield.plans.preparation import unscored_targets
 from brickyield.session import small_table
+from brickyield.sources.csv_files import read_csv
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.schemas import SCHEMAS
 from tests import brute_force
 from tests.brute_force import FEATURES, KEY, model_inputs, time_capped, training_set
-from tests.support import assert_same_rows, read_rows, rows_of, stated
+from tests.support import assert_same_rows, read_rows, rows_of, stated, write_tables
 
 BUDGET = 30_000_000
 FIGURES = ["neighborhood_group", "predicted_price", "predicted_days", "cost", "profit"]
@@ -49,6 +52,18 @@ def test_purchase_plan(spark, market, tmp_path):
     assert rows_of(version.read("summary"), "status", "units") == [("optimal", len(bought))]
     assert [version.read(name).count() for name in ("feature_errors", "model_scores")] == [8, 10]
     assert not any(version.read(f"{status}_residuals").isEmpty() for status in ("sold", "unsold"))
+    residuals = version.read("sold_residuals").unionByName(version.read("unsold_residuals"))
+    for evidence, job in [
+        (version.read("feature_errors"), evaluation.feature_error_by_fold),
+        (version.read("model_scores"), evaluation.lasso_cross_validate),
+        (residuals, evaluation.time_model_residuals),
+    ]:
+        assert_same_rows(evidence, job(spark, market).toArrow(), 1e-6)
+
+    without_listings = {name: f"{market}/{name}.parquet" for name in ("targets", "addresses")}
+    rescored = scoring.score_targets(spark, without_listings, models_dir=str(tmp_path))
+    known = rescored.where("status != 'unknown_neighborhood'").drop("status")
+    assert rows_of(known) == rows_of(result, *known.columns)
 
     dropped = [unit_id for (unit_id,) in rows_of(unscored_targets(spark, market), "unit_id")]
     everyone = sorted(target["unit_id"] for target in read_rows(market, "targets"))
@@ -97,6 +112,93 @@ def test_plan_appraisal_check(spark, small_market, tmp_path):
     assert_same_rows(result, expected[result.columns])
 
 
+def test_scoring_says_why_a_target_has_no_score(spark, awkward_market, tmp_path):
+    scored = scoring.score_with_published_models(spark, awkward_market, str(tmp_path))
+    known = with_predictions(awkward_market, model_inputs(awkward_market, "targets"))
+    known["status"] = np.where(known.predicted_days.isna(), "missing_feature", "scored")
+    expected = stated(awkward_market, "matched_targets")[KEY].merge(known[scored.columns], "left")
+    expected = expected.fillna({"status": "unknown_neighborhood"})
+    assert expected.status.nunique() == 3
+    assert_same_rows(OutputFolder(spark, str(tmp_path)).read("scored_targets"), expected, 1e-6)
+
+
+def test_scoring_refuses_missing_or_incomplete_models(spark, small_market, tmp_path):
+    def score():
+        scoring.score_targets(spark, small_market, models_dir=str(tmp_path))
+
+    with pytest.raises(FileNotFoundError, match="No run has finished"):
+        score()
+    with OutputFolder(spark, str(tmp_path)).publish():
+        pass
+    with pytest.raises(FileNotFoundError, match="lacks coefficients.parquet, models.json"):
+        score()
+
+
+def test_plan_backtest_is_the_plan_on_what_was_known_then(spark, awkward_market, tmp_path):
+    history = {row["unit_id"]: row for row in read_rows(awkward_market, "listing_history")}
+    past, later = [], []
+    for listing in read_rows(awkward_market, "listings"):
+        if advertised := history.get(listing["unit_id"], {}).get("advertised_on"):
+            age = (date(2023, 7, 1) - advertised).days
+            if age > 0 and (listing["time_on_market"] or 0) > age:
+                listing |= {"time_on_market": age, "sold": 0}
+            (past if age > 0 else later).append(listing | history[listing["unit_id"]])
+    then = write_tables(
+        tmp_path, listings=past, targets=later, addresses=read_rows(awkward_market, "addresses")
+    )
+    expected = purchasing.purchase_plan_asking_cost(spark, then, budget=BUDGET).toPandas()
+    expected = expected.merge(pd.DataFrame(later))
+    expected["actual_profit"] = (expected.price_paid - expected.cost).where(expected.sold == 1)
+    days = expected.time_on_market
+    expected["actual_profit_per_day"] = expected.actual_profit / days.where(days > 0)
+
+    found = scenarios.plan_backtest(spark, awkward_market, str(tmp_path / "out"), budget=BUDGET)
+    assert_same_rows(found, expected[found.columns], 1e-6)
+    bought = expected[expected.selected == 1]
+    is_known = bought.actual_profit_per_day.notna()
+    totals = bought[is_known][["profit_per_day", "actual_profit_per_day"]].sum()
+    outcome = (is_known.sum(), (~is_known).sum(), *totals, bought[~is_known].cost.sum())
+    reported = OutputFolder(spark, str(tmp_path / "out")).read("outcome")
+    assert rows_of(reported) == [pytest.approx(outcome)]
+
+
+def test_plan_with_renovation(spark, market, tmp_path):
+    rates = {rate["from_quality"]: rate for rate in read_rows(market, "renovation_rates")}
+    areas = {row["unit_id"]: row["useful_area"] or 0 for row in read_rows(market, "targets")}
+    targets = stated(market, "target_features_with_fallback")
+    units = targets.sort_values(KEY).drop_duplicates("unit_id")
+    versions = []
+    for unit in units.assign(upgrades=0, work_cost=0.0, work_days=0.0).to_dict("records"):
+        versions.append(dict(unit))
+        while areas[unit["unit_id"]] > 0 and (rate := rates.get(unit["interior_quality"])):
+            unit["work_cost"] += rate["cost_per_m2"] * areas[unit["unit_id"]]
+            unit["work_days"] += rate["work_days"]
+            unit |= {name: unit[name] + 1 for name in ("upgrades", "interior_quality")}
+            versions.append(dict(unit))
+    rows, graded = pd.DataFrame(versions), [*FEATURES["price"], "interior_quality"]
+    listings = model_inputs(market, "listings").dropna(subset=[*graded, "value"])
+    price_fit = brute_force.lasso(listings[graded].to_numpy(float), listings.value.to_numpy())
+    price = brute_force.predict(price_fit, rows[graded])
+    at_that_price = time_capped(rows).assign(value=price)[FEATURES["time"]]
+    days = brute_force.predict(brute_force.lasso(*training_set(market, "time")), at_that_price)
+    rows = rows.assign(grade=rows.interior_quality, predicted_price=price, predicted_days=days)
+    rows = rows.assign(cost=rows.value + rows.work_cost, profit=price - rows.value - rows.work_cost)
+    duration = days + rows.work_days
+    rows["profit_per_day"] = rows.profit / duration.where((days > 0) & (duration > 0))
+
+    found = scenarios.plan_with_renovation(spark, market, str(tmp_path), budget=BUDGET)
+    assert_same_rows(found.drop("selected"), rows[found.columns[:-1]], 1e-6)
+    plan = found.toPandas()
+    bought, eligible = plan[plan.selected == 1], plan.query("cost > 0 and profit_per_day > 0")
+    gains = eligible.profit_per_day
+    optimum = brute_force.best_total(eligible.cost, gains, BUDGET, eligible.unit_id)
+    assert bought.unit_id.is_unique and bought.cost.sum() <= BUDGET
+    assert bought.profit_per_day.sum() == pytest.approx(optimum, rel=1e-9)
+    saved = read_csv(spark, OutputFolder(spark, str(tmp_path)).finished().path("purchase_list.csv"))
+    details = ["unit_id", "grade", "work_cost", "work_days"]
+    assert rows_of(saved, *details) == rows_of(found.where("selected = 1"), *details)
+
+
 @pytest.mark.parametrize(
     ("rows", "complaint"),
     [([(1, 2.0, 1), (1, 2.0, 1)], "repeat a unit"), ([(1, 6.0, 1), (2, 4.01, 1)], "spends more")],
