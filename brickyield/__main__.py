@@ -6,18 +6,18 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from brickyield.jobs import catalogue
+from brickyield.jobs import Job, catalogue
 from brickyield.session import build_session
 from brickyield.sources.outputs import OutputFolder
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser("brickyield", description="Apartment market analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in catalogue().items():
+    for name, job in (jobs or catalogue()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -43,14 +43,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job. If it publishes nothing itself, its table is published as ``result``."""
-    options = vars(build_parser().parse_args(argv))
+    jobs = jobs or catalogue()
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("brickyield").setLevel(logging.INFO)
 
     name, inputs, output_dir = options.pop("job"), options.pop("inputs"), options.pop("output_dir")
-    job, shown = catalogue()[name], options.pop("show")
+    job, shown = jobs[name], options.pop("show")
     spark = build_session(f"brickyield {name}", options.pop("local_cores"))
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, inputs, output_dir, **options)
