@@ -5,8 +5,11 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from brickyield.__main__ import main
+from brickyield.llm.__main__ import QUERIES
 from brickyield.llm.documents import tokenizer_file
 from brickyield.llm.queries import BYTE_TOKENIZER
+from brickyield.sources.outputs import OutputFolder
 from tests.llm.support import prose
 from tests.support import rows_of
 
@@ -31,3 +34,8 @@ def test_only_the_clean_documents_are_encoded(spark, tmp_path):
     encodings = [library.encode(text).ids for text, _ in clean]
     expected = [(doc_id, ids, len(ids), True) for doc_id, ids in enumerate(encodings)]
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == expected
+
+
+def test_the_command_line_publishes_a_query(spark, small_market, tmp_path):
+    main(["token_counts", "--inputs", small_market, "--output-dir", str(tmp_path)], QUERIES)
+    assert len(QUERIES) == 10 and OutputFolder(spark, str(tmp_path)).read("result").count() == 200
