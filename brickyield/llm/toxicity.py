@@ -39,9 +39,9 @@ IDENTITY_TERMS: IdentityTerms = (
 )
 STEM_CHARS = 5
 # A cue must be this many standard deviations more frequent in toxic texts than in the others.
-MIN_CUE_EVIDENCE = 3.0
+MIN_CUE_EVIDENCE = 3.5
 # The L1 penalty, in units of one example's loss.
-SPARSITY = 0.3
+SPARSITY = 0.03
 _SLAB_BYTES = 4 * 1024**2
 
 
@@ -63,7 +63,7 @@ class ToxicityModel:
         counterfactual_weight: float = 1.0,
         identity_terms: IdentityTerms = IDENTITY_TERMS,
         max_examples: int = 10_000,
-        max_cues: int = 2_000,
+        max_cues: int = 8_000,
     ) -> ToxicityModel:
         """Learn from the whole texts of at most ``max_examples`` documents labelled 0 or 1.
 
