@@ -54,10 +54,10 @@ def rows_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of each run, as doubles; 0 for an empty one."""
-    sums, filled = np.zeros(len(offsets) - 1), np.diff(offsets) > 0
-    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=np.float64)
+def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """The sum of each run; 0 for an empty one."""
+    sums, filled = np.zeros(len(offsets) - 1, dtype), np.diff(offsets) > 0
+    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=dtype)
     return sums
 
 

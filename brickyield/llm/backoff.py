@@ -3,13 +3,9 @@
 There is no model object, and so no limit on its size:
 
 1. Documents are stored in blocks. Each block is exploded into its distinct n-grams with counts.
-2. These rows are partitioned by a hash of the n-gram. Summed, they are the count tables, and each
-   partition of a table is joined to the rows that made it.
+2. These rows are partitioned by a hash of the n-gram, summed to one count table for each n, and
+   joined to it. See ``count_tables``.
 3. The joined counts return to their blocks, where the words' log scores are summed per document.
-
-An n-gram occurs once per block in the shuffle, so none is hot. The rows that go from one block to
-one partition travel together as a compressed *cell*, at about a quarter of the bytes of plain rows.
-N-grams are known by hashes, of which a partition tells 48 bits apart.
 """
 
 from __future__ import annotations
@@ -18,25 +14,19 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.llm.arrays import as_lists, offsets_of, rows_of, run_sums, slab_bounds
+from brickyield.llm.count_tables import CELLS, Partitioning, answered_counts, pack, unpack
 from brickyield.llm.documents import whole_text
 from brickyield.llm.words import hash_strings, ngram_hashes, plain_words, positions_in_text
 from brickyield.sources.scratch import materialize
 
-KEY_BITS_IN_PARTITION = 48
 _BLOCK = "doc_ids array<long>, words long, lengths binary, vocabulary binary, codes binary"
-_CELL = """
-    n int, partition int, block long, counted boolean, scored boolean, keys binary, counts binary
-"""
-_JOINED = "block long, n int, partition int, counts binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
 
 
@@ -48,6 +38,7 @@ def score_documents(
     backoff: float = 0.4,
     block_bytes: int = 12 * 1024**2,
     partition_words: int = 2_000_000,
+    max_fan_out: int = 4_096,
 ) -> DataFrame:
     """Score every word of ``docs`` by the n-gram counts of all of ``corpus``.
 
@@ -57,7 +48,8 @@ def score_documents(
     ``backoff`` times its score after one word less. An unseen word gets the count ``backoff``.
 
     Returns per row only ``doc_id``, ``n_words``, ``n_backed_off``, ``n_unseen``, ``log10_score``
-    and ``perplexity``. A text without words has zeros and a null perplexity.
+    and ``perplexity``. A text without words has zeros and a null perplexity. The three sizes only
+    bound the memory of tasks.
     """
     blocks = _stored_blocks(docs, block_bytes, counted=corpus is None, scored=True)
     if corpus is not None:
@@ -65,59 +57,42 @@ def score_documents(
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
     sums = blocks.agg(F.sum("words"), F.sum(F.when(F.col("counted"), F.col("words")))).first()
     all_words, corpus_words = (total or 0 for total in sums)
-    partitions = max(math.ceil(all_words / partition_words), 1)
-    tables = _CountTables(order, backoff, partitions, corpus_words, leaves_own_out=corpus is None)
+    partitioning = Partitioning.into(math.ceil(all_words / partition_words), max_fan_out)
+    model = _Backoff(order, backoff, partitioning, corpus_words, leaves_own_out=corpus is None)
 
-    cells = blocks.mapInArrow(tables.explode, _CELL).groupBy("n", "partition")
-    joined = cells.applyInArrow(_join_to_counts, _JOINED)
-    reunited = blocks.where("scored").groupBy("block").cogroup(joined.groupBy("block"))
-    scores = reunited.applyInArrow(lambda block, counts: tables.score(block, counts), _SCORES)
+    joined = partitioning.join_to_counts(blocks.mapInArrow(model.explode, CELLS))
+    reunited = blocks.where("scored").groupBy("block").cogroup(joined.groupBy("source"))
+    scores = reunited.applyInArrow(lambda block, counts: model.score(block, counts), _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
 @dataclass(frozen=True)
-class _CountTables:
-    """How the n-grams of a block are dealt to partitions, and scored when their counts return."""
+class _Backoff:
+    """How a block is exploded into n-grams, and scored when their counts return."""
 
     order: int
     backoff: float
-    partitions: int
+    partitioning: Partitioning
     corpus_words: int
     leaves_own_out: bool
 
     def explode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A partition is a range of keys, so a cell is a run of the block's sorted keys."""
-        span = -(-(2**self._key_bits) // self.partitions)
-        firsts = np.array([number * span for number in range(self.partitions)], np.uint64)
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            origin = block.select(["block", "counted", "scored"])
+            number, counted, scored = (block[c][0].as_py() for c in ("block", "counted", "scored"))
             for n, _, grams in self._ngrams(block):
                 keys, counts = np.unique(grams, return_counts=True)
-                cuts = np.append(np.searchsorted(keys, firsts), len(keys))
-                filled = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-                cells = [slice(cuts[number], cuts[number + 1]) for number in filled]
-                gaps = [_pack(np.diff(keys[cell], prepend=np.uint64(0))) for cell in cells]
-                yield pa.record_batch(
-                    {
-                        "n": np.full_like(filled, n),
-                        "partition": filled,
-                        **dict(zip(origin.column_names, origin.take(0 * filled).columns)),
-                        "keys": pa.array(gaps, pa.binary()),
-                        "counts": pa.array([_pack(counts[cell]) for cell in cells], pa.binary()),
-                    }
-                )
+                origin = {"table": n, "source": number, "asking": scored}
+                yield from self.partitioning.deal(keys, counted * counts, **origin).to_batches()
 
     def score(self, block: pa.Table, joined: pa.Table) -> pa.Table:
-        """In the order of their partitions, the joined counts line up with the sorted keys."""
-        offsets = offsets_of(_unpack(block["lengths"][0]))
+        offsets = offsets_of(unpack(block["lengths"][0]))
         rows, lengths = rows_of(offsets), np.diff(offsets)
-        joined = joined.sort_by("partition")
         backed_off = np.zeros(len(rows), bool)
         for n, is_whole, grams in self._ngrams(block):
-            cells = joined["counts"].filter(joined["n"].to_numpy() == n)
+            totals = answered_counts(joined.filter(joined["table"].to_numpy() == n))
             numbers = np.unique(grams, return_inverse=True)[1]
             counts = np.zeros(len(rows))
-            counts[is_whole] = np.concatenate([np.empty(0), *map(_unpack, cells)])[numbers]
+            counts[is_whole] = totals[numbers]
             if self.leaves_own_out:
                 counts[is_whole] -= _multiplicities(rows[is_whole] * len(numbers) + numbers)
             if n == 1:
@@ -133,25 +108,21 @@ class _CountTables:
             {
                 "doc_id": block["doc_ids"][0].values,
                 "n_words": lengths,
-                "n_backed_off": run_sums(backed_off, offsets).astype(np.int64),
-                "n_unseen": run_sums(is_unseen, offsets).astype(np.int64),
+                "n_backed_off": run_sums(backed_off, offsets, np.int64),
+                "n_unseen": run_sums(is_unseen, offsets, np.int64),
                 "log10_score": run_sums(np.log10(scores), offsets),
             }
         )
 
-    @property
-    def _key_bits(self) -> int:
-        return min(KEY_BITS_IN_PARTITION + (self.partitions - 1).bit_length(), 64)
-
     def _ngrams(
         self, block: pa.Table | pa.RecordBatch
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each n, at which words an n-gram ends, and the keys of those n-grams."""
-        offsets = offsets_of(_unpack(block["lengths"][0]))
-        words = _unpack(block["vocabulary"][0]).view(np.uint64)[_unpack(block["codes"][0])]
+        offsets = offsets_of(unpack(block["lengths"][0]))
+        words = unpack(block["vocabulary"][0]).view(np.uint64)[unpack(block["codes"][0])]
         history = np.minimum(positions_in_text(offsets), self.order).astype(np.uint8)
         for n, hashes in enumerate(ngram_hashes(words, offsets, self.order), 1):
-            yield n, history >= n - 1, hashes[history >= n - 1] >> (64 - self._key_bits)
+            yield n, history >= n - 1, self.partitioning.keys(hashes[history >= n - 1])
 
 
 def _stored_blocks(docs: DataFrame, block_bytes: int, *, counted: bool, scored: bool) -> DataFrame:
@@ -169,39 +140,13 @@ def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 {
                     "doc_ids": as_lists(ids, [0, len(ids)]),
                     "words": [len(words.codes)],
-                    "lengths": [_pack(np.diff(words.offsets))],
-                    "vocabulary": [_pack(hash_strings(words.vocabulary))],
-                    "codes": [_pack(words.codes)],
+                    "lengths": [pack(np.diff(words.offsets))],
+                    "vocabulary": [pack(hash_strings(words.vocabulary))],
+                    "codes": [pack(words.codes)],
                 }
             )
 
 
-def _join_to_counts(cells: pa.Table) -> pa.Table:
-    """Sum one partition of a count table, and give every scored row its n-gram's count."""
-    keys = [np.cumsum(_unpack(gaps)) for gaps in cells["keys"]]
-    offsets = offsets_of(np.array([len(cell) for cell in keys]))
-    entries = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([_unpack(cell) for cell in cells["counts"]])
-    table = np.bincount(entries, counts * np.repeat(cells["counted"].to_numpy(), np.diff(offsets)))
-
-    is_scored = cells["scored"].to_numpy()
-    spans = [span for span, wanted in zip(pairwise(offsets), is_scored, strict=True) if wanted]
-    found = pa.array([_pack(table[entries[start:end]]) for start, end in spans], pa.binary())
-    asking = cells.select(["block", "n", "partition"]).filter(is_scored)
-    return asking.append_column("counts", found)
-
-
 def _multiplicities(values: np.ndarray) -> np.ndarray:
     _, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
     return counts[numbers]
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers with their bytes of like significance side by side."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8")

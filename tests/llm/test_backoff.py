@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 
 from brickyield.llm import queries, statements
 from brickyield.llm.backoff import score_documents
+from brickyield.llm.count_tables import Partitioning
 from tests.llm.support import documents, in_id_order, prose, run_corpus_sql
 from tests.support import assert_same_rows, rows_of
 
@@ -43,18 +45,25 @@ def test_a_hand_worked_sentence(spark):
     assert (score, perplexity) == pytest.approx((math.log10(expected), expected ** (-1 / 5)))
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_many_blocks_and_partitions_with_a_hot_word(cluster_like, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (3, 100), (3, 2), (5, 3)])
+def test_many_blocks_and_partitions_with_a_hot_word(cluster_like, order, fan_out):
     draw = random.Random(order)
     texts = [" ".join(draw.choices(["the", "the", *"abcdé"], k=n)) for n in range(40)]
     texts += [None, "?!", texts[20], "solo " * 50, prose(0, 3_000, "cc")]
-    scores = score_documents(
-        documents(cluster_like, texts), order=order, block_bytes=300, partition_words=500
-    )
+    sizes = {"block_bytes": 300, "partition_words": 500, "max_fan_out": fan_out}
+    scores = score_documents(documents(cluster_like, texts), order=order, **sizes)
     expected = [plain_score(t, texts[:n] + texts[n + 1 :], order) for n, t in enumerate(texts)]
     assert in_id_order(scores, "log10_score") == pytest.approx(expected)
 
 
+def test_keys_of_all_64_bits_are_dealt_in_order():
+    partitioning = Partitioning.into(10**7, 4_096)
+    keys = partitioning.keys(np.array([0, 2**63, 2**64 - 1], np.uint64))
+    origin = {"table": 1, "source": 0, "asking": True}
+    coarse, fine = (partitioning.deal(keys, keys, level, **origin)["partition"] for level in (1, 2))
+    assert coarse.to_pylist() == [n // 3_163 for n in fine.to_pylist()] == [0, 1_581, 3_162]
+
+
 def test_no_words_and_no_rows(spark):
     assert rows_of(score_documents(documents(spark, [None]))) == [(0, 0, 0, 0, 0.0, None)]
     assert score_documents(documents(spark, []), documents(spark, ["a b"])).isEmpty()
