@@ -14,6 +14,7 @@ Only nodes that are near the threshold and yet unlinked cost time in proportion
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,6 +35,7 @@ from brickyield.operators.joins import join_lookup
 from brickyield.operators.kernels import union_find
 from brickyield.sources.scratch import materialize
 
+SIGNATURE_SLOTS = 300
 # A block of a tile holds about this many nodes at most, however short their texts are.
 BLOCK_NODES = 1_000
 _SLAB_BYTES = 4 * 1024**2
@@ -45,16 +47,27 @@ class Likeness:
 
     A text's words are its runs between ASCII white space, with A to Z in lower case. Texts are
     linked if their sets of ``shingle_words`` consecutive words have a Jaccard index of at least
-    ``min_percent``. The default bands miss a pair at exactly 80% once in two million times.
-    ``block_shingles`` bounds the memory of a comparison and never changes its result.
+    ``min_percent``. The bands are chosen to miss a pair at exactly that index with a chance of at
+    most ``max_miss``. ``block_shingles`` bounds the memory of a comparison and changes no result.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
-    bands: int = 48
-    band_rows: int = 6
+    max_miss: float = 5e-7
     block_shingles: int = 1_000_000
 
+    def banding(self) -> tuple[int, int]:
+        """The number of bands and of rows in each: the most selective that fit a signature."""
+
+        def bands(rows: int) -> int:
+            agrees = min((self.min_percent / 100) ** rows, 1 - self.max_miss)
+            return math.ceil(math.log(self.max_miss) / math.log1p(-agrees))
+
+        rows = 1
+        while (rows + 1) * bands(rows + 1) <= SIGNATURE_SLOTS:
+            rows += 1
+        return bands(rows), rows
+
 
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Add ``n_shingles``, the lowest id that links reach as ``component_id``, and ``kept``.
@@ -105,10 +118,12 @@ def _text_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _signed_nodes(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    bands, rows = likeness.banding()
+
     def sign(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, likeness.shingle_words)
-        keys = band_keys(signatures(sets, likeness.bands * likeness.band_rows), likeness.bands)
-        buckets = as_lists(keys.ravel(), likeness.bands * np.arange(len(sets) + 1))
+        keys = band_keys(signatures(sets, bands * rows), bands)
+        buckets = as_lists(keys.ravel(), bands * np.arange(len(sets) + 1))
         return {"n_shingles": [len(shingles) for shingles in sets], "buckets": buckets}
 
     signature = map_texts(lambda: sign, "n_shingles long, buckets array<long>", _SLAB_BYTES)

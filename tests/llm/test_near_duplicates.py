@@ -65,6 +65,12 @@ def test_estimates_are_unbiased_and_vary_less_than_with_independent_hashes():
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 128
 
 
+@pytest.mark.parametrize("percent", [10, 50, 80, 95, 100])
+def test_the_bands_follow_the_threshold(percent):
+    bands, rows = Likeness(min_percent=percent).banding()
+    assert (1 - (percent / 100) ** rows) ** bands <= 5e-7 and bands * rows <= 300
+
+
 def test_overlaps_of_long_sets():
     sets = [np.arange(start, start + 9_000, dtype=np.uint64) for start in (0, 1_000, 50_000)]
     assert overlaps(sets, np.array([0]))[0, 1:].tolist() == [8_000, 0]
