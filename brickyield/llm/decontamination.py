@@ -61,7 +61,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     ``first_word`` and ``last_word`` count from 0. ``verbatim_words`` of the ``matched_words`` lie
     in windows with unchanged values; enough of those are a leak even if other values disagree.
-    Case and punctuation do not matter. Null and empty texts and items match nothing.
+    Case and punctuation do not matter. Null and empty texts and items match nothing, and items
+    with the same words are one, under their lowest id.
     """
     index = materialize(_benchmark_windows(benchmark, matching), "benchmark")
     sizes = dict(index.groupBy("width").count().collect())
@@ -158,7 +159,7 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Items are read twice: with names, and without, as a copy in one letter case shows them."""
-    items = benchmark.select("item_id", _words().alias("words")).distinct()
+    items = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
     readings = items.withColumn("with_names", F.explode(F.lit([True, False])))
     templates = readings.withColumn("template", _template(F.col("with_names")))
     windows = _windows(templates, list(range(1, matching.window + 1)))
