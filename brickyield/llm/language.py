@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyield.llm.arrays import bytes_of, offsets_of, rows_of
+from brickyield.llm.arrays import bytes_of, offsets_of, rows_of, run_sums, sorted_distinct
 from brickyield.llm.documents import map_texts
 from brickyield.llm.gru import (
     Network,
@@ -30,14 +30,16 @@ WINDOW_BYTES, WINDOWS_AT_ONCE = 128, 512
 TRAINING_WINDOW_BYTES, TRAINING_BATCH = 48, 64
 # From each sampled text, training sees one stretch of this many characters.
 EXCERPT_CHARS = 1_000
+_SLAB_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, and the language that each of its classes stands for."""
+    """A trained network, the language of each of its classes, and the bytes that it has seen."""
 
     languages: tuple[str, ...]
     network: Network | None
+    known_bytes: bytes
 
     @classmethod
     def fit(
@@ -65,17 +67,17 @@ class LanguageModel:
             .sort_by([("label", "ascending"), ("text", "ascending")])
         )
         if not len(examples):
-            return cls((), None)
+            return cls((), None, b"")
         coded = examples["label"].combine_chunks().dictionary_encode()
-        texts = examples["text"].combine_chunks()
-        network = _train(texts, np.bincount(coded.indices.to_numpy()), hidden, steps, seed)
-        return cls(tuple(coded.dictionary.to_pylist()), network)
+        data, offsets = bytes_of(pc.utf8_lower(examples["text"].combine_chunks()))
+        network = _train(data, offsets, np.bincount(coded.indices.to_numpy()), hidden, steps, seed)
+        return cls(tuple(coded.dictionary.to_pylist()), network, sorted_distinct(data).tobytes())
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its ``score``: the mean probability over all bytes of the text.
 
-        A text that is null or has no letter gets ``und`` and 0. Of tied languages, the first in
-        alphabetical order wins.
+        Characters of scripts that training never saw count as 0. A text that is null or has no
+        letter gets ``und`` and 0. Of tied languages, the first in alphabetical order wins.
         """
         return with_fields(docs, self._prediction())
 
@@ -85,25 +87,36 @@ class LanguageModel:
         return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
     def _prediction(self) -> Column:
-        step = partial(_predict, self.languages, self.network)
-        return map_texts(lambda: step, "lang_pred string, score double")
+        step = partial(_predict, self.languages, self.network, self.known_bytes)
+        return map_texts(lambda: step, "lang_pred string, score double", _SLAB_BYTES)
 
 
-def _predict(languages: tuple[str, ...], network: Network | None, texts: pa.Array) -> dict:
-    pooled = np.zeros((len(texts), 1 + len(languages)))
+def _predict(
+    languages: tuple[str, ...], network: Network | None, known_bytes: bytes, texts: pa.Array
+) -> dict:
+    found, scores = np.zeros(len(texts), np.intp), np.zeros(len(texts))
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if network is not None:
-        pooled[has_letter, 1:] = _pooled_probabilities(network, texts.filter(has_letter))
+        data, offsets = bytes_of(pc.utf8_lower(texts.filter(has_letter)))
+        pooled = _pooled_probabilities(network, data, offsets)
+        found[has_letter] = 1 + pooled.argmax(axis=1)
+        scores[has_letter] = pooled.max(axis=1) * _familiar_share(known_bytes, data, offsets)
     names = pa.array([UNDETERMINED, *languages])
-    return {"lang_pred": names.take(pooled.argmax(1)), "score": pooled.max(1).clip(0, 1)}
+    return {"lang_pred": names.take(found), "score": scores.clip(0, 1)}
 
 
-def _pooled_probabilities(network: Network, texts: pa.Array) -> np.ndarray:
-    data, offsets = bytes_of(pc.utf8_lower(texts))
+def _familiar_share(known_bytes: bytes, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The first byte of a character beyond ASCII tells its width and, roughly, its script."""
+    strange_widths = np.repeat(np.uint8([0, 2, 3, 4]), [0xC0, 0x20, 0x10, 0x10])
+    strange_widths[list(known_bytes)] = 0
+    return 1 - run_sums(strange_widths[data], offsets, np.uint32) / np.diff(offsets)
+
+
+def _pooled_probabilities(network: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     first_windows = offsets_of(-(-np.diff(offsets) // WINDOW_BYTES))
     owners = rows_of(first_windows)
     starts = offsets[owners] + WINDOW_BYTES * positions_in_text(first_windows)
-    sums = np.zeros((len(texts), len(network.head_bias)))
+    sums = np.zeros((len(offsets) - 1, len(network.head_bias)))
     for first in range(0, len(owners), WINDOWS_AT_ONCE):
         lanes = slice(first, first + WINDOWS_AT_ONCE)
         windows = cut_windows(data, starts[lanes], offsets[owners[lanes] + 1], WINDOW_BYTES)
@@ -111,9 +124,15 @@ def _pooled_probabilities(network: Network, texts: pa.Array) -> np.ndarray:
     return sums / np.diff(offsets)[:, None]
 
 
-def _train(texts: pa.Array, class_sizes: np.ndarray, hidden: int, steps: int, seed: int) -> Network:
+def _train(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    class_sizes: np.ndarray,
+    hidden: int,
+    steps: int,
+    seed: int,
+) -> Network:
     """Train on random windows of texts that are sorted by class. All classes are drawn alike."""
-    data, offsets = bytes_of(pc.utf8_lower(texts))
     first_of_class = offsets_of(class_sizes)
     random = np.random.default_rng(seed)
     network = random_network(hidden, len(class_sizes), random)

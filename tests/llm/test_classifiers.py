@@ -73,6 +73,9 @@ def test_languages_are_pooled_over_the_whole_text(spark):
     assert in_id_order(found, "lang_pred") == ["cc", "bb", "und", "und", "und"]
     assert in_id_order(found, "score") == pytest.approx([1, 0.75, 0, 0, 0], abs=0.05)
     assert rows_of(model.keep_identified(documents(spark, texts), 0.9), "doc_id") == [(0,)]
+    unseen_script = documents(spark, ["東京は日本の首都です", "Αθήνα είναι πρωτεύουσα"])
+    assert set(in_id_order(model.identify(unseen_script), "lang_pred")) <= set(SYLLABLES)
+    assert model.keep_identified(unseen_script).isEmpty()
 
 
 def test_bradley_terry_recovers_the_weights_behind_noisy_preferences():
