@@ -17,7 +17,7 @@ from brickyield.llm.language import LanguageModel
 from brickyield.llm.near_duplicates import drop_near_duplicates
 from brickyield.llm.quality import QualityModel
 from brickyield.llm.queries import BYTE_TOKENIZER
-from brickyield.sources.scratch import materialize
+from brickyield.sources.scratch import materialize, scratch_passes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +64,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is stored as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for (name, stage), _ in zip(STAGES, scratch_passes()):
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
