@@ -6,7 +6,7 @@ import pytest
 
 from brickyield.operators import encoding
 from brickyield.operators.cleaning import align_columns
-from brickyield.operators.market import place_profile, rank_groups
+from brickyield.operators.market import place_profile, rank_groups, tally_places
 from brickyield.operators.neighborhoods import NeighborhoodLookup, leave_one_out_means
 from brickyield.plans.addresses import attach_address
 from brickyield.plans.features import neighborhood_encoding, one_hot_columns
@@ -60,7 +60,7 @@ def test_profiles_with_equal_means_are_ranked_by_name(spark):
     prices = {"A": (0.1, 0.2, 0.3), "B": (0.3, 0.2, 0.1)}
     rows = [(0, name, price, 1) for name in prices for price in prices[name]]
     listings = located(spark, rows).selectExpr("*", "2 AS interior_quality").coalesce(1)
-    profile = place_profile(listings, "neighborhood", threshold=0)
+    profile = place_profile(tally_places(listings, ["neighborhood"]), "neighborhood", threshold=0)
     ranked = rank_groups(profile, "neighborhood_group", "mean_value", "rank")
     assert rows_of(ranked, "neighborhood_group", "rank") == [("A", 1), ("B", 2)]
 
