@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.llm.arrays import as_lists, bytes_of, cut_bytes, offsets_of
-from brickyield.llm.documents import map_texts
+from brickyield.llm.documents import map_texts, once_per_worker
 from brickyield.llm.pretokens import WordCutter
 from brickyield.operators.columns import with_fields
 
-TRIE_TEXT_BYTES = 12 * 1024**2
+TRIE_TEXT_BYTES = 4 * 1024**2
 REMEMBERED_PAIRS = 200_000
 # The bytes that a byte-level vocabulary spells as the character of the same number. The others
 # are spelled, in order, as the characters from 256 on.
@@ -54,17 +54,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null and unknown ids add nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    definition = encoded.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_path))
+    codec = once_per_worker(encoded.sparkSession, Codec, _read_definition(tokenizer_path))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Codec(definition.value).decode, batches)
+        yield from map(codec().decode, batches)
 
     decoded = F.arrow_udf(run, "string")("token_ids")
     return encoded.withColumn("decoded", decoded)
 
 
 class Codec:
-    """The vocabulary and merges of a tokenizer definition, ready for use within one task."""
+    """The vocabulary and merges of a tokenizer definition, ready for use within one worker."""
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
@@ -80,17 +80,18 @@ class Codec:
         pieces = [by_id.get(token, b"") for token in range(max(by_id) + 2)]
         self._pieces, self._lengths = pa.array(pieces, pa.binary()), list(map(len, pieces))
 
-        self._ranks: dict[tuple[int, int], int] = {}
-        self._origins = {token: (-1, token, token) for token in by_id if len(pieces[token]) == 1}
+        ranks = {}
+        origins = {token: (-1, token, token) for token in by_id if len(pieces[token]) == 1}
+        stay_apart = partial(_stay_apart, ranks, origins)
         for rank, merge in enumerate(parsed["model"]["merges"]):
             halves = merge.split(" ") if isinstance(merge, str) else merge
             left, right = (vocabulary[half] for half in halves)
             # A merge whose halves never stand side by side makes a token that no text has.
-            if left in self._origins and right in self._origins and self._stay_apart(left, right):
-                self._origins[vocabulary["".join(halves)]] = (rank, left, right)
-            self._ranks[left, right] = rank
-        self._tokens = {piece: token for piece, token in spelled.items() if token in self._origins}
-        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+            if left in origins and right in origins and stay_apart(left, right):
+                origins[vocabulary["".join(halves)]] = (rank, left, right)
+            ranks[left, right] = rank
+        self._tokens = {piece: token for piece, token in spelled.items() if token in origins}
+        self._may_follow = lru_cache(REMEMBERED_PAIRS)(stay_apart)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -132,26 +133,6 @@ class Codec:
             offsets.append(len(tokens))
         return as_lists(np.frombuffer(tokens, np.int32), np.frombuffer(offsets, np.int32))
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether the bytes of two tokens encode as just these two.
-
-        Their merges are undone, latest first, to see if one across the seam would have come sooner.
-        """
-        sooner_than = math.inf
-        while self._ranks.get((left, right), math.inf) >= sooner_than:
-            (left_rank, _, inner_left), (right_rank, inner_right, _) = (
-                self._origins[left],
-                self._origins[right],
-            )
-            if left_rank > right_rank:
-                sooner_than, left = left_rank, inner_left
-            elif right_rank >= 0:
-                # Of two equal merges the one further left comes first.
-                sooner_than, right = right_rank + 1, inner_right
-            else:
-                return True
-        return False
-
 
 def trie_branches(sorted_words: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
     """Insert words into a trie, and give the depth at which each forks off, with the word.
@@ -167,6 +148,25 @@ def trie_branches(sorted_words: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
         path = word
 
 
+def _stay_apart(ranks: dict, origins: dict, left: int, right: int) -> bool:
+    """Whether the bytes of two tokens encode as just these two.
+
+    Their merges are undone, latest first, to see if one across the seam would have come sooner.
+    ``ranks`` has the rank of each merge, and ``origins`` the rank and halves of each token.
+    """
+    sooner_than = math.inf
+    while ranks.get((left, right), math.inf) >= sooner_than:
+        (left_rank, _, inner_left), (right_rank, inner_right, _) = origins[left], origins[right]
+        if left_rank > right_rank:
+            sooner_than, left = left_rank, inner_left
+        elif right_rank >= 0:
+            # Of two equal merges the one further left comes first.
+            sooner_than, right = right_rank + 1, inner_right
+        else:
+            return True
+    return False
+
+
 def _read_definition(path: str) -> str:
     """The content of a tokenizer file, if it is a plain byte-level BPE."""
     definition = Path(path).read_text(encoding="utf-8")
@@ -187,8 +187,8 @@ def _read_definition(path: str) -> str:
 def _map_with_codec(
     docs: DataFrame, tokenizer_path: str, step: Callable[[Codec, pa.Array], dict], schema: str
 ) -> DataFrame:
-    definition = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_path))
-    fields = map_texts(lambda: partial(step, Codec(definition.value)), schema, TRIE_TEXT_BYTES)
+    codec = once_per_worker(docs.sparkSession, Codec, _read_definition(tokenizer_path))
+    fields = map_texts(lambda: partial(step, codec()), schema, TRIE_TEXT_BYTES)
     return with_fields(docs, fields)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ NEEDED_COLUMNS = {
 
 # Turns a slab of texts into named arrays, each with one element per text.
 TextStep = Callable[[pa.Array], Mapping[str, Any]]
+Built = TypeVar("Built")
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,10 +56,25 @@ def map_texts(prepare: Callable[[], TextStep], schema: str, slab_bytes: int = SL
         step = prepare()
         for texts in slabs(batches, slab_bytes):
             yield pa.record_batch(dict(step(texts))).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, schema)(whole_text())
 
 
+def once_per_worker(
+    spark: SparkSession, build: Callable[[str], Built], definition: str
+) -> Callable[[], Built]:
+    """A getter for tasks. Each Python worker builds from the definition once, for all its tasks."""
+    shipped = spark.sparkContext.broadcast({"definition": definition})
+
+    def built() -> Built:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["definition"])
+        return shipped.value["built"]
+
+    return built
+
+
 def join_by_text(
     docs: DataFrame, lookup: DataFrame, how: str = "inner", weight: str | None = None
 ) -> DataFrame:
