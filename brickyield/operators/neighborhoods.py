@@ -102,21 +102,26 @@ class NeighborhoodLookup:
         means = [F.max(feature).alias(feature) for feature in GROUP_MEANS]
         return self.table.groupBy(GROUP).agg(F.sum("listings").alias("listings"), *means)
 
-    def attach(self, units: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
-        """Add columns of the lookup to located units."""
-        known = self.table.select("neighborhood", *columns)
-        return join_lookup(units, known, ["neighborhood"], how).select(*units.columns, *columns)
+    def attach(
+        self, units: DataFrame, columns: Sequence[str], how: str = "inner", *, own: bool = False
+    ) -> DataFrame:
+        """Add columns of the lookup to located units.
+
+        For its ``own`` listings, the lookup knows the hot neighborhoods without a pass over them.
+        """
+        known, weight = self.table.select("neighborhood", *columns), None
+        if own:
+            known, weight = self.table.select(*known.columns, "listings"), "listings"
+        joined = join_lookup(units, known, ["neighborhood"], how, weight=weight)
+        return joined.select(*units.columns, *columns)
 
     def transform(self, units: DataFrame, how: str = "inner") -> DataFrame:
         """Cap located units and add their group and its means. Unknown neighborhoods drop out."""
         return self.attach(apply_caps(units, self.caps), [GROUP, *GROUP_MEANS], how)
 
     def featured(self, listings: DataFrame, how: str = "inner") -> DataFrame:
-        """``transform`` for the listings that were learned from, whose hot places are known."""
-        known = self.table.select("neighborhood", "listings", GROUP, *GROUP_MEANS)
-        rows = apply_caps(listings, self.caps)
-        joined = join_lookup(rows, known, ["neighborhood"], how, weight="listings")
-        return joined.select(*listings.columns, GROUP, *GROUP_MEANS)
+        """``transform`` for the very listings that the lookup was learned from."""
+        return self.attach(apply_caps(listings, self.caps), [GROUP, *GROUP_MEANS], how, own=True)
 
     def transform_with_fallback(self, units: DataFrame) -> DataFrame:
         """Like ``transform``, but unknown neighborhoods join the catch-all, as ``fallback``."""
@@ -153,7 +158,7 @@ def leave_one_out_means(listings: DataFrame, lookup: NeighborhoodLookup) -> Data
         terms[f"{name}_exact"], terms[f"{name}_outsize"] = summable_parts(F.col(name))
         terms[f"{name}_count"] = F.isnotnull(name).cast("int")
 
-    grouped = lookup.attach(listings, [GROUP]).select(*ROW_KEY, GROUP, *outputs.values())
+    grouped = lookup.attach(listings, [GROUP], own=True).select(*ROW_KEY, GROUP, *outputs.values())
     totals = grouped.groupBy(GROUP).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     joined = join_lookup(grouped, materialize(totals, "totals"), [GROUP], weight="rows")
     own_rows = Window.partitionBy("unit_id", GROUP)

@@ -40,7 +40,8 @@ def group_rare_by_count(
     lookup = NeighborhoodLookup.fit(listings, threshold=threshold)
     with OutputFolder(spark, output_dir).publish() as version:
         version.write("mapping", lookup.mapping())
-    return lookup.attach(listings.select(*ROW_KEY, "neighborhood"), ["neighborhood_count", GROUP])
+    named = listings.select(*ROW_KEY, "neighborhood")
+    return lookup.attach(named, ["neighborhood_count", GROUP], own=True)
 
 
 def neighborhood_means(
