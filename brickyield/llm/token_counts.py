@@ -9,19 +9,24 @@ right chunk from there on. Where an overlap has no such place, the text is cut a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from brickyield.llm.arrays import bytes_of, cut_bytes, run_sums
-from brickyield.llm.documents import join_by_text, map_texts, text_digest, whole_text
+from brickyield.llm.documents import (
+    join_by_text,
+    map_texts,
+    once_per_worker,
+    text_digest,
+    whole_text,
+)
 from brickyield.session import shuffle_partitions
 from brickyield.sources.scratch import materialize
 
@@ -54,20 +59,20 @@ def count_tokens(
     content = Path(tokenizer_path).read_text(encoding="utf-8")
     if not ChunkEncoder(content).parts_words():
         raise ValueError(f"{tokenizer_path} does not encode the words of a text independently")
-    definition = docs.sparkSession.sparkContext.broadcast(content)
+    encoder = once_per_worker(docs.sparkSession, ChunkEncoder, content)
 
     is_huge = F.length(whole_text()) > chunk_chars
-    counted = map_texts(lambda: ChunkEncoder(definition.value).count, "n_tokens long")
+    counted = map_texts(lambda: encoder().count, "n_tokens long")
     ordinary, huge = docs.where(~is_huge), docs.where(is_huge)
     texts = huge.select(text_digest().alias("digest"), whole_text().alias("text"))
-    spliced = _spliced_counts(texts, definition, chunk_chars, overlap_chars)
+    spliced = _spliced_counts(texts, encoder, chunk_chars, overlap_chars)
     return ordinary.withColumn("n_tokens", counted["n_tokens"]).unionByName(
         join_by_text(huge, spliced)
     )
 
 
 class ChunkEncoder:
-    """One task's tokenizer, with its memory of the words that it has counted."""
+    """One worker's tokenizer, with its memory of the words that it has counted."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -124,13 +129,15 @@ class ChunkEncoder:
         return np.fromiter(map(self._known.get, words), np.int32, len(words))
 
 
-def _spliced_counts(texts: DataFrame, definition: Broadcast, size: int, overlap: int) -> DataFrame:
+def _spliced_counts(
+    texts: DataFrame, encoder: Callable[[], ChunkEncoder], size: int, overlap: int
+) -> DataFrame:
     """The ``n_tokens`` of each ``digest``. At the latest it ends with one chunk for each text."""
     settled = []
     while True:
         chunks = texts.mapInArrow(partial(_cut_chunks, size, overlap), _CHUNK).distinct()
         dealt = chunks.repartition(shuffle_partitions(texts.sparkSession), "digest", "start")
-        encoded = dealt.mapInArrow(partial(_encode_chunks, definition, overlap), _ENCODED)
+        encoded = dealt.mapInArrow(partial(_encode_chunks, encoder, overlap), _ENCODED)
         counts = materialize(_splice(materialize(encoded, "chunks"), size - overlap), "counts")
         settled.append(counts.where("aligned").drop("aligned"))
         failed = counts.where("NOT aligned").select("digest")
@@ -171,16 +178,14 @@ def _cut_chunks(
 
 
 def _encode_chunks(
-    definition: Broadcast, overlap: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], ChunkEncoder], overlap: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """``head`` and ``tail`` map the stable boundaries in the overlaps to the tokens before them."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or ChunkEncoder(definition.value)
         sizes, heads, tails = [], [], []
         for row in range(len(batch)):
             _, start, is_last, text = (column[row].as_py() for column in batch.columns)
-            size, places, before = encoder.stable_boundaries(text)
+            size, places, before = encoder().stable_boundaries(text)
             entries = np.column_stack([start + places, before])
             head, tail = entries[places < overlap], entries[places >= len(text) - overlap]
             sizes.append(size)
