@@ -4,9 +4,16 @@
 1969). Every better selection settles more moves, and one short pass is usually all it takes.
 
 It takes more if gains are nearly a linear function of costs, since hardly any move then loses. Such
-problems get a tighter *ceiling* and a selection that spends the budget to the cent, which together
-are mostly a proof. Whatever stays open is searched to the end: after each pass the states are
-sorted by cents and dealt anew, so that those of different tasks meet and the dominated ones go.
+*hard* problems start again with three aids:
+
+* *sketches* of the untried moves, which complete a state so that it spends nearly every cent;
+* the bound of a *line*: if an item gains a ``slope`` per cent plus a ``bonus``, moves gain at most
+  the slope on the slack, the bonus on the units they add, and what single moves gain beyond that;
+* two phases: odd prices first, then the multiples of a round ``step``, which leave the remainder
+  of a state's slack unspent.
+
+Whatever stays open is searched to the end. After each pass the states are sorted by cents and dealt
+anew, so that those of different tasks meet and the dominated ones go.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyield.operators.frontier import drop_outclassed_moves, fill_budgets, search_shares
+from brickyield.operators.frontier import drop_outclassed_moves, fit_lines, search_shares
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.ordering import number_rows
 from brickyield.session import shuffle_partitions
@@ -28,10 +35,14 @@ from brickyield.sources.scratch import materialize, scratch_passes
 EXACT = 5e-10
 # A problem that needs more states than this in the first pass is taken for a nearly linear one.
 FIRST_PASS_STATES = 10_000
+# The round step is the highest power of ten that divides this share of the moves.
+ROUND_SHARE = 0.75
 
 _NO_FLIPS = "CAST(array() AS array<array<bigint>>)"
-_GREEDY_STATE = f"""named_struct(
-    'turn', named_struct('loss', 0D, 'place', 0L), 'cents', 0L, 'gain', 0D, 'flips', {_NO_FLIPS})"""
+_GREEDY_STATES = f"""array(named_struct(
+    'turn', named_struct('step', 0L, 'loss', 0D, 'place', 0L),
+    'cents', 0L, 'gain', 0D, 'forfeit', 0D, 'flips', {_NO_FLIPS}))"""
+_NO_LINE = "named_struct('slope', 0D, 'bonus', 0D, 'bound', double('inf'))"
 
 
 @dataclass(frozen=True)
@@ -55,24 +66,27 @@ def best_flips(greedy: DataFrame, moves: DataFrame, search: Search, rivals: int
 
     def try_moves(shares: DataFrame, share_count: int, most_states: int) -> DataFrame:
         kernel = partial(search_shares, search.moves_per_task, most_states)
-        offered = _next_moves(moves, search.moves_per_task)
+        offered = _first_moves(moves, search.moves_per_task)
         return materialize(_run_tasks(shares, share_count, offered, kernel), "shares")
 
     problem_count, first_limit = greedy.count(), min(FIRST_PASS_STATES, search.states_per_task)
+    moves = moves.withColumns({"turn": _turn_with(F.lit(1)), "forfeit": F.lit(0.0)})
     starts = greedy.selectExpr(
-        *("problem", "rate", "slack", "room", "margin", "rate * slack AS ceiling"),
+        *("problem", "rate", "slack", "room", "margin", "1L AS step", f"{_NO_LINE} AS line"),
         f"named_struct('gain', 0D, 'flips', {_NO_FLIPS}) AS best",
-        f"array({_GREEDY_STATE}) AS states",
+        f"{_GREEDY_STATES} AS states",
     )
     problems = searched = try_moves(starts, problem_count, first_limit)
-    if not searched.where("size(states) > 0").isEmpty():
-        problems = _filled(_with_ceilings(searched, moves), problem_count, moves, search)
+    if most_states := searched.agg(F.max(F.size("states"))).first()[0]:
+        if most_states > first_limit:
+            searched, moves = _restart_hard(searched, moves, first_limit, search.moves_per_task)
+        problems = searched.drop("states")
         share_size = max(search.states_per_task // 2, 1)
         for _ in scratch_passes():
             found = problems.unionByName(searched.drop("states"))
             best = found.groupBy("problem").agg(F.max("best").alias("best"))
             problems = materialize(problems.drop("best").join(best, "problem"), "problems")
-            unproven = problems.where("ceiling > best.gain + margin")
+            unproven = problems.where("line.bound > best.gain + margin")
             alive = searched.join(unproven, "problem", "left_semi")
             states, count = number_rows(
                 alive.select("problem", F.inline("states")), ["problem", "cents"], "place"
@@ -81,7 +95,7 @@ def best_flips(greedy: DataFrame, moves: DataFrame, search: Search, rivals: int
                 break
             moves = materialize(_moves_left(moves, states, problems, rivals), "moves")
             shares = states.groupBy("problem", F.expr(f"place div {share_size} AS share")).agg(
-                F.collect_list(F.struct("turn", "cents", "gain", "flips")).alias("states")
+                F.expr("collect_list(struct(turn, cents, gain, forfeit, flips)) AS states")
             )
             shares = problems.join(shares.drop("share"), "problem")
             share_count = problem_count + count // share_size
@@ -89,85 +103,100 @@ def best_flips(greedy: DataFrame, moves: DataFrame, search: Search, rivals: int
     return problems.selectExpr("problem", "explode(best.flips) AS span")
 
 
-def _run_tasks(shares: DataFrame, count: int, offered: DataFrame, kernel: Callable) -> DataFrame:
+def _run_tasks(shares: DataFrame, count: int, moves: DataFrame, kernel: Callable) -> DataFrame:
+    """Give each of the shares its problem's few moves, and pass it through the kernel."""
+    move = F.struct("turn", "cents", "gain", "units", "forfeit", "span")
+    listed = moves.groupBy("problem").agg(F.sort_array(F.collect_set(move)).alias("moves"))
     tasks = shuffle_partitions(shares.sparkSession) if count > 1 else 1
-    work = shares.join(offered, "problem").repartition(tasks)
+    work = shares.join(listed, "problem").repartition(tasks)
     return work.mapInArrow(kernel, work.drop("moves").schema.toNullable())
 
 
-def _next_moves(moves: DataFrame, count: int, *kinds: Column) -> DataFrame:
+def _first_moves(moves: DataFrame, count: int, *kinds: str) -> DataFrame:
     """Each problem's first moves of each kind. Spark limits them before it shuffles."""
-    rank = F.rank().over(Window.partitionBy("problem", *kinds).orderBy("turn"))
-    in_turn = F.sort_array(F.collect_list(F.struct("turn", "cents", "gain", "span")))
-    upcoming = moves.withColumn("rank", rank).where(F.col("rank") <= count)
-    return upcoming.groupBy("problem").agg(in_turn.alias("moves"))
+    rank = F.rank().over(Window.partitionBy("problem", *map(F.expr, kinds)).orderBy("turn"))
+    return moves.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
 
+def _turn_with(step: Column) -> Column:
+    return F.struct(step.cast("long").alias("step"), "turn.loss", "turn.place")
 
-def _with_ceilings(problems: DataFrame, moves: DataFrame) -> DataFrame:
-    """Round the slack down to the step of round prices, and bound the gain by a fitted line.
 
-    If an item gains ``slope`` per cent plus a ``bonus``, moves gain at most the slope on the slack,
-    the bonus on the units that they add, and what single moves gain beyond that line. Items come
-    whole, which limits the added units: from above by the slack, from below by having to gain.
+def _restart_hard(
+    searched: DataFrame, moves: DataFrame, most_states: int, sample_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The problems and moves, of which the hard ones have got their aids and lost their states."""
+    is_hard = F.size("states") > most_states
+    hard = _described(searched.where(is_hard).withColumn("states", F.expr(_GREEDY_STATES)), moves)
+
+    def with_problem(problems: DataFrame, how: str = "inner") -> DataFrame:
+        terms = problems.select("problem", "step", "line")
+        return join_lookup(moves, terms, ["problem"], how, spread_by=["span"])
+
+    # The sample has the best odd and round moves, and a few at every distance from the edge.
+    sample = _first_moves(with_problem(hard), (sample_size + 1) // 2, "cents % step = 0").union(
+        _first_moves(with_problem(hard), 4, "cents > 0", "floor(log2(turn.place))")
+    )
+    lined = materialize(_run_tasks(hard, hard.count(), sample, fit_lines), "lined")
+
+    is_round = F.min(F.expr("cents % step = 0")).over(Window.partitionBy("problem", "turn"))
+    aided = {
+        "turn": _turn_with(F.when(is_round, F.col("step")).otherwise(1)),
+        "forfeit": F.expr("zeroifnull(line.slope * cents + line.bonus * units - gain)"),
+    }
+    moves = with_problem(lined, "left").withColumns(aided).select(moves.columns)
+    moves = materialize(moves, "moves")
+    beyond = moves.groupBy("problem").agg(F.expr("sum(greatest(-forfeit, 0)) AS beyond"))
+    on_units = "line.bonus * IF(line.bonus > 0, most_units, fewest_units)"
+    line = F.col("line").withField("bound", F.expr(f"line.slope * slack + {on_units} + beyond"))
+    restarted = lined.join(beyond, "problem").withColumn("line", line).select(searched.columns)
+    return materialize(restarted.union(searched.where(~is_hard)), "shares"), moves
+
+
+def _described(problems: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add the ``step`` that most prices are multiples of, and limits on the units that moves add.
+
+    Items come whole, so the slack allows only ``most_units`` at the price of the first item that
+    does not fit, and gaining anything takes ``fewest_units`` at that item's gain.
     """
-    price, gain = F.try_divide("cents", "units"), F.try_divide("gain", "units")
-    first_addition = F.when(F.col("units") > 0, F.col("turn"))
-    lines = moves.groupBy("problem").agg(
-        F.greatest(F.regr_slope(gain, price), F.lit(0.0)).alias("slope"),
-        F.zeroifnull(F.regr_intercept(gain, price)).alias("bonus"),
-        F.min_by(price, first_addition).alias("edge_price"),
-        F.min_by(gain, first_addition).alias("edge_gain"),
-        (_common_power(2) * _common_power(5)).alias("step"),
+    powers = F.lit([10**exponent for exponent in range(13)]).cast("array<long>")
+    roundness = F.array_max(F.filter(powers, lambda power: F.col("cents") % power == 0))
+    per_unit = F.expr("struct(try_divide(cents, units) AS price, try_divide(gain, units) AS gain)")
+    edges = moves.groupBy("problem").agg(
+        F.min_by(per_unit, F.when(F.col("units") > 0, F.col("turn"))).alias("edge"),
+        F.percentile_approx(roundness, 1 - ROUND_SHARE).alias("step"),
         F.count("*").alias("moves"),
     )
-    lines = materialize(lines, "lines")
-    beyond = "greatest(gain - slope * cents - bonus * units, 0)"
+    edges = materialize(edges, "edges")
     sums = (
-        join_lookup(moves, lines, ["problem"], spread_by=["span"], weight="moves")
-        .groupBy(*lines.columns)
+        join_lookup(moves, edges, ["problem"], spread_by=["span"], weight="moves")
+        .groupBy("problem", "edge", "step")
         .agg(
-            F.expr(f"sum({beyond}) AS beyond"),
-            F.expr(f"max({beyond} / greatest(abs(cents), 1e-100)) AS beyond_per_cent"),
-            F.expr("sum(greatest(units - try_divide(cents, edge_price), 0)) AS cheap_units"),
-            F.expr("sum(greatest(gain / edge_gain - units, 0)) AS rich_units"),
+            F.expr("sum(greatest(units - try_divide(cents, edge.price), 0)) AS cheaper"),
+            F.expr("sum(greatest(gain / edge.gain - units, 0)) AS richer"),
+            F.expr("sum(abs(units)) AS all_units"),
         )
     )
-    most_units = "floor(try_divide(slack, edge_price) + cheap_units + 1e-9)"
-    fewest_units = "floor(margin / edge_gain - rich_units) + 1D"
-    by_line = F.expr(
-        f"slope * slack + bonus * IF(bonus > 0, {most_units}, {fewest_units})"
-        " + least(beyond, 2D * room * beyond_per_cent)"
+    described = problems.drop("step").join(sums, "problem").selectExpr(
+        *problems.columns,
+        "least(floor(try_divide(slack, edge.price) + cheaper + 1e-9), all_units) AS most_units",
+        "greatest(floor(margin / edge.gain - richer + 1), -all_units) AS fewest_units",
     )
-    bounded = (
-        problems.join(sums, "problem")
-        .withColumn("slack", F.expr("slack - slack % step"))
-        .withColumn("ceiling", F.least(F.expr("rate * slack"), by_line))
-    )
-    return materialize(bounded.select(problems.columns), "problems")
-
-
-def _common_power(prime: int) -> Column:
-    """Aggregates to the highest power of the prime, up to the 12th, that divides all cents."""
-    powers = F.lit([prime**exponent for exponent in range(13)]).cast("array<long>")
-    return F.min(F.array_max(F.filter(powers, lambda power: F.col("cents") % power == 0)))
-
-
-def _filled(problems: DataFrame, count: int, moves: DataFrame, search: Search) -> DataFrame:
-    """The last cents can only be spent on odd prices, so those get half of the places."""
-    is_hard = F.size("states") > FIRST_PASS_STATES
-    offered = _next_moves(moves, (search.moves_per_task + 1) // 2, F.expr("cents % 100 = 0"))
-    hard, others = (problems.where(kind).drop("states") for kind in (is_hard, ~is_hard))
-    return materialize(_run_tasks(hard, count, offered, fill_budgets).unionByName(others), "filled")
+    return materialize(described, "hard")
 
 
 def _moves_left(moves: DataFrame, states: DataFrame, problems: DataFrame, rivals: int) -> DataFrame:
     """The moves that some state has yet to try, unless they are settled or outclassed by now."""
-    leads = problems.selectExpr("problem", "rate * slack - margin - best.gain AS lead")
+    leads = problems.selectExpr(
+        *("problem", "step", "rate * slack - margin - best.gain AS lead"),
+        "line.bound - margin - best.gain AS line_lead",
+    )
     fronts = states.groupBy("problem").agg(F.min("turn").alias("reached")).join(leads, "problem")
     with_fronts = join_lookup(moves, materialize(fronts, "fronts"), ["problem"], spread_by=["span"])
-    most = rivals * F.coalesce(F.try_divide("lead", "reached.loss"), F.lit(float("inf")))
+    least_loss = F.expr("IF(reached.step = step, reached.loss, 0)")
+    most = rivals * F.coalesce(F.try_divide("lead", least_loss), F.lit(float("inf")))
     return (
-        with_fronts.where("turn > reached AND turn.loss < lead")
+        with_fronts.where("turn > reached AND turn.loss < lead AND forfeit < line_lead")
         .select(*moves.columns, most.alias("most"))
         .sortWithinPartitions("problem", "cents", F.desc("gain"), "turn")
         .mapInArrow(drop_outclassed_moves, moves.schema)

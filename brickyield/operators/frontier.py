@@ -1,16 +1,16 @@
 """The steps of the budget search that run inside tasks: trying moves, and thinning them.
 
 A state is one way to depart from the greedy selection: the extra ``cents`` it spends, the extra
-``gain`` it earns, and the ``flips`` that get there. Moves with the same ``turn`` exclude each
-other. See ``budget_search`` for the search as a whole.
+``gain`` it earns, the ``flips`` that get there, and the ``forfeit`` by which it has lowered the
+line's bound. Moves with the same ``turn`` exclude each other. See ``budget_search`` for the whole.
 """
 
 from __future__ import annotations
 
 import bisect
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -22,8 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-# The sizes of the thinned frontiers with which ``fill_budgets`` tries, one after the other.
-FILL_STATES = (4_096, 16_384, 65_536, 262_144)
+# A hard problem's frontier is paired with a sketch at this size, and whenever it has quadrupled.
+FIRST_SKETCH_AT, SKETCH_STATES = 256, 16_384
+_AMOUNTS = ("cents", "gain", "forfeit")
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,16 @@ class _Frontier:
 
     cents: np.ndarray
     gain: np.ndarray
+    forfeit: np.ndarray
     node: np.ndarray
 
+    @classmethod
+    def of(cls, records: list[dict]) -> _Frontier:
+        cents, *amounts = ([each[name] for each in records] for name in _AMOUNTS)
+        return cls(np.array(cents, np.int64), *np.array(amounts), np.arange(len(records)))
+
     def __getitem__(self, kept: np.ndarray | slice) -> _Frontier:
-        return _Frontier(self.cents[kept], self.gain[kept], self.node[kept])
+        return _Frontier(*(part[kept] for part in vars(self).values()))
 
     def united(self, other: _Frontier) -> _Frontier:
         both = _Frontier(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
@@ -58,26 +65,30 @@ class _Trail:
     """
 
     def __init__(self, given: list[list]):
-        self._given, self.size = given, len(given)
+        self._given, self._size = given, len(given)
         self._starts, self._parents, self._spans = [], [], []
 
-    def extend(self, states: _Frontier, moves: list[dict], keep) -> _Frontier:
+    def extend(
+        self, states: _Frontier, moves: list[dict], keep: Callable[[_Frontier], np.ndarray]
+    ) -> _Frontier:
         """What ``keep`` leaves of the states with at most one of the moves."""
-        count, grown = len(states.node), states
+        # The bound counts on every move with a negative forfeit, so not making one lowers it.
+        passed_up = sum(max(-move["forfeit"], 0) for move in moves)
+        grown = states = replace(states, forfeit=states.forfeit + passed_up)
+        count = len(states.node)
         for place, move in enumerate(moves):
-            new = -1 - place * count - np.arange(count)
-            moved = _Frontier(states.cents + move["cents"], states.gain + move["gain"], new)
-            grown = grown.united(moved)
+            sums = (getattr(states, name) + move[name] for name in _AMOUNTS)
+            grown = grown.united(_Frontier(*sums, -1 - place * count - np.arange(count)))
         grown = grown[keep(grown)]
         fresh = np.flatnonzero(grown.node < 0)
         made_by, source = np.divmod(-1 - grown.node[fresh], count)
         for place, move in enumerate(moves):
             parents = states.node[source[made_by == place]]
-            grown.node[fresh[made_by == place]] = self.size + np.arange(len(parents))
-            self._starts.append(self.size)
+            grown.node[fresh[made_by == place]] = self._size + np.arange(len(parents))
+            self._starts.append(self._size)
             self._parents.append(parents.astype(np.int32))
             self._spans.append(move["span"])
-            self.size += len(parents)
+            self._size += len(parents)
         return grown
 
     def flips(self, node: int) -> list:
@@ -94,32 +105,12 @@ def search_shares(moves_per_task: int, states_per_task: int, batches: Batches) -
 
     A state joins the frontier when the moves reach the ``turn`` after which it was set aside.
     """
-    for batch in batches:
-        for place in range(len(batch)):
-            (share,) = batch.slice(place, 1).to_pylist()
-            _advance(share, len(share["moves"]) < moves_per_task, states_per_task)
-            yield pa.RecordBatch.from_pylist([share], batch.drop_columns("moves").schema)
+    return _update_rows(batches, lambda share: _advance(share, moves_per_task, states_per_task))
 
 
-def fill_budgets(batches: Batches) -> Batches:
-    """Seek a ``best`` that spends the slack to the cent, as it must where most moves lose nothing.
-
-    Two random halves of the moves each make a thinned frontier, and the best pair of their states
-    is taken. This only supplies a good selection early; it never rules one out.
-    """
-    for batch in batches:
-        for place in range(len(batch)):
-            (problem,) = batch.slice(place, 1).to_pylist()
-            turns, random = _by_turn(problem["moves"]), np.random.default_rng(0)
-            for size in FILL_STATES:
-                if problem["best"]["gain"] + problem["margin"] < problem["ceiling"]:
-                    random.shuffle(turns)
-                    trail = _Trail([[]])
-                    halves = (_sketch(problem, turns[n::2], size, trail, random) for n in (0, 1))
-                    gain, *nodes = _Frontier.best_pair(*halves, problem["slack"])
-                    if gain > problem["best"]["gain"]:
-                        problem["best"] = {"gain": gain, "flips": sum(map(trail.flips, nodes), [])}
-            yield pa.RecordBatch.from_pylist([problem], batch.drop_columns("moves").schema)
+def fit_lines(batches: Batches) -> Batches:
+    """Give each problem the ``line`` that bounds a sample of its ``moves`` most tightly."""
+    return _update_rows(batches, _fit_line)
 
 
 def drop_outclassed_moves(batches: Batches) -> Batches:
@@ -142,71 +133,118 @@ def drop_outclassed_moves(batches: Batches) -> Batches:
         yield batch.filter(pa.array(is_needed, pa.bool_())).drop_columns("most")
 
 
-def _turn(record: dict) -> tuple[float, int]:
-    return record["turn"]["loss"], record["turn"]["place"]
+def _update_rows(batches: Batches, update: Callable[[dict], None]) -> Batches:
+    for batch in batches:
+        for place in range(len(batch)):
+            (row,) = batch.slice(place, 1).to_pylist()
+            update(row)
+            yield pa.RecordBatch.from_pylist([row], batch.drop_columns("moves").schema)
 
 
-def _by_turn(moves: list[dict]) -> list[list[dict]]:
-    return [list(same) for _, same in groupby(moves, _turn)]
+def _turn(record: dict) -> tuple:
+    return tuple(record["turn"].values())
 
 
-def _as_states(records: list[dict]) -> _Frontier:
-    cents, gain = ([record[name] for record in records] for name in ("cents", "gain"))
-    return _Frontier(np.array(cents, np.int64), np.array(gain), np.arange(len(records)))
+def _by_turn(moves: list[dict]) -> list[list[dict]]:
+    return [list(same) for _, same in groupby(moves, _turn)]
 
 
-def _advance(share: dict, are_last_moves: bool, states_per_task: int) -> None:
+def _advance(share: dict, moves_per_task: int, states_per_task: int) -> None:
     """Update the share's ``best``, and replace its ``states`` by those that are still open."""
-    given, moves, turns = share["states"], share["moves"], _by_turn(share["moves"])
-    waiting, steps = _as_states(given), _as_states(moves)
-    trail = _Trail([state["flips"] for state in given])
-    order = [_turn(same[0]) for same in turns]
+    given, moves, line = share["states"], share["moves"], share["line"]
+    waiting, untried, turns = _Frontier.of(given), _Frontier.of(moves), _by_turn(moves)
+    trail, order = _Trail([state["flips"] for state in given]), [_turn(same[0]) for same in turns]
     joins_at = np.array([bisect.bisect_right(order, _turn(state)) for state in given])
 
+    def bounds(states: _Frontier) -> np.ndarray:
+        # To win, a state needs a further move. All of those are multiples of the step, and in the
+        # last phase none loses less than this one.
+        left = share["slack"] - states.cents
+        unspendable = left % turn["step"]
+        loss = turn["loss"] if turn["step"] == share["step"] else 0.0
+        by_rate = states.gain + share["rate"] * (left - unspendable) - loss
+        return np.minimum(by_rate, line["bound"] - states.forfeit - line["slope"] * unspendable)
+
     def can_win(states: _Frontier) -> np.ndarray:
-        # To win, a state needs a further move, and none of those loses less than this one.
-        bound = states.gain + share["rate"] * (share["slack"] - states.cents) - turn["loss"]
-        is_ahead = np.minimum(bound, share["ceiling"]) > share["best"]["gain"] + share["margin"]
+        is_ahead = bounds(states) > share["best"]["gain"] + share["margin"]
         return is_ahead & (states.cents <= share["room"])
 
-    frontier = waiting[:0]
+    def pair_with(others: _Frontier, their_flips: Callable[[int], list]) -> None:
+        gain, node, other = frontier.best_pair(others, share["slack"])
+        if gain > share["best"]["gain"]:
+            share["best"] = {"gain": gain, "flips": trail.flips(node) + their_flips(other)}
+
+    frontier, sketch_at = waiting[:0], FIRST_SKETCH_AT if line["bound"] < np.inf else np.inf
     for place, same in enumerate(turns):
         turn = same[0]["turn"]
         if (joining := joins_at == place).any():
             frontier = frontier.united(waiting[joining])
+        if len(frontier.node) >= sketch_at:
+            lead = bounds(frontier).max() - share["best"]["gain"]
+            tolerated = share["margin"] if sketch_at == FIRST_SKETCH_AT else max(lead, 0)
+            left = share["slack"] - np.median(frontier.cents)
+            pair_with(*_sketch(turns[place:], left, share["rate"], tolerated / 4))
+            sketch_at = 4 * len(frontier.node)
         if len(frontier.node):
-            gain, node, move = frontier.best_pair(steps, share["slack"])
-            if gain > share["best"]["gain"]:
-                share["best"] = {"gain": gain, "flips": [*trail.flips(node), moves[move]["span"]]}
+            pair_with(untried, lambda move: [moves[move]["span"]])
             frontier = trail.extend(frontier, same, can_win)
-        steps = steps[len(same) :]
+        untried = untried[len(same) :]
         if len(frontier.node) > states_per_task:
             break
 
     share["states"] = []
-    if len(steps.node) or not are_last_moves:
+    if len(untried.node) or len(moves) >= moves_per_task:
         share["states"] = [given[number] for number in np.flatnonzero(joins_at > place)] + [
-            {"turn": turn, "cents": cents, "gain": gain, "flips": trail.flips(node)}
-            for cents, gain, node in zip(*(part.tolist() for part in vars(frontier).values()))
+            dict(turn=turn, cents=cents, gain=gain, forfeit=forfeit, flips=trail.flips(node))
+            for cents, gain, forfeit, node in zip(*(a.tolist() for a in vars(frontier).values()))
         ]
 
 
+def _fit_line(problem: dict) -> None:
+    """The bound is convex in the slope, and the best bonus puts some move right on the line."""
+    moves = [[move[name] for name in ("cents", "gain", "units")] for move in problem["moves"]]
+    cents, gain, units = np.array(moves, np.float64).T
+
+    def line_at(slope: float) -> dict:
+        above = gain - slope * cents
+        bonus = np.append(0, above[units != 0] / units[units != 0])
+        on_units = bonus * np.where(bonus > 0, problem["most_units"], problem["fewest_units"])
+        bounds = on_units + np.maximum(above - bonus[:, None] * units, 0).sum(axis=1)
+        bound = slope * problem["slack"] + bounds.min()
+        return {"slope": slope, "bonus": bonus[bounds.argmin()], "bound": bound}
+
+    low, high = 0.0, 100 * problem["rate"]
+    for _ in range(100):
+        left, right = (2 * low + high) / 3, (low + 2 * high) / 3
+        is_falling = line_at(left)["bound"] > line_at(right)["bound"]
+        low, high = (left, high) if is_falling else (low, right)
+    problem["line"] = line_at(low)
+
+
 def _sketch(
-    problem: dict, turns: list[list[dict]], size: int, trail: _Trail, random: np.random.Generator
-) -> _Frontier:
-    """A frontier with about one state in each of ``size`` spans of cents around half the slack."""
-    reach = problem["slack"] + 3 * np.median([abs(move["cents"]) for move in problem["moves"]]) + 1
-
-    def thinned(states: _Frontier) -> np.ndarray:
-        offsets = (states.cents - problem["slack"] / 2) / reach
-        spans = np.floor(offsets.clip(-1, 1) * size / 2 + random.random())
-        is_first = np.diff(spans, prepend=-size) > 0
-        # Among states that are about as good, a rate that is off at random picks at random.
-        worth = states.gain - random.choice([0, 2]) * problem["rate"] * states.cents
+    turns: list[list[dict]], wanted_cents: float, rate: float, tolerated_forfeit: float
+) -> tuple[_Frontier, Callable[[int], list]]:
+    """Some ways to spend about the wanted cents on the moves, and a getter of their flips.
+
+    A sketch only supplies good selections early. It never rules one out.
+    """
+    trail, random = _Trail([[]]), np.random.default_rng(len(turns))
+    reach = abs(wanted_cents) + 3 * np.median([abs(same[0]["cents"]) for same in turns]) + 1
+
+    def one_per_span(states: _Frontier) -> np.ndarray:
+        kept = np.flatnonzero(states.forfeit <= states.forfeit.min() + tolerated_forfeit)
+        offsets = (states.cents[kept] - wanted_cents / 2) / reach
+        is_near, spans = abs(offsets) < 1, np.floor(offsets * SKETCH_STATES / 2 + random.random())
+        spans = np.where(is_near, spans, SKETCH_STATES * np.sign(offsets))
+        is_first = np.diff(spans, prepend=-np.inf) > 0
+        # Among states that are about as good, a rate that is off at random picks at random. Beyond
+        # the reach, it picks the nearest.
+        rates = rate * np.where(is_near, random.choice([0, 2]), 2 * (offsets > 0))
+        worth = states.gain[kept] - rates * states.cents[kept]
         highest = np.maximum.reduceat(worth, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
-        return (worth == highest) & (offsets <= 1)
+        return kept[worth == highest]
 
-    states = _as_states([{"cents": 0, "gain": 0.0}])
-    for same in turns:
-        states = trail.extend(states, same, thinned)
-    return states
+    states = _Frontier.of([{"cents": 0, "gain": 0.0, "forfeit": 0.0}])
+    for number in random.permutation(len(turns)):
+        states = trail.extend(states, turns[number], one_per_span)
+    return states, trail.flips

@@ -95,6 +95,17 @@ def test_stays_exact_when_moves_and_states_overflow_their_tasks(spark):
     check_problems(spark, problems, 90, Search(moves_per_task=4, states_per_task=6))
 
 
+def test_the_aids_for_hard_problems_lose_no_optimum(spark, monkeypatch):
+    monkeypatch.setattr(budget_search, "FIRST_PASS_STATES", 1)
+    draw, problems = random.Random(6), {}
+    for name in range(150):
+        costs = [round(draw.uniform(3, 40), draw.choice([2, *[0] * 6])) for _ in range(28)]
+        bonus, noise = draw.choice([0, 2, -2]), draw.choice([0, 1e-6, 1e-2, 1])
+        problems[name] = [(cost, cost + bonus + draw.uniform(0, noise)) for cost in costs]
+        problems[name] += problems[name][:1] * 3
+    check_problems(spark, problems, 150.37, Search())
+
+
 @pytest.mark.parametrize("copy", [(7.0, 70.0), (7.0, 21.0), (7.0, 0.1)])
 def test_a_third_of_the_items_are_copies(spark, copy):
     draw = random.Random(3)
@@ -122,14 +133,17 @@ def test_equal_densities_fill_a_large_budget_to_the_cent(spark):
 
 
 @pytest.mark.parametrize("bonus", [0, 20_000, -20_000])
-def test_flat_markups_are_proven_without_further_passes(spark, medium_market, later_passes, bonus):
+@pytest.mark.parametrize("digits", [2, 20])
+def test_flat_markups_are_proven_in_two_passes(spark, medium_market, later_passes, bonus, digits):
     targets = read_table(spark, medium_market, "targets")
     appraisals = targets.selectExpr(
-        "unit_id", f"value * 1.1 + {bonus} AS point_estimate", "30D AS estimated_days"
+        "unit_id",
+        f"round(value * 1.1 + {bonus}, {digits}) AS point_estimate",
+        "30D AS estimated_days",
     )
     inputs = {"targets": targets, "appraisals": appraisals}
     summary = selection.selection_summary(spark, inputs).first()
-    assert (summary.status, later_passes) == ("optimal", [])
+    assert summary.status == "optimal" and len(later_passes) <= 1
     assert 1.5e8 - 0.2 <= summary.spend <= 1.5e8
 
 
