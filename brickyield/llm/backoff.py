@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from brickyield.llm.documents import whole_text
 from brickyield.llm.words import hash_strings, ngram_hashes, plain_words, positions_in_text
 from brickyield.sources.scratch import materialize
 
+_WORDS_AT_ONCE = 100_000
 _BLOCK = "doc_ids array<long>, words long, lengths binary, vocabulary binary, codes binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
 
@@ -79,34 +81,45 @@ class _Backoff:
     def explode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             number, counted, scored = (block[c][0].as_py() for c in ("block", "counted", "scored"))
-            for n, _, grams in self._ngrams(block):
+            for n, _, grams in self._ngrams(*_words_of(block)):
                 keys, counts = np.unique(grams, return_counts=True)
                 origin = {"table": n, "source": number, "asking": scored}
                 yield from self.partitioning.deal(keys, counted * counts, **origin).to_batches()
 
     def score(self, block: pa.Table, joined: pa.Table) -> pa.Table:
-        offsets = offsets_of(unpack(block["lengths"][0]))
+        words, offsets = _words_of(block)
+        counts = np.zeros((self.order, len(words)))
+        for n, is_whole, grams in self._ngrams(words, offsets):
+            answers = joined.filter(joined["table"].to_numpy() == n)
+            counts[n - 1, is_whole] = answered_counts(answers)[_dense_ranks(grams)]
+
+        # The rest is done a few documents at a time, which takes far less memory.
+        cuts = np.searchsorted(offsets, np.arange(0, len(words), _WORDS_AT_ONCE))
+        parts = []
+        for first, last in pairwise(sorted({0, *cuts, len(offsets) - 1})):
+            own, span = offsets[first : last + 1], slice(offsets[first], offsets[last])
+            parts.append(self._score_texts(words[span], own - own[0], counts[:, span]))
+        return pa.concat_tables(parts).add_column(0, "doc_id", block["doc_ids"][0].values)
+
+    def _score_texts(self, words: np.ndarray, offsets: np.ndarray, totals: np.ndarray) -> pa.Table:
+        """``totals`` has a row of counts for each n, from which a text's own are taken in place."""
         rows, lengths = rows_of(offsets), np.diff(offsets)
         backed_off = np.zeros(len(rows), bool)
-        for n, is_whole, grams in self._ngrams(block):
-            totals = answered_counts(joined.filter(joined["table"].to_numpy() == n))
-            numbers = np.unique(grams, return_inverse=True)[1]
-            counts = np.zeros(len(rows))
-            counts[is_whole] = totals[numbers]
+        for (n, is_whole, grams), counts in zip(self._ngrams(words, offsets), totals, strict=True):
             if self.leaves_own_out:
-                counts[is_whole] -= _multiplicities(rows[is_whole] * len(numbers) + numbers)
+                in_text = _dense_ranks(rows[is_whole] * len(grams) + _dense_ranks(grams))
+                counts[is_whole] -= np.bincount(in_text)[in_text]
             if n == 1:
                 is_unseen = counts == 0
                 others = np.maximum(self.corpus_words - self.leaves_own_out * lengths, 1)
                 scores = np.where(is_unseen, self.backoff, counts) / others[rows]
             else:
+                contexts = np.roll(totals[n - 2], 1)
                 backed_off |= is_whole & (counts == 0)
                 scores[is_whole] *= self.backoff
                 np.divide(counts, contexts, out=scores, where=(counts > 0) & (contexts > 0))
-            contexts = np.roll(counts, 1)
         return pa.table(
             {
-                "doc_id": block["doc_ids"][0].values,
                 "n_words": lengths,
                 "n_backed_off": run_sums(backed_off, offsets, np.int64),
                 "n_unseen": run_sums(is_unseen, offsets, np.int64),
@@ -115,11 +128,9 @@ class _Backoff:
         )
 
     def _ngrams(
-        self, block: pa.Table | pa.RecordBatch
+        self, words: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each n, at which words an n-gram ends, and the keys of those n-grams."""
-        offsets = offsets_of(unpack(block["lengths"][0]))
-        words = unpack(block["vocabulary"][0]).view(np.uint64)[unpack(block["codes"][0])]
         history = np.minimum(positions_in_text(offsets), self.order).astype(np.uint8)
         for n, hashes in enumerate(ngram_hashes(words, offsets, self.order), 1):
             yield n, history >= n - 1, self.partitioning.keys(hashes[history >= n - 1])
@@ -134,19 +145,34 @@ def _stored_blocks(docs: DataFrame, block_bytes: int, *, counted: bool, scored:
 def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for bounds in slab_bounds(batch["text"], block_bytes):
-            ids, texts = batch[bounds].columns
-            words = plain_words(texts)
-            yield pa.record_batch(
-                {
-                    "doc_ids": as_lists(ids, [0, len(ids)]),
-                    "words": [len(words.codes)],
-                    "lengths": [pack(np.diff(words.offsets))],
-                    "vocabulary": [pack(hash_strings(words.vocabulary))],
-                    "codes": [pack(words.codes)],
-                }
-            )
-
-
-def _multiplicities(values: np.ndarray) -> np.ndarray:
-    _, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[numbers]
+            yield _pack_block(*batch[bounds].columns)
+            pa.default_memory_pool().release_unused()
+
+
+def _pack_block(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    """Frequent words get the small codes, which compress best."""
+    words = plain_words(texts)
+    by_frequency = np.argsort(-np.bincount(words.codes), kind="stable")
+    return pa.record_batch(
+        {
+            "doc_ids": as_lists(ids, [0, len(ids)]),
+            "words": [len(words.codes)],
+            "lengths": [pack(np.diff(words.offsets))],
+            "vocabulary": [pack(hash_strings(words.vocabulary)[by_frequency])],
+            "codes": [pack(np.argsort(by_frequency)[words.codes])],
+        }
+    )
+
+
+def _words_of(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of a block, and the offsets that part its documents."""
+    vocabulary, codes, lengths = (unpack(block[c][0]) for c in ("vocabulary", "codes", "lengths"))
+    return vocabulary.view(np.uint64)[codes], offsets_of(lengths)
+
+
+def _dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct ones, in a third of the memory of ``np.unique``."""
+    order, ranks = np.argsort(values), np.zeros(len(values), np.int32)
+    in_order = values[order]
+    ranks[order[1:]] = np.cumsum(in_order[1:] != in_order[:-1], dtype=np.int32)
+    return ranks

@@ -46,7 +46,7 @@ SCORE_AT_CUT = 0.3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight for each trait, the rating below which documents go, and the share that that is."""
+    """A weight for each trait, the rating below which documents go, and their share."""
 
     weights: np.ndarray
     cut: float

@@ -66,9 +66,9 @@ def ngram_hashes(words: np.ndarray, offsets: np.ndarray, order: int) -> Iterator
     grams = words
     yield grams
     for _ in range(order - 1):
-        history = np.roll(mix(grams), 1)
-        history[firsts] = 0
-        grams = history + words
+        grams = np.roll(mix(grams), 1)
+        grams[firsts] = 0
+        grams += words
         yield grams
 
 
