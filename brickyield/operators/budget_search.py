@@ -19,7 +19,7 @@ anew, so that those of different tasks meet and the dominated ones go.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,48 +63,55 @@ def best_flips(greedy: DataFrame, moves: DataFrame, search: Search, rivals: int
     A move has its ``turn``, and the ``cents``, ``gain`` and ``units`` that it adds. Up to
     ``rivals`` moves may share a turn; at most one of those is made.
     """
-
-    def try_moves(shares: DataFrame, share_count: int, most_states: int) -> DataFrame:
-        kernel = partial(search_shares, search.moves_per_task, most_states)
-        offered = _first_moves(moves, search.moves_per_task)
-        return materialize(_run_tasks(shares, share_count, offered, kernel), "shares")
-
-    problem_count, first_limit = greedy.count(), min(FIRST_PASS_STATES, search.states_per_task)
+    count, first_limit = greedy.count(), min(FIRST_PASS_STATES, search.states_per_task)
     moves = moves.withColumns({"turn": _turn_with(F.lit(1)), "forfeit": F.lit(0.0)})
     starts = greedy.selectExpr(
         *("problem", "rate", "slack", "room", "margin", "1L AS step", f"{_NO_LINE} AS line"),
         f"named_struct('gain', 0D, 'flips', {_NO_FLIPS}) AS best",
         f"{_GREEDY_STATES} AS states",
     )
-    problems = searched = try_moves(starts, problem_count, first_limit)
-    if most_states := searched.agg(F.max(F.size("states"))).first()[0]:
-        if most_states > first_limit:
-            searched, moves = _restart_hard(searched, moves, first_limit, search.moves_per_task)
-        problems = searched.drop("states")
-        share_size = max(search.states_per_task // 2, 1)
-        for _ in scratch_passes():
-            found = problems.unionByName(searched.drop("states"))
-            best = found.groupBy("problem").agg(F.max("best").alias("best"))
-            problems = materialize(problems.drop("best").join(best, "problem"), "problems")
-            unproven = problems.where("line.bound > best.gain + margin")
-            alive = searched.join(unproven, "problem", "left_semi")
-            states, count = number_rows(
-                alive.select("problem", F.inline("states")), ["problem", "cents"], "place"
-            )
-            if count == 0:
-                break
-            moves = materialize(_moves_left(moves, states, problems, rivals), "moves")
-            shares = states.groupBy("problem", F.expr(f"place div {share_size} AS share")).agg(
-                F.expr("collect_list(struct(turn, cents, gain, forfeit, flips)) AS states")
-            )
-            shares = problems.join(shares.drop("share"), "problem")
-            share_count = problem_count + count // share_size
-            searched = try_moves(shares, share_count, search.states_per_task)
-    return problems.selectExpr("problem", "explode(best.flips) AS span")
+    searched = _search_pass(starts, count, moves, replace(search, states_per_task=first_limit))
+    most_states = searched.agg(F.max(F.size("states"))).first()[0] or 0
+    if most_states > first_limit:
+        searched, moves = _restart_hard(searched, moves, first_limit, search.moves_per_task)
+    if most_states > 0:
+        searched = _search_to_the_end(searched, moves, search, rivals)
+    return searched.selectExpr("problem", "explode(best.flips) AS span")
+
+
+def _search_pass(shares: DataFrame, count: int, moves: DataFrame, search: Search) -> DataFrame:
+    kernel = partial(search_shares, search.moves_per_task, search.states_per_task)
+    offered = _first_moves(moves, search.moves_per_task)
+    return materialize(_run_tasks(shares, count, offered, kernel), "shares")
+
+
+def _search_to_the_end(
+    searched: DataFrame, moves: DataFrame, search: Search, rivals: int
+) -> DataFrame:
+    """Each problem with its proven ``best``."""
+    problems, share_size = searched.drop("states"), max(search.states_per_task // 2, 1)
+    for _ in scratch_passes():
+        found = problems.unionByName(searched.drop("states"))
+        best = found.groupBy("problem").agg(F.max("best").alias("best"))
+        problems = materialize(problems.drop("best").join(best, "problem"), "problems")
+        unproven = problems.where("line.bound > best.gain + margin")
+        alive = searched.join(unproven, "problem", "left_semi")
+        states, count = number_rows(
+            alive.select("problem", F.inline("states")), ["problem", "cents"], "place"
+        )
+        if count == 0:
+            break
+        moves = materialize(_moves_left(moves, states, problems, rivals), "moves")
+        shares = states.groupBy("problem", F.expr(f"place div {share_size} AS share")).agg(
+            F.expr("collect_list(struct(turn, cents, gain, forfeit, flips)) AS states")
+        )
+        shares = problems.join(shares.drop("share"), "problem")
+        searched = _search_pass(shares, count, moves, search)
+    return problems
 
 
 def _run_tasks(shares: DataFrame, count: int, moves: DataFrame, kernel: Callable) -> DataFrame:
-    """Give each of the shares its problem's few moves, and pass it through the kernel."""
+    """Give each of at most ``count`` shares its problem's few moves, and pass it to the kernel."""
     move = F.struct("turn", "cents", "gain", "units", "forfeit", "span")
     listed = moves.groupBy("problem").agg(F.sort_array(F.collect_set(move)).alias("moves"))
     tasks = shuffle_partitions(shares.sparkSession) if count > 1 else 1
