@@ -3,6 +3,8 @@
 The model is a logistic regression on *cues*: words, word stems and word pairs. Its loss has a
 counterfactual term (Garg et al., 2019): identity terms in the labelled texts are swapped, and any
 change in the logit is penalised. A group's name so earns no weight from the abuse around it.
+
+A cue counts again when it recurs within a short passage, which tells abuse from a chance likeness.
 Cues only ever raise the score, so an insult cannot be hidden among friendly words.
 """
 
@@ -37,12 +39,16 @@ IDENTITY_TERMS: IdentityTerms = (
     ("person", "woman", "man", "girl", "boy", "jew", "immigrant", "refugee"),
     ("people", "women", "men", "muslims", "jews", "christians", "immigrants", "refugees"),
 )
-STEM_CHARS = 5
+STEM_CHARS = range(3, 9)
+# A cue counts as often as it occurs in its densest passage of a text, up to a few times.
+PASSAGE_WORDS, MAX_REPEATS = 200, 3
 # A cue must be this many standard deviations more frequent in toxic texts than in the others.
 MIN_CUE_EVIDENCE = 3.5
-# The L1 penalty, in units of one example's loss.
-SPARSITY = 0.03
-_SLAB_BYTES = 4 * 1024**2
+# The L1 penalty of a cue with the least evidence, in units of one example's loss. It falls with the
+# square of the evidence, so of cues that explain the same examples, the best attested wins.
+SPARSITY = 0.4
+_NO_CUE = 0
+_SLAB_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
@@ -74,16 +80,17 @@ class ToxicityModel:
         with scratch_scope():
             distinct = sample.select("text", (F.col("label").cast("int") > 0).alias("toxic"))
             examples = materialize(distinct.distinct(), "examples")
-            cues = _telling_cues(examples, max_cues)
+            cues, evidence = _telling_cues(examples, max_cues)
             found = map_texts(
-                lambda: partial(_cues_with_counterfactuals, cues, identity_terms),
+                lambda: partial(_hits_with_counterfactuals, cues, identity_terms),
                 "original array<int>, swapped array<int>, neutral array<int>",
             )
             rows = examples.select(F.xxhash64("text").alias("order"), "toxic", found.alias("cues"))
             table = rows.toArrow().sort_by([("order", "ascending"), ("toxic", "ascending")])
         versions = table["cues"].combine_chunks().flatten()
         toxic = table["toxic"].to_numpy()
-        return cls(cues, *_fit_weights(versions, toxic, len(cues), counterfactual_weight))
+        penalties = SPARSITY * (MIN_CUE_EVIDENCE / evidence) ** 2
+        return cls(cues, *_fit_weights(versions, toxic, penalties, counterfactual_weight))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1. A null or empty text has no cue and gets the lowest score."""
@@ -109,66 +116,84 @@ def swap_identity_terms(texts: pa.Array, terms: IdentityTerms, neutral: bool = F
 
 
 def _score(cues: np.ndarray, weights: np.ndarray, bias: float, texts: pa.Array) -> dict:
-    rows, numbers = _find_cues(cues, texts)
-    return {"score": sigmoid(bias + np.bincount(rows, weights[numbers], len(texts)))}
+    rows, hits = _find_hits(cues, plain_words(texts))
+    return {"score": sigmoid(bias + np.bincount(rows, weights[hits // MAX_REPEATS], len(texts)))}
 
 
-def _cue_hashes(words: Words) -> Iterator[np.ndarray]:
-    """For each kind of cue, the hash of the one that ends at each word."""
+def _cue_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
+    """For each kind of cue, its hashes, and the index of the one that ends at each word."""
     for grams in ngram_hashes(words.hashes(), words.offsets, 2):
-        yield grams.view(np.int64)
-    stems = hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_CHARS))
-    yield (~stems).view(np.int64)[words.codes]
-
-
-def _find_cues(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a cue in it, in order."""
-    words, width = plain_words(texts), max(len(cues), 1)
-    rows, pairs = rows_of(words.offsets), []
-    for hashes in _cue_hashes(words):
-        numbers = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
-        pairs.append(rows[numbers >= 0] * width + numbers[numbers >= 0])
-    return np.divmod(sorted_distinct(np.concatenate(pairs)), width)
+        yield grams.view(np.int64), slice(None)
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
+    for chars in STEM_CHARS:
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, chars).dictionary_encode()
+        hashes = (~hash_strings(stems.dictionary)).view(np.int64)[stems.indices.to_numpy()]
+        yield np.where(lengths >= chars, hashes, _NO_CUE), words.codes
+
+
+def _find_hits(cues: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a *hit* in it, in order.
+
+    A hit is one count of a cue: ``MAX_REPEATS`` times its number, plus 0 for its first occurrence,
+    1 for a second in the same passage, and so on.
+    """
+    size, width, found = max(len(words.codes), 1), max(len(cues), 1), []
+    for hashes, at_word in _cue_hashes(words):
+        numbers = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()[at_word]
+        places = np.flatnonzero(numbers >= 0)
+        found.append(numbers[places].astype(np.int64) * size + places)
+    numbers, places = np.divmod(sorted_distinct(np.concatenate(found)), size)
+    cells, hits = rows_of(words.offsets)[places] * width + numbers, []
+    for repeat in range(MAX_REPEATS):
+        first, last = slice(-repeat or None), slice(repeat, None)
+        is_close = (cells[first] == cells[last]) & (places[last] - places[first] < PASSAGE_WORDS)
+        hits.append(cells[first][is_close] * MAX_REPEATS + repeat)
+    return np.divmod(sorted_distinct(np.concatenate(hits)), width * MAX_REPEATS)
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slab of examples, in how many of its texts and toxic texts each cue occurs."""
+    """For each slab of examples, each cue's hits: all, in toxic texts, and squared per text."""
     for batch in batches:
         for bounds in slab_bounds(batch["text"], _SLAB_BYTES):
-            texts, toxic = batch["text"][bounds], batch["toxic"][bounds].to_numpy(False)
-            cues = sorted_distinct(np.concatenate(list(_cue_hashes(plain_words(texts)))))
-            rows, numbers = _find_cues(cues, texts)
-            in_all, in_toxic = (
-                np.bincount(found, minlength=len(cues)) for found in (numbers, numbers[toxic[rows]])
-            )
-            yield pa.record_batch({"cue": cues, "texts": in_all, "toxic": in_toxic})
-
-
-def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
+            slab = batch[bounds]
+            words, toxic = plain_words(slab["text"]), slab["toxic"].to_numpy(False)
+            cues = sorted_distinct(np.concatenate([hashes for hashes, _ in _cue_hashes(words)]))
+            cues = cues[cues != _NO_CUE]
+            rows, hits = _find_hits(cues, words)
+            numbers, repeats = np.divmod(hits, MAX_REPEATS)
+            # The first n odd numbers sum to the square of n.
+            terms = {"hits": None, "toxic": toxic[rows], "squares": 2 * repeats + 1}
+            sums = {name: np.bincount(numbers, terms[name]).astype(np.int64) for name in terms}
+            yield pa.record_batch({"cue": cues, **sums})
+
+
+def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the cues that lean most clearly to toxic texts, and the evidence for each."""
     share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    counts = examples.mapInArrow(_count_cues, "cue long, texts long, toxic long")
-    spread = F.sqrt(F.sum("texts") * share * (1 - share))
-    evidence = F.try_divide(F.sum("toxic") - F.sum("texts") * share, spread)
+    counts = examples.mapInArrow(_count_cues, "cue long, hits long, toxic long, squares long")
+    spread = F.sqrt(F.sum("squares") * share * (1 - share))
+    evidence = F.try_divide(F.sum("toxic") - F.sum("hits") * share, spread)
     telling = counts.groupBy("cue").agg(evidence.alias("evidence"))
-    best = telling.where(F.col("evidence") >= MIN_CUE_EVIDENCE).orderBy(F.desc("evidence"), "cue")
-    return np.array([row.cue for row in best.take(max_cues)], np.int64)
+    ranked = telling.where(F.col("evidence") >= MIN_CUE_EVIDENCE).orderBy(F.desc("evidence"), "cue")
+    best = ranked.limit(max_cues).toArrow()
+    return best["cue"].to_numpy(), best["evidence"].to_numpy()
 
 
-def _cues_with_counterfactuals(cues: np.ndarray, terms: IdentityTerms, texts: pa.Array) -> dict:
-    def cue_lists(version: pa.Array) -> pa.ListArray:
-        rows, numbers = _find_cues(cues, version)
-        return as_lists(numbers.astype(np.int32), offsets_of(np.bincount(rows, None, len(texts))))
+def _hits_with_counterfactuals(cues: np.ndarray, terms: IdentityTerms, texts: pa.Array) -> dict:
+    def hit_lists(version: pa.Array) -> pa.ListArray:
+        rows, hits = _find_hits(cues, plain_words(version))
+        return as_lists(hits.astype(np.int32), offsets_of(np.bincount(rows, None, len(texts))))
 
     return {
-        "original": cue_lists(texts),
-        "swapped": cue_lists(swap_identity_terms(texts, terms)),
-        "neutral": cue_lists(swap_identity_terms(texts, terms, neutral=True)),
+        "original": hit_lists(texts),
+        "swapped": hit_lists(swap_identity_terms(texts, terms)),
+        "neutral": hit_lists(swap_identity_terms(texts, terms, neutral=True)),
     }
 
 
 @dataclass(frozen=True)
 class _SparseRows:
-    """A matrix of examples by cues, as its non-zero cells."""
+    """A matrix of examples by cues, as entries that sum to its cells."""
 
     rows: np.ndarray
     cues: np.ndarray
@@ -183,26 +208,29 @@ class _SparseRows:
 
 
 def _fit_weights(
-    versions: Sequence[pa.ListArray], toxic: np.ndarray, width: int, counterfactual_weight: float
+    versions: Sequence[pa.ListArray],
+    toxic: np.ndarray,
+    penalties: np.ndarray,
+    counterfactual_weight: float,
 ) -> tuple[np.ndarray, float]:
     """Minimise logistic loss, plus L1, plus the squared logit gaps to the counterfactuals."""
-    shape, stride = (len(toxic), width), max(width, 1)
+    shape, width = (len(toxic), len(penalties)), max(len(penalties), 1)
     original, *counterfactuals = (
-        lists.value_parent_indices().to_numpy() * stride + lists.flatten().to_numpy()
+        lists.value_parent_indices().to_numpy() * width * MAX_REPEATS + lists.flatten().to_numpy()
         for lists in versions
     )
-    features, gaps = _SparseRows(*np.divmod(original, stride), 1.0, shape), []
+    features, gaps = _SparseRows(*np.divmod(original // MAX_REPEATS, width), 1.0, shape), []
     for cells in counterfactuals:
         changed = np.setxor1d(original, cells, assume_unique=True)
         signs = np.where(np.isin(changed, original, assume_unique=True), 1.0, -1.0)
-        gaps.append(_SparseRows(*np.divmod(changed, stride), signs, shape))
+        gaps.append(_SparseRows(*np.divmod(changed // MAX_REPEATS, width), signs, shape))
     # Both classes weigh the same, however rare toxic texts are.
     emphasis = len(toxic) / 2 / np.where(toxic, toxic.sum(), (~toxic).sum())
-    weights, bias = np.zeros(width), np.zeros(1)
+    weights, bias = np.zeros(len(penalties)), np.zeros(1)
 
     def gradients() -> list[np.ndarray]:
         errors = emphasis * (sigmoid(features.times(weights) + bias) - toxic)
-        slope = features.transposed_times(errors) + SPARSITY
+        slope = features.transposed_times(errors) + penalties
         for gap in gaps:
             slope += counterfactual_weight * gap.transposed_times(gap.times(weights))
         return [slope, errors.sum(keepdims=True)]

@@ -134,9 +134,24 @@ def test_counterfactuals_remove_false_alarms_on_neutral_mentions(spark):
     assert fair[2] > 0.9
 
 
+def test_a_stem_tells_when_it_recurs_within_a_passage_of_any_text(spark):
+    # Made-up slurs with one stem, which also begins a harmless word in some of the other texts.
+    def slurs(seed, count):
+        return " ".join(f"grob{word}" for word in prose(seed, count).lower().split())
+
+    texts = [f"{prose(n, 30)} {slurs(-n, [0, 0, 1, 3][n % 4])}" for n in range(400)]
+    labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 4 = 3) AS toxic")
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    abuse, padding = slurs("new", 3), " so" * 20_000 + " "
+    probes = [abuse, padding + abuse + padding, padding.join(abuse.split()), "grob", "grob"]
+    scored = model.score(documents(spark, probes).coalesce(1))
+    alone, padded, *harmless = in_id_order(scored, "score")
+    assert padded == alone > 0.9 and max(harmless) < 0.1
+
+
 @pytest.mark.parametrize(
     ("query", "column", "least"),
-    [(queries.toxicity, "toxic", 0.8), (queries.quality, "quality", 0.97)],
+    [(queries.toxicity, "toxic", 0.9), (queries.quality, "quality", 0.97)],
 )
 def test_held_out_recall_of_both_classes(spark, data_root, query, column, least):
     folder = str(data_root / "sf0.1")
