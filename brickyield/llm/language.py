@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.llm.arrays import bytes_of, offsets_of, rows_of, run_sums, sorted_distinct
@@ -20,7 +20,7 @@ from brickyield.llm.gru import (
     position_probabilities,
     random_network,
 )
-from brickyield.llm.training import descend, labelled_sample
+from brickyield.llm.training import descend, labelled_sample, publish_model, published_fields
 from brickyield.llm.words import positions_in_text
 from brickyield.operators.columns import with_fields
 
@@ -28,8 +28,6 @@ UNDETERMINED = "und"
 # A text is read as consecutive windows side by side, so that its length costs no memory.
 WINDOW_BYTES, WINDOWS_AT_ONCE = 128, 512
 TRAINING_WINDOW_BYTES, TRAINING_BATCH = 48, 64
-# From each sampled text, training sees one stretch of this many characters.
-EXCERPT_CHARS = 1_000
 _SLAB_BYTES = 4 * 1024**2
 
 
@@ -47,21 +45,23 @@ class LanguageModel:
         docs: DataFrame,
         *,
         max_examples: int = 8_000,
+        excerpt_chars: int = 1_000,
         hidden: int = 12,
         steps: int = 600,
         seed: int = 0,
     ) -> LanguageModel:
         """Learn from ``text`` and the non-null ``lang`` of at most ``max_examples`` documents.
 
-        Raise ``hidden`` and ``steps`` for more than a handful of languages. Without any example,
-        the model finds every text undetermined.
+        Training sees ``excerpt_chars`` characters of each, from a place that its hash picks. Raise
+        ``hidden`` and ``steps`` for more than a handful of languages. Without any example, the
+        model finds every text undetermined.
         """
         labels = docs.select("doc_id", F.col("lang").cast("string"))
-        slack = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
+        slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
         start = (F.pmod(F.xxhash64("text"), slack + 1) + 1).cast("int")
         examples = (
             labelled_sample(docs, labels, "lang", max_examples)
-            .select("label", F.substring("text", start, EXCERPT_CHARS).alias("text"))
+            .select("label", F.substring("text", start, excerpt_chars).alias("text"))
             .where(F.col("text").rlike(r"\p{L}"))
             .toArrow()
             .sort_by([("label", "ascending"), ("text", "ascending")])
@@ -86,6 +86,20 @@ class LanguageModel:
         found = self._prediction()
         return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
+    def save(self, spark: SparkSession, output_dir: str) -> None:
+        """Publish the model, so that later runs identify documents that have no labels."""
+        network = self.network and [array.tolist() for array in self.network]
+        fields = {"languages": self.languages, "known_bytes": list(self.known_bytes)}
+        publish_model(spark, output_dir, "language", network=network, **fields)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str) -> LanguageModel:
+        """The model that ``save`` last published in a folder."""
+        fields = published_fields(spark, output_dir, "language")
+        arrays = [np.array(weights, np.float32) for weights in fields["network"] or ()]
+        network = Network(*arrays) if arrays else None
+        return cls(tuple(fields["languages"]), network, bytes(fields["known_bytes"]))
+
     def _prediction(self) -> Column:
         step = partial(_predict, self.languages, self.network, self.known_bytes)
         return map_texts(lambda: step, "lang_pred string, score double", _SLAB_BYTES)

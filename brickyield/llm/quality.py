@@ -13,12 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.llm.arrays import as_lists, rows_of, run_sums, sorted_distinct
 from brickyield.llm.documents import map_texts
-from brickyield.llm.training import descend, labelled_sample, sigmoid
+from brickyield.llm.training import (
+    descend,
+    labelled_sample,
+    publish_model,
+    published_fields,
+    sigmoid,
+)
 from brickyield.llm.words import spaced_words
 
 # Kinds of word whose shares describe a text in any language with spaces between words.
@@ -103,6 +109,18 @@ class QualityModel:
         """Drop the documents that rate below the cut."""
         return docs.where(_rating(self.weights) >= self.cut)
 
+    def save(self, spark: SparkSession, output_dir: str) -> None:
+        """Publish the model with its cut, so that later runs hold new documents to the same bar."""
+        weights = dict(zip(TRAITS, self.weights.tolist(), strict=True))
+        publish_model(spark, output_dir, "quality", **{**vars(self), "weights": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str) -> QualityModel:
+        """The model that ``save`` last published in a folder."""
+        fields = published_fields(spark, output_dir, "quality")
+        weights = np.array([fields["weights"][trait] for trait in TRAITS])
+        return cls(weights, fields["cut"], fields["rejected_share"])
+
 
 def text_traits(texts: pa.Array) -> np.ndarray:
     """One row per text and one column per trait, each between 0 and 1."""

@@ -18,13 +18,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from brickyield.llm.arrays import as_lists, offsets_of, rows_of, slab_bounds, sorted_distinct
 from brickyield.llm.documents import map_texts
-from brickyield.llm.training import descend, labelled_sample, sigmoid
+from brickyield.llm.training import (
+    descend,
+    labelled_sample,
+    publish_model,
+    published_fields,
+    sigmoid,
+)
 from brickyield.llm.words import Words, hash_strings, ngram_hashes, plain_words
 from brickyield.sources.scratch import materialize, scratch_scope
 
@@ -97,6 +103,17 @@ class ToxicityModel:
         step = partial(_score, self.cues, self.weights, self.bias)
         return docs.withColumn("score", map_texts(lambda: step, "score double")["score"])
 
+    def save(self, spark: SparkSession, output_dir: str) -> None:
+        """Publish the model, so that later runs score new documents without the labels."""
+        fields = {"cues": self.cues.tolist(), "weights": self.weights.tolist(), "bias": self.bias}
+        publish_model(spark, output_dir, "toxicity", **fields)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str) -> ToxicityModel:
+        """The model that ``save`` last published in a folder."""
+        fields = published_fields(spark, output_dir, "toxicity")
+        return cls(np.array(fields["cues"], np.int64), np.array(fields["weights"]), fields["bias"])
+
 
 def swap_identity_terms(texts: pa.Array, terms: IdentityTerms, neutral: bool = False) -> pa.Array:
     """Replace each term by another of its line, picked by the text, or by the neutral first."""

@@ -1,15 +1,17 @@
-"""What the classifiers share: a bounded sample of labelled texts, and a gradient descent."""
+"""What the classifiers share: a bounded sample of labelled texts, gradient descent and storage."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.llm.documents import whole_text
 from brickyield.session import small_table
+from brickyield.sources.outputs import OutputFolder
 
 MAX_CLASSES = 1_000
 
@@ -44,6 +46,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     return one_each.drop("doc_id")
 
 
+def publish_model(spark: SparkSession, output_dir: str, kind: str, **fields: Any) -> None:
+    """Store a model's fields as JSON, in a new version of a folder of its own."""
+    with OutputFolder(spark, output_dir).publish(kind) as version:
+        version.write_json(kind, fields)
+
+
+def published_fields(spark: SparkSession, output_dir: str, kind: str) -> dict[str, Any]:
+    """The fields of the model last published in a folder, which must be of this kind."""
+    version = OutputFolder(spark, output_dir).finished()
+    version.require(f"{kind}.json")
+    return version.read_json(kind)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -161,6 +161,23 @@ def test_held_out_recall_of_both_classes(spark, data_root, query, column, least)
     assert recalls[0] > 0.97 and recalls[1] > least
 
 
+@pytest.mark.parametrize("learned_from", ["true", "false"], ids=["labels", "nothing"])
+def test_loaded_models_score_as_the_saved_ones(spark, small_market, tmp_path, learned_from):
+    docs, labels = (read_corpus_table(spark, small_market, n) for n in ("documents", "labels"))
+    examples = docs.where(learned_from)
+    uses = [
+        (ToxicityModel.fit(examples, labels), ToxicityModel.score),
+        (QualityModel.fit(examples, labels), QualityModel.score),
+        (LanguageModel.fit(examples, steps=5), LanguageModel.identify),
+    ]
+    for model, use in uses:
+        model.save(spark, str(tmp_path))
+        loaded = type(model).load(spark, str(tmp_path))
+        assert rows_of(use(loaded, docs)) == rows_of(use(model, docs))
+    with pytest.raises(FileNotFoundError, match="lacks toxicity.json"):
+        ToxicityModel.load(spark, str(tmp_path))
+
+
 def test_held_out_language_accuracy(spark, medium_market):
     docs = read_corpus_table(spark, medium_market, "documents")
     found = queries.languages(spark, medium_market).where("held_out").join(docs, "doc_id")
