@@ -16,6 +16,7 @@ from brickyield.operators.cleaning import apply_caps
 from brickyield.operators.locations import locate
 from brickyield.operators.neighborhoods import NeighborhoodLookup, with_group_means
 from brickyield.operators.ordering import last_per_key
+from brickyield.operators.pruning import covering_ranges
 from brickyield.settings import GROUP_MEANS, PRICE_CAPS, RARE_THRESHOLD, Caps
 from brickyield.sources.schemas import ADVERT
 
@@ -41,21 +42,25 @@ def apply_updates(listings: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
+def states_of_units(states: DataFrame, feed: DataFrame) -> DataFrame:
+    """The newest of the stored states of each unit in the feed. Other pages are mostly not read."""
+    nearby = states.where(covering_ranges(feed, "unit_id"))
+    return newest_updates(nearby.join(feed.select("unit_id").distinct(), "unit_id", "left_semi"))
+
+
 def not_yet_applied(updates: DataFrame, applied: DataFrame) -> DataFrame:
     """Each unit's newest update, unless it or a newer one has been applied."""
     newest = newest_updates(updates.unionByName(applied))
     return newest.join(applied, ["unit_id", "update_id"], "left_anti")
 
 
-def changes_by_batch(feed: DataFrame, listings: DataFrame, applied: DataFrame) -> DataFrame:
+def changes_by_batch(feed: DataFrame, known: DataFrame) -> DataFrame:
     """For each ``batch`` of the feed, each unit that it changes, ``before`` and ``after``.
 
-    The listings and the applied updates are read once, however many batches there are.
+    ``known`` has the units' states before the first batch, in the columns of an update.
     """
-    listed = listings.withColumn("withdrawn", F.lit(False))
-    history = applied.unionByName(listed, allowMissingColumns=True).withColumn("batch", F.lit(-1))
-    touched = history.join(feed.select("unit_id").distinct(), "unit_id", "left_semi")
-    steps = last_per_key(touched.unionByName(feed), ["unit_id", "batch"], UPDATE_ORDER)
+    history = known.withColumn("batch", F.lit(-1)).unionByName(feed)
+    steps = last_per_key(history, ["unit_id", "batch"], UPDATE_ORDER)
 
     state = F.struct(*UPDATE_ORDER, "unit_id", "withdrawn", *ADVERT.names)
     in_order = Window.partitionBy("unit_id").orderBy("batch")

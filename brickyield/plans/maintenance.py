@@ -36,38 +36,40 @@ def refresh_neighborhood_means(
 ) -> DataFrame:
     """Keep the stored neighborhood groups and means current, one batch of updates at a time.
 
-    The listings are tallied once. After that a run looks up the old rows of all changed units in
-    one pass, and each batch only adds its own shifts to the tallies. It publishes the lookup with
-    the updates applied, so a stopped run goes on with those that are left. Returns the final means.
+    The first run tallies the listings and stores them sorted by unit. Later runs read no listings:
+    they look up the stored states of the units in their feed, and each batch only adds its own
+    shifts to the tallies. It publishes the lookup with the new states, so a stopped run goes on
+    with the updates that are left. Returns the final means.
     """
     data, output = MarketData(spark, inputs), OutputFolder(spark, output_dir)
-    feed = data["listing_updates"]
-    if output.latest() is None:
+    feed, is_first_run = data["listing_updates"], output.latest() is None
+    if is_first_run:
         with scratch_scope(), output.publish("listings") as version:
-            version.write("applied", feed.limit(0))
-            listed = data["listings"].withColumn("sign", F.lit(1))
-            _store_lookup(version, updates.tally_terms(listed, data.book))
-    else:
-        feed = materialize(updates.not_yet_applied(feed, _applied(output)), "updates")
+            # A listing is a state without a time, and so comes before every update.
+            listed = data["listings"].withColumn("withdrawn", F.lit(False))
+            version.write_sorted("states", listed, ["unit_id"])
+            terms = updates.tally_terms(listed.withColumn("sign", F.lit(1)), data.book)
+            _store_lookup(version, terms)
 
-    feed, count = _in_order_of_arrival(feed, batches)
     with scratch_scope():
-        changes = updates.changes_by_batch(feed, data["listings"], _applied(output))
+        states = output.read_appended("states", SCHEMAS["listing_updates"])
+        known = materialize(updates.states_of_units(states, feed), "known")
+        if not is_first_run:
+            feed = materialize(updates.not_yet_applied(feed, known), "updates")
+        feed, count = _in_order_of_arrival(feed, batches)
+        changes = updates.changes_by_batch(feed, known)
         changes = materialize(changes, "changes", partition_by=["batch"])
         terms = updates.tally_terms(updates.signed_changes(changes), data.book, by=["batch"])
         shifts = materialize(add_tallies(terms, by=["batch"]), "shifts", partition_by=["batch"])
         for in_batch in (F.col("batch") == number for number in range(count)):
             with scratch_scope(), output.publish("updates") as version:
-                version.write("applied", changes.where(in_batch).select("after.*"))
+                changed = changes.where(in_batch).select("after.*")
+                version.write_sorted("states", changed, ["unit_id"])
                 shift = shifts.where(in_batch).drop("batch")
                 _store_lookup(version, output.read("tallies").unionByName(shift))
     return NeighborhoodLookup.load(output.latest()).means()
 
 
-def _applied(output: OutputFolder) -> DataFrame:
-    return output.read_appended("applied", SCHEMAS["listing_updates"])
-
-
 def _store_lookup(version: Version, terms: DataFrame) -> None:
     tallies = version.write("tallies", add_tallies(terms))
     updates.lookup_from_exact_tallies(tallies).save(version)

@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 COMPLETE_MARKER = "_COMPLETE"
 ADDED = "added"
 LOGGED_ROWS = 20
+# A page is the least that a Parquet reader can skip.
+SORTED_PAGE_ROWS = 1_000
 _VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>\w+)-[0-9a-f]{8}")
 
 
@@ -67,6 +69,12 @@ class Version:
         table.write.parquet(self.path(f"{name}.parquet"), partitionBy=list(partition_by) or None)
         return self.read(name, table.schema).to(table.schema.toNullable())
 
+    def write_sorted(self, name: str, table: DataFrame, order: Sequence[str]) -> None:
+        """Store a table so that a filter on the first column of ``order`` reads little else."""
+        in_order = table.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = in_order.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+        writer.parquet(self.path(f"{name}.parquet"))
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store independent tables side by side."""
         writes = [partial(self.write, name, table) for name, table in tables.items()]

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.locations import first_addresses
 from brickyield.operators.ordering import SLICE, sliced
+from brickyield.operators.pruning import covering_ranges
 from brickyield.operators.updates import UPDATE_ORDER
 from brickyield.plans.market_data import MarketData
 from brickyield.settings import COORDINATES
-from brickyield.sources.outputs import OutputFolder
+from brickyield.sources.outputs import ADDED, OutputFolder
 from brickyield.sources.scratch import materialize, scratch_scope
 from brickyield.sources.tables import Inputs, stream_table
 from brickyield.streaming.repeats import first_arrivals
-from brickyield.streaming.sinks import LiveTable, append_once, catch_up
+from brickyield.streaming.sinks import LiveTable, catch_up
 
 STATE_SCHEMA = """
     unit_id bigint, updates bigint, update_id bigint, status string,
@@ -27,8 +28,10 @@ WEEKLY_SCHEMA = """
     neighborhood string, week_start date, updates bigint, sold_updates bigint,
     value_sum double, value_count bigint, mean_value double
 """
+# A lead sums up a *run* of one unit's consecutive prices, and names the update that closes it.
 LEADS_SCHEMA = """
-    unit_id bigint, cuts bigint, deepest_cut double, opening_value double, closing_value double
+    unit_id bigint, cuts bigint, deepest_cut double, opening_value double, closing_value double,
+    updated_at timestamp_ntz, update_id bigint
 """
 
 
@@ -101,9 +104,9 @@ def stream_price_cuts(
     """Spot adverts whose asking price has been cut, as leads for buying.
 
     A late update can add or undo a cut anywhere in an advert's past. The prices are therefore kept
-    in a history table, to which a batch only adds its own rows. The adverts touched meanwhile are
-    recounted whenever the history has doubled and when the stream has caught up, so a run reads
-    each price a few times, however many batches it takes.
+    in a history table, to which a batch only adds its own rows. The leads are brought up to date
+    whenever the history has doubled and when the stream has caught up. Only the adverts with a late
+    or repeated update are then looked up in the history.
     """
     table = LiveTable(OutputFolder(spark, output_dir), "leads", ["unit_id"], LEADS_SCHEMA)
     history = OutputFolder(spark, (table.output.folder / "history").path)
@@ -116,53 +119,59 @@ def stream_price_cuts(
     def recount() -> None:
         first_uncounted = table.output.next_number()
         if fresh := list(takewhile(lambda v: v.number >= first_uncounted, history.versions())):
-            paths = [version.path("prices.parquet") for version in fresh]
-            touched = materialize(spark.read.parquet(*paths).select("unit_id").distinct(), "units")
-            # Stored prices are sorted by unit, so those outside this range are not even read.
-            id_range = touched.agg(F.min("unit_id"), F.max("unit_id")).first()
-            known = history.read("prices").where(F.col("unit_id").between(*id_range))
-            past = join_lookup(known, touched, ["unit_id"], "left_semi", spread_by=["update_id"])
-            table.upsert(count_price_cuts(past.distinct()), fresh[0].number)
+            added = spark.read.parquet(*(version.path("prices.parquet") for version in fresh))
+            leads = changed_leads(added, table.read(), history.read("prices"))
+            table.upsert(leads, fresh[0].number)
 
     def record(batch: DataFrame, number: int) -> None:
-        append_once(history, "prices", batch.distinct().sortWithinPartitions("unit_id"), number)
+        with history.publish(ADDED, number) as version:
+            version.write_sorted("prices", batch.distinct(), ["unit_id", *UPDATE_ORDER])
         if number + 1 >= 2 * table.output.next_number():
             recount()
 
     catch_up(prices, history, record)
     with scratch_scope():
         recount()
-    return table.read().where(F.col("cuts") > 0)
+    return table.read().where(F.col("cuts") > 0).drop(*UPDATE_ORDER)
 
 
-def count_price_cuts(prices: DataFrame) -> DataFrame:
-    """Per unit, how often and how deeply its price fell, and its first and last price.
+def changed_leads(added: DataFrame, leads: DataFrame, history: DataFrame) -> DataFrame:
+    """The new lead of each unit with ``added`` prices.
 
-    A long history is summarised in slices, which are then compared where they meet.
+    Where all of those come after the unit's old lead, they merely extend it. Any other unit is
+    counted again from its ``history``.
     """
-
-    def merge(runs: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-        """Join consecutive runs of prices into one, counting the cuts between them too."""
-        before = F.lag("closing_value").over(Window.partitionBy(*by).orderBy(*order))
-        after, place = F.col("opening_value"), F.col("_place")
-        steps = runs.withColumns(
-            {
-                "_cut": F.when(after < before, (before - after) / before),
-                "_place": F.row_number().over(Window.partitionBy(*by).orderBy(*order)),
-            }
-        )
-        return steps.groupBy(*by).agg(
-            (F.sum("cuts") + F.count("_cut")).alias("cuts"),
-            F.max(F.greatest("deepest_cut", "_cut")).alias("deepest_cut"),
-            F.min_by("opening_value", place).alias("opening_value"),
-            F.max_by("closing_value", place).alias("closing_value"),
-        )
-
-    single_prices = sliced(prices, ["unit_id", *UPDATE_ORDER]).selectExpr(
-        *("*", "0 AS cuts", "double(NULL) AS deepest_cut"),
-        *("value AS opening_value", "value AS closing_value"),
+    order = F.struct(*UPDATE_ORDER)
+    touched = materialize(added.groupBy("unit_id").agg(F.min(order).alias("earliest")), "units")
+    old = leads.where(covering_ranges(touched, "unit_id")).join(touched, "unit_id")
+    old = materialize(old.select(*leads.columns, (order >= old.earliest).alias("late")), "leads")
+
+    late = materialize(old.where("late").select("unit_id"), "late")
+    nearby = history.where(covering_ranges(late, "unit_id"))
+    past = join_lookup(nearby, late, ["unit_id"], "left_semi", spread_by=["update_id"])
+    prices = added.unionByName(past).distinct()
+    single_prices = prices.selectExpr(
+        *("unit_id", "0 AS cuts", "double(NULL) AS deepest_cut"),
+        *("value AS opening_value", "value AS closing_value", *UPDATE_ORDER),
+    )
+    runs = single_prices.unionByName(old.where("NOT late").drop("late"))
+    # A long history is summed up in slices, which are then compared where they meet.
+    in_slices = _join_runs(sliced(runs, ["unit_id", *UPDATE_ORDER]), ["unit_id", SLICE])
+    return _join_runs(in_slices, ["unit_id"])
+
+
+def _join_runs(runs: DataFrame, by: list[str]) -> DataFrame:
+    """Join consecutive runs of prices into one, counting the cuts between them too."""
+    before = F.lag("closing_value").over(Window.partitionBy(*by).orderBy(*UPDATE_ORDER))
+    after, order = F.col("opening_value"), F.struct(*UPDATE_ORDER)
+    steps = runs.withColumn("_cut", F.when(after < before, (before - after) / before))
+    return steps.groupBy(*by).agg(
+        (F.sum("cuts") + F.count("_cut")).alias("cuts"),
+        F.max(F.greatest("deepest_cut", "_cut")).alias("deepest_cut"),
+        F.min_by("opening_value", order).alias("opening_value"),
+        F.max_by("closing_value", order).alias("closing_value"),
+        *(F.max(order)[name].alias(name) for name in UPDATE_ORDER),
     )
-    return merge(merge(single_prices, ["unit_id", SLICE], list(UPDATE_ORDER)), ["unit_id"], [SLICE])
 
 
 def _distinct_updates(spark: SparkSession, inputs: Inputs) -> DataFrame:

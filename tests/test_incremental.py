@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from brickyield.jobs import catalogue
+from brickyield.operators.pruning import covering_ranges
 from brickyield.plans.maintenance import refresh_neighborhood_means
 from brickyield.plans.modelling import price_model
 from brickyield.session import small_table
@@ -111,6 +112,44 @@ def test_later_batches_of_price_cuts_read_no_more_than_earlier_ones(spark, tmp_p
     assert max(reads[2:]) <= reads[1]
 
 
+def test_only_a_late_price_is_looked_up_in_the_history(spark, tmp_path):
+    table, reads = "listing_updates", []
+
+    def deliver(updates):
+        rows = [
+            dict(update_id=n, unit_id=n % 40 * 10**9, updated_at=at, withdrawn=False, value=value)
+            for n, at, value in updates
+        ]
+        write_rows(tmp_path / "feed" / f"{len(reads)}.parquet", table, rows)
+        with rows_read(spark, reads):
+            leads = stream_price_cuts(spark, {table: str(tmp_path / "feed")}, str(tmp_path / "out"))
+        return [cuts for _, cuts in rows_of(leads, "unit_id", "cuts")]
+
+    for first in range(0, 200_000, 20_000):
+        cuts = deliver((n, n, 1e6 - n) for n in range(first, first + 20_000))
+    assert cuts == [4_999] * 40
+    assert max(reads[2:]) - reads[1] < 1_000
+
+    assert deliver([(200_000, 20, 1e6 - 20)]) == [5_000] + [4_999] * 39
+    # Sorting the unit's prices into ranges reads them twice.
+    assert reads[-1] < 3 * 5_000
+
+
+@pytest.mark.parametrize(
+    ("ids", "max_ranges", "passed"),
+    [
+        ([], 2, []),
+        ([None, 3, 3], 2, [3]),
+        ([-4, -2, 5, 7], 2, [-4, -3, -2, 5, 6, 7]),
+        ([-(2**63), 0, 2**63 - 1], 3, [-(2**63), 0, 2**63 - 1]),
+    ],
+)
+def test_covering_ranges_leave_out_the_widest_gaps(spark, ids, max_ranges, passed):
+    stored = small_table(spark, zip([-(2**63), *range(-9, 9), 2**63 - 1]), "id long")
+    nearby = covering_ranges(small_table(spark, zip(ids), "id long"), "id", max_ranges)
+    assert rows_of(stored.where(nearby)) == list(zip(passed))
+
+
 def test_a_long_run_recounts_price_cuts_as_its_history_doubles(spark, awkward_market, tmp_path):
     table = "listing_updates"
     for part, rows in enumerate(shuffled_parts(awkward_market, table, 10)):
@@ -130,6 +169,31 @@ def test_more_batches_of_a_refresh_do_not_reread_the_listings(spark, medium_mark
     assert reads[1] - reads[0] < len(read_rows(medium_market, "listings"))
 
 
+def test_a_later_refresh_reads_only_the_pages_of_its_units(spark, tmp_path):
+    place, reads = {"latitude": 1.0, "longitude": 2.0}, []
+    units = random.Random(0).sample(range(100_000), 100_000)
+
+    def priced(unit, update_id, value):
+        update = {"update_id": update_id, "updated_at": update_id, "withdrawn": False}
+        return {"unit_id": unit, **update, **place, "sold": 1, "value": value}
+
+    inputs = write_tables(
+        tmp_path / "first",
+        listings=[priced(unit, 0, 1.0) for unit in units],
+        addresses=[{"place_id": 1, **place, "address": "R, 1 - Centro, C - X, 1, P"}],
+        listing_updates=[priced(unit, n, 2.0) for n, unit in enumerate(units)],
+    )
+    refresh_neighborhood_means(spark, inputs, str(tmp_path / "out"), batches=1)
+    scattered = [priced(unit, 10**6 + unit, 25_002.0) for unit in (0, 30_000, 70_000, 99_999)]
+    write_rows(tmp_path / "later.parquet", "listing_updates", scattered)
+    later = inputs_with(inputs, "listing_updates", tmp_path / "later.parquet")
+    del later["listings"]
+    with rows_read(spark, reads):
+        means = refresh_neighborhood_means(spark, later, str(tmp_path / "out"), batches=1)
+    assert rows_of(means, "listings", "group_value") == [(100_000, 3.0)]
+    assert reads[0] < 10_000
+
+
 def test_the_streamed_price_model_equals_the_batch_fit(spark, small_market, tmp_path):
     model = stream_with_stops(spark, small_market, tmp_path, "stream_price_model", "listings")
     assert_same_rows(model.drop("training_rows"), price_model(spark, small_market).toArrow())
