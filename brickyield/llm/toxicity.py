@@ -91,12 +91,12 @@ class ToxicityModel:
                 lambda: partial(_hits_with_counterfactuals, cues, identity_terms),
                 "original array<int>, swapped array<int>, neutral array<int>",
             )
-            rows = examples.select(F.xxhash64("text").alias("order"), "toxic", found.alias("cues"))
+            rows = examples.select(F.xxhash64("text").alias("order"), "toxic", found.alias("hits"))
             table = rows.toArrow().sort_by([("order", "ascending"), ("toxic", "ascending")])
-        versions = table["cues"].combine_chunks().flatten()
+        hits = table["hits"].combine_chunks().flatten()
         toxic = table["toxic"].to_numpy()
         penalties = SPARSITY * (MIN_CUE_EVIDENCE / evidence) ** 2
-        return cls(cues, *_fit_weights(versions, toxic, penalties, counterfactual_weight))
+        return cls(cues, *_fit_weights(hits, toxic, penalties, counterfactual_weight))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1. A null or empty text has no cue and gets the lowest score."""
@@ -197,15 +197,23 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nd
 
 
 def _hits_with_counterfactuals(cues: np.ndarray, terms: IdentityTerms, texts: pa.Array) -> dict:
-    def hit_lists(version: pa.Array) -> pa.ListArray:
+    """Each text's ``original`` hits, and those that each of two counterfactuals gains or loses."""
+    stride = max(len(cues), 1) * MAX_REPEATS
+
+    def cells_of(version: pa.Array) -> np.ndarray:
         rows, hits = _find_hits(cues, plain_words(version))
+        return rows * stride + hits
+
+    def hit_lists(cells: np.ndarray) -> pa.ListArray:
+        rows, hits = np.divmod(cells, stride)
         return as_lists(hits.astype(np.int32), offsets_of(np.bincount(rows, None, len(texts))))
 
-    return {
-        "original": hit_lists(texts),
-        "swapped": hit_lists(swap_identity_terms(texts, terms)),
-        "neutral": hit_lists(swap_identity_terms(texts, terms, neutral=True)),
-    }
+    original = cells_of(texts)
+    lists = {"original": hit_lists(original)}
+    for name, neutral in (("swapped", False), ("neutral", True)):
+        counterfactual = cells_of(swap_identity_terms(texts, terms, neutral))
+        lists[name] = hit_lists(np.setxor1d(original, counterfactual, assume_unique=True))
+    return lists
 
 
 @dataclass(frozen=True)
@@ -225,20 +233,19 @@ class _SparseRows:
 
 
 def _fit_weights(
-    versions: Sequence[pa.ListArray],
+    hits: Sequence[pa.ListArray],
     toxic: np.ndarray,
     penalties: np.ndarray,
     counterfactual_weight: float,
 ) -> tuple[np.ndarray, float]:
     """Minimise logistic loss, plus L1, plus the squared logit gaps to the counterfactuals."""
     shape, width = (len(toxic), len(penalties)), max(len(penalties), 1)
-    original, *counterfactuals = (
+    original, *changes = (
         lists.value_parent_indices().to_numpy() * width * MAX_REPEATS + lists.flatten().to_numpy()
-        for lists in versions
+        for lists in hits
     )
     features, gaps = _SparseRows(*np.divmod(original // MAX_REPEATS, width), 1.0, shape), []
-    for cells in counterfactuals:
-        changed = np.setxor1d(original, cells, assume_unique=True)
+    for changed in changes:
         signs = np.where(np.isin(changed, original, assume_unique=True), 1.0, -1.0)
         gaps.append(_SparseRows(*np.divmod(changed // MAX_REPEATS, width), signs, shape))
     # Both classes weigh the same, however rare toxic texts are.
