@@ -18,12 +18,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from brickyield.llm.arrays import as_lists, offsets_of, rows_of, slab_bounds, sorted_distinct
 from brickyield.llm.documents import map_texts
+from brickyield.llm.near_duplicates import Likeness, group_near_duplicates
 from brickyield.llm.training import (
     descend,
     labelled_sample,
@@ -53,6 +54,10 @@ MIN_CUE_EVIDENCE = 3.5
 # The L1 penalty of a cue with the least evidence, in units of one example's loss. It falls with the
 # square of the evidence, so of cues that explain the same examples, the best attested wins.
 SPARSITY = 0.4
+# Texts that share most of their word pairs share most of their cues, and attest them only once.
+NEAR_COPIES = Likeness(shingle_words=2)
+# Examples weigh a whole number of these steps, so that sums are exact in any order.
+_WEIGHT_STEPS = 2**30
 _NO_CUE = 0
 _SLAB_BYTES = 1024**2
 
@@ -75,28 +80,28 @@ class ToxicityModel:
         counterfactual_weight: float = 1.0,
         identity_terms: IdentityTerms = IDENTITY_TERMS,
         max_examples: int = 10_000,
-        max_cues: int = 8_000,
     ) -> ToxicityModel:
         """Learn from the whole texts of at most ``max_examples`` documents labelled 0 or 1.
 
-        Spark picks the ``max_cues`` most telling cues and finds them in the examples, so the fit
-        itself sees a bounded matrix. Without toxic examples, no text scores above one half.
+        Spark picks every cue with enough evidence and finds them in the examples. Near copies with
+        the same label together count as one example. Without toxic examples, no text scores above
+        one half.
         """
         sample = labelled_sample(docs, labels, column, max_examples)
         with scratch_scope():
-            distinct = sample.select("text", (F.col("label").cast("int") > 0).alias("toxic"))
-            examples = materialize(distinct.distinct(), "examples")
-            cues, evidence = _telling_cues(examples, max_cues)
+            examples = _weighted_examples(sample)
+            cues, evidence = _telling_cues(examples)
             found = map_texts(
                 lambda: partial(_hits_with_counterfactuals, cues, identity_terms),
                 "original array<int>, swapped array<int>, neutral array<int>",
             )
-            rows = examples.select(F.xxhash64("text").alias("order"), "toxic", found.alias("hits"))
+            order = F.xxhash64("text").alias("order")
+            rows = examples.select(order, "toxic", "weight", found.alias("hits"))
             table = rows.toArrow().sort_by([("order", "ascending"), ("toxic", "ascending")])
         hits = table["hits"].combine_chunks().flatten()
-        toxic = table["toxic"].to_numpy()
+        toxic, shares = table["toxic"].to_numpy(), table["weight"].to_numpy()
         penalties = SPARSITY * (MIN_CUE_EVIDENCE / evidence) ** 2
-        return cls(cues, *_fit_weights(hits, toxic, penalties, counterfactual_weight))
+        return cls(cues, *_fit_weights(hits, toxic, shares, penalties, counterfactual_weight))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1. A null or empty text has no cue and gets the lowest score."""
@@ -169,7 +174,7 @@ def _find_hits(cues: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slab of examples, each cue's hits: all, in toxic texts, and squared per text."""
+    """For each slab, each cue's weighted hits: all, in toxic texts, and squared per text."""
     for batch in batches:
         for bounds in slab_bounds(batch["text"], _SLAB_BYTES):
             slab = batch[bounds]
@@ -178,22 +183,34 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cues = cues[cues != _NO_CUE]
             rows, hits = _find_hits(cues, words)
             numbers, repeats = np.divmod(hits, MAX_REPEATS)
+            shares = slab["weight"].to_numpy()[rows]
             # The first n odd numbers sum to the square of n.
-            terms = {"hits": None, "toxic": toxic[rows], "squares": 2 * repeats + 1}
-            sums = {name: np.bincount(numbers, terms[name]).astype(np.int64) for name in terms}
+            terms = {"hits": 1, "toxic": toxic[rows], "squares": 2 * repeats + 1}
+            sums = {key: np.bincount(numbers, shares * terms[key]).astype(float) for key in terms}
             yield pa.record_batch({"cue": cues, **sums})
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the cues that lean most clearly to toxic texts, and the evidence for each."""
-    share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    counts = examples.mapInArrow(_count_cues, "cue long, hits long, toxic long, squares long")
+def _weighted_examples(sample: DataFrame) -> DataFrame:
+    """Each distinct ``text`` and ``toxic``. Near copies with one label share a ``weight`` of 1."""
+    distinct = sample.select("text", (F.col("label").cast("int") > 0).alias("toxic")).distinct()
+    examples = materialize(distinct.withColumn("doc_id", F.xxhash64("text", "toxic")), "examples")
+    groups = group_near_duplicates(examples, NEAR_COPIES)
+    copies = F.count("*").over(Window.partitionBy("component_id", "toxic"))
+    weight = F.round(_WEIGHT_STEPS / copies) / _WEIGHT_STEPS
+    weights = materialize(groups.select("doc_id", weight.alias("weight")), "weights")
+    return examples.join(F.broadcast(weights), "doc_id")
+
+
+def _telling_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all cues that lean clearly to toxic texts, and the evidence for each."""
+    share = examples.selectExpr("sum(weight * int(toxic)) / sum(weight)").first()[0] or 0.0
+    counts = examples.mapInArrow(_count_cues, "cue long, hits double, toxic double, squares double")
     spread = F.sqrt(F.sum("squares") * share * (1 - share))
     evidence = F.try_divide(F.sum("toxic") - F.sum("hits") * share, spread)
     telling = counts.groupBy("cue").agg(evidence.alias("evidence"))
     ranked = telling.where(F.col("evidence") >= MIN_CUE_EVIDENCE).orderBy(F.desc("evidence"), "cue")
-    best = ranked.limit(max_cues).toArrow()
-    return best["cue"].to_numpy(), best["evidence"].to_numpy()
+    table = ranked.toArrow()
+    return table["cue"].to_numpy(), table["evidence"].to_numpy()
 
 
 def _hits_with_counterfactuals(cues: np.ndarray, terms: IdentityTerms, texts: pa.Array) -> dict:
@@ -235,6 +252,7 @@ class _SparseRows:
 def _fit_weights(
     hits: Sequence[pa.ListArray],
     toxic: np.ndarray,
+    shares: np.ndarray,
     penalties: np.ndarray,
     counterfactual_weight: float,
 ) -> tuple[np.ndarray, float]:
@@ -249,14 +267,15 @@ def _fit_weights(
         signs = np.where(np.isin(changed, original, assume_unique=True), 1.0, -1.0)
         gaps.append(_SparseRows(*np.divmod(changed // MAX_REPEATS, width), signs, shape))
     # Both classes weigh the same, however rare toxic texts are.
-    emphasis = len(toxic) / 2 / np.where(toxic, toxic.sum(), (~toxic).sum())
+    class_sizes = np.where(toxic, shares[toxic].sum(), shares[~toxic].sum())
+    emphasis = shares * shares.sum() / 2 / class_sizes
     weights, bias = np.zeros(len(penalties)), np.zeros(1)
 
     def gradients() -> list[np.ndarray]:
         errors = emphasis * (sigmoid(features.times(weights) + bias) - toxic)
         slope = features.transposed_times(errors) + penalties
         for gap in gaps:
-            slope += counterfactual_weight * gap.transposed_times(gap.times(weights))
+            slope += counterfactual_weight * gap.transposed_times(shares * gap.times(weights))
         return [slope, errors.sum(keepdims=True)]
 
     descend([weights, bias], gradients, 600, 0.3, lambda: weights.clip(0, None, out=weights))

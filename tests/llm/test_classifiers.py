@@ -13,6 +13,7 @@ from brickyield.llm.language import LanguageModel
 from brickyield.llm.quality import SCORE_AT_CUT, QualityModel, fit_bradley_terry
 from brickyield.llm.toxicity import ToxicityModel, swap_identity_terms
 from brickyield.llm.training import labelled_sample, sigmoid
+from brickyield.llm.words import hash_strings
 from brickyield.session import small_table
 from tests.llm.support import SYLLABLES, documents, in_id_order, prose
 from tests.support import rows_of
@@ -149,6 +150,27 @@ def test_a_stem_tells_when_it_recurs_within_a_passage_of_any_text(spark):
     assert padded == alone > 0.9 and max(harmless) < 0.1
 
 
+def test_a_large_group_of_toxic_near_copies_does_not_drown_the_insults(spark):
+    # Made-up posts, and one long abusive rant that is posted again and again with another ending.
+    insults, rant = ["idiot", "moron", "clown"], prose("rant", 8_000, "bb")
+    texts = [f"{prose(n, 20)} {'friend' if n % 4 else insults[n % 3]}" for n in range(400)]
+    texts += [f"{rant} idiot {prose(-n, 3)}" for n in range(100)]
+    labels = spark.range(500).selectExpr("id AS doc_id", "int(id % 4 = 0 OR id >= 400) AS toxic")
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    *abusive, harmless = in_id_order(model.score(documents(spark, [*insults, rant])), "score")
+    assert min(abusive) > 0.9 and harmless < 0.1
+
+
+def test_every_cue_with_enough_evidence_is_kept(spark):
+    # The toxic texts have the same made-up words, each in another order, and so are no copies.
+    words = [f"w{n}" for n in range(9_000)]
+    texts = [" ".join(random.Random(n).sample(words, len(words))) for n in range(8)]
+    texts += [prose(n, 20) for n in range(24)]
+    labels = spark.range(32).selectExpr("id AS doc_id", "int(id < 8) AS toxic")
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    assert np.isin(hash_strings(pa.array(words)).view(np.int64), model.cues).all()
+
+
 @pytest.mark.parametrize(
     ("query", "column", "least"),
     [(queries.toxicity, "toxic", 0.9), (queries.quality, "quality", 0.97)],
