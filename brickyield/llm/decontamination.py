@@ -5,15 +5,16 @@ capitalised word. Windows of templates are hash-joined to those of the benchmark
 that put an item at the same place in a text form a *match*. What fills the placeholders must then
 be consistent: one value of the item always becomes one value in the text, and names stay distinct.
 
+Texts are also read as their plain words, which finds an unchanged copy whatever it is made of.
+
 All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyield.llm.documents import join_by_text, text_digest, whole_text
@@ -21,6 +22,7 @@ from brickyield.operators.joins import join_lookup
 from brickyield.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = "<number>", "<name>", "<unit>"
+PLAIN, BY_WORD = READINGS = range(2)
 NUMBER_WORDS = """
     two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
@@ -44,10 +46,10 @@ _WORD = r"\p{L}[\p{L}\p{M}0-9]*+|[0-9]++(?:[.,][0-9]++)*+"
 class Matching:
     """What counts as a leak.
 
-    A match must cover ``min_words`` words, or the whole of a shorter item. It is made of windows of
-    ``window`` words, of which ``min_literals`` or more are no placeholders; an item without such a
-    window is too general to be recognised. Up to ``broadcast_windows`` benchmark windows, of about
-    150 bytes each, are sent to every task; more are joined by a shuffle, with the same result.
+    A match must cover ``min_words`` words of an item, or the whole of a shorter one. It is made of
+    windows of ``window`` slots. With changed values, it is too general unless ``min_literals`` of
+    its words are no placeholders. Up to ``broadcast_windows`` benchmark windows, of about 250 bytes
+    each, are sent to every task; more are joined by a shuffle, with the same result.
     """
 
     window: int = 8
@@ -65,35 +67,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     with the same words are one, under their lowest id.
     """
     index = materialize(_benchmark_windows(benchmark, matching), "benchmark")
-    sizes = dict(index.groupBy("width").count().collect())
+    sizes = index.groupBy("reading", "width").count().collect()
+    widths = [sorted(size.width for size in sizes if size.reading == each) for each in READINGS]
     texts = docs.select(text_digest().alias("digest"), _words().alias("words"))
-    windows = _windows(texts.withColumn("template", _template(F.lit(True))), sorted(sizes) or [1])
-    windows = windows.select("digest", "key", "position", "values")
-    if sum(sizes.values()) <= matching.broadcast_windows:
+    wanted = F.lit(widths).cast("array<array<int>>")[F.col("reading")]
+    windows = _windows(_readings(texts, F.lit(True)).withColumn("width", F.explode(wanted)))
+    windows = windows.select("digest", "key", "position", "values", "bounds")
+    if sum(size["count"] for size in sizes) <= matching.broadcast_windows:
         hits = windows.join(F.broadcast(index), "key")
     else:
         spread = ["digest", "position"]
         hits = join_lookup(windows, index, ["key"], spread_by=spread, repeated_keys=True)
 
     # A group has at most one distinct row for each window of its item.
-    place, needed = F.col("item_position"), F.least("item_words", F.lit(matching.min_words))
-    fillings = F.filter(
-        F.arrays_zip("kinds", "item_values", "values"), lambda slot: slot["kinds"].isNotNull()
-    )
-    shift, is_verbatim = F.col("position") - place, F.col("values") == F.col("item_values")
-    matches = hits.groupBy("digest", "item_id", "item", "item_words", "width", shift).agg(
-        F.min("position").alias("first_word"),
-        F.max(F.col("position") + F.col("width") - 1).alias("last_word"),
-        _words_covered(place).alias("matched_words"),
-        _words_covered(F.when(is_verbatim, place)).alias("verbatim_words"),
-        F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"),
+    covered = F.sequence(F.array_min("item_bounds"), F.array_max("item_bounds") - 1)
+    shift, is_verbatim = F.expr("position - item_position"), F.col("values") == F.col("item_values")
+    matches = hits.groupBy("digest", "item_id", "item", "item_words", "reading", shift).agg(
+        F.min(F.array_min("bounds")).alias("first_word"),
+        F.max(F.array_max("bounds") - 1).alias("last_word"),
+        F.size(_united(covered)).alias("matched_words"),
+        F.size(_united(F.when(is_verbatim, covered))).alias("verbatim_words"),
+        _united(_slots()).alias("slots"),
     )
+    needed = F.least("item_words", F.lit(matching.min_words))
     is_leak = (F.col("verbatim_words") >= needed) | (
-        (F.col("matched_words") >= needed) & _is_consistent(F.col("fillings"))
-    )
-    return matches.where(is_leak).select(
-        "digest", "item_id", "first_word", "last_word", "matched_words", "verbatim_words"
+        (F.col("matched_words") >= needed)
+        & (_literals(F.col("slots.kind")) >= matching.min_literals)
+        & _is_consistent(_fillings())
     )
+    return _places(matches.where(is_leak))
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -136,65 +138,123 @@ def _template(with_names: Column) -> Column:
     return F.transform("words", canonical)
 
 
-def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """One row per ``width`` and ``position``, with the window's ``key`` and hashed ``values``."""
-    position, width = F.col("position"), F.col("width")
-    last = F.size("words") - width
-    keys = [
-        F.when(width == size, F.xxhash64(*(F.col("template")[position + n] for n in range(size))))
-        for size in widths
+def _readings(texts: DataFrame, with_names: Column) -> DataFrame:
+    """One row per ``reading``: its slots' ``symbols`` and ``values``, and their word ``bounds``."""
+
+    def reading(number: int, *arrays: Column) -> Column:
+        named = (array.alias(name) for array, name in zip(arrays, ("symbols", "values", "bounds")))
+        return F.struct(F.lit(number).alias("reading"), *named)
+
+    plain, template = F.col("plain"), F.col("template")
+    hashes = F.transform("words", lambda word: F.xxhash64(F.lower(word)))
+    texts = texts.withColumns({"plain": hashes, "template": _template(with_names)})
+    every_word = F.sequence(F.lit(0), F.size(plain))
+    readings = [
+        reading(PLAIN, plain, plain, every_word),
+        reading(BY_WORD, template, plain, every_word),
     ]
-    values = F.array(
-        *(
-            F.when(width > n, F.xxhash64(F.lower(F.col("words")[position + n])))
-            for n in range(max(widths))
-        )
-    )
-    return (
-        texts.withColumn("width", F.explode(F.lit(widths)))
-        .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumns({"key": reduce(F.coalesce, keys), "values": F.slice(values, 1, width)})
+    return texts.select("*", F.inline(F.array(*readings)))
+
+
+def _windows(readings: DataFrame) -> DataFrame:
+    """One row per ``position``, with the ``key``, ``values`` and ``bounds`` of its window."""
+    first, width = F.col("position") + 1, F.col("width")
+    last = F.size("symbols") - width
+    positions = F.when(last >= 0, F.sequence(F.lit(0), last))
+    return readings.withColumn("position", F.explode(positions)).withColumns(
+        {
+            "key": F.xxhash64("reading", F.slice("symbols", first, width)),
+            "values": F.slice("values", first, width),
+            "bounds": F.slice("bounds", first, width + 1),
+        }
     )
 
 
 def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Items are read twice: with names, and without, as a copy in one letter case shows them."""
     items = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
-    readings = items.withColumn("with_names", F.explode(F.lit([True, False])))
-    templates = readings.withColumn("template", _template(F.col("with_names")))
-    windows = _windows(templates, list(range(1, matching.window + 1)))
+    items = items.withColumn("with_names", F.explode(F.lit([True, False])))
     placeholders = F.array(*(F.xxhash64(F.lit(name)) for name in PLACEHOLDERS))
     kinds = F.transform(
-        F.slice("template", F.col("position") + 1, "width"),
+        "symbols",
         lambda word: F.nullif(F.array_position(placeholders, word), F.lit(0)).cast("tinyint"),
     )
+    reading, is_specific = F.col("reading"), _literals(F.col("kinds")) >= matching.min_literals
+    readings = (
+        _readings(items, F.col("with_names"))
+        .withColumns({"kinds": kinds, "width": F.least(F.size("symbols"), F.lit(matching.window))})
+        .where((F.col("width") > 0) & ((reading == PLAIN) | is_specific))
+    )
     return (
-        windows.where(F.col("width") == F.least(F.size("words"), F.lit(matching.window)))
+        _windows(readings)
         .select(
-            *("key", "item_id", "width"),
+            *("key", "item_id", "reading", "width"),
             F.xxhash64("words").alias("item"),
             F.size("words").alias("item_words"),
             F.col("position").alias("item_position"),
             F.col("values").alias("item_values"),
-            kinds.alias("kinds"),
+            F.col("bounds").alias("item_bounds"),
+            F.slice("kinds", F.col("position") + 1, "width").alias("kinds"),
         )
-        .where(F.size(F.filter("kinds", F.isnull)) >= matching.min_literals)
+        # Word by word, a list of numbers or names would meet every other list at every shift.
+        .where((reading != BY_WORD) | is_specific)
         .distinct()
     )
 
 
-def _words_covered(start: Column) -> Column:
-    """Aggregates the starts of windows to the number of words that lie in any of them."""
-    spans = F.transform(F.collect_set(start), lambda at: F.sequence(at, at + F.col("width") - 1))
-    return F.size(F.array_distinct(F.flatten(spans)))
+def _literals(kinds: Column) -> Column:
+    return F.size(F.filter(kinds, F.isnull))
+
+
+def _united(arrays: Column) -> Column:
+    """Aggregates arrays to the distinct elements of them all."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def _slots() -> Column:
+    """For each slot of a hit, its ``start`` in the item and what fills it on either side."""
+
+    def slot(kind: Column, n: Column) -> Column:
+        return F.struct(
+            kind.alias("kind"),
+            F.col("item_bounds")[n].alias("start"),
+            F.col("item_values")[n].alias("item_value"),
+            F.col("values")[n].alias("value"),
+        )
+
+    return F.transform("kinds", slot)
+
+
+def _fillings() -> Column:
+    """The placeholders among the ``slots``."""
+    return F.filter("slots", lambda slot: slot["kind"].isNotNull())
 
 
 def _is_consistent(fillings: Column) -> Column:
-    """Whether distinct fillings give each value one replacement, and no two names the same."""
+    """Whether the fillings give each value one replacement, and no two names the same."""
 
-    def has_no_repeats(values: Column) -> Column:
-        return F.size(F.array_distinct(values)) == F.size(values)
+    def distinct(slots: Column, *fields: str) -> Column:
+        picked = F.transform(slots, lambda slot: F.struct(*(slot[name] for name in fields)))
+        return F.size(F.array_distinct(picked))
 
-    names = F.filter(fillings, lambda slot: slot["kinds"] == PLACEHOLDERS.index(NAME) + 1)
-    originals = F.transform(fillings, lambda slot: F.struct(slot["kinds"], slot["item_values"]))
-    return has_no_repeats(originals) & has_no_repeats(names["values"])
+    def is_decided_by(slots: Column, field: str) -> Column:
+        return distinct(slots, "kind", field) == distinct(slots, "kind", "item_value", "value")
+
+    names = F.filter(fillings, lambda slot: slot["kind"] == PLACEHOLDERS.index(NAME) + 1)
+    return is_decided_by(fillings, "item_value") & is_decided_by(names, "value")
+
+
+def _places(leaks: DataFrame) -> DataFrame:
+    """Unite the overlapping matches of an item, since several readings find the same copy."""
+    in_order = Window.partitionBy("digest", "item").orderBy("first_word")
+    reached = F.max("last_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        leaks.withColumn("is_apart", F.col("first_word") > reached)
+        .withColumn("place", F.count_if("is_apart").over(in_order))
+        .groupBy("digest", "item_id", "item", "place")
+        .agg(
+            F.min("first_word").alias("first_word"),
+            *(F.max(name).alias(name) for name in ("last_word", "matched_words", "verbatim_words")),
+        )
+        .drop("item", "place")
+    )

@@ -59,6 +59,24 @@ def test_a_leak_is_located_without_python(spark, benchmark, capsys):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_windows=0)])
+def test_every_item_flags_its_own_copy(spark, matching):
+    items = [
+        "Find the median of the numbers 12, 15, 18, 21, 24, 27, 30, 33, 36, 39.",
+        "Which city is the capital of France? Paris, London, Berlin, Madrid, Rome, Lisbon",
+        "Did Albert Einstein meet Niels Bohr in Copenhagen in 1927?",
+        "2, 3, 5, 7, 11, 13, 17, 19, 23?",
+        "Add 2 and 3",
+        ITEM,
+    ]
+    benchmark = small_table(spark, enumerate(items), "item_id long, text string")
+    cases = (str, str.lower, str.upper, str.title)
+    copies = [f"{prose(0, 10)} {case(item)} {prose(1, 10)}" for item in items for case in cases]
+    docs = documents(spark, [*copies, "1, 2, 3, 4, 5, 6, 7, 8, 9?", "Add 2 and 4"])
+    found = in_id_order(flag_leaks(docs, benchmark, matching), "leaked_items")
+    assert found == [1] * len(copies) + [0, 0]
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark, benchmark):
     assert drop_leaks(documents(spark, LEAKS), benchmark.limit(0)).count() == len(LEAKS)
 
