@@ -6,6 +6,8 @@ that put an item at the same place in a text form a *match*. What fills the plac
 be consistent: one value of the item always becomes one value in the text, and names stay distinct.
 
 Texts are also read as their plain words, which finds an unchanged copy whatever it is made of.
+A third reading gives each run of number words or of name words a single *slot*, so that a value may
+be replaced by one with more or fewer words.
 
 All of it is built from Spark's own functions.
 """
@@ -22,12 +24,13 @@ from brickyield.operators.joins import join_lookup
 from brickyield.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = "<number>", "<name>", "<unit>"
-PLAIN, BY_WORD = READINGS = range(2)
+PLAIN, BY_WORD, BY_RUN = READINGS = range(3)
 NUMBER_WORDS = """
     two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
     thousand million billion
 """.split()
+SCALE_WORDS = NUMBER_WORDS[NUMBER_WORDS.index("hundred") :]
 # Length, weight, volume, time, money and the rest, in that order.
 UNITS = """
     mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres centimeters
@@ -88,6 +91,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         F.size(_united(covered)).alias("matched_words"),
         F.size(_united(F.when(is_verbatim, covered))).alias("verbatim_words"),
         _united(_slots()).alias("slots"),
+        F.expr("array(min(item_bounds[0]), max(item_bounds[width - 1])) AS edges"),
     )
     needed = F.least("item_words", F.lit(matching.min_words))
     is_leak = (F.col("verbatim_words") >= needed) | (
@@ -138,6 +142,24 @@ def _template(with_names: Column) -> Column:
     return F.transform("words", canonical)
 
 
+def _with_whole_numbers() -> Column:
+    """The ``template``, where the small words of "a hundred and twenty-one" are numbers too."""
+
+    def symbol_at(symbol: Column, at: Column) -> Column:
+        before, after = F.get("plain", at - 1), F.get("plain", at + 1)
+        begins = _is_among(symbol, ["a", "one"]) & _is_among(after, SCALE_WORDS)
+        joins = _is_among(before, SCALE_WORDS) & _is_among(after, ["one", *NUMBER_WORDS])
+        ends = _is_among(symbol, ["one"]) & _is_among(before, NUMBER_WORDS)
+        is_number = _is_among(symbol, ["a", "one", "and"]) & (begins | joins | ends)
+        return F.when(is_number, F.xxhash64(F.lit(NUMBER))).otherwise(symbol)
+
+    return F.transform("template", symbol_at)
+
+
+def _is_among(symbol: Column, words: list[str]) -> Column:
+    return symbol.isin(*(F.xxhash64(F.lit(word)) for word in words))
+
+
 def _readings(texts: DataFrame, with_names: Column) -> DataFrame:
     """One row per ``reading``: its slots' ``symbols`` and ``values``, and their word ``bounds``."""
 
@@ -145,6 +167,11 @@ def _readings(texts: DataFrame, with_names: Column) -> DataFrame:
         named = (array.alias(name) for array, name in zip(arrays, ("symbols", "values", "bounds")))
         return F.struct(F.lit(number).alias("reading"), *named)
 
+    def begins_run(at: Column) -> Column:
+        symbol = F.get("joined", at)
+        goes_on = (symbol == F.get("joined", at - 1)) & _is_among(symbol, [NUMBER, NAME])
+        return ~goes_on.eqNullSafe(True)
+
     plain, template = F.col("plain"), F.col("template")
     hashes = F.transform("words", lambda word: F.xxhash64(F.lower(word)))
     texts = texts.withColumns({"plain": hashes, "template": _template(with_names)})
@@ -153,6 +180,13 @@ def _readings(texts: DataFrame, with_names: Column) -> DataFrame:
         reading(PLAIN, plain, plain, every_word),
         reading(BY_WORD, template, plain, every_word),
     ]
+
+    texts = texts.withColumn("joined", _with_whole_numbers())
+    texts, runs = texts.withColumn("runs", F.filter(every_word, begins_run)), F.col("runs")
+    starts = F.slice(runs, 1, F.size(runs) - 1)
+    symbols = F.transform(starts, lambda at: F.col("joined")[at])
+    values = F.transform(starts, lambda at, n: F.xxhash64(F.slice(plain, at + 1, runs[n + 1] - at)))
+    readings.append(reading(BY_RUN, symbols, values, runs))
     return texts.select("*", F.inline(F.array(*readings)))
 
 
@@ -215,19 +249,29 @@ def _slots() -> Column:
     """For each slot of a hit, its ``start`` in the item and what fills it on either side."""
 
     def slot(kind: Column, n: Column) -> Column:
+        here, there = F.col("bounds"), F.col("item_bounds")
         return F.struct(
             kind.alias("kind"),
-            F.col("item_bounds")[n].alias("start"),
+            there[n].alias("start"),
             F.col("item_values")[n].alias("item_value"),
             F.col("values")[n].alias("value"),
+            (F.greatest(here[n + 1] - here[n], there[n + 1] - there[n]) > 1).alias("is_run"),
         )
 
     return F.transform("kinds", slot)
 
 
 def _fillings() -> Column:
-    """The placeholders among the ``slots``."""
-    return F.filter("slots", lambda slot: slot["kind"].isNotNull())
+    """The placeholders among the ``slots``, but for runs at the ``edges`` of the match.
+
+    Such a run may take in words of the text around the match, so its value tells nothing.
+    """
+
+    def is_telling(slot: Column) -> Column:
+        is_open = slot["is_run"] & F.array_contains("edges", slot["start"])
+        return slot["kind"].isNotNull() & ~is_open
+
+    return F.filter("slots", is_telling)
 
 
 def _is_consistent(fillings: Column) -> Column:

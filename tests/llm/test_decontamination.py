@@ -77,6 +77,33 @@ def test_every_item_flags_its_own_copy(spark, matching):
     assert found == [1] * len(copies) + [0, 0]
 
 
+def test_a_value_may_become_one_of_more_or_fewer_words(spark):
+    cows = "A farmer has a field with some cows and buys {} more at the market. How many are there?"
+    weights = "{} {} kg, {} {} kg, {} {} kg, {} {} kg: who is heaviest?"
+    items = [
+        cows.format(7),
+        QUESTION.format("Tom", "forty-two", "miles", "Mary Jane", 5, "miles", "Tom", "Mary Jane"),
+        weights.format("Tom", 70, "Ann", 60, "Bob", 80, "Kim", 50),
+    ]
+    benchmark = small_table(spark, enumerate(items), "item_id long, text string")
+    walk = QUESTION.format("Jo Lee", 3, "km", "Zoe", "sixty-six", "km", "Jo Lee", "Zoe")
+    words_matched = {
+        cows.format("twenty-five"): 19,
+        cows.format("one hundred and twenty-one"): 19,
+        walk: 25,
+        f"Exercise: {walk} Answer: 69": 25,
+        weights.format("Jo Lee", 71, "Zoe", "sixty-two", "Max", 83, "Eva", 54): 15,
+        cows.format("a few"): 0,
+        QUESTION.format("Bob", 3, "km", "Zoe", 9, "km", "Jo Lee", "Zoe"): 0,
+        QUESTION.format("Jo Lee", 3, "km", "Jo Lee", 9, "km", "Jo Lee", "Jo Lee"): 0,
+    }
+    flagged = flag_leaks(documents(spark, words_matched), benchmark)
+    assert in_id_order(flagged, "matched_words") == list(words_matched.values())
+    twice = documents(spark, [f"{cows.format('twenty-five')} {items[0]}"])
+    places = find_leaks(twice, benchmark)
+    assert rows_of(places, "first_word", "last_word") == [(0, 19), (20, 38)]
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark, benchmark):
     assert drop_leaks(documents(spark, LEAKS), benchmark.limit(0)).count() == len(LEAKS)
 
