@@ -82,7 +82,11 @@ class LanguageModel:
         return with_fields(docs, self._prediction())
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-        """Drop the documents that are undetermined or score below ``min_score``."""
+        """Drop the documents that are undetermined or score below ``min_score``.
+
+        In a known script, the best of n languages scores at least 1 / n, and an unlearned language
+        can score as high as a learned one. The default so rejects unseen scripts, not languages.
+        """
         found = self._prediction()
         return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

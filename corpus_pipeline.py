@@ -21,7 +21,10 @@ from brickyield.sources.scratch import materialize, scratch_passes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble no language of the labelled corpus."""
+    """Drop texts that are null, have no letter, or are mostly in scripts that the corpus lacks.
+
+    A text in another language stays if it is written in a script of the labelled corpus.
+    """
     model = LanguageModel.fit(read_corpus_table(spark, sf_dir, "documents"))
     return model.keep_identified(docs)
 
