@@ -62,9 +62,11 @@ def bounding_box(position: str) -> Column:
     return F.struct(low.alias("low"), high.alias("high"))
 
 
-def chord_between(a: str, b: str) -> Column:
+def chord_between(a: Column | str, b: Column | str) -> Column:
     """The straight-line distance between two positions."""
-    return _length(f"{a}.{axis} - {b}.{axis}" for axis in AXES)
+    a, b = (F.col(end) if isinstance(end, str) else end for end in (a, b))
+    x, y, z = (F.pow(a[axis] - b[axis], 2) for axis in AXES)
+    return F.sqrt(x + y + z)
 
 
 def chord_between_boxes(a: str, b: str) -> Column:

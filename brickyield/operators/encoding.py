@@ -22,9 +22,17 @@ TIERS = 10
 MIDDLE_TIER = 5
 
 
-def with_price_per_m2(units: DataFrame, appraisals: DataFrame) -> DataFrame:
-    """Add the appraised ``point_estimate`` and ``price_per_m2``; null where either is undefined."""
-    appraised = units.join(appraisals.select("unit_id", "point_estimate"), "unit_id", "left")
+def with_estimate(units: DataFrame, appraisals: DataFrame) -> DataFrame:
+    """Add the appraised ``point_estimate``; null for a unit without one."""
+    return units.join(appraisals.select("unit_id", "point_estimate"), "unit_id", "left")
+
+
+def with_price_per_m2(units: DataFrame, appraisals: DataFrame | None) -> DataFrame:
+    """Add the appraised ``point_estimate`` and ``price_per_m2``; null where either is undefined.
+
+    Without ``appraisals``, the units bring their ``point_estimate`` along.
+    """
+    appraised = units if appraisals is None else with_estimate(units, appraisals)
     return appraised.withColumn("price_per_m2", F.try_divide("point_estimate", "useful_area"))
 
 
@@ -52,7 +60,7 @@ def assign_tiers(means: DataFrame, tiers: int = TIERS) -> DataFrame:
     return ranked.withColumn("tier", tier).drop("_rank")
 
 
-def neighborhood_prices(listings: DataFrame, appraisals: DataFrame) -> DataFrame:
+def neighborhood_prices(listings: DataFrame, appraisals: DataFrame | None) -> DataFrame:
     """Per neighborhood, its located listings and their mean appraised price per square metre."""
     priced = with_price_per_m2(listings.dropna(subset="neighborhood"), appraisals)
     summary = priced.groupBy("neighborhood").agg(
@@ -102,9 +110,12 @@ class NeighborhoodEncoding:
 
     @classmethod
     def fit(
-        cls, listings: DataFrame, appraisals: DataFrame, min_share: float = RARE_SHARE
+        cls, listings: DataFrame, appraisals: DataFrame | None, min_share: float = RARE_SHARE
     ) -> NeighborhoodEncoding:
-        """Learn tiers and labels from located listings, in one pass."""
+        """Learn tiers and labels from located listings, in one pass.
+
+        Listings that already have their ``point_estimate`` need no ``appraisals``.
+        """
         prices = neighborhood_prices(listings, appraisals)
         tiers = assign_tiers(prices).select("neighborhood", "tier")
         table = label_by_share(prices, min_share).join(tiers, "neighborhood", "left")

@@ -28,6 +28,7 @@ def join_lookup(
     weight: str | None = None,
     null_safe: bool = False,
     repeated_keys: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup that may be of any size.
 
@@ -40,6 +41,9 @@ def join_lookup(
 
     ``repeated_keys`` is for inner joins to a lookup that may hold one key very many times. Keys
     are then sized by their number of matches, and whichever side has more of a hot key is dealt.
+
+    ``tasks`` is for rows whose size Spark underrates, such as exploded ones. They are then never
+    broadcast, and a shuffled join runs in exactly that many tasks.
     """
     if how != "inner" and (repeated_keys or how not in ("left", "left_semi", "left_anti")):
         raise ValueError(f"This lookup cannot be joined with how={how!r}")
@@ -56,7 +60,7 @@ def join_lookup(
     # Hot keys are known by their hash. A key that shares one is merely salted without need.
     layout = rows.schema.toNullable()
     key = F.xxhash64(*(F.col(name).try_cast(layout[name].dataType) for name in on))
-    total_pieces = int(shuffle_partitions(rows.sparkSession) / PIECE_OF_TASK)
+    total_pieces = int((tasks or shuffle_partitions(rows.sparkSession)) / PIECE_OF_TASK)
     hot_keys = _hot_keys(_key_sizes(rows, lookup, key, weight, repeated_keys), total_pieces)
 
     hot, salt = (unused_name(name, rows, lookup) for name in ("_hot", "_salt"))
@@ -74,6 +78,8 @@ def join_lookup(
         side.join(hot_keys, key == F.col(hot)["key"], "left").withColumn(salt, salts).drop(hot)
         for side, salts in ((rows, row_salt), (lookup, F.explode(lookup_salts)))
     )
+    if tasks is not None:
+        left, right = (side.repartition(tasks, *on, salt).hint("merge") for side in (left, right))
     return left.join(right, [*on, salt], how).drop(salt, *working)
 
 

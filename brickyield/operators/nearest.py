@@ -4,10 +4,14 @@
 probes the eight cubes around it, and is paired only with the sites of cubes that hold few of them.
 A crowded cube is cut into smaller ones, and a spot follows only those that can still hold one of
 its nearest sites. So no cube, however dense, yields all its pairs.
+
+A probe meets the sites of its cube as one short list and keeps only the nearest, so the others in
+reach are never sorted or shuffled. The number of tasks grows with that of the spots and sites.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +20,6 @@ from pyspark.sql import functions as F
 from brickyield.functions import geo
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.ordering import top_per_group
-from brickyield.session import shuffle_partitions
 from brickyield.settings import COORDINATES
 from brickyield.sources.scratch import materialize
 
@@ -27,6 +30,8 @@ SAME_SITE_M = 1e-8
 # A cube with more sites than this is cut up, into this many parts along each axis.
 SITES_PER_CUBE = 200
 CUTS_PER_AXIS = 4
+# The spots of one task seek about this many places, and its sites hold at most about as many.
+PLACES_PER_TASK = 200_000
 
 
 def nearest(
@@ -52,16 +57,12 @@ def nearest(
         .agg(F.min("site").alias("site"), F.collect_list(F.struct(*details)).alias("_places"))
         .drop("_cube")
     )
-    # Spots are small but fan out, so they are spread by their number and not by their bytes.
-    spots = (
-        origins.select(*COORDINATES)
-        .where(geo.valid_coordinates())
-        .distinct()
-        .withColumn("spot", geo.position_of())
-        .repartition(shuffle_partitions(origins.sparkSession), *COORDINATES)
-    )
-    pairs = nearby_sites(spots, sites, radius_m, count, sites_per_cube)
-    found = _first_places(pairs, place_key, count)
+    spots = origins.select(*COORDINATES).where(geo.valid_coordinates()).distinct()
+    spots = materialize(spots, "spots")
+    tasks = _tasks_for(spots, count)
+    spots = spots.repartition(tasks, *COORDINATES).withColumn("spot", geo.position_of())
+    pairs = nearby_sites(spots, sites, radius_m, count, sites_per_cube, spot_tasks=tasks)
+    found = _first_places(pairs.repartition(tasks, *COORDINATES), place_key, count)
     return materialize(found.select(*COORDINATES, *details, "distance_m"), "nearest")
 
 
@@ -71,18 +72,20 @@ def nearby_sites(
     radius_m: float,
     count: int = 1,
     sites_per_cube: int = SITES_PER_CUBE,
+    *,
+    spot_tasks: int = 1,
 ) -> DataFrame:
     """Pairs within the radius that include each spot's ``count`` nearest sites, and their ties.
 
     The tables have their distinct positions in ``spot`` and in ``site``. The result has the columns
-    of both, and ``distance_m``.
+    of both, and ``distance_m``. ``spot_tasks`` is how many tasks the spots alone would need.
     """
     reach = geo.chord_of(radius_m) + 2 * TIE_M
     side = 2 * reach
     around = spots.withColumn("_cube", F.explode(geo.cubes_around("spot", side)))
     probes = around.withColumns({"_cube": F.xxhash64("_cube"), "_reach": F.lit(reach)})
     sites = materialize(sites.withColumn("_cube", _cube_key(side)), "sites")
-    pairs = []
+    pairs, tasks = [], max(spot_tasks, _tasks_for(sites, count))
     while side > SAME_SITE_M:
         crowded = sites.groupBy("_cube").count().where(F.col("count") > sites_per_cube)
         if crowded.isEmpty():
@@ -92,31 +95,44 @@ def nearby_sites(
             join_lookup(sites, crowded, ["_cube"], how, spread_by=["site"], weight="count")
             for how in ("left_anti", "left_semi")
         )
-        pairs.append(_pair_up(probes, sparse))
+        pairs.append(_pair_up(probes, sparse, count, tasks))
         side /= CUTS_PER_AXIS
         cut = materialize(dense.withColumn("_part", _cube_key(side)), "sites")
-        probes = materialize(_follow_parts(probes, cut, count), "probes")
+        probes = materialize(_follow_parts(probes, cut, count, tasks), "probes")
         sites = cut.drop("_cube").withColumnRenamed("_part", "_cube")
-    pairs.append(_pair_up(probes, sites))
+    pairs.append(_pair_up(probes, sites, count, tasks))
     return reduce(DataFrame.unionByName, pairs).where(F.col("distance_m") <= radius_m + TIE_M)
 
 
+def _tasks_for(positions: DataFrame, count: int) -> int:
+    """Positions are small but fan out, so they are spread by their number, not by their bytes."""
+    cores = positions.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(positions.count() * count / PLACES_PER_TASK), cores)
+
+
 def _cube_key(side: float) -> Column:
     """One number joins faster than three, and a collision only adds sites that are out of reach."""
     return F.xxhash64(geo.cube_of("site", side))
 
 
-def _pair_up(probes: DataFrame, sites: DataFrame) -> DataFrame:
-    chord = geo.chord_between("spot", "site")
+def _pair_up(probes: DataFrame, sites: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Pair each probe with the ``count`` nearest sites in reach in its cube, and their ties."""
+    listed = F.collect_list(F.struct(*sites.drop("_cube").columns))
+    cubes = sites.groupBy("_cube").agg(listed.alias("_sites"))
+    chords, reach = F.col("_chords"), F.col("_reach")
+    to_each = F.transform("_sites", lambda each: geo.chord_between("spot", each["site"]))
+    last = F.get(F.sort_array(F.filter(chords, lambda chord: chord <= reach)), count - 1)
+    kept = F.filter("_sites", lambda _, place: chords[place] <= reach)
     return (
-        join_lookup(probes, sites, ["_cube"], spread_by=["spot"])
-        .where(chord <= F.col("_reach"))
-        .withColumn("distance_m", geo.distance_of(chord))
-        .drop("_cube", "_reach")
+        join_lookup(probes, cubes, ["_cube"], spread_by=["spot"], tasks=tasks)
+        .withColumn("_chords", to_each)
+        .withColumn("_reach", F.least(reach, last + 2 * TIE_M))
+        .select(*probes.drop("_cube", "_reach").columns, F.inline(kept))
+        .withColumn("distance_m", geo.distance_of(geo.chord_between("spot", "site")))
     )
 
 
-def _follow_parts(probes: DataFrame, cut: DataFrame, count: int) -> DataFrame:
+def _follow_parts(probes: DataFrame, cut: DataFrame, count: int, tasks: int) -> DataFrame:
     """Move probes from crowded cubes into those of their parts that can still matter.
 
     A part with ``count`` sites shows that nothing beyond its farthest corner is needed.
@@ -128,9 +144,10 @@ def _follow_parts(probes: DataFrame, cut: DataFrame, count: int) -> DataFrame:
     enough = F.when(F.col("_sites") >= count, far + 2 * TIE_M)
     reach = F.min(F.least("_reach", enough)).over(Window.partitionBy("spot"))
     return (
-        join_lookup(probes, materialize(boxes, "boxes"), ["_cube"], spread_by=["spot"])
+        join_lookup(probes, materialize(boxes, "boxes"), ["_cube"], spread_by=["spot"], tasks=tasks)
         .withColumn("_near", near)
         .where("_near <= _reach")
+        .repartition(tasks, "spot")
         .withColumns({"_reach": reach, "_cube": F.col("_part")})
         .where("_near <= _reach")
         .select(probes.columns)
@@ -140,7 +157,7 @@ def _follow_parts(probes: DataFrame, cut: DataFrame, count: int) -> DataFrame:
 def _first_places(pairs: DataFrame, place_key: str, count: int) -> DataFrame:
     """Each origin's nearest places. Among those as near as the last one, the lowest keys win."""
     distance, per_origin = F.col("distance_m"), Window.partitionBy(*COORDINATES)
-    # A rough cut that Spark applies before it shuffles. The extra step keeps every possible tie.
+    # A rough cut before the sites are unpacked. The extra step keeps every possible tie.
     step = F.dense_rank().over(per_origin.orderBy(F.floor(distance / (2 * TIE_M))))
     shortlist = (
         pairs.withColumn("_step", step)

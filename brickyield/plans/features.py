@@ -149,7 +149,10 @@ def neighborhood_encoding(
     Only labels that occur on both sides get an indicator. A target without a tier gets the
     default. Publishes ``training`` and ``scoring`` tables with the same named columns.
     """
-    learned, listings, targets = encode_units(MarketData(spark, inputs), default_tier)
+    data = MarketData(spark, inputs)
+    learned, listings, targets = encode_units(
+        data.reused_listings, data.located_targets, data["appraisals"], default_tier
+    )
     names = encoding.indicator_names(learned.vocabulary)
     training, scoring = align_columns(
         *(encoding.with_indicator_columns(units, names) for units in (listings, targets))
@@ -166,11 +169,17 @@ def neighborhood_encoding(
 
 
 def encode_units(
-    data: MarketData, default_tier: int | None = MIDDLE_TIER
+    listings: DataFrame,
+    targets: DataFrame,
+    appraisals: DataFrame | None = None,
+    default_tier: int | None = MIDDLE_TIER,
 ) -> tuple[NeighborhoodEncoding, DataFrame, DataFrame]:
-    """The encoding that listings and targets share, and both tables encoded with it."""
-    listings, targets = data.reused_listings, materialize(data.located_targets, "targets")
-    learned = NeighborhoodEncoding.fit(listings, data["appraisals"])
+    """The encoding that located listings and targets share, and both tables encoded with it.
+
+    Listings that already have their ``point_estimate`` need no ``appraisals``.
+    """
+    targets = materialize(targets, "targets")
+    learned = NeighborhoodEncoding.fit(listings, appraisals)
     shared = learned.shared_with(encoding.vocabulary_of(learned.transform(targets)))
     return shared, shared.transform(listings), shared.transform(targets, default_tier)
 

@@ -16,12 +16,13 @@ from brickyield.models.linear import LinearModel, coefficient_table
 from brickyield.models.validation import CrossValidation, cross_validation_scores
 from brickyield.models.valuation import BOTH_MODELS, Valuation, learn_from_listings
 from brickyield.operators.cleaning import stack_tables
+from brickyield.operators.encoding import with_estimate
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.nearest import nearest
 from brickyield.operators.neighborhoods import GROUP, NeighborhoodLookup
 from brickyield.plans.features import encode_units
 from brickyield.plans.market_data import MarketData
-from brickyield.session import concurrently, small_table
+from brickyield.session import concurrently, fits_broadcast, small_table
 from brickyield.settings import COORDINATES, PRICE_MODEL, ROW_KEY, TIME_MODEL, ModelSpec
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.scratch import materialize
@@ -225,11 +226,19 @@ def price_forest_model(
     the forest with its encoding, and the ``test_error`` beside that of always guessing the mean.
     """
     data = MarketData(spark, inputs)
-    encoding, listings, targets = encode_units(data)
     estimate, usage = F.col("point_estimate"), F.col("usage")
-    appraised = listings.join(data["appraisals"].select("unit_id", estimate), "unit_id", "left")
-    units = stack_tables("source", {"listings": appraised, "targets": targets})
-    units = materialize(units.withColumn("usage", _forest_usage(data["listings"])), "encoded")
+    # Units are matched and stored while they are narrow. One match with the appraisals serves
+    # both the price tiers and the forest.
+    needed = [*ROW_KEY, "neighborhood", *_SIZE_AND_GRADE]
+    appraised = with_estimate(data.located_listings.select(needed), data["appraisals"])
+    encoding, listings, targets = encode_units(
+        materialize(appraised.withColumn("usage", _forest_usage(data["listings"])), "appraised"),
+        data.located_targets.select(needed).withColumn("usage", F.lit("score")),
+    )
+    units = stack_tables("source", {"listings": listings, "targets": targets})
+    units = units.drop("neighborhood", "label")
+    if not fits_broadcast(encoding.table):
+        units = materialize(units, "encoded")
 
     training = units.where(usage == "train")
     forest = PriceForest.fit(training, "point_estimate", seed=seed)
