@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyield.functions import geo
-from brickyield.operators.joins import join_lookup
+from brickyield.operators.joins import HOT_KEY_SAMPLE, PIECE_OF_TASK, join_lookup
 from brickyield.operators.ordering import top_per_group
 from brickyield.settings import COORDINATES
 from brickyield.sources.scratch import materialize
@@ -49,14 +49,7 @@ def nearest(
     the place's other columns and ``distance_m``; join it back to the origins on the coordinates.
     """
     details = [name for name in places.columns if name not in COORDINATES]
-    positioned = places.where(geo.valid_coordinates()).withColumn("site", geo.position_of())
-    in_sites = positioned.withColumn("_cube", geo.cube_of("site", SAME_SITE_M))
-    sites = (
-        top_per_group(in_sites, ["_cube"], [place_key], count, "_rank")
-        .groupBy("_cube")
-        .agg(F.min("site").alias("site"), F.collect_list(F.struct(*details)).alias("_places"))
-        .drop("_cube")
-    )
+    sites = _sites_of(places, details, place_key, count)
     spots = origins.select(*COORDINATES).where(geo.valid_coordinates()).distinct()
     spots = materialize(spots, "spots")
     tasks = _tasks_for(spots, count)
@@ -104,6 +97,40 @@ def nearby_sites(
     return reduce(DataFrame.unionByName, pairs).where(F.col("distance_m") <= radius_m + TIE_M)
 
 
+def _sites_of(places: DataFrame, details: list[str], place_key: str, count: int) -> DataFrame:
+    """Each distinct ``site``, with the details of its first ``count`` places in ``_places``.
+
+    The places are dealt out before they are sorted, since one input file can hold millions.
+    """
+    cube = {f"_cube_{axis}": geo.cube_of("site", SAME_SITE_M)[axis] for axis in geo.AXES}
+    positioned = places.where(geo.valid_coordinates()).withColumn("site", geo.position_of())
+    in_sites = _thin_out(positioned.withColumns(cube).drop("site"), list(cube), place_key, count)
+    dealt = in_sites.repartition(_tasks_for(positioned, 1), *cube)
+    listed = F.collect_list(F.struct(*details))
+    return (
+        top_per_group(dealt, list(cube), [place_key], count, "_rank")
+        .groupBy(*cube)
+        .agg(F.min(geo.position_of()).alias("site"), listed.alias("_places"))
+        .drop(*cube)
+    )
+
+
+def _thin_out(places: DataFrame, site: list[str], place_key: str, count: int) -> DataFrame:
+    """Shrink sites that would fill a task, such as a default map pin, to their lowest keys.
+
+    A place goes only if a sample shows ``count`` lower keys at its site, so it could never be
+    found. The sites that shrink each hold a piece of a task, which bounds their number.
+    """
+    seen = max(count, math.ceil(PLACES_PER_TASK * PIECE_OF_TASK * HOT_KEY_SAMPLE))
+    sample = places.select(*site, F.col(place_key).alias("_last")).sample(HOT_KEY_SAMPLE, 0)
+    lasts = top_per_group(sample, site, ["_last"], seen, "_rank").where(F.col("_rank") == seen)
+    return (
+        places.join(F.broadcast(lasts.drop("_rank")), site, "left")
+        .where(F.coalesce(F.col(place_key) <= F.col("_last"), F.lit(True)))
+        .drop("_last")
+    )
+
+
 def _tasks_for(positions: DataFrame, count: int) -> int:
     """Positions are small but fan out, so they are spread by their number, not by their bytes."""
     cores = positions.sparkSession.sparkContext.defaultParallelism
@@ -118,7 +145,7 @@ def _cube_key(side: float) -> Column:
 def _pair_up(probes: DataFrame, sites: DataFrame, count: int, tasks: int) -> DataFrame:
     """Pair each probe with the ``count`` nearest sites in reach in its cube, and their ties."""
     listed = F.collect_list(F.struct(*sites.drop("_cube").columns))
-    cubes = sites.groupBy("_cube").agg(listed.alias("_sites"))
+    cubes = sites.repartition(tasks, "_cube").groupBy("_cube").agg(listed.alias("_sites"))
     chords, reach = F.col("_chords"), F.col("_reach")
     to_each = F.transform("_sites", lambda each: geo.chord_between("spot", each["site"]))
     last = F.get(F.sort_array(F.filter(chords, lambda chord: chord <= reach)), count - 1)

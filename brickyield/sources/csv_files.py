@@ -52,10 +52,8 @@ def read_csv_by_name(
     ``synonyms`` maps other header names to those of absent columns, and ``defaults`` fills absent
     columns. Any other absent column is an error. Files with the same header are read together.
     """
-    first_parts = read_text_lines(spark, path, "file_path").where("place.file_block_start = 0")
-    headers = first_parts.where("line != ''").groupBy("file_path").agg(F.min_by("line", "place"))
     files = defaultdict(list)
-    for uri, header in sorted(headers.collect()):
+    for uri, header in sorted(_headers(spark, path).collect()):
         files[header].append(unquote(uri))
 
     defaults, table = defaults or {}, small_table(spark, [], schema)
@@ -83,3 +81,14 @@ def read_text_lines(spark: SparkSession, path: str, file: str = "file_name") ->
     return spark.read.text(path).select(
         f"_metadata.{file}", place.alias("place"), F.col("value").alias("line")
     )
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's path and its first line that is not empty.
+
+    The line is found by its number, since an aggregate of the texts would sort them all.
+    """
+    first_parts = read_text_lines(spark, path, "file_path").where("place.file_block_start = 0")
+    lines = first_parts.where("line != ''").select("file_path", "place.serial", "line")
+    firsts = lines.groupBy("file_path").agg(F.min("serial").alias("serial"))
+    return lines.join(F.broadcast(firsts), firsts.columns, "left_semi").drop("serial")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -42,7 +42,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def rows_read(
-    spark: SparkSession, counts: list[int], metric: str = "Records Read"
+    spark: SparkSession,
+    counts: list[int],
+    metric: str = "Records Read",
+    over_tasks: Callable[[Iterable[int]], int] = sum,
 ) -> Iterator[None]:
     """Append how many rows the block's tasks read from files, from an event log of the block."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
@@ -62,7 +65,7 @@ def rows_read(
             context.removeSparkListener(log)
             log.stop()
         events = (Path(folder) / "block").read_text(encoding="utf-8")
-    counts.append(sum(map(int, re.findall(rf'"{metric}":(\d+)', events))))
+    counts.append(over_tasks(map(int, re.findall(rf'"{metric}":(\d+)', events))))
 
 
 def run_selected_jobs(request, spark: SparkSession, folder: str) -> dict[str, Future]:

@@ -10,13 +10,13 @@ from pyspark.errors import PySparkException
 from brickyield.plans.market import market_report
 from brickyield.plans.preparation import filter_listings
 from brickyield.session import small_table
-from brickyield.sources.csv_files import read_csv, write_csv
+from brickyield.sources.csv_files import read_csv, read_csv_by_name, write_csv
 from brickyield.sources.folders import Folder
 from brickyield.sources.outputs import OutputFolder
 from brickyield.sources.schemas import SCHEMAS
 from brickyield.sources.scratch import materialize, scratch_passes, scratch_scope, shared_root
 from brickyield.sources.tables import MissingColumnsError, read_table
-from tests.support import assert_matches_statement, rows_of
+from tests.support import assert_matches_statement, rows_of, rows_read
 
 
 def test_a_missing_column_is_named(spark, small_market, tmp_path):
@@ -127,3 +127,13 @@ def test_the_market_report_publishes_seven_whole_reports(spark, small_market, tm
     assert len(names) == 7
     for (name,) in names:
         assert_matches_statement(OutputFolder(spark, str(tmp_path)).read(name), small_market, name)
+
+
+def test_a_header_is_found_without_sorting_the_lines(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n\npoint_id,longitude,latitude\n" + "1,3,2\n" * 690_000)
+    (tmp_path / "short.csv").write_text("latitude,longitude,point_id\n5,6,4\n")
+    peaks = []
+    with rows_read(spark, peaks, "Peak Execution Memory", max):
+        points = read_csv_by_name(spark, str(tmp_path), SCHEMAS["gps_points"])
+    assert rows_of(points.distinct()) == [(1, 2.0, 3.0), (4, 5.0, 6.0)]
+    assert peaks[0] < 80e6

@@ -14,7 +14,7 @@ from brickyield.plans.geocoding import recover_unmatched_listings, reverse_geoco
 from brickyield.plans.modelling import comparable_sales
 from brickyield.session import small_table
 from tests import brute_force
-from tests.support import read_rows, rows_of, stated
+from tests.support import read_rows, rows_of, rows_read, stated
 
 PLACES = "place_id bigint, latitude double, longitude double"
 
@@ -72,6 +72,32 @@ def test_a_dense_heap_does_not_yield_all_its_pairs(spark):
     assert nearby_sites(spots, sites, 200, sites_per_cube=32).count() < 3000 * 32
 
 
+def test_one_large_partition_of_places_is_not_sorted_in_one_task(spark):
+    places = spark.range(0, 40_000, numPartitions=1).selectExpr(
+        "id AS place_id",
+        "id div 200 / 100 AS latitude",
+        "id % 200 / 100 AS longitude",
+        "rpad(id, 8000, '.') AS address",
+    )
+    peaks = []
+    with rows_read(spark, peaks, "Peak Execution Memory", max):
+        found = nearest(places.where("place_id IN (7, 39999)"), places, "place_id", 200)
+    assert rows_of(found, "place_id", "distance_m") == [(7, 0), (39_999, 0)]
+    assert peaks[0] < 250e6
+
+
+def test_a_site_with_most_places_keeps_its_lowest_keys_and_fills_no_task(spark):
+    places = spark.range(100_000).selectExpr(
+        "100000 - id AS place_id", "if(id < 3, 1D, 2D) AS latitude", "0D AS longitude"
+    )
+    largest = []
+    with rows_read(spark, largest, "Total Records Read", max):
+        found = nearest(places, places, "place_id", 200, 5)
+    expected = [(1, key) for key in range(99_998, 100_001)] + [(2, key) for key in range(1, 6)]
+    assert rows_of(found, "latitude", "place_id") == expected
+    assert largest[0] < 30_000
+
+
 @pytest.mark.parametrize(("seed", "link_m"), [(3, 50), (4, 49.2), (5, 100), (6, 0.3)])
 def test_clusters_anywhere_on_the_globe(cluster_like, seed, link_m):
     places = hard_places(seed)
