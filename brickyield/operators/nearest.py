@@ -55,7 +55,7 @@ def nearest(
     tasks = _tasks_for(spots, count)
     spots = spots.repartition(tasks, *COORDINATES).withColumn("spot", geo.position_of())
     pairs = nearby_sites(spots, sites, radius_m, count, sites_per_cube, spot_tasks=tasks)
-    found = _first_places(pairs.repartition(tasks, *COORDINATES), place_key, count)
+    found = _first_places(pairs, place_key, count, tasks)
     return materialize(found.select(*COORDINATES, *details, "distance_m"), "nearest")
 
 
@@ -137,6 +137,15 @@ def _tasks_for(positions: DataFrame, count: int) -> int:
     return max(math.ceil(positions.count() * count / PLACES_PER_TASK), cores)
 
 
+def _spread(rows: DataFrame, tasks: int, *position: str) -> DataFrame:
+    """Deal rows to tasks by the ``_hash`` of their position, for windows over both.
+
+    Spark normalises a window's floating-point keys. Rows dealt by the position itself would
+    therefore be shuffled again, into tasks whose number does not follow that of the rows.
+    """
+    return rows.withColumn("_hash", F.xxhash64(*position)).repartition(tasks, "_hash")
+
+
 def _cube_key(side: float) -> Column:
     """One number joins faster than three, and a collision only adds sites that are out of reach."""
     return F.xxhash64(geo.cube_of("site", side))
@@ -169,31 +178,35 @@ def _follow_parts(probes: DataFrame, cut: DataFrame, count: int, tasks: int) ->
     )
     near, far = geo.chords_to_box("spot", "_box")
     enough = F.when(F.col("_sites") >= count, far + 2 * TIE_M)
-    reach = F.min(F.least("_reach", enough)).over(Window.partitionBy("spot"))
-    return (
+    reach = F.min(F.least("_reach", enough)).over(Window.partitionBy("_hash", "spot"))
+    in_reach = (
         join_lookup(probes, materialize(boxes, "boxes"), ["_cube"], spread_by=["spot"], tasks=tasks)
         .withColumn("_near", near)
         .where("_near <= _reach")
-        .repartition(tasks, "spot")
+    )
+    return (
+        _spread(in_reach, tasks, "spot")
         .withColumns({"_reach": reach, "_cube": F.col("_part")})
         .where("_near <= _reach")
         .select(probes.columns)
     )
 
 
-def _first_places(pairs: DataFrame, place_key: str, count: int) -> DataFrame:
+def _first_places(pairs: DataFrame, place_key: str, count: int, tasks: int) -> DataFrame:
     """Each origin's nearest places. Among those as near as the last one, the lowest keys win."""
-    distance, per_origin = F.col("distance_m"), Window.partitionBy(*COORDINATES)
+    origin = ["_hash", *COORDINATES]
+    distance, per_origin = F.col("distance_m"), Window.partitionBy(*origin)
     # A rough cut before the sites are unpacked. The extra step keeps every possible tie.
     step = F.dense_rank().over(per_origin.orderBy(F.floor(distance / (2 * TIE_M))))
     shortlist = (
-        pairs.withColumn("_step", step)
+        _spread(pairs, tasks, *COORDINATES)
+        .withColumn("_step", step)
         .where(F.col("_step") <= count + 1)
-        .select(*COORDINATES, F.inline("_places"), distance)
+        .select(*origin, F.inline("_places"), distance)
     )
     all_by_distance = per_origin.orderBy(distance).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     edged = shortlist.withColumn("_edge", F.nth_value(distance, count).over(all_by_distance))
     levelled = F.when(F.abs(distance - F.col("_edge")) <= TIE_M, F.col("_edge")).otherwise(distance)
-    return top_per_group(edged, COORDINATES, [levelled, place_key], count, "_rank")
+    return top_per_group(edged, origin, [levelled, place_key], count, "_rank")

@@ -14,7 +14,7 @@ from brickyield.plans.geocoding import recover_unmatched_listings, reverse_geoco
 from brickyield.plans.modelling import comparable_sales
 from brickyield.session import small_table
 from tests import brute_force
-from tests.support import read_rows, rows_of, rows_read, stated
+from tests.support import read_rows, rows_of, rows_read, session_settings, stated
 
 PLACES = "place_id bigint, latitude double, longitude double"
 
@@ -98,6 +98,20 @@ def test_a_site_with_most_places_keeps_its_lowest_keys_and_fills_no_task(spark):
     assert largest[0] < 30_000
 
 
+def test_ranking_is_spread_however_few_shuffle_partitions_the_session_has(spark):
+    lattice = spark.range(4096).selectExpr(
+        "id AS place_id", "id div 64 / 2000 AS latitude", "id % 64 / 2000 AS longitude"
+    )
+    largest = []
+    with (
+        session_settings(spark, {"spark.sql.shuffle.partitions": "1"}),
+        rows_read(spark, largest, "Total Records Read", max),
+    ):
+        found = nearest(lattice, lattice, "place_id", 200, 5)
+    assert found.count() == 5 * 4096
+    assert largest[0] < 4 * 4096
+
+
 @pytest.mark.parametrize(("seed", "link_m"), [(3, 50), (4, 49.2), (5, 100), (6, 0.3)])
 def test_clusters_anywhere_on_the_globe(cluster_like, seed, link_m):
     places = hard_places(seed)
