@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from brickyield.functions.numbers import exact_mean
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.ordering import with_shared_rank
+from brickyield.session import fits_broadcast
 from brickyield.settings import RARE_LABEL, RARE_SHARE
 from brickyield.sources.outputs import Version
 from brickyield.sources.scratch import materialize
@@ -20,11 +22,23 @@ from brickyield.sources.scratch import materialize
 TIERS = 10
 # The tier assumed when scoring a unit whose neighborhood has none.
 MIDDLE_TIER = 5
+# A task looks its units up among about this many appraisals.
+APPRAISALS_PER_TASK = 1_000_000
 
 
 def with_estimate(units: DataFrame, appraisals: DataFrame) -> DataFrame:
-    """Add the appraised ``point_estimate``; null for a unit without one."""
-    return units.join(appraisals.select("unit_id", "point_estimate"), "unit_id", "left")
+    """Add the appraised ``point_estimate``; null for a unit without one.
+
+    Appraisals beyond the broadcast limit are hashed in pieces of bounded size. The units stream
+    past them, so they are neither sorted nor spilled.
+    """
+    estimates = appraisals.select("unit_id", "point_estimate")
+    if not fits_broadcast(estimates):
+        cores = units.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(estimates.count() / APPRAISALS_PER_TASK), cores)
+        units = units.repartition(tasks, "unit_id")
+        estimates = estimates.repartition(tasks, "unit_id").hint("shuffle_hash")
+    return units.join(estimates, "unit_id", "left")
 
 
 def with_price_per_m2(units: DataFrame, appraisals: DataFrame | None) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.operators.columns import unused_name
-from brickyield.session import fits_broadcast, shuffle_partitions, small_table
+from brickyield.session import estimated_bytes, fits_broadcast, shuffle_partitions, small_table
 
 # Only the search for hot keys looks at samples. The join itself always sees every row.
 HOT_KEY_SAMPLE, LOOKUP_SAMPLE = 0.02, 0.2
 # A hot key is cut into pieces of at most this fraction of an average task's rows.
 PIECE_OF_TASK = 0.1
+# A hash table cannot spill, so a task hashes at most this much of a lookup.
+HASHED_BYTES_PER_TASK = 64 * 1024**2
 
 
 def join_lookup(
@@ -29,6 +31,7 @@ def join_lookup(
     null_safe: bool = False,
     repeated_keys: bool = False,
     tasks: int | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup that may be of any size.
 
@@ -44,6 +47,9 @@ def join_lookup(
 
     ``tasks`` is for rows whose size Spark underrates, such as exploded ones. They are then never
     broadcast, and a shuffled join runs in exactly that many tasks.
+
+    ``hashed`` is for rows that far outnumber the lookup's. Where a task's share of the lookup is
+    small enough to hash, the rows stream past it and are neither sorted nor spilled.
     """
     if how != "inner" and (repeated_keys or how not in ("left", "left_semi", "left_anti")):
         raise ValueError(f"This lookup cannot be joined with how={how!r}")
@@ -60,7 +66,8 @@ def join_lookup(
     # Hot keys are known by their hash. A key that shares one is merely salted without need.
     layout = rows.schema.toNullable()
     key = F.xxhash64(*(F.col(name).try_cast(layout[name].dataType) for name in on))
-    total_pieces = int((tasks or shuffle_partitions(rows.sparkSession)) / PIECE_OF_TASK)
+    partitions = tasks or shuffle_partitions(rows.sparkSession)
+    total_pieces = int(partitions / PIECE_OF_TASK)
     hot_keys = _hot_keys(_key_sizes(rows, lookup, key, weight, repeated_keys), total_pieces)
 
     hot, salt = (unused_name(name, rows, lookup) for name in ("_hot", "_salt"))
@@ -80,6 +87,8 @@ def join_lookup(
     )
     if tasks is not None:
         left, right = (side.repartition(tasks, *on, salt).hint("merge") for side in (left, right))
+    elif hashed and estimated_bytes(lookup) <= HASHED_BYTES_PER_TASK * partitions:
+        right = right.hint("shuffle_hash")
     return left.join(right, [*on, salt], how).drop(salt, *working)
 
 

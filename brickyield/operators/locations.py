@@ -46,7 +46,9 @@ def locate(
     Units without an address vanish. With ``null_safe``, missing coordinates match each other.
     """
     places = book.select(*COORDINATES, "place_id", *fields)
-    matched = join_lookup(units, places, COORDINATES, null_safe=null_safe, repeated_keys=True)
+    matched = join_lookup(
+        units, places, COORDINATES, null_safe=null_safe, repeated_keys=True, hashed=True
+    )
     details = [name for name in units.columns if name not in ("unit_id", *COORDINATES)]
     return matched.select("unit_id", "place_id", *fields, *details)
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from brickyield.operators.encoding import with_estimate
 from brickyield.operators.joins import join_lookup
 from brickyield.operators.locations import locate
 from tests.support import rows_of, session_settings
@@ -78,3 +79,19 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, capsys):
 def test_joins_that_keep_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         join_lookup(*skewed_sides(spark), ["key"], "full")
+
+
+def test_units_meet_addresses_and_appraisals_without_being_sorted(cluster_like, monkeypatch):
+    rows, lookup = skewed_sides(cluster_like)
+    pair = ["key AS latitude", "key + 1 AS longitude"]
+    units = rows.selectExpr("unit_id", *pair)
+    book = lookup.selectExpr("entry AS place_id", *pair, "string(entry) AS neighborhood")
+    appraisals = cluster_like.range(9000).selectExpr("id * 5 AS unit_id", "id AS point_estimate")
+    plain = units.join(book, ["latitude", "longitude"]).join(appraisals, "unit_id", "left")
+
+    appraised = with_estimate(locate(units, book), appraisals)
+    assert "Sort" not in appraised._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(appraised) == rows_of(plain, *appraised.columns)
+
+    monkeypatch.setattr("brickyield.operators.joins.HASHED_BYTES_PER_TASK", 100)
+    assert "SortMergeJoin" in locate(units, book)._jdf.queryExecution().executedPlan().toString()
