even_shards: write large transfers without a shuffle

Symptom: Resharding shuffled 1.21 times its input, although most rows stay in their shard or move in bulk from one file to one shard.
Evidence: On 0.51 GB, 574 of 617 shuffled MB were one range shuffle of all texts before the write. Beyond the broadcast limit, two joins shuffled the texts as well.
Fix: Texts stay out of the joins, and the task that reads a file writes its large transfers straight into the new shards, in shard=N/piece=... folders that keep every slot. Only small transfers are shuffled. Placements are broadcast in batches of at most 32 MB.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 246 -> 270 s, shuffle 0.73 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.32 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 102 -> 85 MB; at 6 GB of input CPU 740 -> 718 s, shuffle 7.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 23.45 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 0.6 GB of input CPU 222 -> 244 s, shuffle 0.23 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.70 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 85 -> 85 MB.

@@ -3,11 +3,15 @@
 A flow of least cost says how many bytes each old shard sends to each new one. Each old shard is
 cut into hash blocks, which fill those transfers. Only the shards that lose or gain a row are
 rewritten; the others keep their files. A row's size is the UTF-8 bytes of its text plus 1.
+
+The rows that one file gives to one new shard are a *parcel*. Large parcels are written directly by
+the tasks that read them. Only the small ones are shuffled, so that they share files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +33,13 @@ BLOCKS_PER_SHARD = 4_096
 RUN_ROWS = 1_024
 # A block that overflows every transfer by more than this share of a shard is divided.
 TOLERATED_OVERFLOW = 0.01
+# A parcel needs this many bytes, and this share of its file, to be worth files of its own.
+DIRECT_BYTES, DIRECT_SHARE = 4 * 1024**2, 1 / 32
+# Files are read in batches of at most this many rows, whose runs are broadcast: 8 bytes a row.
+BATCH_ROWS = 4 * 1024**2
 _FILES = "file string, shard int, rows long"
+_IS_DIRECT = "section % 2 = 1"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def row_size() -> Column:
@@ -81,11 +91,12 @@ class Shards:
         Null texts count as empty, and repeated rows all stay. No old file is changed or removed.
         ``transfers`` is published too: the bytes that went from each old shard to each new one.
         """
-        group = text_digest() if unite_copies else F.xxhash64("old", "row")
+        group = F.col("digest") if unite_copies else F.xxhash64("old", "row")
         rows = self._rows().select("file", "row", "document.text")
+        rows = rows.select("file", "row", text_digest().alias("digest"), row_size().alias("bytes"))
         rows = join_lookup(rows, self.files, ["file"], spread_by=["row"], weight="rows")
         rows = rows.withColumnRenamed("shard", "old").select(
-            "file", "row", "old", group.alias("group"), row_size().alias("bytes")
+            "file", "row", "old", group.alias("group"), "bytes"
         )
         placed = materialize(_place_rows(materialize(rows, "sizes"), capacities, zones), "placed")
 
@@ -112,25 +123,26 @@ class Shards:
 
     def _rewrite(self, placed: DataFrame, version: Version) -> DataFrame:
         """Write these shards' rows into their new shards, and list the new files."""
-        spark, run = placed.sparkSession, F.expr(f"row div {RUN_ROWS}").alias("run")
-        in_order = F.array_sort(F.collect_list(F.struct("row", "shard")))["shard"]
-        runs = placed.groupBy("file", "old", run).agg(
-            in_order.alias("shards"), F.count("*").alias("rows")
-        )
-        rows, runs = self._rows().select("*", run), materialize(runs, "runs")
-        rows = join_lookup(rows, runs, ["file", "run"], spread_by=["row"], weight="rows")
-        shard = F.col("shards")[(F.col("row") % RUN_ROWS).cast("int")]
-        unpacked, order = _unpack(rows, F.struct(shard.alias("shard"), "old", "file", "row"))
-        folder, path = unused_name("shard", unpacked), version.path("shards.parquet")
-        (
-            unpacked.withColumn(folder, F.col(order)["shard"])
-            .repartitionByRange(folder, order)
-            .sortWithinPartitions(folder, order)
-            .drop(order)
-            .write.parquet(path, partitionBy=folder, compression="zstd")
-        )
+        spark, path = placed.sparkSession, version.path("shards.parquet")
+        parcels = materialize(_parcels(placed), "parcels")
+        files, batches = _in_batches(self.files, parcels)
+        runs = _runs(placed, parcels).join(files.select("file", "batch"), "file")
+        runs, keys = materialize(runs, "runs", partition_by=["batch"]), ["file", "run"]
+
+        def rows_and_runs(batch: int) -> tuple[DataFrame, DataFrame]:
+            in_batch = F.col("batch") == batch
+            rows = Shards(files.where(in_batch), self.schema)._rows()
+            split = rows.metadataColumn("_metadata")["file_block_start"]
+            return rows.select("*", _run(), split.alias("split")), runs.where(in_batch)
+
+        loose = _routed(join_lookup(*rows_and_runs(-1), keys, spread_by=["row"], weight="rows"))
+        for rows, own_runs in map(rows_and_runs, range(batches)):
+            rows = _routed(rows.join(F.broadcast(own_runs), keys))
+            _write_as_read(rows.where(_IS_DIRECT), path)
+            loose = loose.unionByName(materialize(rows.where(~F.expr(_IS_DIRECT)), "loose"))
+        _write_shuffled(loose, path)
         written = _file_rows(spark.read.schema(self.schema).parquet(path))
-        listed = [(file, int(file.split("/")[-2].split("=")[1]), rows) for file, rows in written]
+        listed = [(file, int(file.split("/")[-3].split("=")[1]), rows) for file, rows in written]
         return small_table(spark, listed, _FILES)
 
 
@@ -148,6 +160,95 @@ def _unpack(rows: DataFrame, extra: Column) -> tuple[DataFrame, str]:
     return rows.select("document.*", extra.alias(name)), name
 
 
+def _parcels(placed: DataFrame) -> DataFrame:
+    """Each parcel's ``section`` of its new shard, whose rows follow their old shard, file and row.
+
+    A direct parcel has an odd section to itself. The parcels between two such share an even one.
+    """
+    sums = F.sum("bytes").alias("bytes"), F.count("*").alias("rows")
+    parcels, of_file = placed.groupBy("file", "old", "shard").agg(*sums), Window.partitionBy("file")
+    enough = F.greatest(F.sum("bytes").over(of_file) * DIRECT_SHARE, F.lit(DIRECT_BYTES))
+    is_direct = (F.col("bytes") >= enough) & (F.sum("rows").over(of_file) <= BATCH_ROWS)
+    so_far = F.sum("direct").over(Window.partitionBy("shard").orderBy("old", "file"))
+    return parcels.withColumn("direct", is_direct.cast("int")).select(
+        "file", "shard", "rows", (2 * so_far - F.col("direct")).cast("int").alias("section")
+    )
+
+
+def _in_batches(files: DataFrame, parcels: DataFrame) -> tuple[DataFrame, int]:
+    """The files with their ``batch``, -1 if they have no direct parcel, and the batches' number."""
+    direct = {file for (file,) in parcels.where(_IS_DIRECT).select("file").collect()}
+    batched, count, room = [], 0, 0
+    for file, shard, rows in sorted(files.select("file", "shard", "rows").collect()):
+        if file in direct:
+            if rows > room:
+                count, room = count + 1, BATCH_ROWS
+            room -= rows
+        batched.append((file, shard, rows, count - 1 if file in direct else -1))
+    return small_table(files.sparkSession, batched, f"{_FILES}, batch int"), count
+
+
+def _run() -> Column:
+    return F.expr(f"row div {RUN_ROWS}").alias("run")
+
+
+def _runs(placed: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The new ``shards`` and the ``sections`` of each run's rows, in their order."""
+    rows = join_lookup(placed, parcels, ["file", "shard"], spread_by=["row"], weight="rows")
+    in_order = F.sort_array(F.collect_list(F.struct("row", "shard", "section")))
+    return rows.groupBy("file", "old", _run()).agg(
+        in_order["shard"].alias("shards"),
+        in_order["section"].alias("sections"),
+        F.count("*").alias("rows"),
+    )
+
+
+def _routed(with_runs: DataFrame) -> DataFrame:
+    """Rows that were joined to their runs, with their own ``shard`` and ``section``."""
+    own = (F.col("row") % RUN_ROWS).cast("int")
+    route = F.col("shards")[own].alias("shard"), F.col("sections")[own].alias("section")
+    return with_runs.select("document", "old", "file", "split", "row", *route)
+
+
+def _write_as_read(rows: DataFrame, path: str) -> None:
+    """Give each parcel a folder for each split of its file. Nothing is shuffled or sorted."""
+    unpacked, place = _unpack(rows, F.struct("shard", "section", "split"))
+    folders = _folders(unpacked, F.col(place), ["section", "split"])
+    writer = unpacked.withColumns(folders).drop(place).write.mode("append")
+    with _unsorted_writes(rows.sparkSession):
+        writer.parquet(path, partitionBy=list(folders), compression="zstd")
+
+
+def _write_shuffled(rows: DataFrame, path: str) -> None:
+    """Gather the parcels of each section in one folder, in tasks of even size."""
+    unpacked, order = _unpack(rows, F.struct("shard", "section", "old", "file", "row"))
+    folders = _folders(unpacked, F.col(order), ["section"])
+    (
+        unpacked.repartitionByRange(order)
+        .withColumns(folders)
+        .sortWithinPartitions(*folders, order)
+        .drop(order)
+        .write.parquet(path, mode="append", partitionBy=list(folders), compression="zstd")
+    )
+
+
+def _folders(unpacked: DataFrame, place: Column, numbers: Sequence[str]) -> dict[str, Column]:
+    """The partition columns. Slots follow the paths of a shard's files, so numbers are padded."""
+    piece = F.concat_ws("-", *(F.lpad(place[name].cast("string"), 16, "0") for name in numbers))
+    return {unused_name("shard", unpacked): place["shard"], unused_name("piece", unpacked): piece}
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of its few folders, instead of sorting its rows."""
+    before = spark.conf.get(_OPEN_WRITERS)
+    spark.conf.set(_OPEN_WRITERS, 2**31 - 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)
+
+
 def _place_rows(
     rows: DataFrame, capacities: int | Sequence[int], zones: Mapping[int, str] | None
 ) -> DataFrame:

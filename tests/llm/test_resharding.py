@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from brickyield.llm import queries
+from brickyield.llm import queries, resharding
 from brickyield.llm.flows import cheapest_transfers
 from brickyield.llm.resharding import Shards, row_size
 from brickyield.sources.outputs import OutputFolder
 from tests.llm.support import ODD_TEXTS, documents
-from tests.support import rows_of
+from tests.support import rows_of, rows_read, session_settings
 
 
 def write_shards(folder, shards):
@@ -99,6 +99,41 @@ def test_odd_rows_and_clashing_columns_survive(spark, tmp_path):
     assert {row.shard for row in new.collect()} <= {0, 1, 2}
 
 
+def test_large_parcels_are_not_shuffled(cluster_like, tmp_path):
+    # Made-up texts of random digits, which a shuffle cannot compress.
+    draw = random.Random(0)
+    texts = [[draw.randbytes(10_000).hex() for _ in range(count)] for count in (900, 300)]
+    old, shuffled = Shards.of_files(cluster_like, write_shards(tmp_path / "old", texts)), []
+    with rows_read(cluster_like, shuffled, "Shuffle Bytes Written"):
+        new = old.reshard(2, unite_copies=True)
+    assert sizes_of(new) == pytest.approx([12_000_000] * 2, rel=0.01)
+    assert shuffled[0] < 2_000_000
+
+
+@pytest.mark.parametrize("batch_rows", [1_500, 10_000])
+def test_direct_and_shuffled_rows_get_the_same_slots(spark, tmp_path, monkeypatch, batch_rows):
+    (tmp_path / "old").mkdir()
+    for number, count in enumerate([1_200, 2_500, 5, 1_100, 0]):
+        texts = [*texts_of_100_bytes(f"{number}-", count), *ODD_TEXTS[:-1] * 2]
+        table = {"doc_id": [n % 7 or None for n in range(len(texts))], "text": texts}
+        origins = [number * 10_000 + row for row in range(len(texts))]
+        table |= dict.fromkeys(("origin", "piece", "section", "split", "_metadata", "a.b"), origins)
+        pq.write_table(pa.table(table), tmp_path / "old" / f"{number}+%.parquet", row_group_size=90)
+    old = Shards.of_files(spark, str(tmp_path / "old"))
+    shuffled = old.reshard(3, unite_copies=True)
+
+    monkeypatch.setattr(resharding, "DIRECT_BYTES", 5_000)
+    monkeypatch.setattr(resharding, "BATCH_ROWS", batch_rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        mixed = old.reshard(3, unite_copies=True)
+    assert mixed.files.count() > shuffled.files.count()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+    found, expected = (new.read().orderBy("shard", "slot").collect() for new in (mixed, shuffled))
+    assert found == expected and len(found) == old.read().count()
+    assert found == sorted(found, key=lambda row: (row.shard, row.origin))
+
+
 def test_an_empty_table_and_one_that_already_fits(spark, tmp_path):
     empty = Shards.of_files(spark, write_shards(tmp_path / "empty", [[]]))
     assert empty.reshard(4).read().isEmpty()
