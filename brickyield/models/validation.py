@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial, reduce
@@ -38,6 +38,8 @@ from brickyield.session import concurrently, small_table
 from brickyield.settings import GROUP_MEANS, PRICE_CAPS, RARE_THRESHOLD, ROW_KEY, Caps, ModelSpec
 from brickyield.sources.scratch import materialize
 
+SCORES = ("actual", "predicted", "error")
+
 
 def prediction_by_fold(models: Sequence[LinearModel], fold: str = "fold") -> Column:
     """What the model with the number of the row's fold predicts."""
@@ -207,6 +209,14 @@ class FeatureValidation:
         """Each row's prediction and error under a supplied model, which is never refitted."""
         return _with_errors(model.predict(self.rows, "predicted"), label)
 
+    def errors_side_by_side(self, models: Mapping[str, tuple[Predictor, str]]) -> DataFrame:
+        """``errors_of`` several models and labels in one pass. Each key prefixes its ``SCORES``."""
+        rows = self.rows
+        for prefix, (model, label) in models.items():
+            scored = replace(self, rows=rows).errors_of(model, label)
+            rows = scored.withColumnsRenamed({name: prefix + name for name in SCORES})
+        return rows
+
 
 def mean_errors(rows: DataFrame, trials: Sequence[Column]) -> DataFrame:
     """The mean errors of any number of trials, by ``model_name`` and ``fold``, from one pass."""
@@ -219,11 +229,19 @@ def mean_errors(rows: DataFrame, trials: Sequence[Column]) -> DataFrame:
     )
 
 
-def mean_error_by_fold(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many rows of each fold could be scored, and their mean error."""
-    return errors.groupBy(*by, "fold").agg(
-        F.count("error").alias("scored"), F.avg("error").alias("mean_error")
-    )
+def mean_error_by_fold(
+    errors: DataFrame, by: Sequence[str] = (), prefixes: Sequence[str] = ("",)
+) -> DataFrame:
+    """How many rows of each fold could be scored, and their mean error.
+
+    Errors that stand side by side are told apart by ``prefixes``, which their figures keep.
+    """
+    figures = [
+        aggregate(f"{prefix}error").alias(prefix + name)
+        for prefix in prefixes
+        for name, aggregate in (("scored", F.count), ("mean_error", F.avg))
+    ]
+    return errors.groupBy(*by, "fold").agg(*figures)
 
 
 def feature_set_errors(

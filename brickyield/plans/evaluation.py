@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.models.folds import CONTIGUOUS_FOLDS, Folds, with_folds
 from brickyield.models.linear import model_from_table
 from brickyield.models.validation import (
+    SCORES,
     CrossValidation,
     FeatureValidation,
     cross_validation_scores,
@@ -87,15 +88,28 @@ def saved_model_fold_errors(
         raise ValueError("The saved models have neither a price nor a time model")
     validation = FeatureValidation.prepare(data.reused_listings, [], seed=seed)
     validation = replace(validation, rows=materialize(validation.rows, "listings"))
-    errors = {
-        spec.name: validation.errors_of(model_from_table(saved, spec.name), spec.label)
-        for spec in specs
+    models = {f"_{s.name}_": (model_from_table(saved, s.name), s.label) for s in specs}
+    rows, names = validation.errors_side_by_side(models), [spec.name for spec in specs]
+    figures = materialize(mean_error_by_fold(rows, prefixes=list(models)), "figures")
+    by_model = {
+        name: figures.selectExpr(
+            "fold", f"_{name}_scored AS scored", f"_{name}_mean_error AS mean_error"
+        )
+        for name in names
     }
-    rows = stack_tables("model_name", errors).select("model_name", *ROW_ERRORS)
     with OutputFolder(spark, output_dir).publish() as version:
-        means = version.report("fold_errors", mean_error_by_fold(rows, by=["model_name"]))
-    compared = rows.join(F.broadcast(means), ["model_name", "fold"])
-    return compared.select(*rows.columns, F.col("mean_error").alias("fold_error"))
+        means = version.report("fold_errors", stack_tables("model_name", by_model))
+
+    def of_own_model(score: str) -> Column:
+        choices = (F.when(F.col("model_name") == name, F.col(f"_{name}_{score}")) for name in names)
+        return F.coalesce(*choices).alias(score)
+
+    # A fold has one mean for each model, so the join gives a listing one row for each.
+    return rows.join(F.broadcast(means), "fold").select(
+        *("model_name", *ROW_KEY, "fold", "sold"),
+        *map(of_own_model, SCORES),
+        F.col("mean_error").alias("fold_error"),
+    )
 
 
 def feature_error_by_fold(spark: SparkSession, inputs: Inputs, *, seed: int = 0) -> DataFrame:

@@ -11,10 +11,11 @@ from brickyield.models.validation import FeatureValidation
 from brickyield.plans import evaluation
 from brickyield.plans.market_data import MarketData
 from brickyield.sources.outputs import OutputFolder
+from brickyield.sources.tables import MissingColumnsError
 from tests import brute_force
 from tests.awkward_market import SUPPLIED_MODELS
 from tests.brute_force import FEATURES, KEY, LABELS, model_inputs, time_capped, training_set
-from tests.support import assert_same_rows, rows_of, stated
+from tests.support import assert_same_rows, rows_of, rows_read, stated, write_tables
 
 MEASURES = {
     "group_rooms": "rooms",
@@ -111,6 +112,52 @@ def test_saved_model_fold_errors(spark, awkward_market, tmp_path):
     assert OutputFolder(spark, str(tmp_path)).read("fold_errors").count() == 8
 
 
+def one_building(folder, listings, **models):
+    place = {"latitude": 1.0, "longitude": 2.0}
+    return write_tables(
+        folder,
+        listings=[{**place, **listing} for listing in listings],
+        # The address is made up for the test.
+        addresses=[{"place_id": 1, **place, "address": "R, 1 - Centro, C - X, 1, P"}],
+        saved_models=[
+            {"model_name": name, "feature": feature, "coefficient": coefficient}
+            for name, weights in models.items()
+            for feature, coefficient in weights.items()
+        ],
+    )
+
+
+def test_a_second_saved_model_adds_no_pass_over_the_listings(spark, tmp_path):
+    listings, reads = [{"unit_id": unit, "value": 1.0} for unit in range(2_000)], []
+    for names in (["time"], ["price", "time"]):
+        inputs = one_building(tmp_path / names[0], listings, **dict.fromkeys(names, {"rooms": 1.0}))
+        with rows_read(spark, reads):
+            found = evaluation.saved_model_fold_errors(spark, inputs).collect()
+        assert len(found) == len(names) * len(listings)
+    assert reads[1] - reads[0] < 100
+
+
+def test_saved_models_keep_their_own_errors_on_null_and_repeated_rows(spark, tmp_path):
+    unpriced = {"unit_id": 1, "rooms": 2, "time_on_market": 10.0, "sold": 1}
+    listings = [unpriced, unpriced, {"unit_id": 2, "value": 8.0}, {"unit_id": 3, "latitude": None}]
+    models = {"price": {"value": 0.5}, "time": {"rooms": 10.0}}
+    found = evaluation.saved_model_fold_errors(spark, one_building(tmp_path, listings, **models))
+    assert rows_of(found, "model_name", "unit_id", "actual", "predicted", "error") == [
+        *[("price", 1, None, None, None)] * 2,
+        ("price", 2, 8.0, 4.0, 0.5),
+        *[("time", 1, 10.0, 20.0, 1.0)] * 2,
+        ("time", 2, None, 50.0, None),
+    ]
+    empty = one_building(tmp_path / "empty", [], **models)
+    assert evaluation.saved_model_fold_errors(spark, empty).isEmpty()
+
+
+def test_a_saved_model_cannot_use_the_prediction_of_another(spark, tmp_path):
+    inputs = one_building(tmp_path, [], price={"rooms": 1.0}, time={"predicted": 1.0})
+    with pytest.raises(MissingColumnsError, match="lacks predicted"):
+        evaluation.saved_model_fold_errors(spark, inputs)
+
+
 def test_lasso_cross_validate(cluster_like, market):
     expected = []
     for model in ("price", "time"):
