@@ -43,24 +43,26 @@ def refresh_neighborhood_means(
     """
     data, output = MarketData(spark, inputs), OutputFolder(spark, output_dir)
     feed, is_first_run = data["listing_updates"], output.latest() is None
-    if is_first_run:
-        with scratch_scope(), output.publish("listings") as version:
-            # A listing is a state without a time, and so comes before every update.
-            listed = data["listings"].withColumn("withdrawn", F.lit(False))
-            version.write_sorted("states", listed, ["unit_id"])
-            terms = updates.tally_terms(listed.withColumn("sign", F.lit(1)), data.book)
-            _store_lookup(version, terms)
-
     with scratch_scope():
-        states = output.read_appended("states", SCHEMAS["listing_updates"])
-        known = materialize(updates.states_of_units(states, feed), "known")
-        if not is_first_run:
+        if is_first_run:
+            with output.publish("listings") as version:
+                # A listing is a state without a time, and so comes before every update.
+                listed = data["listings"].withColumn("withdrawn", F.lit(False))
+                version.write_sorted("states", listed, ["unit_id"])
+                states = version.read("states", SCHEMAS["listing_updates"])
+                known = materialize(updates.states_of_units(states, feed), "known")
+                changes, count = _changes(feed, known, batches)
+                # As batch -1, the listings share the changes' match with the address book.
+                first = listed.withColumn("sign", F.lit(1)).withColumn("batch", F.lit(-1))
+                signed = updates.signed_changes(changes)
+                shifts = _shifts(signed.unionByName(first, allowMissingColumns=True), data.book)
+                _store_lookup(version, shifts.where("batch = -1").drop("batch"))
+        else:
+            states = output.read_appended("states", SCHEMAS["listing_updates"])
+            known = materialize(updates.states_of_units(states, feed), "known")
             feed = materialize(updates.not_yet_applied(feed, known), "updates")
-        feed, count = _in_order_of_arrival(feed, batches)
-        changes = updates.changes_by_batch(feed, known)
-        changes = materialize(changes, "changes", partition_by=["batch"])
-        terms = updates.tally_terms(updates.signed_changes(changes), data.book, by=["batch"])
-        shifts = materialize(add_tallies(terms, by=["batch"]), "shifts", partition_by=["batch"])
+            changes, count = _changes(feed, known, batches)
+            shifts = _shifts(updates.signed_changes(changes), data.book)
         for in_batch in (F.col("batch") == number for number in range(count)):
             with scratch_scope(), output.publish("updates") as version:
                 changed = changes.where(in_batch).select("after.*")
@@ -70,6 +72,19 @@ def refresh_neighborhood_means(
     return NeighborhoodLookup.load(output.latest()).means()
 
 
+def _changes(feed: DataFrame, known: DataFrame, batches: int) -> tuple[DataFrame, int]:
+    """The stored changes of all batches, and the number of batches."""
+    feed, count = _in_order_of_arrival(feed, batches)
+    changes = updates.changes_by_batch(feed, known)
+    return materialize(changes, "changes", partition_by=["batch"]), count
+
+
+def _shifts(signed: DataFrame, book: DataFrame) -> DataFrame:
+    """What each batch of signed adverts adds to the tallies, stored."""
+    terms = updates.tally_terms(signed, book, by=["batch"])
+    return materialize(add_tallies(terms, by=["batch"]), "shifts", partition_by=["batch"])
+
+
 def _store_lookup(version: Version, terms: DataFrame) -> None:
     tallies = version.write("tallies", add_tallies(terms))
     updates.lookup_from_exact_tallies(tallies).save(version)

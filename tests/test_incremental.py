@@ -169,6 +169,52 @@ def test_more_batches_of_a_refresh_do_not_reread_the_listings(spark, medium_mark
     assert reads[1] - reads[0] < len(read_rows(medium_market, "listings"))
 
 
+def one_building(folder, listings, updates, other_addresses=0):
+    place = {"latitude": 1.0, "longitude": 0.0}
+    # The address is made up for the test.
+    address = {**place, "address": "R, 1 - Centro, C - X, 1, P"}
+    return write_tables(
+        folder,
+        listings=[{**place, "sold": 1, **listing} for listing in listings],
+        addresses=[{**address, "place_id": n, "longitude": n} for n in range(1 + other_addresses)],
+        listing_updates=[
+            {**place, "sold": 1, "update_id": n, "updated_at": n, "withdrawn": False, **update}
+            for n, update in enumerate(updates)
+        ],
+    )
+
+
+def test_a_first_refresh_matches_the_address_book_once(spark, tmp_path):
+    listings, updates = [{"unit_id": 1, "value": 1.0}], [{"unit_id": 2, "value": 3.0}]
+    inputs, reads = one_building(tmp_path, listings, updates, other_addresses=10_000), []
+    with rows_read(spark, reads):
+        means = refresh_neighborhood_means(spark, inputs)
+    assert rows_of(means, "listings", "group_value") == [(2, 2.0)]
+    assert reads[0] < 11_000
+
+
+def test_each_stored_lookup_is_right_on_null_and_repeated_rows(cluster_like, tmp_path):
+    twice, unplaced = {"unit_id": 1, "value": 2.0}, {"unit_id": 2, "latitude": None, "value": 9.0}
+    listings = [twice, twice, unplaced, {"unit_id": None, "value": 8.0}]
+    placed = {"update_id": 1, "updated_at": None, "unit_id": 2, "value": 4.0}
+    updates = [{"unit_id": 1, "withdrawn": True}, placed, placed, {"unit_id": None, "value": 10.0}]
+    inputs, output = one_building(tmp_path, listings, updates), str(tmp_path / "out")
+    refresh_neighborhood_means(cluster_like, inputs, output, batches=2)
+    stored = [
+        (version.read("states").count(), *lookup)
+        for version in OutputFolder(cluster_like, output).versions()
+        for lookup in rows_of(version.read("neighborhoods"), "listings", "group_value")
+    ]
+    assert stored == [(1, 4, 6.0), (2, 3, 14 / 3), (4, 3, 4.0)]
+
+
+@pytest.mark.parametrize(("listed", "updated"), [(0, 0), (1, 0), (0, 1)])
+def test_a_refresh_takes_empty_tables(spark, tmp_path, listed, updated):
+    unit = [{"unit_id": 1, "value": 2.0}]
+    means = refresh_neighborhood_means(spark, one_building(tmp_path, unit * listed, unit * updated))
+    assert rows_of(means, "listings", "group_value") == [(1, 2.0)] * (listed + updated)
+
+
 def test_a_later_refresh_reads_only_the_pages_of_its_units(spark, tmp_path):
     place, reads = {"latitude": 1.0, "longitude": 2.0}, []
     units = random.Random(0).sample(range(100_000), 100_000)
