@@ -10,8 +10,7 @@ the tasks that read them. Only the small ones are shuffled, so that they share f
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,7 @@ from brickyield.llm.documents import text_digest
 from brickyield.llm.flows import cheapest_transfers
 from brickyield.operators.columns import unused_name, with_fields
 from brickyield.operators.joins import join_lookup
-from brickyield.session import small_table
+from brickyield.session import small_table, unsorted_writes
 from brickyield.sources.outputs import OutputFolder, Version
 from brickyield.sources.scratch import materialize
 
@@ -39,7 +38,6 @@ DIRECT_BYTES, DIRECT_SHARE = 4 * 1024**2, 1 / 32
 BATCH_ROWS = 4 * 1024**2
 _FILES = "file string, shard int, rows long"
 _IS_DIRECT = "section % 2 = 1"
-_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def row_size() -> Column:
@@ -215,7 +213,7 @@ def _write_as_read(rows: DataFrame, path: str) -> None:
     unpacked, place = _unpack(rows, F.struct("shard", "section", "split"))
     folders = _folders(unpacked, F.col(place), ["section", "split"])
     writer = unpacked.withColumns(folders).drop(place).write.mode("append")
-    with _unsorted_writes(rows.sparkSession):
+    with unsorted_writes(rows.sparkSession):
         writer.parquet(path, partitionBy=list(folders), compression="zstd")
 
 
@@ -238,17 +236,6 @@ def _folders(unpacked: DataFrame, place: Column, numbers: Sequence[str]) -> dict
     return {unused_name("shard", unpacked): place["shard"], unused_name("piece", unpacked): piece}
 
 
-@contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let a task keep a file open for each of its few folders, instead of sorting its rows."""
-    before = spark.conf.get(_OPEN_WRITERS)
-    spark.conf.set(_OPEN_WRITERS, 2**31 - 1)
-    try:
-        yield
-    finally:
-        spark.conf.set(_OPEN_WRITERS, before)
-
-
 def _place_rows(
     rows: DataFrame, capacities: int | Sequence[int], zones: Mapping[int, str] | None
 ) -> DataFrame:

@@ -42,10 +42,10 @@ def apply_updates(listings: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
-def states_of_units(states: DataFrame, feed: DataFrame) -> DataFrame:
-    """The newest of the stored states of each unit in the feed. Other pages are mostly not read."""
-    nearby = states.where(covering_ranges(feed, "unit_id"))
-    return newest_updates(nearby.join(feed.select("unit_id").distinct(), "unit_id", "left_semi"))
+def states_of_units(states: DataFrame, units: DataFrame) -> DataFrame:
+    """The newest stored state of each of the distinct units. Other pages are mostly not read."""
+    nearby = states.where(covering_ranges(units, "unit_id"))
+    return newest_updates(nearby.join(units, "unit_id", "left_semi"))
 
 
 def not_yet_applied(updates: DataFrame, applied: DataFrame) -> DataFrame:

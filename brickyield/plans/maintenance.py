@@ -36,21 +36,22 @@ def refresh_neighborhood_means(
 ) -> DataFrame:
     """Keep the stored neighborhood groups and means current, one batch of updates at a time.
 
-    The first run tallies the listings and stores them sorted by unit. Later runs read no listings:
-    they look up the stored states of the units in their feed, and each batch only adds its own
-    shifts to the tallies. It publishes the lookup with the new states, so a stopped run goes on
-    with the updates that are left. Returns the final means.
+    The first run tallies the listings and stores them sorted by unit, with those in its feed set
+    apart. Later runs read no listings: they look up the stored states of the units in their feed,
+    and each batch only adds its own shifts to the tallies. It publishes the lookup with the new
+    states, so a stopped run goes on with the updates that are left. Returns the final means.
     """
     data, output = MarketData(spark, inputs), OutputFolder(spark, output_dir)
     feed, is_first_run = data["listing_updates"], output.latest() is None
     with scratch_scope():
+        units = materialize(feed.select("unit_id").distinct(), "units")
         if is_first_run:
             with output.publish("listings") as version:
                 # A listing is a state without a time, and so comes before every update.
                 listed = data["listings"].withColumn("withdrawn", F.lit(False))
-                version.write_sorted("states", listed, ["unit_id"])
-                states = version.read("states", SCHEMAS["listing_updates"])
-                known = materialize(updates.states_of_units(states, feed), "known")
+                version.write_sorted("states", listed, ["unit_id"], wanted=units)
+                states = version.read_wanted("states", SCHEMAS["listing_updates"])
+                known = materialize(updates.states_of_units(states, units), "known")
                 changes, count = _changes(feed, known, batches)
                 # As batch -1, the listings share the changes' match with the address book.
                 first = listed.withColumn("sign", F.lit(1)).withColumn("batch", F.lit(-1))
@@ -59,7 +60,7 @@ def refresh_neighborhood_means(
                 _store_lookup(version, shifts.where("batch = -1").drop("batch"))
         else:
             states = output.read_appended("states", SCHEMAS["listing_updates"])
-            known = materialize(updates.states_of_units(states, feed), "known")
+            known = materialize(updates.states_of_units(states, units), "known")
             feed = materialize(updates.not_yet_applied(feed, known), "updates")
             changes, count = _changes(feed, known, batches)
             shifts = _shifts(updates.signed_changes(changes), data.book)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,6 +71,17 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of its few folders, instead of sorting its rows."""
+    before = spark.conf.get(OPEN_WRITERS)
+    spark.conf.set(OPEN_WRITERS, 2**31 - 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_WRITERS, before)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side, so that short stages do not leave executors idle."""
     with_job_settings = inheritable_thread_target(spark)

@@ -24,10 +24,11 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brickyield.session import concurrently, small_table
+from brickyield.session import concurrently, small_table, unsorted_writes
 from brickyield.sources.csv_files import read_csv, write_csv
 from brickyield.sources.folders import Folder, OwnFolder
 from brickyield.sources.scratch import scratch_folder
@@ -39,6 +40,7 @@ ADDED = "added"
 LOGGED_ROWS = 20
 # A page is the least that a Parquet reader can skip.
 SORTED_PAGE_ROWS = 1_000
+_WANTED = "wanted"
 _VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>\w+)-[0-9a-f]{8}")
 
 
@@ -69,11 +71,31 @@ class Version:
         table.write.parquet(self.path(f"{name}.parquet"), partitionBy=list(partition_by) or None)
         return self.read(name, table.schema).to(table.schema.toNullable())
 
-    def write_sorted(self, name: str, table: DataFrame, order: Sequence[str]) -> None:
-        """Store a table so that a filter on the first column of ``order`` reads little else."""
-        in_order = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    def write_sorted(
+        self, name: str, table: DataFrame, order: Sequence[str], wanted: DataFrame | None = None
+    ) -> None:
+        """Store a table so that a filter on the first column of ``order`` reads little else.
+
+        ``wanted`` has distinct values of the ``order`` columns. Their rows are found in the shuffle
+        that sorts the table, and get a partition of their own for ``read_wanted``.
+        """
+        path = self.path(f"{name}.parquet")
+        ranges = table.repartitionByRange(*order) if wanted is None else _mark(table, wanted, order)
+        in_order = ranges.sortWithinPartitions(*order)
         writer = in_order.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
-        writer.parquet(self.path(f"{name}.parquet"))
+        if wanted is None:
+            writer.parquet(path)
+        else:
+            with unsorted_writes(self.folder.spark):
+                writer.parquet(path, partitionBy=_WANTED)
+            # Spark writes no file for an empty partition, and readers need one for the columns.
+            if not (partition := self.folder / f"{name}.parquet/{_WANTED}=1").exists():
+                table.limit(0).write.parquet(partition.path)
+
+    def read_wanted(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows that ``write_sorted`` set apart."""
+        path = self.path(f"{name}.parquet/{_WANTED}=1")
+        return self.folder.spark.read.schema(schema).parquet(path)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store independent tables side by side."""
@@ -150,7 +172,7 @@ class OutputFolder:
         paths = [version.path(f"{name}.parquet") for version in self.versions()]
         if not paths:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     @contextmanager
     def publish(self, label: str = "run", number: int | None = None) -> Iterator[Version]:
@@ -170,3 +192,11 @@ class OutputFolder:
         """Remove superseded versions that this very object published, and no others."""
         while self._published and self._published[0][0] < before:
             self._published.pop(0)[1].remove()
+
+
+def _mark(table: DataFrame, keys: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The table in ranges of ``order``, with ``wanted`` 1 on the rows of the keys and else 0."""
+    both = table.unionByName(keys.withColumn("_key", F.lit(1)), allowMissingColumns=True)
+    found = F.zeroifnull(F.max("_key").over(Window.partitionBy(*order)))
+    marked = both.repartitionByRange(*order).withColumn(_WANTED, found)
+    return marked.where(F.isnull("_key")).drop("_key")

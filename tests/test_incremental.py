@@ -193,6 +193,19 @@ def test_a_first_refresh_matches_the_address_book_once(spark, tmp_path):
     assert reads[0] < 11_000
 
 
+def test_a_first_refresh_reads_back_only_the_updated_listings(spark, tmp_path):
+    listings, reads = [{"unit_id": unit, "value": 1.0} for unit in range(50_000)], []
+    scattered = [{"unit_id": unit, "value": 1_001.0} for unit in range(0, 50_000, 1_000)]
+    first = one_building(tmp_path / "first", listings, scattered)
+    later = one_building(tmp_path / "later", [], [{"unit_id": 25_001, "value": 50_001.0}])
+    for inputs, mean in ((first, 2.0), (later, 3.0)):
+        with rows_read(spark, reads):
+            means = refresh_neighborhood_means(spark, inputs, str(tmp_path / "out"), batches=1)
+        assert rows_of(means, "listings", "group_value") == [(50_000, mean)]
+    # Sorting takes two passes over the listings, and tallying takes one.
+    assert reads[0] < 3.1 * len(listings) and reads[1] < 3_000
+
+
 def test_each_stored_lookup_is_right_on_null_and_repeated_rows(cluster_like, tmp_path):
     twice, unplaced = {"unit_id": 1, "value": 2.0}, {"unit_id": 2, "latitude": None, "value": 9.0}
     listings = [twice, twice, unplaced, {"unit_id": None, "value": 8.0}]
